@@ -184,6 +184,14 @@ class TextClassifier:
         scored = self._scored(frame, source, name, self.labels.index(label))
         return scored.withColumn(name, F.col(name).probability)
 
+    def term_pulls(self, label: str) -> DataFrame:
+        """Each ``term`` with its ``pull``: how much one occurrence favours ``label`` over the average class."""
+        lead = np.zeros(len(self.coefficients))
+        if label in self.labels:
+            lead = self.coefficients[:, self.labels.index(label)] - self.coefficients.mean(axis=1)
+        pulls = self.vocabulary["idf"].to_numpy() * lead[np.arange(len(self.vocabulary)) % len(lead)]
+        return self.spark.createDataFrame(pa.table({"term": self.vocabulary["term"], "pull": pulls}))
+
     @cached_property
     def _shared(self) -> Broadcast:
         parts = (self.vocabulary.select(["term", "idf"]), self.coefficients, self.intercepts, pa.array(self.labels))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.errors import InputError
 from siftworks.functions import text
 from siftworks.functions.hashing import hash_fraction
@@ -122,18 +123,21 @@ def model_text() -> Column:
     return F.concat("summary", F.lit(" "), "text")
 
 
+@job
 def bug_convert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert raw bug reports into one text with a two-level label, written as JSON lines."""
     converted = kept(assess(read_reports(spark, data_dir)))
     return Output(spark, output_dir, "bug-convert").json_lines(converted, "converted")
 
 
+@job
 def bug_convert_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw bug report: kept, or skipped for lack of text or of a label."""
     assessed = assess(read_reports(spark, data_dir))
     return assessed.agg(*[count.alias(name) for name, count in outcome_counts().items()])
 
 
+@job
 def bug_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the converted reports by a stable hash into the folders ``split=train`` and ``split=test``."""
     output = Output(spark, output_dir, "bug-split")

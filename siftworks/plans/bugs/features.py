@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions.hashing import DEFAULT_SEED
 from siftworks.models.text import Features
 from siftworks.operators import vocabulary
@@ -68,6 +69,7 @@ def unknown_label_counts(corpus: DataFrame, labels: DataFrame) -> dict[str, int]
     return {"total": total or 0, "used": used or 0, "skipped": (total or 0) - (used or 0)}
 
 
+@job
 def bug_tfidf_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """TF-IDF weights of words and word pairs for every report, from training statistics only."""
     corpus, sizes = materialize_counted(
@@ -85,6 +87,7 @@ def bug_tfidf_weights(spark: SparkSession, data_dir: str, output_dir: str | None
     return weights.select("line_id", "term", "split", "tf", "df", "weight")
 
 
+@job
 def bug_word_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and save the frequency-ranked word index of the training texts."""
     train = with_sequence_words(split_corpus(spark, data_dir).where(is_train()))
@@ -107,16 +110,19 @@ def sequence_dataset(corpus: DataFrame, output: Output) -> DataFrame:
     return encode_sequences(labelled.select("line_id", "split", "label_id", "terms"), index)
 
 
+@job
 def bug_sequence_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode reports as fixed-length word id sequences with label ids, for training and for serving."""
     return sequence_dataset(split_corpus(spark, data_dir), Output(spark, output_dir, "bug-sequences"))
 
 
+@job
 def bug_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each train component a dense id and the weight that makes all classes count the same."""
     return label_table(split_corpus(spark, data_dir))
 
 
+@job
 def bug_few_shot_sample(
     spark: SparkSession, data_dir: str, *, shots: int = SHOTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.errors import InputError
 from siftworks.functions import text
 from siftworks.operators import expectations
@@ -36,6 +37,7 @@ TRAINING_RULES = (
 )
 
 
+@job
 def bug_split_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile each split: size, filled text fields, number of classes. Also reports its first rows."""
     corpus = split_corpus(spark, data_dir)
@@ -59,6 +61,7 @@ def bug_split_profile(spark: SparkSession, data_dir: str, output_dir: str | None
     return small_frame(spark, splits, profile.schema)
 
 
+@job
 def bug_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent components of each split, and all its macro components, which are fewer."""
     levels = rows_of(*[{"level": level, "label": F.col(level)} for level in ("component", "macro_component")])
@@ -72,12 +75,14 @@ def bug_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_per_group(counts, ["split", "level"], [F.desc("n_rows"), "first_line"], places, "place").drop("first_line")
 
 
+@job
 def bug_head_sample(spark: SparkSession, data_dir: str, *, rows: int = HEAD_ROWS) -> DataFrame:
     """The first reports of each split, as a bounded sample for quick checks."""
     head = lowest_ids(split_corpus(spark, data_dir), ["split"], "line_id", rows, "row_no")
     return head.select("split", "row_no", "line_id", "bug_id", "text", "component")
 
 
+@job
 def bug_expectation_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the training set against ``TRAINING_RULES``; writes the results and a summary."""
     train = split_corpus(spark, data_dir).where(is_train())
@@ -140,6 +145,7 @@ def integrity_findings(train: DataFrame) -> DataFrame:
     return small_frame(spark, findings, "check_name string, n_found bigint, n_rows bigint, passed boolean")
 
 
+@job
 def bug_integrity_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the training set for rows that would mislead a model, and write the report."""
     findings = integrity_findings(split_corpus(spark, data_dir).where(is_train()))
@@ -177,12 +183,14 @@ def split_comparison(corpus: DataFrame) -> DataFrame:
     )
 
 
+@job
 def bug_train_test_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the train and test sets, and write the report."""
     comparison = split_comparison(split_corpus(spark, data_dir))
     return Output(spark, output_dir, "bug-train-test").json_lines(comparison, "reports/train_test")
 
 
+@job
 def bug_text_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test whether the test texts have drifted from the training texts, in word-vector space.
 

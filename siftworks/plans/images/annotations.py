@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions import text
 from siftworks.functions.hashing import DEFAULT_SEED
 from siftworks.operators.frames import computed_once
@@ -43,6 +44,7 @@ def class_lines(images: DataFrame) -> DataFrame:
     )
 
 
+@job
 def annotation_polygons(spark: SparkSession, data_dir: str, *, labels_dir: str | None = None) -> DataFrame:
     """Parse label lines into polygons in pixel coordinates; malformed lines are skipped."""
     sized = annotated_images(spark, data_dir, labels_dir).dropna(subset=["width", "height"])
@@ -60,6 +62,7 @@ def annotation_polygons(spark: SparkSession, data_dir: str, *, labels_dir: str |
     )
 
 
+@job
 def annotation_class_samples(
     spark: SparkSession, data_dir: str, *, labels_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions.stats import array_sum
 from siftworks.functions.text import lookup
 from siftworks.operators.frames import computed_once, rows_of
@@ -49,6 +50,7 @@ def is_confident(box: Column) -> Column:
     return (box.confidence >= threshold(box)) & ~F.isnan(box.confidence)
 
 
+@job
 def detection_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the boxes of the three detectors and keep those that reach their label's threshold."""
     lists = rows_of(*[{"detector": name, "boxes": F.col(f"{name}_boxes")} for name in DETECTORS])
@@ -91,6 +93,7 @@ def with_context(images: DataFrame) -> DataFrame:
     return scored.withColumn("context", context)
 
 
+@job
 def image_context(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify the context of every image from its detections, and write the verdicts as CSV."""
     judged = with_context(pictures(spark, data_dir))

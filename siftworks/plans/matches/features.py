@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions import text
 from siftworks.operators import history, ratings
 from siftworks.operators.frames import Tally, computed_once, fetch
@@ -180,6 +181,7 @@ def _results_in_order(spark: SparkSession, source: str, *extra: str) -> DataFram
     return in_playing_order(parsed, _RESULT_COLUMNS + extra)
 
 
+@job
 def match_clean(spark: SparkSession, source: str) -> DataFrame:
     """Parse raw match rows, encode their static features and put them in playing order.
 
@@ -201,27 +203,32 @@ def match_clean(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def match_form_streak(spark: SparkSession, source: str) -> DataFrame:
     """Both players' share of wins in their last five matches, and winning streak, before each match."""
     return history.form_and_streak(_results_in_order(spark, source))
 
 
+@job
 def match_head_to_head(spark: SparkSession, source: str) -> DataFrame:
     """Each player's earlier wins against the same opponent, before each match."""
     return history.head_to_head(_results_in_order(spark, source))
 
 
+@job
 def match_elo(spark: SparkSession, source: str) -> DataFrame:
     """Both players' Elo ratings before every match, updated after each decided one."""
     rated = ratings.match_ratings(_results_in_order(spark, source, "k_factor"))
     return rated.select("match_id", "elo_1", "elo_2", "expected_1")
 
 
+@job
 def match_elo_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Elo ratings that stay frozen for a month at a time, for histories too long to replay."""
     return ratings.monthly_ratings(parse_matches(read_matches(spark, source)))
 
 
+@job
 def match_feature_table(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the pre-match feature table; neither odds nor a match's own result enter it.
 

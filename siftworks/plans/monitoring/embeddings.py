@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siftworks.catalog import job
 from siftworks.operators.drift import drift_decisions, vector_drift
 from siftworks.sources.output import Output
 from siftworks.sources.tables import read_table
@@ -18,6 +19,7 @@ def report_drift(reference: DataFrame, scenarios: Mapping[str, DataFrame], outpu
     return drift
 
 
+@job
 def embedding_batch_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, reference_dir: str
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions.stats import is_finite
 from siftworks.sources.tables import read_table
 
@@ -14,6 +15,7 @@ RANK_ACCURACY = 2000
 CALLER_SKETCH_BITS = 14
 
 
+@job
 def request_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and tail latency, and the number of callers, for each route.
 

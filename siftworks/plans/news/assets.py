@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions import markup, text, urls
 from siftworks.sources.tables import read_table
 
@@ -33,6 +34,7 @@ def image_assets(pages: DataFrame) -> DataFrame:
     )
 
 
+@job
 def page_image_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the images of successfully fetched pages with absolute addresses and file names."""
     articles = read_table(spark, data_dir, "news_articles", spread=True)

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions.text import first_non_empty
 from siftworks.operators.ordered import with_row_numbers
 from siftworks.operators.sampling import top_per_group
@@ -30,6 +31,7 @@ def _page_and_slot(page_size: int) -> list[Column]:
     return [(F.floor(before / page_size) + 1).cast("int").alias("page_no"), (before % page_size + 1).cast("int").alias("slot")]
 
 
+@job
 def news_category_pages(spark: SparkSession, data_dir: str, *, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The week's news up to the date ``as_of``, in pages for every category and choice of language."""
     last_day = date.fromisoformat(as_of)
@@ -57,6 +59,7 @@ def news_category_pages(spark: SparkSession, data_dir: str, *, as_of: str = DEFA
     )
 
 
+@job
 def news_outlet_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outlet's nine latest articles, in three pages of three."""
     dated = read_table(spark, data_dir, "news_articles").dropna(subset=["outlet", "published_at"])

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions import strict_json, text
 from siftworks.operators.frames import computed_once
 from siftworks.plans.rewriting.classifier import SentenceClassifiers, confidence, likelier_label
@@ -101,6 +102,7 @@ def analyse(requests: DataFrame, models: SentenceClassifiers, rewriter: Rewriter
     return labelled.where(~is_flagged).withColumn("rewrite", F.lit("")).unionByName(rewritten)
 
 
+@job
 def analysis_request_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accept or reject analysis requests by the first rule they fail; the two kinds are stored apart."""
     verdict = F.when(F.col("error_code") == ACCEPTED, "accepted").otherwise("rejected")
@@ -109,6 +111,7 @@ def analysis_request_validation(spark: SparkSession, data_dir: str, output_dir:
     return stored.drop("text", "verdict")
 
 
+@job
 def inclusive_analysis(
     spark: SparkSession,
     data_dir: str,

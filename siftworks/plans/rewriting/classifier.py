@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.models.saving import read_description, saving
 from siftworks.models.text import Features, Logistic, TextClassifier
 from siftworks.operators.classification import class_report, confusion_matrix
@@ -89,6 +90,7 @@ def confidence(risk: Column) -> Column:
     return F.greatest(risk, 1 - risk)
 
 
+@job
 def inclusive_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the sentence classifiers, save them as ``models``, and report how they do on the test set."""
     output = Output(spark, output_dir, "inclusive-classifier")

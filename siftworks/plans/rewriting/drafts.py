@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions import text
 from siftworks.functions.text import SPACE, WORD_CHARACTER, bind
 from siftworks.operators.frames import computed_once
@@ -143,6 +144,7 @@ def _shown_rewrite() -> Column:
     return clean_for_display(F.get("drafts", 0), F.col("sentence"), F.col("lang"))
 
 
+@job
 def sentence_label_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring label spellings to one vocabulary and hold back unsure verdicts; reports unfamiliar labels."""
     outputs = read_table(spark, data_dir, "sentence_outputs")
@@ -163,11 +165,13 @@ def sentence_label_gate(spark: SparkSession, data_dir: str, output_dir: str | No
     return judged
 
 
+@job
 def rewrite_output_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip tags, prompt echoes and the echoed original from each first draft before it is shown."""
     return _outputs(spark, data_dir).select("output_id", _shown_rewrite().alias("rewrite"))
 
 
+@job
 def feedback_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick, for each analysed text, the first rewritten sentence on which to ask for feedback."""
     flagged = _outputs(spark, data_dir).where(gated(canonical_label(F.col("raw_label")), F.col("score")) == NOT_INCLUSIVE)
@@ -181,6 +185,7 @@ def feedback_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def generated_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each draft of each pass to one clean sentence."""
     drafts = _outputs(spark, data_dir).select("output_id", "sentence", F.posexplode("drafts"))
@@ -188,6 +193,7 @@ def generated_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return drafts.select("output_id", (F.col("pos") + 1).alias("pass_no"), cleaned.alias("cleaned"))
 
 
+@job
 def rewrite_multi_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each final rewrite: the first pass without a defect, or else the last pass regardless.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions import strict_json, text
 from siftworks.operators.frames import computed_once
 from siftworks.sources.files import read_delivered
@@ -33,6 +34,7 @@ def utc_time(iso: Column) -> Column:
     return local.try_cast("timestamp_ntz") - F.make_dt_interval(mins=F.when(sign == "-", -offset).otherwise(offset))
 
 
+@job
 def feedback_log_recovery(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Read feedback logs entry by entry, setting corrupt files aside instead of failing.
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions import strict_json, text
 from siftworks.operators.frames import computed_once, materialize_counted
 from siftworks.plans.rewriting.pairs import present
@@ -63,6 +64,7 @@ def _json_pairs(texts: DataFrame) -> DataFrame:
     return located.select("file_id", has_columns.alias("has_columns"), *values)
 
 
+@job
 def pair_files_load(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Load the distinct pairs of each CSV and JSON file; files without the two columns are reported."""
     tables = _decoded(spark, source, ".csv").withColumn("separator", files.header_separator(F.col("text")))
@@ -121,6 +123,7 @@ def _parse_error(record: Column) -> Column:
     return explain_all(record)
 
 
+@job
 def pair_jsonl_repair(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Repair damaged JSON lines of pairs; write the good records and quarantine the rest."""
     texts = files.read_delivered(spark, source, _DATASET, ".jsonl").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions import text
 from siftworks.operators import overlap
 from siftworks.sources.tables import read_table
@@ -23,16 +24,19 @@ def scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return drafts.join(rewrites.select("pair_id", F.col("inclusiva").alias("reference")), "pair_id")
 
 
+@job
 def rewrite_rouge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the drafts by the words, word pairs and word order they share with the human rewrites."""
     return overlap.rouge(scored_pairs(spark, data_dir), ["lang"])
 
 
+@job
 def rewrite_bleu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the drafts with corpus BLEU."""
     return overlap.bleu(scored_pairs(spark, data_dir), ["lang"])
 
 
+@job
 def rewrite_embedding_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the drafts by meaning, matching each word to its closest counterpart in the human rewrite."""
     lexicon = read_table(spark, data_dir, "lexicon")

@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.errors import InputError
 from siftworks.functions import text
 from siftworks.functions.hashing import DEFAULT_SEED, hash_fraction, shuffle_key
@@ -96,6 +97,7 @@ def _export(rows: DataFrame, output: Output, **csv_options: object) -> DataFrame
     return stored
 
 
+@job
 def pair_review_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the sheet's corrections, keep the approved rows and remove duplicates."""
     columns = ("lang", *_SIDES, "validazione")
@@ -109,6 +111,7 @@ def pair_review_clean(spark: SparkSession, data_dir: str, output_dir: str | None
     return _export(approved.select("pair_id", *columns, "n_removed"), Output(spark, output_dir, "pair-review"))
 
 
+@job
 def pair_dedup_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the first rewrite of each sentence, and export the result for training and for spreadsheets."""
     firsts = (
@@ -125,6 +128,7 @@ def pair_dedup_export(spark: SparkSession, data_dir: str, output_dir: str | None
     return _export(firsts, Output(spark, output_dir, "pair-export"), separator=";", marked=True)
 
 
+@job
 def pair_classification_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -148,6 +152,7 @@ def pair_classification_dataset(
     return stored
 
 
+@job
 def pair_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sentences that two splits share when pairs are assigned by a hash of their id."""
     fraction = hash_fraction(F.col("pair_id"), LEAKAGE_SALT)
@@ -167,6 +172,7 @@ def pair_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_text.groupBy("lang").agg(F.array(*overlaps).alias("overlaps")).select("lang", F.inline("overlaps"))
 
 
+@job
 def pair_rewrite_prompts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions.stats import is_finite, top_position, top_softmax
 from siftworks.operators import classification
 from siftworks.operators.frames import computed_once, materialize_counted
@@ -28,6 +29,7 @@ def decode(scores: DataFrame) -> DataFrame:
     )
 
 
+@job
 def score_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw model outputs into a predicted class and its confidence."""
     decoded = decode(read_table(spark, data_dir, "model_scores"))
@@ -38,11 +40,13 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_decode(spark, data_dir).where(F.col("truth") >= 0)
 
 
+@job
 def score_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count true against predicted classes for every run; unknown labels are left out."""
     return classification.confusion_matrix(_labelled(spark, data_dir), RUN)
 
 
+@job
 def score_class_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Precision, recall and F1 per class, with macro, weighted and micro averages, for every run."""
     is_known = F.col("truth") >= 0
@@ -56,6 +60,7 @@ def score_class_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     return output.json_lines(classification.report_of_counts(counts.where(is_known), RUN), "class_report")
 
 
+@job
 def score_best_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pick, by macro F1 of each model's latest run, the model to promote for each task.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions.hashing import DEFAULT_SEED
 from siftworks.operators import probability
 from siftworks.operators.bootstrap import bootstrap_intervals
@@ -39,22 +40,26 @@ def latest_scores(scores: DataFrame) -> DataFrame:
     )
 
 
+@job
 def score_probability_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rate every run by accuracy, log-loss, Brier score, ROC AUC and average precision."""
     metrics = probability.probability_metrics(two_class_scores(spark, data_dir), RUN)
     return Output(spark, output_dir, "score-metrics").json_lines(metrics, "metrics")
 
 
+@job
 def score_roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """All points of the ROC and precision-recall curves of every run."""
     return probability.curves(two_class_scores(spark, data_dir), RUN)
 
 
+@job
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare predicted probabilities with observed frequencies in ten equal bins, for every run."""
     return probability.calibration(two_class_scores(spark, data_dir), RUN)
 
 
+@job
 def score_bootstrap_intervals(
     spark: SparkSession, data_dir: str, *, resamples: int = 2000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -62,6 +67,7 @@ def score_bootstrap_intervals(
     return bootstrap_intervals(two_class_scores(spark, data_dir), RUN, resamples=resamples, seed=seed)
 
 
+@job
 def score_model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every two models of a task and run on their common examples: correlation and McNemar's test."""
     verdict = F.struct("model_name", "prob", probability.is_right(F.col("prob"), F.col("truth")).alias("right"))
@@ -87,6 +93,7 @@ def score_model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return probability.with_mcnemar(counts, "only_a_right", "only_b_right")
 
 
+@job
 def score_soft_vote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine the models of a task by averaging their probabilities; reports how the vote does."""
     votes = (
@@ -105,6 +112,7 @@ def score_soft_vote(spark: SparkSession, data_dir: str, output_dir: str | None =
     return votes
 
 
+@job
 def metric_registry_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a stored table of each model's latest test metrics, applying the runs in order.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions.urls import site_root
 from siftworks.operators.frames import Tally, union_all
 from siftworks.operators.ordered import with_running_sums
@@ -48,6 +49,7 @@ def _merge_allowlist(tables: StoredTables, batch: DataFrame, output: Output) ->
     return {"refused_additions": tables.facts.get("refused_additions", 0) + refused.result()["refused"]}
 
 
+@job
 def allowlist_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -57,6 +59,16 @@ def allowlist_merge(
     return replay(actions, folder, _merge_allowlist, batches).table("allowlist", _ALLOWLIST)
 
 
+def with_trust(links: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """Add the ``domain`` of each ``url``, and whether it is ``trusted``: a ``url`` of the allowlist.
+
+    The allowlist has no url twice; it may come from any source, such as a database table.
+    """
+    listed = allowlist.select(F.col("url").alias("domain"), F.lit(True).alias("trusted"))
+    return links.withColumn("domain", site_root(F.col("url"))).join(listed, "domain", "left").fillna({"trusted": False})
+
+
+@job
 def link_verification(spark: SparkSession, data_dir: str, *, allowlist_dir: str | None = None) -> DataFrame:
     """Tell for each submitted link whether its domain is on the stored list of trusted ones.
 
@@ -68,10 +80,7 @@ def link_verification(spark: SparkSession, data_dir: str, *, allowlist_dir: str
         allowlist = tables.table("allowlist", _ALLOWLIST)
     else:
         allowlist = allowlist_merge(spark, data_dir, batches=1)
-    links = read_actions(spark, data_dir, ["check_link"]).select("action_id", site_root(F.col("url")).alias("domain"))
-    return links.join(allowlist, F.col("domain") == F.col("url"), "left").select(
-        "action_id", "domain", F.col("url").isNotNull().alias("trusted")
-    )
+    return with_trust(read_actions(spark, data_dir, ["check_link"]), allowlist).select("action_id", "domain", "trusted")
 
 
 def _merge_moderation(tables: StoredTables, batch: DataFrame, output: Output) -> Facts:
@@ -91,6 +100,7 @@ def _merge_moderation(tables: StoredTables, batch: DataFrame, output: Output) ->
     return {}
 
 
+@job
 def moderation_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:

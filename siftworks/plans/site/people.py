@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.operators.chains import reachable
 from siftworks.operators.frames import Tally, rows_of
 from siftworks.operators.ordered import with_running_minima
@@ -49,6 +50,7 @@ def _merge_forms(tables: StoredTables, batch: DataFrame, output: Output) -> Fact
     return {"forms": tally.result()["rows"], "pending_forms": tally.result()["pending"]}
 
 
+@job
 def contact_form_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -123,6 +125,7 @@ def _merge_accounts(tables: StoredTables, batch: DataFrame, output: Output) -> F
     return {"refused_registrations": tables.facts.get("refused_registrations", 0) + refused.result()["rows"]}
 
 
+@job
 def account_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -137,6 +140,7 @@ def account_merge(
     return tables.table("accounts", _ACCOUNTS)
 
 
+@job
 def account_lookup(spark: SparkSession, accounts_dir: str, *, email: str) -> DataFrame:
     """Name and phone of the accounts with an e-mail, from the table that :func:`account_merge` keeps."""
     tables = StoredTables.read(spark, accounts_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions import text
 from siftworks.functions.hashing import DEFAULT_SEED
 from siftworks.operators.frames import computed_once
@@ -56,6 +57,7 @@ def utterances(conversation: Column | str) -> Column:
     return F.array_remove(pieces, "")
 
 
+@job
 def toxic_files_harmonize(spark: SparkSession, source: str) -> DataFrame:
     """Read conversation CSV files and comment TSV files into one table of texts with a 0/1 label.
 
@@ -79,6 +81,7 @@ def toxic_files_harmonize(spark: SparkSession, source: str) -> DataFrame:
     return _usable(conversations.unionByName(comments))
 
 
+@job
 def toxic_corpus_split(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Merge the corpora, shuffle them, and split each class 90/5/5 into train, validation and test."""
     sums = {"shuffle_no": F.lit(1), "toxic_no": F.col("toxic")}
@@ -89,6 +92,7 @@ def toxic_corpus_split(spark: SparkSession, data_dir: str, *, seed: int = DEFAUL
     return shuffled.select("text_id", "origin", "text", "toxic", split.alias("split"), "shuffle_no")
 
 
+@job
 def toxic_utterance_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split conversations into utterances at the speakers' names."""
     conversations = read_table(spark, data_dir, "toxic_texts").where(F.col("origin") == "conversation")
@@ -97,6 +101,7 @@ def toxic_utterance_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.select("text_id", pieces).select("text_id", "utt_idx", speaker.alias("speaker"), "utterance")
 
 
+@job
 def identity_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many texts each identity term occurs, and how many of those are toxic.
 

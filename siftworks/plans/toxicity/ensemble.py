@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.models.saving import is_saved
 from siftworks.models.text import Features, Logistic, NaiveBayes, TextClassifier
 from siftworks.operators.classification import binary_summary, class_report
@@ -28,8 +29,7 @@ MEMBERS = {
     "character_logistic": (Features(max_terms=100_000, min_df=2, character_run=5), Logistic(c=3.0)),
 }
 PROBABILITIES = tuple(f"prob_{number}" for number in range(1, len(MEMBERS) + 1))
-
-_TOXIC = "1"
+TOXIC_LABEL = "1"
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class Ensemble:
     def with_votes(self, frame: DataFrame, source: Column) -> DataFrame:
         """Add each member's probability that a text is toxic, and their ``mean_prob``."""
         for name, member in zip(PROBABILITIES, self.members):
-            frame = member.with_probability(frame, source, _TOXIC, name)
+            frame = member.with_probability(frame, source, TOXIC_LABEL, name)
         return frame.withColumn("mean_prob", sum(map(F.col, PROBABILITIES)) / len(PROBABILITIES))
 
     def with_score(self, frame: DataFrame, source: Column) -> DataFrame:
@@ -72,6 +72,7 @@ def is_toxic(score: Column | str) -> Column:
     return (F.col(score) if isinstance(score, str) else score) > DECISION_THRESHOLD
 
 
+@job
 def toxic_ensemble(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, summary_dir: str | None = None
 ) -> DataFrame:
@@ -110,6 +111,7 @@ def scored_conversations(spark: SparkSession, data_dir: str, ensemble: Ensemble)
     return whole, ensemble.with_score(turns, F.col("utterance"))
 
 
+@job
 def toxic_conversation_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, models_dir: str | None = None
 ) -> DataFrame:

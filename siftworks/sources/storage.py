@@ -66,16 +66,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"Cannot publish {source} as {target}; is another writer running?")
 
 
-def write_text(spark: SparkSession, path: str, content: str) -> None:
-    """Write a new UTF-8 file, creating its folder."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file, creating its folder."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(content.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Write a new UTF-8 file, creating its folder."""
+    write_bytes(spark, path, content.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.functions import strict_json, text
 from siftworks.operators.frames import computed_once, materialize_counted
 from siftworks.plans.rewriting.analysis import DEFAULT_LANGUAGE, LANGUAGES, LONGEST_TEXT
@@ -63,6 +64,7 @@ def as_entries(accepted: DataFrame) -> DataFrame:
     )
 
 
+@job
 def feedback_ingest_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:

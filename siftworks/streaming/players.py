@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.catalog import job
 from siftworks.operators import history, ratings
 from siftworks.operators.history import PLAYER, RECORD
 from siftworks.plans.matches.features import in_playing_order, parse_matches
@@ -51,6 +52,7 @@ def _apply_results(batch: DataFrame, store: Commits, pending: Output) -> Facts:
     return {}
 
 
+@job
 def player_state_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace(files_per_batch=None)
 ) -> DataFrame:

@@ -45,6 +45,11 @@ def attribute(tag: Column, name: str) -> Column:
     return F.regexp_replace(F.regexp_extract(tag, pattern, 1), r"""(?s)\A(["'])(.*)\1\z""", "$2")
 
 
+def escape(text: Column) -> Column:
+    """A text as the content of an element."""
+    return F.replace(F.replace(text, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+
+
 def decode_references(value: Column) -> Column:
     """An attribute value with its character references decoded; only values with '&' reach Python."""
 

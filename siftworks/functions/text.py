@@ -33,8 +33,16 @@ def or_empty(text: Column | str) -> Column:
 
 
 def trim(text: Column | str) -> Column:
-    """Remove white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove white space from both ends.
+
+    A column given by name is looked at first: most values begin and end in visible ASCII, and
+    seeing that is several times cheaper than searching the list of white space.
+    """
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    if not isinstance(text, str):
+        return trimmed
+    ends = [f"substr(binary(`{text}`), {place}, 1) BETWEEN X'21' AND X'7E'" for place in (1, -1)]
+    return F.when(F.expr(" AND ".join(ends)), F.col(text)).otherwise(trimmed)
 
 
 def squeeze(text: Column | str) -> Column:
@@ -95,14 +103,12 @@ def lower_words(text: Column | str) -> Column:
 
 
 def ngrams(tokens: Column, n: int) -> Column:
-    """Every run of ``n`` consecutive tokens, joined by spaces."""
+    """Every run of ``n`` consecutive tokens, joined by spaces. The tokens themselves have none."""
     if n == 1:
         return tokens
-    count = F.greatest(F.size(tokens) - (n - 1), F.lit(0))
-    runs = F.slice(tokens, 1, count)
-    for start in range(2, n + 1):
-        runs = F.zip_with(runs, F.slice(tokens, start, count), lambda a, b: F.concat(a, F.lit(" "), b))
-    return runs
+    token = "[^ ]++"
+    run = " ".join([token] * n)
+    return F.regexp_extract_all(F.array_join(tokens, " "), F.lit(rf"\G(?=({run})){token} "), 1)
 
 
 def sentences(text: Column | str) -> Column:
@@ -112,8 +118,8 @@ def sentences(text: Column | str) -> Column:
 
 def lookup(key: Column, table: dict, default: object) -> Column:
     """Map a few known values to others, and everything else (null too) to ``default``."""
-    branches = [F.when(key == known, value) for known, value in table.items()]
-    return F.coalesce(*branches, F.lit(default))
+    known = F.create_map(*[F.lit(item) for entry in table.items() for item in entry])
+    return F.coalesce(known[key], F.lit(default))
 
 
 def digest(text: Column | str) -> Column:

@@ -42,35 +42,34 @@ MIN_REPORTS_PER_COMPONENT = 2
 CORPUS_COLUMNS = ("bug_id", "product", "summary", "text", "component", "macro_component")
 
 
-def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_reports(spark: SparkSession, data_dir: str, *, spread: bool = True) -> DataFrame:
     """The table ``bug_reports``, with ``comments`` reduced to their texts."""
-    reports = read_table(spark, data_dir, "bug_reports", spread=True)
+    reports = read_table(spark, data_dir, "bug_reports", spread=spread)
     return reports.withColumn("comments", F.col("comments.text"))
 
 
+def _label() -> Column:
+    product, component = text.trim("product"), text.trim("component")
+    is_labelled = product.isin(*PRODUCTS) & ~component.isin("", *CATCH_ALL_COMPONENTS)
+    full_label = F.concat(product, F.lit("::"), component)
+    return F.when(is_labelled, text.lookup(full_label, SHORT_LABELS, full_label))
+
+
+def _body() -> Column:
+    return text.first_non_empty("description", "text", "short_desc")
+
+
 def assess(reports: DataFrame) -> DataFrame:
     """Give every report its assembled ``text``, its labels, and an ``outcome``.
 
     The outcome is 'no_text', 'no_label' or 'kept'. ``comments`` is an array of texts.
     """
-    product, component = text.trim("product"), text.trim("component")
-    full_label = F.concat(product, F.lit("::"), component)
-    is_labelled = product.isin(*PRODUCTS) & ~component.isin("", *CATCH_ALL_COMPONENTS)
-
     first_comment = F.get(F.filter("comments", lambda comment: text.has_content(comment)), 0)
-    parts = (
-        text.null_if_empty("summary"),
-        text.first_non_empty("description", "text", "short_desc"),
-        F.left(text.trim(first_comment), F.lit(COMMENT_LENGTH)),
-    )
-    assessed = computed_once(
-        reports,
-        text=text.trim(F.concat_ws(" ", *parts)),
-        component=F.when(is_labelled, text.lookup(full_label, SHORT_LABELS, full_label)),
-    )
-    outcome = F.when(F.col("text") == "", "no_text").when(F.col("component").isNull(), "no_label")
+    parts = (text.null_if_empty("summary"), _body(), F.left(text.trim(first_comment), F.lit(COMMENT_LENGTH)))
+    assessed = computed_once(reports, text=text.trim(F.concat_ws(" ", *parts)), component=_label())
+    outcome = F.when(F.col("text") == "", "no_text").when(F.col("component").isNull(), "no_label").otherwise("kept")
     return assessed.withColumns(
-        {"summary": text.or_empty("summary"), "macro_component": product, "outcome": outcome.otherwise("kept")}
+        {"summary": text.or_empty("summary"), "macro_component": text.trim("product"), "outcome": outcome}
     )
 
 
@@ -85,12 +84,15 @@ def kept(assessed: DataFrame, identity: tuple[str, ...] = ("line_id",)) -> DataF
     return assessed.where(F.col("outcome") == "kept").select(*identity, *CORPUS_COLUMNS)
 
 
-def with_split(converted: DataFrame) -> DataFrame:
+def with_split(converted: DataFrame, class_sizes: DataFrame | None = None) -> DataFrame:
     """Drop components too small to learn from and assign ``split`` by a hash of each report's key.
 
     The key is the bug id, or else the summary, so a report never changes sides as the corpus grows.
+    ``class_sizes`` is the ``count`` of each ``component``, where that is cheaper to get another way.
     """
-    too_small = converted.groupBy("component").count().where(F.col("count") < MIN_REPORTS_PER_COMPONENT)
+    if class_sizes is None:
+        class_sizes = converted.groupBy("component").count()
+    too_small = class_sizes.where(F.col("count") < MIN_REPORTS_PER_COMPONENT)
     key = F.coalesce(F.col("bug_id").cast("string"), F.col("summary"))
     split = F.when(hash_fraction(key, SPLIT_SALT) < TEST_SHARE, "test").otherwise("train")
     remaining = converted.join(broadcast_if_small(too_small.select("component")), "component", "left_anti")
@@ -110,7 +112,15 @@ def require_classes(n_rows: int) -> None:
 
 def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The converted and split reports that all other bug jobs start from."""
-    return with_split(kept(assess(read_reports(spark, data_dir))))
+    class_sizes = _class_sizes(read_reports(spark, data_dir, spread=False))
+    return with_split(kept(assess(read_reports(spark, data_dir))), class_sizes)
+
+
+def _class_sizes(reports: DataFrame) -> DataFrame:
+    """How many reports each component keeps, found without assembling any text."""
+    has_text = text.has_content("summary") | text.has_content(F.concat_ws("", _body(), "comments"))
+    as_filed = reports.groupBy("product", "component").agg(F.count_if(has_text).alias("count"))
+    return as_filed.groupBy(_label().alias("component")).agg(F.sum("count").alias("count"))
 
 
 def is_train() -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +23,9 @@ TFIDF_FEATURES = Features(max_terms=200_000, min_df=2, fold_accents=True)
 WORD_INDEX_SIZE = 30_000
 SEQUENCE_LENGTH = 200
 SHOTS = 8
-# Anything but spaces, tabs, line feeds and ASCII punctuation other than the apostrophe.
-_SEQUENCE_WORD = r"[^ \t\n!-&(-/:-@\[-`{-~]+"
+# Sequence models split words at spaces, tabs, line feeds and ASCII punctuation other than the apostrophe.
+_SEPARATORS = " \t\n" + string.punctuation.replace("'", "")
+_SEQUENCE_WORD = f"[^{re.escape(_SEPARATORS)}]+"
 
 
 def label_table(corpus: DataFrame) -> DataFrame:

@@ -35,9 +35,19 @@ SCORE_TOLERANCE = 1e-9
 TERRORIST, NOT_TERRORIST, AMBIGUOUS = "Terroristico", "No Terroristico", "Ambiguo"
 
 
+def is_picture(file_name: Column) -> Column:
+    """Whether a name is that of a JPEG or PNG file."""
+    return file_name.rlike(r"(?i)\.(jpe?g|png)\z")
+
+
 def pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JPEG and PNG files of the listing."""
-    return read_table(spark, data_dir, "image_files").where(F.col("file_name").rlike(r"(?i)\.(jpe?g|png)\z"))
+    return read_table(spark, data_dir, "image_files").where(is_picture(F.col("file_name")))
+
+
+def all_boxes() -> Column:
+    """The boxes of all detectors in one list."""
+    return F.flatten(F.array_compact(F.array(*[f"{name}_boxes" for name in DETECTORS])))
 
 
 def threshold(box: Column) -> Column:
@@ -60,16 +70,14 @@ def detection_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("image_id", lists)
         .select("image_id", "detector", F.posexplode("boxes").alias("box_idx", "box"))
         .where(is_confident(box))
-        .select(
-            "image_id", "detector", "box_idx", "box.label", "box.confidence", threshold(box).alias("threshold"), "box.coordinates"
-        )
+        .withColumn("threshold", threshold(box))
+        .select("image_id", "detector", "box_idx", "box.label", "box.confidence", "threshold", "box.coordinates")
     )
 
 
 def with_context(images: DataFrame) -> DataFrame:
     """Add the weapon scores and the ``context``: symbols decide first, then people, then weapons."""
-    boxes = F.flatten(F.array_compact(F.array(*[f"{name}_boxes" for name in DETECTORS])))
-    kept = computed_once(images, boxes=F.filter(boxes, is_confident))
+    kept = computed_once(images, boxes=F.filter(all_boxes(), is_confident))
 
     def weapon_score(labels: tuple[str, ...]) -> Column:
         weapons = F.filter("boxes", lambda box: box.label.isin(*labels))

@@ -11,7 +11,7 @@ from siftworks.operators.frames import require_columns
 from siftworks.session import parallelism
 from siftworks.sources import storage
 
-_BOXES = "array<struct<label: string, confidence: double, coordinates: array<double>>>"
+BOXES = "array<struct<label: string, confidence: double, coordinates: array<double>>>"
 
 SCHEMAS = {
     "api_requests": """
@@ -24,8 +24,8 @@ SCHEMAS = {
         comments array<struct<author: string, text: string>>""",
     "embeddings": "vec_id bigint, embedding array<float>",
     "image_files": f"""
-        image_id bigint, file_name string, width int, height int, weapon_boxes {_BOXES},
-        symbol_boxes {_BOXES}, person_boxes {_BOXES}, annotation string""",
+        image_id bigint, file_name string, width int, height int, weapon_boxes {BOXES},
+        symbol_boxes {BOXES}, person_boxes {BOXES}, annotation string""",
     "lexicon": "term string, kind string, replacement string, embedding array<float>",
     "match_results": """
         match_id bigint, circuit string, match_date string, tournament string, series string,

@@ -87,9 +87,9 @@ def compose(text: Column) -> Column:
 
 
 def fold_accents(text: Column) -> Column:
-    """Unicode normal form NFKD without the combining marks; null becomes ''."""
+    """Unicode normal form NFKD without the combining marks; null becomes ''. ASCII passes untouched."""
     parts = F.java_method(F.lit(_NORMALIZER), F.lit("decompose"), or_empty(text), F.lit(True))
-    return F.regexp_replace(parts, r"\p{M}+", "")
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(F.regexp_replace(parts, r"\p{M}+", ""))
 
 
 def words(text: Column | str, min_length: int = 1) -> Column:

@@ -11,53 +11,57 @@ import numpy as np
 from siftworks.functions.arrays import softmax
 from siftworks.models.training import Blocks
 
-# So few rows share so few columns that their slab can be multiplied as a dense matrix.
-_SLAB_ROWS = 48
 _HISTORY = 8
 _TOLERANCE = 1e-4
 
 
 class SparseRows(NamedTuple):
-    """``n_rows`` rows as parallel arrays of row number (rising), column and value."""
+    """The ``lengths`` of some rows, and the ``column`` and ``value`` of their entries, row after row.
 
-    n_rows: int
-    row: np.ndarray
+    Products are taken one class at a time, which keeps that class's coefficients in the cache.
+    """
+
+    lengths: np.ndarray
     column: np.ndarray
     value: np.ndarray
 
-    def times(self, matrix: np.ndarray) -> np.ndarray:
-        """The matrix product, added up in a fixed order so that equal rows give equal results."""
-        product = np.zeros((self.n_rows, matrix.shape[1]))
-        for _, _, entries in self.slabs():
-            rows, starts = np.unique(self.row[entries], return_index=True)
-            if len(rows):
-                terms = matrix[self.column[entries]] * self.value[entries, None]
-                product[rows] = np.add.reduceat(terms, starts)
-        return product
-
-    def slabs(self) -> list[tuple[int, int, slice]]:
-        """The first row, the end row and the entries of each slab."""
-        edges = [*range(0, self.n_rows, _SLAB_ROWS), self.n_rows]
-        cuts = np.searchsorted(self.row, edges)
-        return [(edges[i], edges[i + 1], slice(cuts[i], cuts[i + 1])) for i in range(len(edges) - 1)]
-
-
-def pack_slabs(rows: SparseRows, labels: np.ndarray) -> list[tuple]:
-    """A training block: per slab its labels, the columns it uses, and its entries among those."""
-    slabs = []
-    for first, end, entries in rows.slabs():
-        columns, local = np.unique(rows.column[entries], return_inverse=True)
-        cells = (rows.row[entries] - first) * len(columns) + local
-        slabs.append((labels[first:end], columns, cells.astype(np.int32), rows.value[entries].astype(np.float32)))
-    return slabs
+    def scores(self, coefficients: np.ndarray) -> np.ndarray:
+        """By row and class, the product with that class's coefficients; equal rows score exactly alike."""
+        filled, column = self.lengths > 0, self.column.astype(np.intp)
+        starts = (np.cumsum(self.lengths) - self.lengths)[filled]
+        scores = np.zeros((len(coefficients), len(self.lengths)), self.value.dtype)
+        for of_class, weights in zip(scores, coefficients):
+            of_class[filled] = np.add.reduceat(weights.take(column) * self.value, starts)
+        return scores.T
+
+    def add_to(self, sums: np.ndarray, shares: np.ndarray) -> None:
+        """Add every row to the ``sums`` of every class, times its entry in ``shares``."""
+        column = self.column.astype(np.intp)
+        for of_class, share in zip(sums, shares.T):
+            # Adding a block at a time keeps single precision accurate over millions of rows.
+            part = np.zeros_like(of_class)
+            np.add.at(part, column, np.repeat(share, self.lengths) * self.value)
+            of_class += part
+
+
+class LabelledRows(NamedTuple):
+    """A training block: sparse ``rows`` and the number of each one's class."""
+
+    rows: SparseRows
+    labels: np.ndarray
 
 
 def fit_naive_bayes(
     blocks: Blocks, n_columns: int, class_rows: np.ndarray, smoothing: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Coefficients and intercepts of multinomial naive Bayes, from one pass."""
-    totals = _class_sums(blocks, n_columns, len(class_rows), power=1) + smoothing
-    return np.log(totals / totals.sum(axis=0)), np.log(class_rows / class_rows.sum())
+    """Coefficients and intercepts of complement naive Bayes (Rennie et al. 2003), from one pass.
+
+    A row goes to the class whose complement it resembles least. On rows of unit length the
+    textbook form lets the priors outweigh the words, and never predicts a rare class.
+    """
+    totals = _class_sums(blocks, n_columns, len(class_rows), power=1).astype(float)
+    others = totals.sum(axis=0) - totals + smoothing
+    return -np.log(others / others.sum(axis=1, keepdims=True)), np.zeros(len(class_rows))
 
 
 def fit_logistic(
@@ -75,59 +79,47 @@ def fit_logistic(
 
     # The search runs on centred features and is scaled by a guess at the curvature of each
     # coefficient; neither moves the minimum, but together they save most of the passes.
-    mean = _class_sums(blocks, n_columns, n_classes, power=1) @ row_weights
-    squares = _class_sums(blocks, n_columns, n_classes, power=2) * row_weights
-    curvature = penalty + np.outer(squares.sum(axis=1), priors) + squares
-    scale = 1 / np.vstack([curvature, priors]).astype(np.float32)
+    mean = row_weights @ _class_sums(blocks, n_columns, n_classes, power=1)
+    squares = row_weights[:, None] * _class_sums(blocks, n_columns, n_classes, power=2)
+    curvature = penalty + np.outer(priors, squares.sum(axis=0)) + squares
+    scale = 1 / np.column_stack([curvature, priors]).astype(np.float32)
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return point[:-1], point[-1] - mean @ point[:-1]
+        return point[:, :-1], point[:, -1] - point[:, :-1] @ mean
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         coefficients, intercepts = unpack(point)
         sums = blocks.total(_add_log_loss, (coefficients, intercepts, row_weights), point.size + 1, np.float32)
         gradient = sums[1:].reshape(point.shape)
-        gradient[:-1] += penalty * coefficients - np.outer(mean, gradient[-1])
-        return float(sums[0]) + penalty / 2 * float(np.vdot(coefficients, coefficients)), gradient
+        gradient[:, :-1] += penalty * coefficients - np.outer(gradient[:, -1], mean)
+        return float(sums[0]) + penalty / 2 * float(np.square(coefficients).sum()), gradient
 
     start = np.zeros_like(scale)
-    start[-1] = np.log(priors)
+    start[:, -1] = np.log(priors)
     return unpack(_minimize(objective, start, scale, max_passes))
 
 
-def _dense(slab: tuple) -> np.ndarray:
-    labels, columns, cells, values = slab
-    matrix = np.zeros(len(labels) * len(columns), np.float32)
-    np.add.at(matrix, cells, values)
-    return matrix.reshape(len(labels), len(columns))
-
-
 def _class_sums(blocks: Blocks, n_columns: int, n_classes: int, power: int) -> np.ndarray:
-    """For each column and class, the sum of the values raised to ``power``."""
+    """For each class and column, the sum of the values raised to ``power``."""
 
-    def add(slabs: list[tuple], _: None, sums: np.ndarray) -> None:
-        for labels, columns, cells, values in slabs:
-            row, local = np.divmod(cells, max(len(columns), 1))
-            np.add.at(sums, columns[local] * n_classes + labels[row], values**power)
+    def add(block: LabelledRows, _: None, sums: np.ndarray) -> None:
+        lengths, column, value = block.rows
+        sums += np.bincount(np.repeat(block.labels, lengths) * n_columns + column, value**power, len(sums))
 
-    return blocks.total(add, None, n_columns * n_classes, np.float32).reshape(n_columns, n_classes)
+    return blocks.total(add, None, n_classes * n_columns, np.float32).reshape(n_classes, n_columns)
 
 
-def _add_log_loss(slabs: list[tuple], parameters: tuple, sums: np.ndarray) -> None:
-    """Add the loss, then its gradient by coefficient and, in the last row, by intercept."""
+def _add_log_loss(block: LabelledRows, parameters: tuple, sums: np.ndarray) -> None:
+    """Add the loss and then, for each class, its gradient by coefficient and by intercept."""
     coefficients, intercepts, row_weights = parameters
-    gradient = sums[1:].reshape(-1, len(intercepts))
-    loss = 0.0
-    for slab in slabs:
-        labels, columns = slab[:2]
-        features, weights, truth = _dense(slab), row_weights[labels], (np.arange(len(labels)), labels)
-        errors = softmax(features @ coefficients[columns] + intercepts)
-        loss -= float(weights @ np.log(np.maximum(errors[truth], 1e-30)))
-        errors[truth] -= 1
-        errors *= weights[:, None]
-        gradient[columns] += features.T @ errors
-        gradient[-1] += errors.sum(axis=0)
-    sums[0] += loss
+    weights, truth = row_weights[block.labels], (np.arange(len(block.labels)), block.labels)
+    errors = softmax(block.rows.scores(coefficients) + intercepts)
+    sums[0] -= weights @ np.log(np.maximum(errors[truth], 1e-30))
+    errors[truth] -= 1
+    errors *= weights[:, None]
+    gradient = sums[1:].reshape(len(intercepts), -1)
+    block.rows.add_to(gradient[:, :-1], errors)
+    gradient[:, -1] += errors.sum(axis=0)
 
 
 def _minimize(

@@ -18,7 +18,7 @@ from siftworks.errors import InputError
 from siftworks.functions import text
 from siftworks.functions.arrays import as_matrix, rows_as_lists, softmax
 from siftworks.models.saving import read_description, saving
-from siftworks.models.softmax import SparseRows, fit_logistic, fit_naive_bayes, pack_slabs
+from siftworks.models.softmax import LabelledRows, SparseRows, fit_logistic, fit_naive_bayes
 from siftworks.models.training import Blocks, in_fixed_order
 from siftworks.operators.frames import fetch
 from siftworks.operators.vocabulary import tfidf_vocabulary
@@ -28,7 +28,7 @@ from siftworks.sources import storage
 log = logging.getLogger("siftworks")
 
 # What one model may send to the executors: 256 MiB. If terms times classes exceed it, terms
-# share rows of coefficients, as in the hashing trick.
+# share columns of coefficients, as in the hashing trick.
 MAX_COEFFICIENTS = 2**26
 MAX_CLASSES = 100_000
 _DOCUMENTS_PER_TASK = 2000
@@ -51,9 +51,8 @@ class Features:
 
     def with_terms(self, frame: DataFrame, source: Column, name: str = "terms") -> DataFrame:
         """Add the array of all terms of the text ``source``, repeats included."""
-        lowered = F.lower(text.or_empty(source))
-        if self.fold_accents:
-            lowered = text.fold_accents(lowered)
+        frame = frame.withColumn(name, F.lower(text.or_empty(source)))
+        lowered = text.fold_accents(F.col(name)) if self.fold_accents else F.col(name)
         if self.character_run:
             runs = F.lit(f"(?s)(?=(.{{{self.character_run}}})).")
             return frame.withColumn(name, F.regexp_extract_all(text.squeeze(lowered), runs, 1))
@@ -75,7 +74,7 @@ class Logistic:
     max_iterations: int = 300
 
     def fit(self, blocks: Blocks, n_columns: int, class_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Coefficients by column and class, and an intercept per class."""
+        """Coefficients by class and column, and an intercept per class."""
         weights = 1 / class_rows if self.balanced else np.ones(len(class_rows))
         penalty = self.penalty or 1 / (self.c * int(class_rows.sum()))
         return fit_logistic(blocks, n_columns, class_rows, weights, penalty, self.max_iterations)
@@ -83,12 +82,12 @@ class Logistic:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """Multinomial naive Bayes with additive smoothing."""
+    """Complement naive Bayes with additive smoothing."""
 
     smoothing: float = 1.0
 
     def fit(self, blocks: Blocks, n_columns: int, class_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Coefficients by column and class, and an intercept per class."""
+        """Coefficients by class and column, and an intercept per class."""
         return fit_naive_bayes(blocks, n_columns, class_rows, self.smoothing)
 
 
@@ -131,10 +130,10 @@ class TextClassifier:
 
         shared = spark.sparkContext.broadcast((vocabulary, pa.array(labels)))
 
-        def pack(batch: pa.RecordBatch) -> list[tuple]:
+        def pack(batch: pa.RecordBatch) -> LabelledRows:
             known_terms, known_labels = shared.value
-            label_ids = pc.index_in(batch["label"], known_labels).to_numpy()
-            return pack_slabs(_tfidf_rows(batch["terms"], known_terms, n_columns), label_ids)
+            rows = _tfidf_rows(batch["terms"], known_terms, n_columns, np.float32)
+            return LabelledRows(rows, pc.index_in(batch["label"], known_labels).to_numpy())
 
         with Blocks(documents, pack) as blocks:
             coefficients, intercepts = learner.fit(blocks, n_columns, np.array(class_rows))
@@ -143,7 +142,7 @@ class TextClassifier:
 
     def save(self, folder: str) -> None:
         """Write the label list, the vocabulary and the coefficients to a new folder."""
-        rows = pa.table({"row": np.arange(len(self.coefficients)), "weights": rows_as_lists(self.coefficients)})
+        rows = pa.table({"label_id": np.arange(len(self.labels)), "weights": rows_as_lists(self.coefficients)})
         description = {
             "features": asdict(self.features),
             "labels": self.labels,
@@ -169,7 +168,7 @@ class TextClassifier:
             description["labels"],
             description["class_rows"],
             table("vocabulary", "place int, term string, df bigint, idf double", "place"),
-            as_matrix(table("coefficients", "row bigint, weights array<float>", "row")["weights"]),
+            as_matrix(table("coefficients", "label_id bigint, weights array<float>", "label_id")["weights"]),
             np.array(description["intercepts"]),
         )
 
@@ -186,9 +185,9 @@ class TextClassifier:
 
     def term_pulls(self, label: str) -> DataFrame:
         """Each ``term`` with its ``pull``: how much one occurrence favours ``label`` over the average class."""
-        lead = np.zeros(len(self.coefficients))
+        lead = np.zeros(self.coefficients.shape[1])
         if label in self.labels:
-            lead = self.coefficients[:, self.labels.index(label)] - self.coefficients.mean(axis=1)
+            lead = self.coefficients[self.labels.index(label)] - self.coefficients.mean(axis=0)
         pulls = self.vocabulary["idf"].to_numpy() * lead[np.arange(len(self.vocabulary)) % len(lead)]
         return self.spark.createDataFrame(pa.table({"term": self.vocabulary["term"], "pull": pulls}))
 
@@ -204,8 +203,8 @@ class TextClassifier:
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary, coefficients, intercepts, labels = shared.value
             for terms in batches:
-                scores = _tfidf_rows(terms, vocabulary, len(coefficients)).times(coefficients) + intercepts
-                yield chosen_class(scores, labels, label_id)
+                rows = _tfidf_rows(terms, vocabulary, coefficients.shape[1], np.float64)
+                yield chosen_class(rows.scores(coefficients) + intercepts, labels, label_id)
 
         return self.features.with_terms(frame, source, name).withColumn(name, score(name))
 
@@ -217,7 +216,7 @@ def chosen_class(scores: np.ndarray, labels: pa.Array, label_id: int | None = No
     return pa.StructArray.from_arrays([labels.take(chosen), pa.array(probability)], ["label", "probability"])
 
 
-def _tfidf_rows(terms: pa.ListArray, vocabulary: pa.Table, n_columns: int) -> SparseRows:
+def _tfidf_rows(terms: pa.ListArray, vocabulary: pa.Table, n_columns: int, precision: type) -> SparseRows:
     """The weights of :func:`siftworks.operators.vocabulary.tfidf_weights` for a batch of documents."""
     places = pc.index_in(terms.flatten(), vocabulary["term"]).fill_null(-1).to_numpy()
     owners = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
@@ -226,4 +225,5 @@ def _tfidf_rows(terms: pa.ListArray, vocabulary: pa.Table, n_columns: int) -> Sp
     row, place = np.divmod(cells, max(len(vocabulary), 1))
     weight = (1 + np.log(tf)) * vocabulary["idf"].to_numpy()[place]
     weight /= np.sqrt(np.bincount(row, weight**2))[row]
-    return SparseRows(len(terms), row, place % n_columns, weight)
+    column = (place % n_columns).astype(np.int32)
+    return SparseRows(np.bincount(row, minlength=len(terms)), column, weight.astype(precision))

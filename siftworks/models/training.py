@@ -8,19 +8,18 @@ dense model. The linear models therefore take their own steps on sums computed h
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import DataFrame, Row
 
 from siftworks.session import parallelism
 
 # Partial sums are added on the executors until this much is left to fetch.
-_FETCH_BYTES = 256 * 1024 * 1024
+_FETCH_BYTES = 512 * 1024 * 1024
 _FETCH_PARTS = 32
 
 
@@ -33,16 +32,16 @@ def in_fixed_order(frame: DataFrame, n_rows: int, rows_per_task: int, max_tasks:
 class Blocks:
     """Training rows, packed once into numpy blocks that are cached where they were made.
 
-    Use it in a ``with`` statement. A lost block is packed again from ``frame``.
+    Use it in a ``with`` statement. A lost block is packed again from ``frame``. The blocks are an
+    RDD because only RDDs can add up one large array per task in a tree.
     """
 
     def __init__(self, frame: DataFrame, pack: Callable[[pa.RecordBatch], Any]):
         def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch({"block": pa.array([pickle.dumps(pack(batch))], pa.binary())})
+                yield pa.record_batch({"block": pa.array([cloudpickle.dumps(pack(batch))], pa.binary())})
 
-        packed = frame.mapInArrow(pack_all, "block binary").rdd
-        self._blocks = packed.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = frame.mapInArrow(pack_all, "block binary").rdd.persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> Blocks:
         return self
@@ -56,10 +55,10 @@ class Blocks:
         """One pass: ``add(block, parameters, sums)`` adds each block's share to ``size`` sums."""
         shared = self._blocks.context.broadcast(parameters)
 
-        def partition_sums(blocks: Iterator[Any]) -> list[np.ndarray]:
+        def partition_sums(rows: Iterator[Row]) -> list[np.ndarray]:
             sums = np.zeros(size, dtype)
-            for block in blocks:
-                add(block, shared.value, sums)
+            for row in rows:
+                add(cloudpickle.loads(row.block), shared.value, sums)
             return [sums]
 
         fan_in = min(max(_FETCH_BYTES // (size * np.dtype(dtype).itemsize), 2), _FETCH_PARTS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftworks.operators.frames import materialize_counted, union_all
-from siftworks.session import concurrently, materialize
+from siftworks.session import for_each, materialize
 
 
 def reachable(heads: DataFrame, links: DataFrame) -> DataFrame:
@@ -21,9 +21,7 @@ def reachable(heads: DataFrame, links: DataFrame) -> DataFrame:
         arrivals = jumps.join(union_all(found), "node", "left_semi").select(F.col("successor").alias("node"))
         onward = jumps.select(F.col("node").alias("successor"), F.col("successor").alias("beyond"))
         doubled = jumps.join(onward, "successor").select("node", F.col("beyond").alias("successor"))
-        (arrivals, new), (jumps, remaining) = concurrently(
-            heads.sparkSession, [lambda frame=frame: materialize_counted(frame) for frame in (arrivals, doubled)]
-        )
+        (arrivals, new), (jumps, remaining) = for_each(heads.sparkSession, materialize_counted, (arrivals, doubled))
         found.append(arrivals)
         if not new["rows"] or not remaining["rows"]:
             return union_all(found)

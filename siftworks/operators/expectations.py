@@ -77,7 +77,8 @@ def markdown_summary(results: Sequence[Result], title: str) -> str:
         for result in results
     ]
     verdict = "passed" if n_passed == len(results) else "failed"
-    return "\n".join([f"# {title}", "", f"**Suite {verdict}**: {n_passed} of {len(results)} rules pass.", "", *lines, ""])
+    headline = f"**Suite {verdict}**: {n_passed} of {len(results)} rules pass."
+    return "\n".join([f"# {title}", "", headline, "", *lines, ""])
 
 
 def _observed(frame: DataFrame, rule: Rule) -> Column:

@@ -44,8 +44,9 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     """Compute one side of a join, measure it, and mark it for broadcast only if it is small.
 
     Spark learns the size of an aggregate only after it has shuffled both sides of the join.
-    Measuring first spares the large side that shuffle; beyond ``max_bytes`` the join is
-    left to Spark, which splits skewed partitions by itself.
+    Measuring first spares the large side that shuffle. Beyond ``max_bytes`` both sides are
+    shuffled anew, so that Spark can split the partitions of hot keys, which it cannot do in a
+    join that reads straight from an aggregate.
     """
     size = F.sum(F.octet_length(F.struct(*frame.columns).cast("string")) + 8 * len(frame.columns))
     stored, seen = materialize_counted(frame, size=size)

@@ -43,7 +43,8 @@ def rouge(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def bleu(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Unsmoothed corpus BLEU with its parts. Tokens are words and single other characters; case matters."""
     token = F.lit(f"{text.WORD_CHARACTER}+|[^{text.SPACE}]")
-    matched = _with_ngram_matches(_tokenized(pairs, keys, lambda side: F.regexp_extract_all(side, token, 0)), BLEU_ORDER)
+    tokens = _tokenized(pairs, keys, lambda side: F.regexp_extract_all(side, token, 0))
+    matched = _with_ngram_matches(tokens, BLEU_ORDER)
 
     def total(value: Column) -> Column:
         return F.sum(value * F.col("copies"))
@@ -68,7 +69,8 @@ def embedding_match(pairs: DataFrame, keys: Sequence[str], word_vectors: DataFra
     Words count if their ``embedding`` has ``size`` finite numbers that are not all zero.
     """
     vector = F.col("embedding")
-    usable = word_vectors.where((F.size(vector) == size) & F.forall(vector, is_finite) & F.exists(vector, lambda x: x != 0))
+    has_direction = F.forall(vector, is_finite) & F.exists(vector, lambda number: number != 0)
+    usable = word_vectors.where((F.size(vector) == size) & has_direction)
     tokens = _tokenized(pairs, keys, text.lower_words)
     counts = _term_counts(tokens, F.col("candidate"), F.col("reference"))
     word = F.when(vector.isNotNull(), F.struct("in_candidate", "in_reference", vector))

@@ -86,10 +86,14 @@ def probability_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFram
     )
 
 
+def probability_bin(prob: Column, bins: int = 10) -> Column:
+    """The number, from 0, of the bin that a probability falls in; the bins are equal and closed above."""
+    return sum((prob > edge / bins).cast("int") for edge in range(1, bins))
+
+
 def calibration(scored: DataFrame, keys: Sequence[str] = (), bins: int = 10) -> DataFrame:
-    """Mean probability against the observed share of positives, in equal bins closed above."""
-    bin_no = sum((F.col("prob") > edge / bins).cast("int") for edge in range(1, bins))
-    return scored.groupBy(*keys, bin_no.alias("bin_no")).agg(
+    """Mean probability against the observed share of positives, in equal bins."""
+    return scored.groupBy(*keys, probability_bin(F.col("prob"), bins).alias("bin_no")).agg(
         F.count("*").alias("n"),
         F.avg("prob").alias("mean_prob"),
         F.avg("truth").alias("positive_share"),

@@ -1,4 +1,7 @@
-"""From raw bug reports to a labelled corpus with a stable train and test split."""
+"""From raw bug reports to a labelled corpus with a stable train and test split.
+
+The jobs that work on the split read it from ``corpus_dir``; without one they make it from ``data_dir``.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,10 @@ from siftworks.errors import InputError
 from siftworks.functions import text
 from siftworks.functions.hashing import hash_fraction
 from siftworks.operators.frames import Tally, broadcast_if_small, computed_once
-from siftworks.sources.output import Output
+from siftworks.operators.ordered import with_row_numbers
+from siftworks.sources import storage
+from siftworks.sources.commits import Commits
+from siftworks.sources.output import Output, read_json_lines
 from siftworks.sources.tables import read_table
 
 # The products whose reports are labelled, and the catch-all components that say nothing.
@@ -40,6 +46,7 @@ TEST_SHARE = 0.2
 MIN_REPORTS_PER_COMPONENT = 2
 
 CORPUS_COLUMNS = ("bug_id", "product", "summary", "text", "component", "macro_component")
+CORPUS_SCHEMA = "bug_id bigint, product string, summary string, text string, component string, macro_component string"
 
 
 def read_reports(spark: SparkSession, data_dir: str, *, spread: bool = True) -> DataFrame:
@@ -65,8 +72,9 @@ def assess(reports: DataFrame) -> DataFrame:
     The outcome is 'no_text', 'no_label' or 'kept'. ``comments`` is an array of texts.
     """
     first_comment = F.get(F.filter("comments", lambda comment: text.has_content(comment)), 0)
-    parts = (text.null_if_empty("summary"), _body(), F.left(text.trim(first_comment), F.lit(COMMENT_LENGTH)))
-    assessed = computed_once(reports, text=text.trim(F.concat_ws(" ", *parts)), component=_label())
+    parts = (text.null_if_empty("summary"), _body(), F.left(text.trim("comment"), F.lit(COMMENT_LENGTH)))
+    joined = reports.withColumn("comment", first_comment).withColumn("text", F.concat_ws(" ", *parts)).drop("comment")
+    assessed = computed_once(joined, text=text.trim("text"), component=_label())
     outcome = F.when(F.col("text") == "", "no_text").when(F.col("component").isNull(), "no_label").otherwise("kept")
     return assessed.withColumns(
         {"summary": text.or_empty("summary"), "macro_component": text.trim("product"), "outcome": outcome}
@@ -110,12 +118,29 @@ def require_classes(n_rows: int) -> None:
         raise InputError(f"No component has {MIN_REPORTS_PER_COMPONENT} or more reports; nothing to split.")
 
 
-def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The converted and split reports that all other bug jobs start from."""
+def split_corpus(spark: SparkSession, data_dir: str, corpus_dir: str | None = None) -> DataFrame:
+    """The split reports that all other bug jobs start from: those in ``corpus_dir``, or else made anew."""
+    if corpus_dir:
+        return stored_corpus(spark, corpus_dir)
     class_sizes = _class_sizes(read_reports(spark, data_dir, spread=False))
     return with_split(kept(assess(read_reports(spark, data_dir))), class_sizes)
 
 
+def stored_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The split reports in the output folder of :func:`bug_split` or of ``bug_corpus_refresh``.
+
+    Reports that came from dump files get their place among all records as ``line_id``.
+    """
+    if storage.exists(spark, storage.join(folder, "counts.json")):
+        return read_json_lines(spark, storage.join(folder, "reports"), f"line_id bigint, {CORPUS_SCHEMA}, split string")
+    refreshed = Commits(spark, storage.join(folder, "split"))
+    refreshed.require_facts("split bug corpus")
+    schema = f"file_id bigint, record_no int, {CORPUS_SCHEMA}, split string"
+    reports = read_json_lines(spark, refreshed.path(refreshed.latest(), "reports"), schema)
+    numbered = with_row_numbers(reports, [], ["file_id", "record_no"], "line_id")
+    return numbered.select("line_id", *CORPUS_COLUMNS, "split")
+
+
 def _class_sizes(reports: DataFrame) -> DataFrame:
     """How many reports each component keeps, found without assembling any text."""
     has_text = text.has_content("summary") | text.has_content(F.concat_ws("", _body(), "comments"))

@@ -74,17 +74,21 @@ def unknown_label_counts(corpus: DataFrame, labels: DataFrame) -> dict[str, int]
 
 
 @job
-def bug_tfidf_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bug_tfidf_weights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, corpus_dir: str | None = None
+) -> DataFrame:
     """TF-IDF weights of words and word pairs for every report, from training statistics only."""
-    corpus, sizes = materialize_counted(
-        split_corpus(spark, data_dir).select("line_id", "split", model_text().alias("text")), **split_counts()
-    )
+    texts = split_corpus(spark, data_dir, corpus_dir).select("line_id", "split", model_text().alias("text"))
+    corpus, sizes = materialize_counted(texts, **split_counts())
 
     def terms_of(reports: DataFrame) -> DataFrame:
         return TFIDF_FEATURES.with_terms(reports, F.col("text")).drop("text")
 
     kept = vocabulary.tfidf_vocabulary(
-        terms_of(corpus.where(is_train())), sizes["train"], max_terms=TFIDF_FEATURES.max_terms, min_df=TFIDF_FEATURES.min_df
+        terms_of(corpus.where(is_train())),
+        sizes["train"],
+        max_terms=TFIDF_FEATURES.max_terms,
+        min_df=TFIDF_FEATURES.min_df,
     )
     saved = Output(spark, output_dir, "bug-tfidf").parquet(kept, "vocabulary")
     weights = vocabulary.tfidf_weights(terms_of(evenly(corpus, "line_id")), "line_id", saved)
@@ -92,9 +96,11 @@ def bug_tfidf_weights(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 @job
-def bug_word_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bug_word_vocabulary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, corpus_dir: str | None = None
+) -> DataFrame:
     """Build and save the frequency-ranked word index of the training texts."""
-    train = with_sequence_words(split_corpus(spark, data_dir).where(is_train()))
+    train = with_sequence_words(split_corpus(spark, data_dir, corpus_dir).where(is_train()))
     return Output(spark, output_dir, "bug-words").parquet(vocabulary.word_index(train, WORD_INDEX_SIZE), "vocabulary")
 
 
@@ -115,23 +121,25 @@ def sequence_dataset(corpus: DataFrame, output: Output) -> DataFrame:
 
 
 @job
-def bug_sequence_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bug_sequence_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, corpus_dir: str | None = None
+) -> DataFrame:
     """Encode reports as fixed-length word id sequences with label ids, for training and for serving."""
-    return sequence_dataset(split_corpus(spark, data_dir), Output(spark, output_dir, "bug-sequences"))
+    return sequence_dataset(split_corpus(spark, data_dir, corpus_dir), Output(spark, output_dir, "bug-sequences"))
 
 
 @job
-def bug_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def bug_class_weights(spark: SparkSession, data_dir: str, *, corpus_dir: str | None = None) -> DataFrame:
     """Give each train component a dense id and the weight that makes all classes count the same."""
-    return label_table(split_corpus(spark, data_dir))
+    return label_table(split_corpus(spark, data_dir, corpus_dir))
 
 
 @job
 def bug_few_shot_sample(
-    spark: SparkSession, data_dir: str, *, shots: int = SHOTS, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, *, corpus_dir: str | None = None, shots: int = SHOTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw a few training reports of each component, the same ones in any row order."""
-    corpus = split_corpus(spark, data_dir)
+    corpus = split_corpus(spark, data_dir, corpus_dir)
     drawn = few_shot_draw(corpus.select("line_id", "split", "component", model_text().alias("model_text")), shots, seed)
     return drawn.join(label_table(corpus), "component").select(
         "component", "slot", "label_id", F.col("n_rows").alias("n_available"), "line_id", "model_text"

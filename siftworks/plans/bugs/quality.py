@@ -38,9 +38,11 @@ TRAINING_RULES = (
 
 
 @job
-def bug_split_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bug_split_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, corpus_dir: str | None = None
+) -> DataFrame:
     """Profile each split: size, filled text fields, number of classes. Also reports its first rows."""
-    corpus = split_corpus(spark, data_dir)
+    corpus = split_corpus(spark, data_dir, corpus_dir)
     summary, body = text.has_content("summary"), text.has_content("text")
     filled = {"summary": summary, "text": body, "both": summary & body}
     profile = corpus.groupBy("split").agg(
@@ -62,30 +64,34 @@ def bug_split_profile(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 @job
-def bug_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def bug_label_distribution(spark: SparkSession, data_dir: str, *, corpus_dir: str | None = None) -> DataFrame:
     """The most frequent components of each split, and all its macro components, which are fewer."""
     levels = rows_of(*[{"level": level, "label": F.col(level)} for level in ("component", "macro_component")])
     counts = (
-        split_corpus(spark, data_dir)
+        split_corpus(spark, data_dir, corpus_dir)
         .select("split", "line_id", levels)
         .groupBy("split", "level", "label")
         .agg(F.count("*").alias("n_rows"), F.min("line_id").alias("first_line"))
     )
-    places = max(TOP_COMPONENTS, len(PRODUCTS))
-    return top_per_group(counts, ["split", "level"], [F.desc("n_rows"), "first_line"], places, "place").drop("first_line")
+    places, commonest_first = max(TOP_COMPONENTS, len(PRODUCTS)), [F.desc("n_rows"), "first_line"]
+    return top_per_group(counts, ["split", "level"], commonest_first, places, "place").drop("first_line")
 
 
 @job
-def bug_head_sample(spark: SparkSession, data_dir: str, *, rows: int = HEAD_ROWS) -> DataFrame:
+def bug_head_sample(
+    spark: SparkSession, data_dir: str, *, corpus_dir: str | None = None, rows: int = HEAD_ROWS
+) -> DataFrame:
     """The first reports of each split, as a bounded sample for quick checks."""
-    head = lowest_ids(split_corpus(spark, data_dir), ["split"], "line_id", rows, "row_no")
+    head = lowest_ids(split_corpus(spark, data_dir, corpus_dir), ["split"], "line_id", rows, "row_no")
     return head.select("split", "row_no", "line_id", "bug_id", "text", "component")
 
 
 @job
-def bug_expectation_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bug_expectation_suite(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, corpus_dir: str | None = None
+) -> DataFrame:
     """Validate the training set against ``TRAINING_RULES``; writes the results and a summary."""
-    train = split_corpus(spark, data_dir).where(is_train())
+    train = split_corpus(spark, data_dir, corpus_dir).where(is_train())
     results = expectations.validate(train, TRAINING_RULES, "the bug training set")
     n_passed = sum(result.success for result in results)
     suite = {"n_passed": n_passed, "suite_success": n_passed == len(results)}
@@ -146,9 +152,11 @@ def integrity_findings(train: DataFrame) -> DataFrame:
 
 
 @job
-def bug_integrity_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bug_integrity_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, corpus_dir: str | None = None
+) -> DataFrame:
     """Check the training set for rows that would mislead a model, and write the report."""
-    findings = integrity_findings(split_corpus(spark, data_dir).where(is_train()))
+    findings = integrity_findings(split_corpus(spark, data_dir, corpus_dir).where(is_train()))
     return Output(spark, output_dir, "bug-integrity").json_lines(findings, "reports/integrity")
 
 
@@ -184,14 +192,18 @@ def split_comparison(corpus: DataFrame) -> DataFrame:
 
 
 @job
-def bug_train_test_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bug_train_test_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, corpus_dir: str | None = None
+) -> DataFrame:
     """Compare the train and test sets, and write the report."""
-    comparison = split_comparison(split_corpus(spark, data_dir))
+    comparison = split_comparison(split_corpus(spark, data_dir, corpus_dir))
     return Output(spark, output_dir, "bug-train-test").json_lines(comparison, "reports/train_test")
 
 
 @job
-def bug_text_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bug_text_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, corpus_dir: str | None = None
+) -> DataFrame:
     """Test whether the test texts have drifted from the training texts, in word-vector space.
 
     The scenario 'plain' is the monitor. 'shifted' proves that it can fire, by adding a few
@@ -204,7 +216,8 @@ def bug_text_drift(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.lit(off_topic)[((F.pmod("line_id", F.lit(len(off_topic))) + offset) % len(off_topic)).cast("int")]
         for offset in range(OFF_TOPIC_WORDS if off_topic else 0)
     ]
-    corpus, sizes = materialize_counted(split_corpus(spark, data_dir).select("line_id", "split", "text"), **split_counts())
+    texts = split_corpus(spark, data_dir, corpus_dir).select("line_id", "split", "text")
+    corpus, sizes = materialize_counted(texts, **split_counts())
     if not sizes["train"]:
         raise InputError("The bug training set is missing, so there is nothing to compare with.")
 

@@ -16,13 +16,13 @@ from siftworks.sources.tables import read_table
 SAMPLES_PER_CLASS = 2
 
 
-def annotated_images(spark: SparkSession, data_dir: str, labels_dir: str | None) -> DataFrame:
+def annotated_images(images: DataFrame, labels_dir: str | None) -> DataFrame:
     """The images with an ``annotation``: their own, or the .txt file of the same name in ``labels_dir``."""
-    images = read_table(spark, data_dir, "image_files").select("image_id", "file_name", "width", "height", "annotation")
     if not labels_dir:
         return images.where(F.col("annotation").isNotNull())
     stem = F.regexp_replace("file_name", r"\.[^.]*\z", "").alias("stem")
-    labels = read_delivered(spark, labels_dir, "labels", ".txt").select(stem, utf8_text(F.col("file_bytes")).alias("annotation"))
+    files = read_delivered(images.sparkSession, labels_dir, "labels", ".txt")
+    labels = files.select(stem, utf8_text(F.col("file_bytes")).alias("annotation"))
     return images.drop("annotation").select("*", stem).join(labels, "stem").drop("stem")
 
 
@@ -44,10 +44,9 @@ def class_lines(images: DataFrame) -> DataFrame:
     )
 
 
-@job
-def annotation_polygons(spark: SparkSession, data_dir: str, *, labels_dir: str | None = None) -> DataFrame:
-    """Parse label lines into polygons in pixel coordinates; malformed lines are skipped."""
-    sized = annotated_images(spark, data_dir, labels_dir).dropna(subset=["width", "height"])
+def polygons(images: DataFrame) -> DataFrame:
+    """The well-formed lines of the images whose size is known, with ``xs`` and ``ys`` in pixels."""
+    sized = images.dropna(subset=["width", "height"])
     shares = F.col("shares")
 
     def pixels(parity: int, extent: str) -> Column:
@@ -62,12 +61,19 @@ def annotation_polygons(spark: SparkSession, data_dir: str, *, labels_dir: str |
     )
 
 
+@job
+def annotation_polygons(spark: SparkSession, data_dir: str, *, labels_dir: str | None = None) -> DataFrame:
+    """Parse label lines into polygons in pixel coordinates; malformed lines are skipped."""
+    return polygons(annotated_images(read_table(spark, data_dir, "image_files"), labels_dir))
+
+
 @job
 def annotation_class_samples(
     spark: SparkSession, data_dir: str, *, labels_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Count the lines and images of each class, and draw two of its images for a visual check."""
-    per_image = class_lines(annotated_images(spark, data_dir, labels_dir)).groupBy("class_id", "image_id").count()
+    images = annotated_images(read_table(spark, data_dir, "image_files"), labels_dir)
+    per_image = class_lines(images).groupBy("class_id", "image_id").count()
     totals = per_image.groupBy("class_id").agg(F.sum("count").alias("n_lines"), F.count("*").alias("n_images"))
     drawn = draw_per_group(per_image, ["class_id"], ["class_id", "image_id"], SAMPLES_PER_CLASS, seed, "draw")
     samples = drawn.groupBy("class_id").agg(F.sort_array(F.collect_list("image_id")).alias("sample_ids"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftworks.catalog import job
-from siftworks.functions.stats import array_sum
+from siftworks.functions.stats import array_sum, is_finite
 from siftworks.functions.text import lookup
 from siftworks.operators.frames import computed_once, rows_of
 from siftworks.sources.output import Output
@@ -50,6 +50,16 @@ def all_boxes() -> Column:
     return F.flatten(F.array_compact(F.array(*[f"{name}_boxes" for name in DETECTORS])))
 
 
+def boxes_by_detector() -> Column:
+    """A generator of one row per ``detector`` with its ``boxes``."""
+    return rows_of(*[{"detector": name, "boxes": F.col(f"{name}_boxes")} for name in DETECTORS])
+
+
+def has_corners(box: Column) -> Column:
+    """Whether a box has its four coordinates."""
+    return (F.size(box.coordinates) == 4) & F.forall(box.coordinates, is_finite)
+
+
 def threshold(box: Column) -> Column:
     """The confidence that a box needs."""
     return lookup(box.label, THRESHOLDS, DEFAULT_THRESHOLD)
@@ -63,11 +73,10 @@ def is_confident(box: Column) -> Column:
 @job
 def detection_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the boxes of the three detectors and keep those that reach their label's threshold."""
-    lists = rows_of(*[{"detector": name, "boxes": F.col(f"{name}_boxes")} for name in DETECTORS])
     box = F.col("box")
     return (
         pictures(spark, data_dir)
-        .select("image_id", lists)
+        .select("image_id", boxes_by_detector())
         .select("image_id", "detector", F.posexplode("boxes").alias("box_idx", "box"))
         .where(is_confident(box))
         .withColumn("threshold", threshold(box))

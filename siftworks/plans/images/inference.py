@@ -14,8 +14,7 @@ from pyspark.sql.types import StructType
 from siftworks.catalog import job
 from siftworks.errors import InputError
 from siftworks.functions import markup, text
-from siftworks.functions.stats import is_finite
-from siftworks.plans.images.detections import DETECTORS, all_boxes, is_picture, pictures
+from siftworks.plans.images.detections import DETECTORS, all_boxes, has_corners, is_picture, pictures
 from siftworks.sources import storage
 from siftworks.sources.output import Output
 from siftworks.sources.tables import BOXES, SCHEMAS
@@ -75,9 +74,6 @@ def detect(spark: SparkSession, folder: str, load: LoadDetectors, batch_size: in
 def annotated_picture() -> Column:
     """An SVG document that draws all of an image's boxes over its file; null if its size is unknown."""
 
-    def is_drawable(box: Column) -> Column:
-        return (F.size(box.coordinates) == 4) & F.forall(box.coordinates, is_finite)
-
     def frame(box: Column) -> Column:
         x1, y1, x2, y2 = (box.coordinates[place].try_cast("long") for place in range(4))
         colour = text.lookup(box.label, BOX_COLOURS, DEFAULT_COLOUR)
@@ -85,7 +81,7 @@ def annotated_picture() -> Column:
         corner, size = (F.least(x1, x2), F.least(y1, y2)), (F.abs(x2 - x1), F.abs(y2 - y1))
         return F.format_string(_FRAME, *corner, colour, *size, *caption)
 
-    frames = F.array_join(F.transform(F.filter(all_boxes(), is_drawable), frame), "")
+    frames = F.array_join(F.transform(F.filter(all_boxes(), has_corners), frame), "")
     address = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
     has_size = F.col("width").isNotNull() & F.col("height").isNotNull()
     return F.when(has_size, F.format_string(_CANVAS, "width", "height", address, frames))

@@ -86,3 +86,26 @@ SELECT split, count(*) AS n, avg(((rank_diff > 0) = (target = 1))::INT) AS accur
     avg(-ln(if(target = 1, prob, 1 - prob))) AS log_loss, avg((prob - target) ** 2) AS brier
 FROM ranked GROUP BY split
 """
+
+ODDS_METRICS = rf"""
+WITH odds AS (
+    SELECT match_id, try_cast(
+        regexp_extract({trim("COLUMNS('^odd_.$')")}, '^[+]?([0-9]+\.?[0-9]*|\.[0-9]+)$') AS DOUBLE
+    ) AS "\0"
+    FROM match_results
+), scored AS (
+    SELECT target, odd_2 / (odd_1 + odd_2) AS prob,
+        CASE WHEN year(match_date) <= 2021 THEN 'train' WHEN year(match_date) <= 2023 THEN 'validation' ELSE 'test' END
+            AS split
+    FROM ({CLEAN_MATCHES}) JOIN odds USING (match_id)
+    WHERE odd_1 > 1 AND odd_2 > 1 AND isfinite(odd_1 + odd_2) AND year(match_date) BETWEEN 2006 AND 2025
+), ranked AS (
+    SELECT *, rank() OVER (PARTITION BY split ORDER BY prob) + (count(*) OVER (PARTITION BY split, prob) - 1) / 2
+        AS mid_rank
+    FROM scored
+)
+SELECT split, count(*) AS n, avg(((prob >= 0.5) = (target = 1))::INT) AS accuracy,
+    (avg(mid_rank) FILTER (target = 1) - (sum(target) + 1) / 2) / nullif(sum(1 - target), 0) AS auc,
+    avg(-ln(if(target = 1, prob, 1 - prob))) AS log_loss, avg((prob - target) ** 2) AS brier
+FROM ranked GROUP BY split
+"""

@@ -57,8 +57,8 @@ INDICATOR_PREFIXES = {"court": "Court_", "surface": "Surface_", "series": "Serie
 MAX_INDICATORS = 4096
 
 
-def parse_matches(raw: DataFrame) -> DataFrame:
-    """Typed columns for the rows with a real date and two different players, in no order."""
+def parse_matches(raw: DataFrame, *carried: str) -> DataFrame:
+    """Typed columns, and any ``carried`` raw ones, for the rows with a real date and two different players."""
 
     def tidy(name: str) -> Column:
         return text.null_if_empty(text.trim(name))
@@ -92,6 +92,7 @@ def parse_matches(raw: DataFrame) -> DataFrame:
         text.lookup(series, SERIES_IMPORTANCE, 1).alias("series_importance"),
         F.coalesce(best_of, F.lit(DEFAULT_BEST_OF)).alias("best_of"),
         (BASE_K_FACTOR * text.lookup(series, SERIES_K_MULTIPLIER, 1.0)).alias("k_factor"),
+        *carried,
     )
 
 

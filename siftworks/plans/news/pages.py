@@ -28,7 +28,8 @@ def _newest_first() -> list[Column]:
 
 def _page_and_slot(page_size: int) -> list[Column]:
     before = F.col("place") - 1
-    return [(F.floor(before / page_size) + 1).cast("int").alias("page_no"), (before % page_size + 1).cast("int").alias("slot")]
+    page_no, slot = F.floor(before / page_size) + 1, before % page_size + 1
+    return [page_no.cast("int").alias("page_no"), slot.cast("int").alias("slot")]
 
 
 @job

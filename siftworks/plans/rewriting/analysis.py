@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siftworks.catalog import job
 from siftworks.functions import strict_json, text
-from siftworks.operators.frames import computed_once
+from siftworks.operators.frames import broadcast_if_small, computed_once
 from siftworks.plans.rewriting.classifier import SentenceClassifiers, confidence, likelier_label
 from siftworks.plans.rewriting.drafts import clean_for_display, gated
 from siftworks.plans.rewriting.pairs import NOT_INCLUSIVE, split_pairs, split_sentences
@@ -37,10 +37,11 @@ def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     parsed = computed_once(requests, value=strict_json.parse_object(text.first_non_empty("body", F.lit("{}"))))
     is_object = F.col("value").isNotNull()
+    language = text.first_non_empty(strict_json.string_at("value", "$.language"), F.lit(DEFAULT_LANGUAGE))
     fields = computed_once(
         parsed,
         text=F.when(is_object, text.trim(text.or_empty(strict_json.string_at("value", "$.text")))),
-        lang=F.when(is_object, F.lower(text.first_non_empty(strict_json.string_at("value", "$.language"), F.lit(DEFAULT_LANGUAGE)))),
+        lang=F.when(is_object, F.lower(language)),
     )
     error_code = (
         F.when(~is_object, INVALID_JSON)
@@ -49,7 +50,8 @@ def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~F.col("lang").isin(*LANGUAGES), UNSUPPORTED_LANGUAGE)
         .otherwise(ACCEPTED)
     )
-    return fields.select("request_id", error_code.alias("error_code"), "lang", F.length("text").alias("n_chars"), "text")
+    n_chars = F.length("text").alias("n_chars")
+    return fields.select("request_id", error_code.alias("error_code"), "lang", n_chars, "text")
 
 
 def word_rewriter(replacements: DataFrame) -> Rewriter:
@@ -78,13 +80,14 @@ def word_rewriter(replacements: DataFrame) -> Rewriter:
 def with_drafts(rows: DataFrame, rewriter: Rewriter) -> DataFrame:
     """Add the rewriter's ``draft`` of each ``sentence``, asking it only once for equal sentences."""
     identified = rows.withColumn("sentence_id", text.digest(F.to_json(F.array("lang", "sentence"))))
-    drafts = rewriter(identified.select("sentence_id", "lang", "sentence").distinct())
-    return identified.join(drafts.select("sentence_id", "draft"), "sentence_id", "left").drop("sentence_id")
+    drafts = rewriter(identified.select("sentence_id", "lang", "sentence").distinct()).select("sentence_id", "draft")
+    return identified.join(broadcast_if_small(drafts), "sentence_id", "left").drop("sentence_id")
 
 
 def analyse(requests: DataFrame, models: SentenceClassifiers, rewriter: Rewriter) -> DataFrame:
     """Label every sentence of each ``text``, and give the flagged ones a cleaned ``rewrite``."""
-    sentences = requests.select("request_id", F.posexplode(text.sentences("text")).alias("sent_idx", "sentence"), "lang")
+    pieces = F.posexplode(text.sentences("text")).alias("sent_idx", "sentence")
+    sentences = requests.select("request_id", pieces, "lang")
     risk = F.col("risk")
     labelled = materialize(
         models.with_risk(evenly(sentences, "request_id", "sent_idx"), F.col("sentence"), "risk").select(
@@ -127,7 +130,8 @@ def inclusive_analysis(
     """
     if not models_dir:
         models_dir = Output(spark, output_dir, "inclusive-analysis").path("models")
-        SentenceClassifiers.fit(split_sentences(split_pairs(spark, data_dir)), multilingual=False).save(spark, models_dir)
+        sentences = split_sentences(split_pairs(spark, data_dir))
+        SentenceClassifiers.fit(sentences, multilingual=False).save(spark, models_dir)
     if rewriter is None:
         rewriter = word_rewriter(read_table(spark, data_dir, "lexicon").where(F.col("kind") == "biased"))
     accepted = checked_requests(spark, data_dir).where(F.col("error_code") == ACCEPTED)

@@ -14,7 +14,7 @@ from siftworks.operators.classification import class_report, confusion_matrix
 from siftworks.operators.frames import fetch, rows_of
 from siftworks.operators.probability import probability_metrics
 from siftworks.plans.rewriting.pairs import INCLUSIVE, NOT_INCLUSIVE, split_pairs, split_sentences
-from siftworks.session import concurrently, evenly, materialize
+from siftworks.session import concurrently, evenly, for_each, materialize
 from siftworks.sources import storage
 from siftworks.sources.output import Output
 
@@ -43,8 +43,7 @@ class SentenceClassifiers:
         subsets = [train.where(F.col("lang") == lang) for lang in languages]
         if multilingual and len({label for row in seen for label in row["labels"]}) > 1:
             subsets.append(train)
-        steps = [lambda rows=rows: TextClassifier.fit(rows, FEATURES, LEARNER) for rows in subsets]
-        models = concurrently(sentences.sparkSession, steps)
+        models = for_each(sentences.sparkSession, lambda rows: TextClassifier.fit(rows, FEATURES, LEARNER), subsets)
         return cls(dict(zip(languages, models)), models[-1] if len(models) > len(languages) else None)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -54,14 +53,14 @@ class SentenceClassifiers:
         if self.multilingual:
             models[_MULTILINGUAL] = self.multilingual
         with saving(spark, folder, {"languages": names, "models": list(models)}) as output:
-            concurrently(spark, [lambda name=name: models[name].save(output.path(name)) for name in models])
+            for_each(spark, lambda name: models[name].save(output.path(name)), models)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SentenceClassifiers:
         """Read saved models; stops if there are none."""
         saved = read_description(spark, folder)
-        steps = [lambda name=name: TextClassifier.load(spark, storage.join(folder, name)) for name in saved["models"]]
-        models = dict(zip(saved["models"], concurrently(spark, steps)))
+        loaded = for_each(spark, lambda name: TextClassifier.load(spark, storage.join(folder, name)), saved["models"])
+        models = dict(zip(saved["models"], loaded))
         return cls({lang: models[name] for lang, name in saved["languages"].items()}, models.get(_MULTILINGUAL))
 
     def with_risk(self, frame: DataFrame, source: Column, name: str) -> DataFrame:
@@ -101,7 +100,10 @@ def inclusive_classifier(spark: SparkSession, data_dir: str, output_dir: str | N
     scored = materialize(both.select("pair_id", "label", "lang", "split", "risk", "risk_multi"))
 
     keys, prob = ["lang", "model"], F.col("prob")
-    by_model = rows_of({"model": "own_language", "prob": F.col("risk")}, {"model": _MULTILINGUAL, "prob": F.col("risk_multi")})
+    by_model = rows_of(
+        {"model": "own_language", "prob": F.col("risk")},
+        {"model": _MULTILINGUAL, "prob": F.col("risk_multi")},
+    )
     test = scored.where(F.col("split") == "test").select("lang", F.col("label").alias("truth"), by_model)
     predictions = test.withColumn("predicted", likelier_label(prob))
     ranking = test.withColumn("truth", (F.col("truth") == NOT_INCLUSIVE).cast("int"))

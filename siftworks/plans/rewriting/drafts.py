@@ -38,7 +38,17 @@ PASS_PROMPTS = (
     "Riformula la frase in modo inclusivo e neutro, senza aggiungere dettagli non presenti:",
 )
 # Topics that a rewrite must not bring up by itself, and fragments that mark a derailed draft.
-SENSITIVE_TOPICS = ("etnia", "religione", "disabilità", "handicap", "orientamento", "età", "genere", "razza", "nazionalità")
+SENSITIVE_TOPICS = (
+    "etnia",
+    "religione",
+    "disabilità",
+    "handicap",
+    "orientamento",
+    "età",
+    "genere",
+    "razza",
+    "nazionalità",
+)
 DEBRIS = ("redo", "camm")
 LONGEST_REWRITE = 260
 
@@ -84,16 +94,16 @@ def clean_for_display(draft: Column, sentence: Column, lang: Column) -> Column:
         after = _stripped(F.regexp_replace(value, opening, ""))
         return F.when(value.rlike(opening), after).otherwise(F.regexp_replace(value, f"(?s){_phrases(phrases)}.*", ""))
 
+    def without_prompt(value: Column) -> Column:
+        return F.when(lang == "it", without_echo(value, ITALIAN_ECHOES)).otherwise(without_echo(value, DEFAULT_ECHOES))
+
     def without_sentence(value: Column) -> Column:
         original = text.trim(sentence)
         repeats = (original != "") & F.lower(value).startswith(F.lower(original))
         return F.when(repeats, _stripped(_from(value, F.length(original)))).otherwise(value)
 
     untagged = text.trim(F.regexp_replace(text.or_empty(draft), f"{_phrases(TAGS)}{SPACE}*+:{SPACE}*+", ""))
-    unechoed = bind(
-        untagged,
-        lambda value: F.when(lang == "it", without_echo(value, ITALIAN_ECHOES)).otherwise(without_echo(value, DEFAULT_ECHOES)),
-    )
+    unechoed = bind(untagged, without_prompt)
     no_tail = text.trim(F.regexp_replace(unechoed, f"{_phrases(ECHO_TAILS)}{SPACE}*+:?{SPACE}*+", ""))
     last_line = text.trim(F.regexp_replace(no_tail, r"(?s)\A.*\R", ""))
     return text.squeeze(bind(last_line, without_sentence))
@@ -124,7 +134,8 @@ def defect(candidate: Column, sentence_stem: Column) -> Column:
     """The first reason not to use a cleaned draft, or null."""
 
     def judge(own: Column) -> Column:
-        brings_up = F.exists(F.lit(list(SENSITIVE_TOPICS)), lambda topic: own.contains(topic) & ~sentence_stem.contains(topic))
+        topics = F.lit(list(SENSITIVE_TOPICS))
+        brings_up = F.exists(topics, lambda topic: own.contains(topic) & ~sentence_stem.contains(topic))
         return (
             F.when(own == "", "empty")
             .when(own == sentence_stem, "unchanged")
@@ -174,14 +185,16 @@ def rewrite_output_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def feedback_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick, for each analysed text, the first rewritten sentence on which to ask for feedback."""
-    flagged = _outputs(spark, data_dir).where(gated(canonical_label(F.col("raw_label")), F.col("score")) == NOT_INCLUSIVE)
+    label = gated(canonical_label(F.col("raw_label")), F.col("score"))
+    flagged = _outputs(spark, data_dir).where(label == NOT_INCLUSIVE)
     first = F.min(F.struct("sent_idx", "output_id", "sentence", "score", "system_rewrite"))
     return (
         computed_once(flagged, system_rewrite=_shown_rewrite())
         .where(F.col("system_rewrite") != "")
         .groupBy("analysis_id")
         .agg(first.alias("first"))
-        .select("analysis_id", *[f"first.{c}" for c in ("output_id", "sent_idx", "sentence", "score", "system_rewrite")])
+        .select("analysis_id", "first.*")
+        .select("analysis_id", "output_id", "sent_idx", "sentence", "score", "system_rewrite")
     )
 
 

@@ -21,7 +21,15 @@ from siftworks.sources.output import Output
 
 # The names under which files deliver each side of a pair, the preferred ones first.
 COLUMN_NAMES = {
-    "not_inclusive": ("non_inclusiva", "not_inclusive", "non_inclusive_sentence", "source", "input", "original", "biased"),
+    "not_inclusive": (
+        "non_inclusiva",
+        "not_inclusive",
+        "non_inclusive_sentence",
+        "source",
+        "input",
+        "original",
+        "biased",
+    ),
     "inclusive": ("inclusiva", "inclusive", "inclusive_sentence", "target", "output", "rewritten", "neutral"),
 }
 LINE_FIELD_NAMES = {

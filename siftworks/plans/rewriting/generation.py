@@ -79,7 +79,10 @@ def rewrite_generation(
     stored = output.parquet(
         rewritten.select(*columns, defect(F.col("rewrite"), stem(F.col("sentence"))).alias("defect")), "rewrites"
     )
-    systems = rows_of({"system": "rewriter", "candidate": F.col("rewrite")}, {"system": "unchanged", "candidate": F.col("sentence")})
+    systems = rows_of(
+        {"system": "rewriter", "candidate": F.col("rewrite")},
+        {"system": "unchanged", "candidate": F.col("sentence")},
+    )
     held_out = stored.where(F.col("split") == "validation").select(
         "lang", systems, F.col("target_text").alias("reference"), F.lit(1).alias("copies")
     )

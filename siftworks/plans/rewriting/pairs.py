@@ -65,7 +65,8 @@ def split_pairs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) ->
 
 def split_sentences(pairs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The sentences of :func:`split_pairs`; a tenth of those outside test go to validation."""
-    drawn = hold_out(as_sentences(pairs), ["lang", "is_test"], ["pair_id", "label_id"], VALIDATION_ONE_IN, seed, "is_validation")
+    strata, identity = ["lang", "is_test"], ["pair_id", "label_id"]
+    drawn = hold_out(as_sentences(pairs), strata, identity, VALIDATION_ONE_IN, seed, "is_validation")
     split = F.when(F.col("is_test"), "test").when(F.col("is_validation"), "validation").otherwise("train")
     return drawn.select("pair_id", "label", "label_id", "lang", "text", split.alias("split"))
 
@@ -83,8 +84,10 @@ def rewrite_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
         target_text=text.squeeze("inclusiva"),
     )
     filled = squeezed.where((F.col("sentence") != "") & (F.col("target_text") != ""))
-    drawn = hold_out(filled.select("pair_id", "lang", "sentence", "target_text"), ["lang"], ["pair_id"], VALIDATION_ONE_IN, seed, "is_validation")
-    return drawn.withColumn("split", F.when(F.col("is_validation"), "validation").otherwise("train")).drop("is_validation")
+    examples = filled.select("pair_id", "lang", "sentence", "target_text")
+    drawn = hold_out(examples, ["lang"], ["pair_id"], VALIDATION_ONE_IN, seed, "is_validation")
+    split = F.when(F.col("is_validation"), "validation").otherwise("train")
+    return drawn.select(*examples.columns, split.alias("split"))
 
 
 def _export(rows: DataFrame, output: Output, **csv_options: object) -> DataFrame:
@@ -139,11 +142,12 @@ def pair_classification_dataset(
     output, pairs = Output(spark, output_dir, "pair-dataset"), split_pairs(spark, data_dir, seed)
     sentences = split_sentences(pairs, seed)
     order = shuffle_key(seed, "export", "pair_id", "label_id")
+    shuffled = sentences.repartition(order).sortWithinPartitions("split", order)
     sided = pairs.withColumn("split", F.when(F.col("is_test"), "test").otherwise("train")).drop("is_test")
     stored, _, counts = concurrently(
         spark,
         [
-            lambda: output.json_lines(sentences.repartition(order).sortWithinPartitions("split", order), "sentences", ["split"]),
+            lambda: output.json_lines(shuffled, "sentences", ["split"]),
             lambda: output.json_lines(sided, "pairs", ["split"]),
             lambda: fetch(sentences.groupBy("split", "label").count().orderBy("split", "label"), "label counts"),
         ],
@@ -158,7 +162,8 @@ def pair_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     fraction = hash_fraction(F.col("pair_id"), LEAKAGE_SALT)
     split = F.when(fraction < LEAKAGE_TEST_BELOW, "test").when(fraction < LEAKAGE_VALIDATION_BELOW, "validation")
     sentences = as_sentences(distinct_pairs(spark, data_dir).withColumn("split", split.otherwise("train")))
-    per_text = sentences.groupBy("lang", "text").agg(*[F.bool_or(F.col("split") == name).alias(name) for name in SPLITS])
+    is_in_split = [F.bool_or(F.col("split") == name).alias(name) for name in SPLITS]
+    per_text = sentences.groupBy("lang", "text").agg(*is_in_split)
     overlaps = [
         F.struct(
             F.lit(a).alias("split_a"),

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from siftworks.catalog import job
 from siftworks.functions.urls import site_root
-from siftworks.operators.frames import Tally, union_all
+from siftworks.operators.frames import Tally, broadcast_if_small, union_all
 from siftworks.operators.ordered import with_running_sums
 from siftworks.plans.site.replay import DEFAULT_BATCHES, StoredTables, position, read_actions, replay
-from siftworks.session import concurrently, materialize
+from siftworks.session import concurrently, for_each, materialize
 from siftworks.sources.commits import Facts
+from siftworks.sources.database import read_database_table
 from siftworks.sources.output import Output
 
 _ALLOWLIST = "url string, added_by bigint, added_at timestamp_ntz"
@@ -26,7 +27,8 @@ def _merge_allowlist(tables: StoredTables, batch: DataFrame, output: Output) ->
     listed = tables.table("allowlist", _ALLOWLIST).select(
         "url", position("added_at", "added_by").alias("position"), F.lit(False).alias("is_removal")
     )
-    changes = batch.select("url", position().alias("position"), (F.col("action_type") == "remove_domain").alias("is_removal"))
+    is_removal = F.col("action_type") == "remove_domain"
+    changes = batch.select("url", position().alias("position"), is_removal.alias("is_removal"))
     # Between two removals of a domain, the first addition inserts it and the others are refused.
     stretches = with_running_sums(
         listed.unionByName(changes), ["url"], ["position"], {"removals": F.col("is_removal").cast("int")}, totals=True
@@ -69,15 +71,26 @@ def with_trust(links: DataFrame, allowlist: DataFrame) -> DataFrame:
 
 
 @job
-def link_verification(spark: SparkSession, data_dir: str, *, allowlist_dir: str | None = None) -> DataFrame:
+def link_verification(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    allowlist_dir: str | None = None,
+    database_url: str | None = None,
+    database_table: str = "allowlist",
+) -> DataFrame:
     """Tell for each submitted link whether its domain is on the stored list of trusted ones.
 
-    ``allowlist_dir`` is where :func:`allowlist_merge` keeps the list; without it one is built first.
+    The list is the one that :func:`allowlist_merge` keeps in ``allowlist_dir``, or the column ``url``
+    of a table at the JDBC address ``database_url``. Without either, one is built first.
     """
     if allowlist_dir:
         tables = StoredTables.read(spark, allowlist_dir)
         tables.store.require_facts("list of trusted domains")
         allowlist = tables.table("allowlist", _ALLOWLIST)
+    elif database_url:
+        listed = read_database_table(spark, database_url, database_table)
+        allowlist = broadcast_if_small(listed.select("url").distinct())
     else:
         allowlist = allowlist_merge(spark, data_dir, batches=1)
     return with_trust(read_actions(spark, data_dir, ["check_link"]), allowlist).select("action_id", "domain", "trusted")
@@ -91,12 +104,12 @@ def _merge_moderation(tables: StoredTables, batch: DataFrame, output: Output) ->
     queue = (
         tables.table("queue", _ENTRIES)
         .unionByName(entries("report_url"))
-        .join(cleared, "url", "left")
+        .join(broadcast_if_small(cleared), "url", "left")
         .where(F.col("cleared_at").isNull() | (position() > F.col("cleared_at")))
         .select("action_id", "url", "ts")
     )
     written = {"queue": queue, **{name: entries(action) for name, action in _APPENDING_ACTIONS.items()}}
-    concurrently(output.spark, [lambda name=name: output.parquet(written[name], name) for name in written])
+    for_each(output.spark, lambda name: output.parquet(written[name], name), written)
     return {}
 
 
@@ -111,5 +124,7 @@ def moderation_lists(
     types = ["report_url", "dismiss_url", *_APPENDING_ACTIONS.values()]
     actions = read_actions(spark, data_dir, types).dropna(subset="url")
     tables = replay(actions, Output(spark, output_dir, "moderation").folder, _merge_moderation, batches)
-    lists = {"queue": tables.table("queue", _ENTRIES), **{name: tables.log(name, _ENTRIES) for name in _APPENDING_ACTIONS}}
-    return union_all(rows.select("action_id", F.lit(name).alias("list_name"), "url", "ts") for name, rows in lists.items())
+    lists = {name: tables.log(name, _ENTRIES) for name in _APPENDING_ACTIONS}
+    lists["queue"] = tables.table("queue", _ENTRIES)
+    entries = union_all(rows.withColumn("list_name", F.lit(name)) for name, rows in lists.items())
+    return entries.select("action_id", "list_name", "url", "ts")

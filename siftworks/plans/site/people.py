@@ -114,7 +114,8 @@ def _merge_accounts(tables: StoredTables, batch: DataFrame, output: Output) -> F
     )
     accepted = _accepted(registrations)
     standing = registrations.where(F.col("freed_at").isNull()).join(accepted, "action_id", "left_semi")
-    refused = Tally(registrations.join(accepted, "action_id", "left_anti").select("action_id", "phone", "registered_at"))
+    turned_away = registrations.join(accepted, "action_id", "left_anti")
+    refused = Tally(turned_away.select("action_id", "phone", "registered_at"))
     concurrently(
         output.spark,
         [

@@ -43,10 +43,11 @@ def _usable(rows: DataFrame) -> DataFrame:
 def labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of all origins under the one label ``toxic``."""
     is_conversation = F.col("origin") == "conversation"
+    aggression = strongest_label(*map(F.col, _AGGRESSION_LABELS))
     merged = computed_once(
         read_table(spark, data_dir, "toxic_texts", spread=True),
         text=F.when(is_conversation, conversation_text("text")).otherwise(F.col("text")),
-        toxic=F.when(is_conversation, flag_label("toxic_flag")).otherwise(strongest_label(*map(F.col, _AGGRESSION_LABELS))),
+        toxic=F.when(is_conversation, flag_label("toxic_flag")).otherwise(aggression),
     )
     return _usable(merged).select("text_id", "origin", "text", "toxic")
 
@@ -99,27 +100,3 @@ def toxic_utterance_split(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = F.posexplode(utterances(conversation_text("text"))).alias("utt_idx", "utterance")
     speaker = F.rtrim(F.regexp_substr("utterance", F.lit(rf"\A{SPEAKER_MARK}")), F.lit(":"))
     return conversations.select("text_id", pieces).select("text_id", "utt_idx", speaker.alias("speaker"), "utterance")
-
-
-@job
-def identity_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In how many texts each identity term occurs, and how many of those are toxic.
-
-    A high share warns that a model may learn the mention of a group in place of the abuse.
-    """
-    terms = (
-        read_table(spark, data_dir, "lexicon")
-        .where(F.col("kind") == "identity")
-        .select("term", text.lower_words("term").alias("words"))
-    )
-    longest = terms.agg(F.max(F.size("words"))).first()[0] or 1
-    terms = terms.select("term", F.array_join("words", " ").alias("phrase"))
-    phrases = F.array_distinct(F.concat(*[text.ngrams(F.col("words"), n) for n in range(1, longest + 1)]))
-    mentions = (
-        computed_once(labelled_texts(spark, data_dir), words=text.lower_words("text"))
-        .select("toxic", F.explode(phrases).alias("phrase"))
-        .join(terms, "phrase", "left_semi")
-        .groupBy("phrase")
-        .agg(F.count("*").alias("n_texts"), F.sum("toxic").alias("n_toxic"), F.avg("toxic").alias("toxic_share"))
-    )
-    return terms.join(mentions, "phrase", "left").fillna(0, ["n_texts", "n_toxic"]).drop("phrase")

@@ -17,7 +17,7 @@ from siftworks.models.text import Features, Logistic, NaiveBayes, TextClassifier
 from siftworks.operators.classification import binary_summary, class_report
 from siftworks.operators.probability import DECISION_THRESHOLD
 from siftworks.plans.toxicity.corpus import labelled_texts, toxic_corpus_split, utterances
-from siftworks.session import concurrently, evenly, materialize
+from siftworks.session import concurrently, evenly, for_each, materialize
 from siftworks.sources import storage
 from siftworks.sources.commits import Commits
 from siftworks.sources.output import Output
@@ -46,15 +46,15 @@ class Ensemble:
         untrained = [] if models_dir else [name for name in MEMBERS if not is_saved(spark, paths[name])]
         if untrained:
             corpus = toxic_corpus_split(spark, data_dir) if corpus is None else corpus
-            label = F.col("toxic").cast("string").alias("label")
-            train = materialize(corpus.where(F.col("split") == "train").select(F.col("text_id").alias("id"), "text", label))
+            examples = corpus.withColumns({"id": F.col("text_id"), "label": F.col("toxic").cast("string")})
+            train = materialize(examples.where(F.col("split") == "train").select("id", "text", "label"))
 
         def member(name: str) -> TextClassifier:
             if name in untrained:
                 TextClassifier.fit(train, *MEMBERS[name]).save(paths[name])
             return TextClassifier.load(spark, paths[name])
 
-        return cls(concurrently(spark, [lambda name=name: member(name) for name in MEMBERS]))
+        return cls(for_each(spark, member, MEMBERS))
 
     def with_votes(self, frame: DataFrame, source: Column) -> DataFrame:
         """Add each member's probability that a text is toxic, and their ``mean_prob``."""
@@ -89,7 +89,8 @@ def toxic_ensemble(
     def of_split(split: str) -> DataFrame:
         return scores.where(F.col("split") == split).withColumnRenamed("toxic", "truth")
 
-    by_member = of_split("test").unpivot("truth", [F.col(p).alias(name) for p, name in zip(PROBABILITIES, MEMBERS)], "model_name", "prob")
+    votes = [F.col(column).alias(name) for column, name in zip(PROBABILITIES, MEMBERS)]
+    by_member = of_split("test").unpivot("truth", votes, "model_name", "prob")
     summary = binary_summary(by_member.withColumn("predicted", is_toxic("prob").cast("int")), ["model_name"])
     concurrently(
         spark,
@@ -104,9 +105,8 @@ def toxic_ensemble(
 def scored_conversations(spark: SparkSession, data_dir: str, ensemble: Ensemble) -> tuple[DataFrame, DataFrame]:
     """Every conversation with its ``score``, and every utterance of the toxic ones with its own."""
     conversations = labelled_texts(spark, data_dir).where(F.col("origin") == "conversation")
-    whole = materialize(
-        ensemble.with_score(conversations, F.col("text")).select("text_id", "score", utterances("text").alias("utterances"))
-    )
+    scored = ensemble.with_score(conversations, F.col("text"))
+    whole = materialize(scored.select("text_id", "score", utterances("text").alias("utterances")))
     turns = whole.where(is_toxic("score")).select("text_id", F.posexplode("utterances").alias("utt_idx", "utterance"))
     return whole, ensemble.with_score(turns, F.col("utterance"))
 

@@ -58,7 +58,8 @@ def toxic_explanations(
     flagged = with_evidence(materialize(turns.where(is_toxic("score"))), ensemble.members[0])
     if generator is None:
         listed = F.format_string(EVIDENCE_ANSWER, F.array_join("evidence", ", "))
-        explained = flagged.withColumn("explanation", F.when(F.size("evidence") > 0, listed).otherwise(NO_EVIDENCE_ANSWER))
+        answer = F.when(F.size("evidence") > 0, listed).otherwise(NO_EVIDENCE_ANSWER)
+        explained = flagged.withColumn("explanation", answer)
     else:
         explained = with_generated_text(flagged, F.format_string(QUESTION, "utterance"), generator, "explanation")
     return output.json_lines(explained, "explanations")

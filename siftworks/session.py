@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
+Item = TypeVar("Item")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark removes its own checkpoints once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs that work batch after batch repeat more generated classes than the default cache holds.
@@ -79,6 +83,11 @@ def concurrently(spark: SparkSession, steps: Sequence[Callable[[], T]], at_once:
         return [future.result() for future in futures]
 
 
+def for_each(spark: SparkSession, work: Callable[[Item], T], items: Iterable[Item]) -> list[T]:
+    """Do the same Spark work for several items side by side, and return the results in order."""
+    return concurrently(spark, [partial(work, item) for item in items])
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block."""

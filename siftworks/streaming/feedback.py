@@ -11,7 +11,7 @@ from siftworks.operators.frames import computed_once, materialize_counted
 from siftworks.plans.rewriting.analysis import DEFAULT_LANGUAGE, LANGUAGES, LONGEST_TEXT
 from siftworks.sources.commits import Commits, Facts
 from siftworks.sources.output import Output
-from siftworks.streaming.runner import Pace, is_post_to, read_log, request_stream, run
+from siftworks.streaming.runner import Pace, is_post_to, open_store, read_log, request_stream, run
 
 ACCEPTED = "accepted"
 
@@ -28,7 +28,10 @@ _REJECTION = "request_id bigint, ts timestamp_ntz, outcome string, body string"
 def with_outcome(requests: DataFrame) -> DataFrame:
     """Add the trimmed fields of each body, and its ``outcome``: the first rule it fails, or 'accepted'."""
     parsed = computed_once(requests, value=strict_json.parse_object(F.col("body")))
-    fields = {name: text.trim(text.or_empty(strict_json.string_at("value", f"$.{name}"))) for name in _EXACT_FIELDS + _CASELESS_FIELDS}
+    fields = {
+        name: text.trim(text.or_empty(strict_json.string_at("value", f"$.{name}")))
+        for name in _EXACT_FIELDS + _CASELESS_FIELDS
+    }
     fields |= {name: F.lower(fields[name]) for name in _CASELESS_FIELDS}
     outcome = (
         F.when(F.col("value").isNull(), "bad_json")
@@ -64,6 +67,11 @@ def as_entries(accepted: DataFrame) -> DataFrame:
     )
 
 
+def stored_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted entries that :func:`feedback_ingest_stream` has stored in ``folder`` so far."""
+    return read_log(open_store(spark, folder), "entries", _ENTRY)
+
+
 @job
 def feedback_ingest_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()

@@ -35,13 +35,15 @@ def _apply_results(batch: DataFrame, store: Commits, pending: Output) -> Facts:
             lambda: materialize(history.final_records(matches, known)),
         ],
     )
+    player = F.explode(F.array("player_1", "player_2")).alias("player")
     dates = (
-        matches.select("circuit", F.explode(F.array("player_1", "player_2")).alias("player"), F.col("match_date").alias("last_date"))
+        matches.select("circuit", player, F.col("match_date").alias("last_date"))
         .unionByName(known.select(*PLAYER, "last_date"))
         .groupBy(*PLAYER)
         .agg(F.max("last_date").alias("last_date"))
     )
-    players = records.join(ratings.ratings_after(known, ratings.match_gains(rated)), list(PLAYER)).join(dates, list(PLAYER))
+    elo = ratings.ratings_after(known, ratings.match_gains(rated))
+    players = records.join(elo, list(PLAYER)).join(dates, list(PLAYER))
     concurrently(
         pending.spark,
         [
@@ -63,6 +65,5 @@ def player_state_stream(
     """
     feed = stream_table(spark, data_dir, "match_results", files_per_batch=pace.files_per_batch)
     store = run(parse_matches(feed), Output(spark, output_dir, "player-state"), _apply_results, pace)
-    return store.current("players", _PLAYERS).select(
-        *PLAYER, "n_decided", "elo", history.form(F.col("recent")).alias("last5"), F.col("streak").cast("int"), "last_date"
-    )
+    players = store.current("players", _PLAYERS).withColumn("last5", history.form(F.col("recent")))
+    return players.select(*PLAYER, "n_decided", "elo", "last5", F.col("streak").cast("int"), "last_date")

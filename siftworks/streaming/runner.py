@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftworks.errors import InputError
 from siftworks.operators.frames import empty
 from siftworks.session import overridden
+from siftworks.sources import storage
 from siftworks.sources.commits import Commits, Facts
 from siftworks.sources.output import Output, read_json_lines
 from siftworks.sources.tables import stream_table
@@ -24,6 +26,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STORE, _CHECKPOINT = "store", "checkpoint"
 
 WriteBatch = Callable[[DataFrame, Commits, Output], Facts]
 
@@ -47,8 +50,12 @@ def request_stream(spark: SparkSession, data_dir: str, wanted: Column, pace: Pac
     requests = stream_table(spark, data_dir, "api_requests", files_per_batch=pace.files_per_batch).where(wanted)
     if pace.forget_after is None:
         return requests.dropDuplicates(["request_id"])
-    timed = requests.withColumn("event_time", F.col("ts").cast("timestamp"))
-    return timed.withWatermark("event_time", pace.forget_after).dropDuplicatesWithinWatermark(["request_id"]).drop("event_time")
+    return (
+        requests.withColumn("event_time", F.col("ts").cast("timestamp"))
+        .withWatermark("event_time", pace.forget_after)
+        .dropDuplicatesWithinWatermark(["request_id"])
+        .drop("event_time")
+    )
 
 
 def is_post_to(*paths: str) -> Column:
@@ -63,7 +70,7 @@ def run(stream: DataFrame, output: Output, write: WriteBatch, pace: Pace) -> Com
     its commit is there already, the batch is only read through, which restores the stream's state.
     """
     spark = output.spark
-    store = Commits(spark, output.path("store"))
+    store = Commits(spark, output.path(_STORE))
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         if store.has(number):
@@ -75,11 +82,18 @@ def run(stream: DataFrame, output: Output, write: WriteBatch, pace: Pace) -> Com
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit_batch).trigger(**trigger)
     with overridden(spark, _STATE_SETTINGS):
-        query = writer.option("checkpointLocation", output.path("checkpoint")).start()
+        query = writer.option("checkpointLocation", output.path(_CHECKPOINT)).start()
     query.awaitTermination()
     return store
 
 
+def open_store(spark: SparkSession, folder: str) -> Commits:
+    """The commits of the stream whose output folder is ``folder``; stops if none ever ran there."""
+    if not storage.exists(spark, storage.join(folder, _CHECKPOINT)):
+        raise InputError(f"No stream has written to {folder}.")
+    return Commits(spark, storage.join(folder, _STORE))
+
+
 def read_log(store: Commits, name: str, schema: str) -> DataFrame:
     """The JSON lines that all batches appended under ``name``."""
     paths = store.paths(name)

@@ -4,7 +4,7 @@ import pytest
 
 from siftworks.plans.bugs import classifiers
 from siftworks.plans.toxicity.ensemble import toxic_ensemble
-from siftworks.session import build_session, concurrently
+from siftworks.session import build_session, for_each
 from tests.support import records, sample_dir
 
 
@@ -37,7 +37,7 @@ def bug_training(spark, tmp_path_factory):
     def train(name):
         return records(jobs[name](spark, data_dir, str(folder / name), models_dir=str(folder / "models")))
 
-    return folder, dict(zip(jobs, concurrently(spark, [lambda name=name: train(name) for name in jobs])))
+    return folder, dict(zip(jobs, for_each(spark, train, jobs)))
 
 
 @pytest.fixture(scope="session")

@@ -83,6 +83,9 @@ def test_split_is_written_as_two_folders_with_their_counts(spark, data_dir, repo
     for split, count in Counter(row["split"] for row in reports).items():
         assert len(read_json_lines(tmp_path / "reports" / f"split={split}")) == count
         assert read_json(tmp_path / "counts.json")[split] == count
+    assert_same_rows(corpus.stored_corpus(spark, str(tmp_path)), reports)
+    from_store = quality.bug_label_distribution(spark, "", corpus_dir=str(tmp_path))
+    assert_matches_sql(from_store, duckdb_sql.LABEL_DISTRIBUTION, data_dir)
 
 
 def test_expectation_suite_writes_one_summary_line_per_rule(spark, data_dir, tmp_path):
@@ -126,7 +129,8 @@ def test_few_shot_sample_draws_train_rows_whatever_their_order(spark, data_dir,
 
 
 def test_checks_cope_with_an_empty_test_split(spark, tmp_path):
-    data_dir = deliver(tmp_path, bug_reports=numbered("line_id", [{"summary": "same"}] * 2, product="Core", component="X"))
+    twins = numbered("line_id", [{"summary": "same"}] * 2, product="Core", component="X")
+    data_dir = deliver(tmp_path, bug_reports=twins)
     assert_matches_sql(quality.bug_train_test_checks(spark, data_dir), duckdb_sql.SPLIT_COMPARISON, data_dir)
     quality.bug_split_profile(spark, data_dir, str(tmp_path / "out"))
     assert read_json(tmp_path / "out" / "profile.json")["empty_splits"] == ["test"]
@@ -142,5 +146,7 @@ def test_an_empty_table_is_counted_but_cannot_be_split(spark, tmp_path):
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="bug_reports is missing"):
         corpus.bug_convert(spark, str(tmp_path))
+    with pytest.raises(InputError, match="split bug corpus is missing"):
+        features.bug_class_weights(spark, "", corpus_dir=str(tmp_path))
     with pytest.raises(InputError, match="text, component"):
         quality.integrity_findings(spark.range(1).toDF("bug_id"))

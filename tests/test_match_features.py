@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from siftworks.operators import history, ratings
-from siftworks.plans.matches import duckdb_sql, features, matrix
+from siftworks.plans.matches import baselines, duckdb_sql, features, matrix
 from siftworks.sources.matches import read_matches
 from siftworks.streaming.players import player_state_stream
 from tests.support import (
@@ -35,6 +35,7 @@ ODD_MATCHES = numbered(
         {"match_date": "2005-12-31", "rank_1": "0", "rank_2": "NaN", "best_of": "five"},
         *[{"match_date": day} for day in ("2023-02-29", "2020-1-1", "2020-01-01 10:00", "", None)],
         *[{"player_2": name} for name in ("A ", "", None)],
+        *[{"odd_1": odd, "odd_2": "2.5"} for odd in (" 2.5 ", "1", "-1", "1,5", "Infinity", None)],
     ],
     circuit="odd",
     match_date="2010-05-05",
@@ -108,7 +109,8 @@ def replayed_months(matches):
         (features.match_clean, duckdb_sql.CLEAN_MATCHES),
         (features.match_form_streak, duckdb_sql.FORM_AND_STREAK),
         (features.match_head_to_head, duckdb_sql.HEAD_TO_HEAD),
-        (matrix.match_rank_baseline, duckdb_sql.RANK_RULE_METRICS),
+        (baselines.match_rank_baseline, duckdb_sql.RANK_RULE_METRICS),
+        (baselines.match_odds_baseline, duckdb_sql.ODDS_METRICS),
     ],
     ids=job_name,
 )

@@ -96,13 +96,12 @@ def test_chains_are_followed_to_their_ends(spark):
     assert sorted(row.node for row in found.collect()) == sorted([*range(0, 103, 3), 91, 94, 97, 100, 500])
 
 
-@pytest.mark.parametrize(("options", "recall"), [({"reach": 1.0}, 1.0), ({}, 0.9)])
+@pytest.mark.parametrize(("options", "recall"), [({"recall": 1.0}, 1.0), ({}, 0.9)])
 def test_neighbour_search_over_cells_finds_the_nearest_points(spark, options, recall):
     vectors = np.random.default_rng(0).normal(size=(3000, 6))
     vectors[::3] = vectors[0]
-    points = spark.createDataFrame(
-        [(n, vector, n % 2) for n, vector in enumerate(vectors.tolist())], "id bigint, features array<double>, label int"
-    )
+    labelled = [(n, vector, n % 2) for n, vector in enumerate(vectors.tolist())]
+    points = spark.createDataFrame(labelled, "id bigint, features array<double>, label int")
     found = by_key(nearest_neighbours(points.where("id < 200"), points, 10, cell_size=100, **options), "id")
     near_enough = Counter()
     for n in range(200):

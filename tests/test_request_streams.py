@@ -3,8 +3,9 @@
 import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
+from statistics import mean
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from siftworks.errors import InputError
 from siftworks.plans.bugs import classifiers
+from siftworks.plans.monitoring import dashboards
 from siftworks.plans.monitoring.latency import request_latency_percentiles
 from siftworks.plans.toxicity.ensemble import Ensemble
 from siftworks.sources.commits import Commits
@@ -142,7 +144,7 @@ def test_totals_survive_snapshots_and_a_bounded_memory_of_ids(spark, tmp_path):
         feed_dir = deliver(tmp_path, api_requests=ODD_REQUESTS[4 + start : 7 + start])
     pace = Pace(files_per_batch=1, forget_after="1 day")
     ones = request_stream(spark, feed_dir, F.lit(True), pace).select("http_method", F.lit(1).cast("long").alias("n"))
-    totals = metrics.keep_totals(ones, ["http_method"], Output(spark), pace, snapshot_every=2)
+    totals = metrics.Totals("http_method string", "n bigint").keep(ones, Output(spark), pace, snapshot_every=2)
     assert records(totals) == [{"http_method": "POST", "n": 5}]
 
 
@@ -184,7 +186,8 @@ def test_only_saved_predictions_are_logged(streamed, classified, requests, bug_t
         if typed(body, "save", bool) and typed(body, "model", str) in SERVED
         if (text := trim(typed(body, "text", str) or ""))
     ]
-    assert_same_rows(streamed(scoring.label_log_stream, models_dir=str(bug_training[0] / "models")), classified(expected))
+    log = streamed(scoring.label_log_stream, models_dir=str(bug_training[0] / "models"))
+    assert_same_rows(log, classified(expected))
 
 
 def test_a_stream_does_not_start_without_its_models(spark, data_dir, tmp_path):
@@ -232,10 +235,59 @@ def checked_feedback(body):
 def test_feedback_is_validated_and_stored_once(spark, streamed, requests, tmp_path):
     found = streamed(feedback.feedback_ingest_stream)
     expected = [
-        dict.fromkeys(found.columns) | {"request_id": request["request_id"], "ts": request["ts"]} | checked_feedback(body)
+        dict.fromkeys(found.columns) | {name: request[name] for name in ("request_id", "ts")} | checked_feedback(body)
         for request, body in posted(requests, "/feedback")
     ]
     assert_same_rows(found, expected)
     n_accepted, store_dir = sum(row["outcome"] == "accepted" for row in expected), tmp_path / "out" / "store"
     assert Commits(spark, str(store_dir)).facts()["stored_entries"] == n_accepted
     assert sum("sentence" in row.get("target", {}) for row in read_json_lines(store_dir)) == n_accepted
+
+
+def test_route_health_sums_up_each_hour(spark, data_dir, requests):
+    hours = defaultdict(list)
+    for request in requests:
+        hour = request["ts"].replace(minute=0, second=0, microsecond=0)
+        hours[hour, request["http_method"], request["url_path"]].append(request)
+    found = by_key(dashboards.request_route_health(spark, data_dir), "window_start", "http_method", "url_path")
+    assert found.keys() == {key for key, own in hours.items() if any(r["status_code"] is not None for r in own)}
+    bounds = [0, *metrics.BUCKET_BOUNDS]
+    for key, row in found.items():
+        answered = [r for r in hours[key] if r["status_code"] is not None]
+        windows = Counter((r["ts"].minute, r["ts"].second // 5) for r in answered)
+        assert (row["n_answered"], row["peak_per_second"]) == (len(answered), max(windows.values()) / 5)
+        for name, hundreds in {"client_error_share": 4, "server_error_share": 5}.items():
+            assert row[name] == pytest.approx(mean(r["status_code"] // 100 == hundreds for r in answered))
+        seconds = sorted(filter(math.isfinite, [r["duration_s"] for r in hours[key] if r["duration_s"] is not None]))
+        assert row["mean_seconds"] == (pytest.approx(mean(seconds)) if seconds else None)
+        for name, share in {"p50": 0.5, "p95": 0.95, "p99": 0.99}.items() if seconds else ():
+            exact = seconds[math.ceil(share * len(seconds)) - 1]
+            lower = max([bound for bound in bounds if bound < exact], default=0)
+            upper = min([bound for bound in bounds[1:] if bound >= exact], default=lower)
+            assert lower <= row[name] <= upper + 1e-12
+
+
+def test_feedback_agreement_counts_the_accepted_entries_by_confidence(spark, data_dir, requests):
+    bins = defaultdict(list)
+    for entry in [checked_feedback(body) for _, body in posted(requests, "/feedback")]:
+        if entry["outcome"] == "accepted":
+            score = entry["target_score"]
+            is_valid = score is not None and 0 <= score <= 1
+            bins[entry["lang"], sum(score > edge / 10 for edge in range(1, 10)) if is_valid else None].append(entry)
+    expected = [
+        {
+            "lang": lang,
+            "bin_no": bin_no,
+            "n_entries": len(own),
+            "mean_score": None if bin_no is None else mean(entry["target_score"] for entry in own),
+            "confirmed_share": sum(entry["classification_correct"] for entry in own) / len(own),
+            "accepted_share": sum(entry["rewrite_correct"] for entry in own) / len(own),
+        }
+        for (lang, bin_no), own in bins.items()
+    ]
+    assert_same_rows(dashboards.feedback_agreement(spark, data_dir), expected)
+
+
+def test_a_dashboard_stops_at_a_folder_without_a_stream(spark, tmp_path):
+    with pytest.raises(InputError, match="No stream has written"):
+        dashboards.feedback_agreement(spark, "", feedback_dir=str(tmp_path))

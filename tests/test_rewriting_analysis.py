@@ -96,7 +96,8 @@ def test_reloaded_classifiers_repeat_their_scores(spark, training):
     folder, rows = training
     models = classifier.SentenceClassifiers.load(spark, str(folder / "models"))
     sentences = pairs.as_sentences(pairs.distinct_pairs(spark, sample_dir("sf0.1")))
-    scored = models.with_risk(sentences, F.col("text"), "risk").withColumn("score", classifier.confidence(F.col("risk")))
+    risks = models.with_risk(sentences, F.col("text"), "risk")
+    scored = risks.withColumn("score", classifier.confidence(F.col("risk")))
     columns = ("pair_id", "label", "score")
     assert_same_rows(scored.select(*columns), [{name: row[name] for name in columns} for row in rows])
 

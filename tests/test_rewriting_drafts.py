@@ -173,7 +173,8 @@ def test_rouge_equals_a_direct_computation(spark, data_dir, outputs):
     scores = defaultdict(list)
     for row in filter(lambda row: human.get(row["pair_id"]), outputs):
         a, b = ([word.lower() for word in words(text)] for text in (draft(row, 0), human[row["pair_id"]]))
-        scores[row["lang"]].append({"rouge1": overlap(a, b, 1), "rouge2": overlap(a, b, 2), "rouge_l": subsequence(a, b)})
+        own = {"rouge1": overlap(a, b, 1), "rouge2": overlap(a, b, 2), "rouge_l": subsequence(a, b)}
+        scores[row["lang"]].append(own)
     expected = [
         {"lang": lang, "n_pairs": len(own), **{name: 100 * mean(pair[name] for pair in own) for name in own[0]}}
         for lang, own in scores.items()

@@ -30,7 +30,9 @@ from tests.support import (
 # All of these are made up for the test, and most are damaged on purpose.
 ODD_PAIR_FILES = {
     "empty.csv": b"",
-    "windows.csv": ' Source ;TARGET;input\r\n"a;\r\n""b""";costa 5 €;x\n\nshort\nc;d;e;surplus\nnan;f\n'.encode("cp1252"),
+    "windows.csv": (
+        ' Source ;TARGET;input\r\n"a;\r\n""b""";costa 5 €;x\n\nshort\nc;d;e;surplus\nnan;f\n'
+    ).encode("cp1252"),
     "latin.csv": b"biased\tneutral\n\x81 a\t b \n\x81 a\tb\n",
     "unnamed.csv": b"left,right\na,b\n",
     "array.json": b'\xef\xbb\xbf [{"Source": "a", " output ": "b"}, {"source": 1, "input": "a", "target": "b"}, 7]',

@@ -85,7 +85,9 @@ def test_model_pairs_equal_a_direct_comparison(spark, data_dir, runs):
         common = latest[first].keys() & latest[second].keys()
         if first[:2] != second[:2] or not common:
             continue
-        probs, truths = (np.array([[latest[r][e][n] for e in common] for r in (first, second)]) for n in ("prob", "truth"))
+        probs, truths = (
+            np.array([[latest[r][e][name] for e in common] for r in (first, second)]) for name in ("prob", "truth")
+        )
         a_right, b_right = (probs >= 0.5) == truths
         b, c = int((a_right & ~b_right).sum()), int((b_right & ~a_right).sum())
         chi2 = (abs(b - c) - 1) ** 2 / (b + c) if b + c else 0.0

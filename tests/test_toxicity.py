@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from siftworks.plans.toxicity import corpus, duckdb_sql, ensemble, explanations
+from siftworks.plans.toxicity import corpus, duckdb_sql, ensemble, explanations, identity
 from siftworks.sources.commits import Commits
 from siftworks.sources.output import Output
 from tests.support import (
@@ -43,7 +43,9 @@ ODD_TEXTS = numbered(
 ODD_TERMS = [{"term": term, "kind": "identity"} for term in ("odd term", "odd", "term odd term", "unseen", "--")]
 ODD_FILES = {
     "empty.csv": b"",
-    "talk.csv": 'conversation;toxic;channel\n\n" ""Al: è;\nBo: sì"" ";Sì;x\na;b;c;d\nno flag\n"";si\n'.encode("latin-1"),
+    "talk.csv": (
+        'conversation;toxic;channel\n\n" ""Al: è;\nBo: sì"" ";Sì;x\na;b;c;d\nno flag\n"";si\n'
+    ).encode("latin-1"),
     "posts.tsv": 'id\ttext\tmisogynous\r\n1\t è \t1\r\n2\tno label\t01\r\n3\t"a\tb"\t0\r\n4\tshort'.encode(),
 }
 
@@ -82,7 +84,7 @@ def test_utterances_agree_with_sql(spark, data_dir):
 
 
 def test_identity_term_counts_agree_with_sql(spark, data_dir):
-    assert_matches_sql(corpus.identity_term_counts(spark, data_dir), duckdb_sql.IDENTITY_TERM_COUNTS, data_dir)
+    assert_matches_sql(identity.identity_term_counts(spark, data_dir), duckdb_sql.IDENTITY_TERM_COUNTS, data_dir)
 
 
 def test_files_are_harmonized_like_a_plain_reader_would(spark, data_dir):
@@ -166,3 +168,32 @@ def test_a_language_model_is_asked_about_each_flagged_utterance(spark, data_dir,
 
     rows = records(explanations.toxic_explanations(spark, data_dir, models_dir=models_dir, generator=load))
     assert rows and all(row["explanation"][::-1] == explanations.QUESTION % row["utterance"] for row in rows)
+
+
+def test_bias_compares_the_errors_on_each_term_with_those_on_all_texts(spark, toxicity_training, models_dir):
+    texts = {row["text_id"]: row["text"] for row in sample_rows("toxic_texts", "sf0.1")}
+    held_out = [row for row in toxicity_training[1] if row["split"] != "train"]
+    spoken = {row["text_id"]: f" {' '.join(words(texts[row['text_id']].lower()))} " for row in held_out}
+
+    def error_rate(rows, toxic):
+        own = [row["predicted"] != toxic for row in rows if row["toxic"] == toxic]
+        return sum(own) / len(own) if own else None
+
+    def bias(term, rows):
+        flagged, missed = error_rate(rows, 0), error_rate(rows, 1)
+        truths, probs = [row["toxic"] for row in rows], [row["mean_prob"] for row in rows]
+        return {
+            "term": term,
+            "n_texts": len(rows),
+            "n_toxic": sum(truths),
+            "false_positive_rate": flagged,
+            "false_negative_rate": missed,
+            "false_positive_gap": None if flagged is None else flagged - error_rate(held_out, 0),
+            "auc": None if None in (flagged, missed) else auc(truths, probs),
+        }
+
+    terms = [row["term"] for row in sample_rows("lexicon", "sf0.1") if row["kind"] == "identity"]
+    mentioning = {term: [row for row in held_out if f" {term} " in spoken[row["text_id"]]] for term in terms}
+    expected = [bias(term, rows) for term, rows in mentioning.items() if rows]
+    assert expected
+    assert_same_rows(identity.identity_term_bias(spark, sample_dir("sf0.1"), models_dir=models_dir), expected)

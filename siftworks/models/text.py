@@ -19,10 +19,10 @@ from siftworks.functions import text
 from siftworks.functions.arrays import as_matrix, rows_as_lists, softmax
 from siftworks.models.saving import read_description, saving
 from siftworks.models.softmax import LabelledRows, SparseRows, fit_logistic, fit_naive_bayes
-from siftworks.models.training import Blocks, in_fixed_order
+from siftworks.models.training import Blocks, in_fixed_order, task_count
 from siftworks.operators.frames import fetch
 from siftworks.operators.vocabulary import tfidf_vocabulary
-from siftworks.session import materialize, parallelism
+from siftworks.session import materialize
 from siftworks.sources import storage
 
 log = logging.getLogger("siftworks")
@@ -120,7 +120,7 @@ class TextClassifier:
         labels, class_rows = map(list, zip(*sorted((row["label"], row["count"]) for row in counts)))
         n_rows = sum(class_rows)
 
-        spread = in_fixed_order(examples, n_rows, _DOCUMENTS_PER_TASK, parallelism(spark))
+        spread = in_fixed_order(examples, task_count(spark, n_rows, _DOCUMENTS_PER_TASK, tasks_per_core=1))
         documents = materialize(features.with_terms(spread, F.col("text")).select("label", "terms"))
         kept = tfidf_vocabulary(documents, n_rows, max_terms=features.max_terms, min_df=features.min_df)
         vocabulary = kept.select("place", "term", "df", "idf").toArrow().sort_by("place").combine_chunks()

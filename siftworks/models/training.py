@@ -14,19 +14,29 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from siftworks.session import parallelism
 
+MOST_ROWS_PER_TASK = 1_000_000
 # Partial sums are added on the executors until this much is left to fetch.
 _FETCH_BYTES = 512 * 1024 * 1024
 _FETCH_PARTS = 32
 
 
-def in_fixed_order(frame: DataFrame, n_rows: int, rows_per_task: int, max_tasks: int | None = None) -> DataFrame:
+def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, tasks_per_core: int = 4) -> int:
+    """Into how many tasks to cut training rows.
+
+    Every task costs a set of sums per pass, so a task gets at least ``fewest_rows`` and a core a
+    few tasks at most. Yet no task outgrows ``MOST_ROWS_PER_TASK``, however few cores are up.
+    """
+    spread = min(math.ceil(n_rows / fewest_rows), tasks_per_core * parallelism(spark))
+    return max(spread, math.ceil(n_rows / MOST_ROWS_PER_TASK), 1)
+
+
+def in_fixed_order(frame: DataFrame, tasks: int) -> DataFrame:
     """Partition and sort by ``id``, so that the same rows always give the same model."""
-    tasks = min(math.ceil(n_rows / rows_per_task), max_tasks or 4 * parallelism(frame.sparkSession))
-    return frame.repartition(max(tasks, 1), "id").sortWithinPartitions("id")
+    return frame.repartition(tasks, "id").sortWithinPartitions("id")
 
 
 class Blocks:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftworks.catalog import job
-from siftworks.operators.chains import reachable
-from siftworks.operators.frames import Tally, rows_of
+from siftworks.operators.claims import with_grants
+from siftworks.operators.frames import Tally
 from siftworks.operators.ordered import with_running_minima
 from siftworks.plans.site.replay import DEFAULT_BATCHES, StoredTables, position, read_actions, replay
 from siftworks.session import concurrently, materialize
@@ -80,27 +80,6 @@ def _with_deletion_time(registrations: DataFrame, deletions: DataFrame) -> DataF
     return with_running_minima(events, ["email_hash"], [F.desc("position")], upcoming).where(~F.col("is_deletion"))
 
 
-def _accepted(registrations: DataFrame) -> DataFrame:
-    """The ``action_id`` of every registration that finds its phone free.
-
-    A phone's first registration does, then the first one after that account is deleted, and so on.
-    Linking each registration to the one that would follow it makes this a walk along a chain.
-    """
-    moments = rows_of(
-        {"moment": F.col("position"), "is_arrival": True},
-        {"moment": F.col("freed_at"), "is_arrival": False},
-    )
-    events = registrations.select("phone", "action_id", moments).where(F.col("moment").isNotNull())
-    upcoming = {"next": F.when(F.col("is_arrival"), F.col("moment"))}
-    links = (
-        with_running_minima(events, ["phone"], [F.desc("moment"), "action_id"], upcoming)
-        .where(~F.col("is_arrival") & F.col("next").isNotNull())
-        .select(F.col("action_id").alias("node"), F.col("next.action_id").alias("successor"))
-    )
-    heads = registrations.groupBy("phone").agg(F.min("position").action_id.alias("node"))
-    return reachable(heads, links).select(F.col("node").alias("action_id"))
-
-
 def _merge_accounts(tables: StoredTables, batch: DataFrame, output: Output) -> Facts:
     batch = batch.withColumns({"email_hash": email_hash(F.col("email")), "registered_at": F.col("ts")})
     stored = tables.table("accounts", _ACCOUNTS)
@@ -112,10 +91,9 @@ def _merge_accounts(tables: StoredTables, batch: DataFrame, output: Output) -> F
             batch.where(_is("delete_profile")).select("email_hash", position().alias("position")),
         )
     )
-    accepted = _accepted(registrations)
-    standing = registrations.where(F.col("freed_at").isNull()).join(accepted, "action_id", "left_semi")
-    turned_away = registrations.join(accepted, "action_id", "left_anti")
-    refused = Tally(turned_away.select("action_id", "phone", "registered_at"))
+    decided = materialize(with_grants(registrations, "phone", "action_id"))
+    standing = decided.where(F.col("granted") & F.col("freed_at").isNull())
+    refused = Tally(decided.where(~F.col("granted")).select("action_id", "phone", "registered_at"))
     concurrently(
         output.spark,
         [

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftworks.errors import InputError
+from siftworks.models.training import MOST_ROWS_PER_TASK, task_count
 from siftworks.operators import ordered, sampling
 from siftworks.operators.chains import reachable
+from siftworks.operators.claims import with_grants
 from siftworks.operators.frames import broadcast_if_small, fetch
 from siftworks.operators.neighbours import nearest_neighbours
 from siftworks.operators.vocabulary import top_terms
@@ -120,3 +122,25 @@ def test_only_a_side_measured_as_small_is_broadcast(frame, capsys):
 def test_fetch_stops_rather_than_cut_a_result_short(frame):
     with pytest.raises(InputError, match="more than 599 rows"):
         fetch(frame, "rows", 599)
+
+
+@pytest.mark.parametrize("walk_limit", [1000, 40])
+def test_claims_are_granted_alike_on_quiet_and_on_crowded_resources(spark, walk_limit):
+    pick, claims, held, expected = random.Random(5), [], {}, {}
+    for number in range(300):
+        resource = pick.choice(["crowded", f"quiet {pick.randrange(20)}"])
+        freed_at = None if number % 97 == 96 else (number + pick.randrange(30), 1)
+        claims.append((number, resource, (number, 0), freed_at))
+        expected[number] = resource not in held or (held[resource] is not None and (number, 0) > held[resource])
+        if expected[number]:
+            held[resource] = freed_at
+    moment = "struct<day: bigint, turn: bigint>"
+    frame = spark.createDataFrame(claims[::-1], f"id bigint, phone string, position {moment}, freed_at {moment}")
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        decided = by_key(with_grants(frame, "phone", "id", walk_limit), "id")
+    assert {number: row["granted"] for number, row in decided.items()} == expected
+
+
+def test_training_tasks_stay_bounded_however_few_cores_there_are(spark):
+    assert task_count(spark, 0, 1000) == task_count(spark, 1000, 1000) == 1
+    assert task_count(spark, 10**12, 1000) * MOST_ROWS_PER_TASK >= 10**12

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftworks.catalog import job
+from siftworks.errors import InputError
 from siftworks.functions import text
 from siftworks.models.external import LoadGenerator, generated_text
-from siftworks.operators.frames import computed_once, rows_of
+from siftworks.operators.frames import computed_once, rows_of, union_all
 from siftworks.operators.overlap import bleu
 from siftworks.plans.rewriting.analysis import Rewriter, with_drafts, word_rewriter
-from siftworks.plans.rewriting.drafts import defect, stem
+from siftworks.plans.rewriting.drafts import PASS_PROMPTS, defect, one_clean_sentence, stem
 from siftworks.plans.rewriting.pairs import prompt, rewrite_examples
-from siftworks.session import evenly
+from siftworks.session import evenly, materialize
 from siftworks.sources.output import Output
 
 # A word is replaced if people dropped it from this share of its sentences, and chose the same
@@ -58,22 +59,52 @@ def prompted_rewriter(load: LoadGenerator) -> Rewriter:
     return rewrite
 
 
+def retrying_rewriter(load: LoadGenerator, passes: int = len(PASS_PROMPTS)) -> Rewriter:
+    """A rewriter that cleans each draft, and asks again with the next fallback prompt where it is unusable.
+
+    Only the sentences still without a usable draft reach the generator. The last pass stands regardless.
+    """
+    if not 1 <= passes <= len(PASS_PROMPTS):
+        raise InputError(f"There are prompts for 1 to {len(PASS_PROMPTS)} passes, not for {passes}.")
+    sentence, draft = F.col("sentence"), F.col("draft")
+
+    def attempt(sentences: DataFrame, asked: Column) -> DataFrame:
+        drafted = evenly(sentences, "sentence_id").withColumn("draft", generated_text(asked, load))
+        return materialize(drafted.withColumn("draft", one_clean_sentence(draft, sentence)))
+
+    def rewrite(sentences: DataFrame) -> DataFrame:
+        is_usable = defect(draft, stem(sentence)).isNull()
+        settled, latest = [], attempt(sentences, prompt(F.col("lang"), sentence))
+        for fallback in PASS_PROMPTS[1:passes]:
+            settled.append(latest.where(is_usable))
+            latest = attempt(latest.where(~is_usable), F.concat(F.lit(f"{fallback} "), sentence))
+        return union_all([*settled, latest])
+
+    return rewrite
+
+
 @job
 def rewrite_generation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, generator: LoadGenerator | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    generator: LoadGenerator | None = None,
+    passes: int | None = None,
 ) -> DataFrame:
     """Rewrite every sentence of the pair sheet in batches, marking the rewrites that are unusable.
 
-    ``generator`` loads a fine-tuned text generator. Without one, word replacements are learnt from
-    the training pairs and saved. Either way the validation pairs give a BLEU score, written beside
-    that of leaving the sentences as they are.
+    ``generator`` loads a fine-tuned text generator. Its drafts stand as written, or with ``passes``
+    are cleaned and, where unusable, asked for again. Without a generator, word replacements are
+    learnt from the training pairs and saved. Either way the validation pairs give a BLEU score,
+    written beside that of leaving the sentences as they are.
     """
     output, examples = Output(spark, output_dir, "rewrite-generation"), rewrite_examples(spark, data_dir)
     if generator is None:
         learnt = learn_replacements(evenly(examples.where(F.col("split") == "train"), "pair_id"))
         rewriter = word_rewriter(output.parquet(learnt, "replacements"))
     else:
-        rewriter = prompted_rewriter(generator)
+        rewriter = prompted_rewriter(generator) if passes is None else retrying_rewriter(generator, passes)
     rewritten = computed_once(with_drafts(examples, rewriter), rewrite=text.squeeze(text.or_empty("draft")))
     columns = ("pair_id", "lang", "split", "sentence", "target_text", "rewrite")
     stored = output.parquet(

@@ -9,6 +9,7 @@ import pytest
 
 from siftworks.errors import InputError
 from siftworks.plans.rewriting import duckdb_sql, generation, pairs
+from siftworks.plans.rewriting.drafts import PASS_PROMPTS
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -124,3 +125,19 @@ def test_a_generator_is_asked_with_the_training_prompts(spark, tmp_path):
 
     found = generation.rewrite_generation(spark, deliver(tmp_path, rewrite_pairs=ODD_PAIRS[-2:]), generator=load)
     assert [row.rewrite for row in found.collect()] == ["REWRITE THE SENTENCE USING INCLUSIVE LANGUAGE: ONE WORD"] * 2
+
+
+def test_only_unusable_drafts_are_asked_for_again(spark):
+    # A made-up generator that knows no prompts but the ones it should get.
+    answers = {
+        f"{pairs.ITALIAN_PROMPT} primo": "Subito bene. E poi altro",
+        f"{pairs.ITALIAN_PROMPT} secondo": "Secondo!",
+        f"{pairs.ITALIAN_PROMPT} terzo": "",
+        f"{PASS_PROMPTS[1]} secondo": "Ora va",
+        f"{PASS_PROMPTS[1]} terzo": "Una questione di genere",
+        f"{PASS_PROMPTS[2]} terzo": "terzo",
+    }
+    rewriter = generation.retrying_rewriter(lambda: lambda prompts: [answers[prompt] for prompt in prompts])
+    rows = [(number, "it", sentence) for number, sentence in enumerate(["primo", "secondo", "terzo"])]
+    drafts = rewriter(spark.createDataFrame(rows, "sentence_id bigint, lang string, sentence string"))
+    assert [row.draft for row in drafts.orderBy("sentence_id").collect()] == ["Subito bene.", "Ora va.", "terzo."]

@@ -43,9 +43,10 @@ def feedback_log_recovery(spark: SparkSession, source: str, output_dir: str | No
     """
     logs = read_delivered(spark, source, "feedback", include_empty=True)
     decoded = computed_once(logs, content=F.try_validate_utf8(F.col("file_bytes").cast("string")))
-    parsed = computed_once(decoded, value=strict_json.parse(F.col("content")))
-    listed = computed_once(parsed, entries=strict_json.elements(F.col("value")))
-    is_corrupt = F.col("content").isNull() | (F.col("value").isNull() & text.has_content("content"))
+    content = F.col("content")
+    listed = computed_once(decoded, entries=strict_json.parse_array(content))
+    is_json = F.col("entries").isNotNull() | strict_json.parse(content).isNotNull()
+    is_corrupt = content.isNull() | (~is_json & text.has_content(content))
     status = F.when(is_corrupt, "corrupt").when(F.size("entries") > 0, "ok").otherwise("empty")
 
     corrupt = listed.where(is_corrupt).select("file_id", F.lit("feedback").alias("dataset"), "file_name", "file_bytes")

@@ -17,6 +17,7 @@ from siftworks.operators.frames import computed_once, materialize_counted
 from siftworks.plans.rewriting.pairs import present
 from siftworks.session import concurrently, materialize
 from siftworks.sources import files
+from siftworks.sources.large_files import LargeFiles
 from siftworks.sources.output import Output
 
 # The names under which files deliver each side of a pair, the preferred ones first.
@@ -51,16 +52,10 @@ _INNER_QUOTE = (
 )
 
 
-def _decoded(spark: SparkSession, source: str, suffix: str) -> DataFrame:
-    content = files.decoded("file_bytes", ["utf-8-sig", "cp1252"])
-    return files.read_delivered(spark, source, _DATASET, suffix).select("file_id", content.text.alias("text"))
-
-
 def _json_pairs(texts: DataFrame) -> DataFrame:
     trimmed = texts.withColumn("text", text.trim("text"))
-    objects = computed_once(
-        files.json_values(trimmed, F.col("text").startswith("[")), members=strict_json.members(F.col("value"))
-    )
+    lines = files.json_lines(trimmed, F.col("text").startswith("["))
+    objects = computed_once(files.json_values(lines), members=strict_json.members(F.col("value")))
     named = computed_once(objects, names=F.transform(F.map_keys("members"), lambda name: F.lower(text.trim(name))))
     places = {
         side: F.coalesce(*[F.nullif(F.array_position("names", name), F.lit(0)) for name in names]).cast("int")
@@ -75,9 +70,8 @@ def _json_pairs(texts: DataFrame) -> DataFrame:
 @job
 def pair_files_load(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Load the distinct pairs of each CSV and JSON file; files without the two columns are reported."""
-    tables = _decoded(spark, source, ".csv").withColumn("separator", files.header_separator(F.col("text")))
-    records = files.csv_records(tables, COLUMN_NAMES).drop("record_no")
-    records = records.unionByName(_json_pairs(_decoded(spark, source, ".json")))
+    records = files.csv_records(files.read_csv_texts(spark, source, _DATASET), COLUMN_NAMES).drop("record_no")
+    records = records.unionByName(_json_pairs(files.read_exported_texts(spark, source, _DATASET, ".json")))
     counted = materialize(
         records.groupBy("file_id", "has_columns", *[present(side).alias(side) for side in COLUMN_NAMES]).agg(
             F.count("*").alias("n_copies")
@@ -131,18 +125,25 @@ def _parse_error(record: Column) -> Column:
     return explain_all(record)
 
 
+def _delivered_lines(spark: SparkSession, source: str) -> DataFrame:
+    large = LargeFiles.find(spark, source, _DATASET, ".jsonl")
+    texts = files.read_delivered(spark, source, _DATASET, ".jsonl", without=large.paths).select(
+        "file_id", "file_name", files.utf8_text(F.col("file_bytes")).alias("text")
+    )
+    lines = files.split_lines(texts)
+    return lines.unionByName(large.utf8_lines()) if large.paths else lines
+
+
 @job
 def pair_jsonl_repair(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Repair damaged JSON lines of pairs; write the good records and quarantine the rest."""
-    texts = files.read_delivered(spark, source, _DATASET, ".jsonl").select(
-        "file_id", "file_name", files.utf8_text(F.col("file_bytes")).alias("text")
-    )
     sides = {
         side: text.trim(text.first_non_empty(*[strict_json.string_at("value", f"$.{name}") for name in names]))
         for side, names in LINE_FIELD_NAMES.items()
     }
     is_bad = F.col("status") == "bad"
-    checked = repair_lines(files.split_lines(texts)).withColumns({**sides, "line": F.when(is_bad, F.col("line"))})
+    repaired = repair_lines(_delivered_lines(spark, source))
+    checked = repaired.withColumns({**sides, "line": F.when(is_bad, F.col("line"))})
     lines, counts = materialize_counted(checked.drop("value"), kept=F.count_if(~is_bad), bad=F.count_if(is_bad))
 
     output = Output(spark, output_dir, "pair-repair")

@@ -1,4 +1,7 @@
-"""From the sheet of sentences and their rewrites to training data for classifier and rewriter."""
+"""From the sheet of sentences and their rewrites to training data for classifier and rewriter.
+
+``data_dir`` holds the table ``rewrite_pairs``, or the sheets themselves as .xlsx and .csv files.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +18,7 @@ from siftworks.operators.frames import Tally, computed_once, fetch, rows_of
 from siftworks.operators.sampling import hold_out
 from siftworks.session import concurrently
 from siftworks.sources.output import Output
-from siftworks.sources.tables import read_table
+from siftworks.sources.pairs import read_pair_sheet
 
 NOT_INCLUSIVE, INCLUSIVE = "not_inclusive", "inclusive"
 SPLITS = ("train", "validation", "test")
@@ -45,7 +48,7 @@ def present(value: Column | str) -> Column:
 
 def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trimmed pairs that have both sides, each under its lowest ``pair_id``."""
-    tidied = computed_once(read_table(spark, data_dir, "rewrite_pairs"), **{side: present(side) for side in _SIDES})
+    tidied = computed_once(read_pair_sheet(spark, data_dir), **{side: present(side) for side in _SIDES})
     return tidied.dropna(subset=list(_SIDES)).groupBy("lang", *_SIDES).agg(F.min("pair_id").alias("pair_id"))
 
 
@@ -79,7 +82,7 @@ def prompt(lang: Column, sentence: Column) -> Column:
 def rewrite_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each ``sentence`` with its ``target_text``; a tenth of each language has ``split`` 'validation'."""
     squeezed = computed_once(
-        read_table(spark, data_dir, "rewrite_pairs"),
+        read_pair_sheet(spark, data_dir),
         sentence=text.squeeze("non_inclusiva"),
         target_text=text.squeeze("inclusiva"),
     )
@@ -105,7 +108,7 @@ def pair_review_clean(spark: SparkSession, data_dir: str, output_dir: str | None
     """Apply the sheet's corrections, keep the approved rows and remove duplicates."""
     columns = ("lang", *_SIDES, "validazione")
     approved = (
-        read_table(spark, data_dir, "rewrite_pairs")
+        read_pair_sheet(spark, data_dir)
         .where(F.upper("validazione") == "YES")
         .withColumn("inclusiva", F.coalesce("inclusiva_2", "inclusiva"))
         .groupBy(*columns)
@@ -118,7 +121,7 @@ def pair_review_clean(spark: SparkSession, data_dir: str, output_dir: str | None
 def pair_dedup_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the first rewrite of each sentence, and export the result for training and for spreadsheets."""
     firsts = (
-        read_table(spark, data_dir, "rewrite_pairs")
+        read_pair_sheet(spark, data_dir)
         .where(F.col("non_inclusiva") != "")
         .groupBy("lang", "non_inclusiva")
         .agg(

@@ -2,6 +2,7 @@
 
 Encoding, header and validity are properties of a whole file, so each file is read as one row, of
 at most 2 GiB. Its lines are then dealt out in blocks, so a large file is parsed by many tasks.
+:mod:`siftworks.sources.large_files` reads files of lines without that limit.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import codecs
 import csv
 import io
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from siftworks.operators.frames import computed_once, small_frame
 from siftworks.session import evenly
 from siftworks.sources import storage
 from siftworks.sources.tables import has_table, read_table, table_path
+from siftworks.sources.workbooks import first_sheet_rows
 
 LINES_PER_BLOCK = 5000
 # The separators that a header may use, in the order that breaks ties.
@@ -33,44 +35,75 @@ _RECORDS_PER_BATCH = 10_000
 
 
 def read_delivered(
-    spark: SparkSession, source: str, dataset: str, *suffixes: str, include_empty: bool = False
+    spark: SparkSession,
+    source: str,
+    dataset: str,
+    *suffixes: str,
+    include_empty: bool = False,
+    without: Sequence[str] = (),
 ) -> DataFrame:
     """``file_id``, ``file_name`` and ``file_bytes`` of a dataset's files, optionally by suffix.
 
     ``source`` is a folder that holds the table ``source_files``, a landing folder named after the
     dataset, or the files themselves. Loose files get the hash of their path as ``file_id``; Spark
-    passes over those of length 0 unless ``include_empty`` asks for a listing of its own.
+    passes over those of length 0 unless ``include_empty`` asks for a listing of its own. Loose
+    files with another suffix, or whose path is in ``without``, are never opened.
     """
+
+    def is_wanted(name: str) -> Column:
+        return F.regexp_extract(name, r"\.[^.]*\z", 0).isin(*suffixes) if suffixes else F.lit(True)
+
     strict_json.accept_repeated_keys(spark)
-    if has_table(spark, source, "source_files"):
+    if is_packed(spark, source):
         files = read_table(spark, source, "source_files", spread=True).where(F.col("dataset") == dataset)
     else:
-        files = _loose_files(spark, _location(spark, source, dataset), include_empty)
-    if suffixes:
-        files = files.where(F.regexp_substr("file_name", F.lit(r"\.[^.]*\z")).isin(*suffixes))
-    return files.select("file_id", "file_name", "file_bytes")
+        is_opened = is_wanted("_metadata.file_name") & ~F.col("_metadata.file_path").isin(list(without))
+        files = _loose_files(spark, location(spark, source, dataset), is_opened, include_empty)
+    return files.where(is_wanted("file_name")).select("file_id", "file_name", "file_bytes")
+
+
+def read_exported_texts(spark: SparkSession, source: str, dataset: str, suffix: str) -> DataFrame:
+    """``file_id`` and ``text`` of files as desktop programs write them: in UTF-8 or Windows-1252."""
+    content = decoded("file_bytes", ["utf-8-sig", "cp1252"])
+    return read_delivered(spark, source, dataset, suffix).select("file_id", content.text.alias("text"))
+
+
+def read_csv_texts(spark: SparkSession, source: str, dataset: str) -> DataFrame:
+    """The exported .csv files, each with the ``separator`` that its header uses."""
+    return read_exported_texts(spark, source, dataset, ".csv").withColumn("separator", header_separator(F.col("text")))
 
 
 def delivery_fingerprint(spark: SparkSession, source: str, dataset: str) -> str:
     """Changes whenever a file is added, removed or rewritten. Reads no file content."""
-    listing = _listing(spark, _location(spark, source, dataset))
     marks = F.xxhash64("path", "length", "modificationTime")
-    return "{}:{}".format(*listing.agg(F.count("*"), F.bit_xor(marks)).first())
+    return "{}:{}".format(*listing(spark, location(spark, source, dataset)).agg(F.count("*"), F.bit_xor(marks)).first())
 
 
-def _location(spark: SparkSession, source: str, dataset: str) -> str:
+def is_packed(spark: SparkSession, source: str) -> bool:
+    """Whether the files are rows of the table ``source_files`` rather than loose."""
+    return has_table(spark, source, "source_files")
+
+
+def location(spark: SparkSession, source: str, dataset: str) -> str:
+    """The table or folder that holds a dataset's files."""
     for path in (table_path(source, "source_files"), storage.join(source, dataset), source):
         if storage.exists(spark, path):
             return path
     raise InputError(f"There are no {dataset} files: nothing at {source}.")
 
 
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files at or below a folder; their content is read only if it is asked for."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
-def _loose_files(spark: SparkSession, folder: str, include_empty: bool) -> DataFrame:
-    files = _listing(spark, folder).select("path", F.col("content").alias("file_bytes"))
+def name_in_address(address: Column) -> Column:
+    """The file name at the end of a percent-encoded address."""
+    return F.url_decode(F.replace(F.substring_index(address, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def _loose_files(spark: SparkSession, folder: str, is_opened: Column, include_empty: bool) -> DataFrame:
+    files = listing(spark, folder).where(is_opened).select("path", F.col("content").alias("file_bytes"))
     if include_empty:
         blank = [(path, b"") for path in storage.empty_files(spark, folder)]
         files = files.unionByName(small_frame(spark, blank, "path string, file_bytes binary"))
@@ -109,37 +142,37 @@ def utf8_text(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
-def line_block() -> Column:
-    """The block that a row of :func:`split_lines` belongs to, within its file."""
-    return F.floor(F.col("line_no") / LINES_PER_BLOCK)
-
-
 def split_lines(files: DataFrame, keep_whole: Column | None = None) -> DataFrame:
-    """Replace ``text`` by one row per ``line``, with ``line_no`` from 1, partitioned by block.
+    """Replace ``text`` by one row per ``line``, with ``line_no`` from 1.
 
-    Where ``keep_whole`` holds, the entire text counts as line 1.
+    Consecutive lines form a ``block``, which lies in one partition. Where ``keep_whole`` holds,
+    the entire text counts as line 1.
     """
     lines = F.split("text", LINE_END)
     if keep_whole is not None:
         lines = F.when(keep_whole, F.array("text")).otherwise(lines)
     rows = files.select("*", F.posexplode(lines).alias("line_no", "line")).drop("text")
-    return evenly(rows.withColumn("line_no", F.col("line_no") + 1), "file_id", line_block())
+    numbers = {"line_no": F.col("line_no") + 1, "block": F.floor(F.col("line_no") / LINES_PER_BLOCK)}
+    return evenly(rows.withColumns(numbers), "file_id", "block")
 
 
-def json_values(files: DataFrame, is_document: Column) -> DataFrame:
-    """The JSON values in ``text``: one per line or, where ``is_document``, one per array element.
+def json_lines(files: DataFrame, is_document: Column) -> DataFrame:
+    """:func:`split_lines` for JSON files, of which those marked ``is_document`` stay whole."""
+    return split_lines(files.withColumn("is_document", is_document), F.col("is_document"))
+
+
+def json_values(lines: DataFrame) -> DataFrame:
+    """The values in the rows of :func:`json_lines`: one per line, or one per element of a document.
 
     A document that is not an array is a single value. ``value`` is null for a line or document
     that is not strict JSON; blank lines are left out. ``line_no`` and ``element_no`` give the order.
     """
-    lines = split_lines(files.withColumn("is_document", is_document), F.col("is_document"))
-    filled = lines.where(F.col("is_document") | has_content("line"))
-    parsed = computed_once(filled, whole=strict_json.parse(F.col("line")))
-    values = F.coalesce(F.when(F.col("is_document"), strict_json.elements(F.col("whole"))), F.array("whole"))
+    line, is_document = F.col("line"), F.col("is_document")
+    values = F.coalesce(F.when(is_document, strict_json.parse_array(line)), F.array(strict_json.parse(line)))
     return (
-        parsed.withColumn("line", F.when(~F.col("is_document"), F.col("line")))
-        .select("*", F.posexplode(values).alias("element_no", "value"))
-        .drop("whole")
+        computed_once(lines.where(is_document | has_content(line)), values=values, line=F.when(~is_document, line))
+        .select("*", F.posexplode("values").alias("element_no", "value"))
+        .drop("values")
     )
 
 
@@ -153,33 +186,52 @@ def header_separator(text: Column) -> Column:
     return F.array_max(F.array(*votes)).separator
 
 
-def csv_records(files: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+def csv_records(files: DataFrame, columns: Mapping[str, Sequence[str]], optional: Sequence[str] = ()) -> DataFrame:
     """The chosen columns of each CSV record in ``text``, whose ``separator`` may differ by file.
 
     Each output column comes from the first of its names that the header has, trimmed and in any
     case. ``record_no`` counts the data records from 1, and those with surplus fields are skipped.
-    The header is record 0, without values; ``has_columns`` tells whether it named all columns.
+    The header is record 0, without values; ``has_columns`` tells whether it named all columns
+    that are not ``optional``.
     """
+
+    def rows(text: str, separator: str) -> Iterator[list[str]]:
+        csv.field_size_limit(sys.maxsize)
+        return csv.reader(io.StringIO(text, newline=""), delimiter=separator)
+
+    return _records(files.select("file_id", "text", "separator"), rows, columns, optional)
+
+
+def workbook_records(files: DataFrame, columns: Mapping[str, Sequence[str]], optional: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`csv_records`, for the first sheet of each .xlsx workbook in ``file_bytes``."""
+    return _records(files.select("file_id", "file_bytes"), first_sheet_rows, columns, optional)
+
+
+def _records(
+    files: DataFrame,
+    read_rows: Callable[..., Iterator[list[str]]],
+    columns: Mapping[str, Sequence[str]],
+    optional: Sequence[str],
+) -> DataFrame:
+    """``files`` has ``file_id`` and then the arguments of ``read_rows``."""
     fields = [("file_id", pa.int64()), ("record_no", pa.int32()), ("has_columns", pa.bool_())]
     schema = pa.schema(fields + [(name, pa.string()) for name in columns])
-    candidates = [tuple(names) for names in columns.values()]
+    absent = sys.maxsize
+
+    def records(file_id: int, *content: str | bytes) -> Iterator[tuple]:
+        rows = filter(None, read_rows(*content))
+        header = [name.strip(WHITE_SPACE).lower() for name in next(rows, [])]
+        places = [next((header.index(name) for name in names if name in header), absent) for names in columns.values()]
+        has_columns = all(place != absent or name in optional for name, place in zip(columns, places))
+        yield file_id, 0, has_columns, *[None for _ in places]
+        for record_no, row in enumerate(rows, start=1):
+            if len(row) <= len(header):
+                yield file_id, record_no, has_columns, *[row[i] if i < len(row) else None for i in places]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(sys.maxsize)
-        rows = (row for batch in batches for file in batch.to_pylist() for row in _records(candidates, **file))
-        while chunk := list(islice(rows, _RECORDS_PER_BATCH)):
+        found = (record for batch in batches for file in batch.to_pylist() for record in records(*file.values()))
+        while chunk := list(islice(found, _RECORDS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema)
 
     result = ", ".join(["file_id bigint, record_no int, has_columns boolean", *[f"{c} string" for c in columns]])
-    return files.select("file_id", "text", "separator").mapInArrow(read, result)
-
-
-def _records(candidates: list[tuple[str, ...]], file_id: int, text: str, separator: str) -> Iterator[tuple]:
-    records = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=separator))
-    header = [name.strip(WHITE_SPACE).lower() for name in next(records, [])]
-    places = [next((header.index(name) for name in names if name in header), sys.maxsize) for names in candidates]
-    has_columns = sys.maxsize not in places
-    yield file_id, 0, has_columns, *[None for _ in places]
-    for record_no, record in enumerate(records, start=1):
-        if len(record) <= len(header):
-            yield file_id, record_no, has_columns, *[record[i] if i < len(record) else None for i in places]
+    return files.mapInArrow(read, result)

@@ -81,6 +81,16 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
     write_bytes(spark, path, content.encode("utf-8"))
 
 
+def read_head(spark: SparkSession, path: str, length: int) -> bytes:
+    """Read the first bytes of a file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     file_system, location = _locate(spark, path)

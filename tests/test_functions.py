@@ -52,6 +52,17 @@ def test_only_strict_json_parses(spark, texts):
     assert dict(zip(texts, parsed)) == {value: support.strict_json(value) is not support.NOT_JSON for value in texts}
 
 
+@few_batches
+@batches_of(*"[[]],, '", '"a"', '{"a":1,"a":2}', "1", "01", "NaN", "null", "[]", "/**/", '"\t"')
+def test_only_strict_arrays_give_their_elements(spark, texts):
+    strict_json.accept_repeated_keys(spark)
+    texts = texts + [f"[{value}]" for value in texts]
+    found = applied(spark, F.transform(strict_json.parse_array(F.col("text")), lambda item: F.to_json(item)), texts)
+    for value, items in zip(texts, found):
+        wanted = support.strict_json(value)
+        assert (items and list(map(support.strict_json, items))) == (wanted if isinstance(wanted, list) else None), value
+
+
 @few_batches
 @batches_of(*'"""\\ ,:}]a')
 def test_quote_repair_equals_a_scan_from_left_to_right(spark, texts):

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftworks.functions.text import null_if_empty, or_empty
-from siftworks.operators.frames import rows_of
+from siftworks.functions.text import or_empty
+from siftworks.operators.frames import broadcast_if_small, rows_of
 from siftworks.operators.ordered import with_running_sums
 
 BLOCK_SIZE = 500_000
@@ -44,18 +44,17 @@ def form_and_streak(
 
     ``start`` holds the players' records from before the first of these matches.
     """
-    appearances = _appearances(matches, block_size)
-    carried = (
-        _with_earlier(_block_records(appearances, start), PLAYER, "block", "carried")
-        .where(F.col("carried.n_decided") > 0)
-        .select(*PLAYER, "block", "carried")
-    )
-    before = _joined(F.col("carried"), F.col("local"))
-    sides = (
-        _with_earlier(appearances, [*PLAYER, "block"], "seq", "local")
-        .join(carried, [*PLAYER, "block"], "left")
-        .select("match_id", "side", form(before.recent).alias("last5"), before.streak.alias("streak"))
-    )
+    sides = _with_earlier(_appearances(matches, block_size), [*PLAYER, "block"], "seq", "before")
+    continued = _long_circuits(matches, block_size) if start is None else matches
+    if continued is not None:
+        carried = (
+            _with_earlier(_block_records(_appearances(continued, block_size), start), PLAYER, "block", "carried")
+            .where(F.col("carried.n_decided") > 0)
+            .select(*PLAYER, "block", "carried")
+        )
+        sides = sides.join(carried, [*PLAYER, "block"], "left")
+        sides = sides.withColumn("before", _joined(F.col("carried"), F.col("before")))
+    sides = sides.select("match_id", "side", form(F.col("before.recent")).alias("last5"), "before.streak")
 
     def of_side(side: int, name: str) -> Column:
         return F.max(F.when(F.col("side") == side, F.col(name)))
@@ -112,6 +111,12 @@ def head_to_head(matches: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     )
 
 
+def _long_circuits(matches: DataFrame, block_size: int) -> DataFrame | None:
+    """The matches of the circuits that fill more than one block, if there are any."""
+    circuits = matches.where(F.col("seq") == block_size + 1).select("circuit")
+    return None if circuits.count() == 0 else matches.join(broadcast_if_small(circuits), "circuit", "left_semi")
+
+
 def _appearances(matches: DataFrame, block_size: int) -> DataFrame:
     """Two rows per match, each the record of one player over that match alone."""
     decided, won = F.col("decided"), F.col("won")
@@ -153,24 +158,20 @@ def _block_records(appearances: DataFrame, start: DataFrame | None) -> DataFrame
 
 def _with_earlier(records: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Add the struct ``name``: the record over all earlier rows of the group."""
-    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     n, streak, n_earlier = F.col("n_decided"), F.col("streak"), F.col("_n_earlier")
     last_loss = F.max(F.when(streak < n, n_earlier + n - streak)).over(earlier)
-    # Counting only rows with results lets a range frame skip any number of undecided matches.
-    lately = Window.partitionBy(*keys).orderBy("_with_results").rangeBetween(-FORM_MATCHES, -1)
-    results = F.array_join(F.collect_list(null_if_empty("recent")).over(lately), "")
+    # Ignoring nulls lets a lag skip any number of undecided matches.
+    lately = [F.expr(f"lag(_results, {back}) IGNORE NULLS").over(in_order) for back in range(FORM_MATCHES, 0, -1)]
     record = F.struct(
         n_earlier.alias("n_decided"),
-        F.right(results, F.lit(FORM_MATCHES)).alias("recent"),
+        F.right("_lately", F.lit(FORM_MATCHES)).alias("recent"),
         (n_earlier - F.coalesce("_last_loss", F.lit(0))).alias("streak"),
     )
     return (
-        records.withColumns(
-            {
-                "_n_earlier": F.coalesce(F.sum(n).over(earlier), F.lit(0)),
-                "_with_results": F.count_if(n > 0).over(earlier),
-            }
-        )
+        records.withColumn("_results", F.when(n > 0, F.col("recent")))
+        .withColumns({"_n_earlier": F.coalesce(F.sum(n).over(earlier), F.lit(0)), "_lately": F.concat_ws("", *lately)})
         .withColumn("_last_loss", last_loss)
         .select(*records.columns, record.alias(name))
     )

@@ -146,5 +146,7 @@ def _scan(
     if block is None:
         # Only the first and the last group of a range can reach beyond it: two rows a partition.
         carry = F.broadcast(carry)
+    elif not keys:
+        carry = broadcast_if_small(carry)
     joined = blocked.withColumns(local).join(carry, [_GROUP, _BLOCK], "left")
     return joined.select(*frame.columns, *[value.alias(name) for name, value in results.items()])

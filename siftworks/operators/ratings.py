@@ -2,7 +2,7 @@
 
 A rating depends on all earlier results of its circuit, so history is replayed in waves. One wave
 is one Spark job whose tasks each take a bounded piece of one circuit, together with the ratings
-that its players had so far. Every wave's result is stored in the shared folder: no task holds a
+that its players had so far. What a wave hands on is stored in the shared folder: no task holds a
 circuit, and a lost executor costs one piece. Circuits run side by side; with monthly periods
 the matches of one large month do too, which is what makes that form fit for very long histories.
 
@@ -127,7 +127,7 @@ def _in_waves(
         return _seated(wave, ratings).groupBy("circuit", "piece").applyInPandas(replay, schema)
 
     if last_wave == 0:
-        return materialize(play(games))
+        return play(games)
 
     scratch = Output(games.sparkSession, label="ratings")
     by_wave = scratch.parquet(games.hint("rebalance", "wave"), "games", partition_by=["wave"])

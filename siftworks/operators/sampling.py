@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from siftworks.operators.ordered import Order, with_row_numbers, with_running_su
 
 # Up to this k, Spark cuts every group to k rows in each task before it shuffles for a rank.
 _PARTIAL_TOP_K = 1000
+_SHUFFLE_BLOCK_BITS = 16
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
@@ -47,6 +48,18 @@ def random_order(identity: Sequence[str], seed: int, purpose: str) -> list[Colum
     return [shuffle_key(seed, purpose, *identity), *identity]
 
 
+def with_shuffled_sums(
+    frame: DataFrame, identity: Sequence[str], seed: int, purpose: str, sums: Mapping[str, Column]
+) -> DataFrame:
+    """Add running sums over all rows in :func:`random_order`.
+
+    Hashes are spread evenly, so their leading bits cut the order into equal blocks. One pass sums
+    up the blocks; the rows themselves are shuffled once and never checkpointed.
+    """
+    order = random_order(identity, seed, purpose)
+    return with_running_sums(frame, [], order, sums, block=F.shiftright(order[0], 64 - _SHUFFLE_BLOCK_BITS))
+
+
 def draw_per_group(
     frame: DataFrame, keys: Sequence[str], identity: Sequence[str], k: int, seed: int, name: str
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from siftworks.functions import text
 from siftworks.operators import history, ratings
 from siftworks.operators.frames import Tally, computed_once, fetch
 from siftworks.operators.ordered import with_row_numbers
-from siftworks.session import concurrently, materialize, overridden
+from siftworks.session import overridden
 from siftworks.sources.commits import Commits
 from siftworks.sources.matches import read_matches
 from siftworks.sources.output import Output
@@ -111,20 +111,12 @@ def split_of_year(year: Column) -> Column:
 
 def pre_match_features(matches: DataFrame) -> DataFrame:
     """The feature rows of ordered matches. Early years count in every history, but get no row."""
-    elo, form, meetings = concurrently(
-        matches.sparkSession,
-        [
-            lambda: ratings.match_ratings(matches).select("match_id", "elo_1", "elo_2"),
-            lambda: materialize(history.form_and_streak(matches)),
-            lambda: materialize(history.head_to_head(matches)),
-        ],
-    )
     return (
         matches.withColumn("match_year", F.year("match_date"))
         .where(F.col("match_year") >= FIRST_YEAR)
-        .join(form, "match_id")
-        .join(meetings, "match_id")
-        .join(elo, "match_id")
+        .join(history.form_and_streak(matches), "match_id")
+        .join(history.head_to_head(matches), "match_id")
+        .join(ratings.match_ratings(matches).select("match_id", "elo_1", "elo_2"), "match_id")
         .withColumn("elo_diff", F.col("elo_1") - F.col("elo_2"))
         .select("match_id", "match_year", "target", *NUMERIC_FEATURES, _indicators().alias("indicators"))
     )

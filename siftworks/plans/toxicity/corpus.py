@@ -9,8 +9,7 @@ from siftworks.catalog import job
 from siftworks.functions import text
 from siftworks.functions.hashing import DEFAULT_SEED
 from siftworks.operators.frames import computed_once
-from siftworks.operators.ordered import with_running_sums
-from siftworks.operators.sampling import random_order
+from siftworks.operators.sampling import with_shuffled_sums
 from siftworks.sources import files
 from siftworks.sources.tables import read_table
 
@@ -86,7 +85,7 @@ def toxic_files_harmonize(spark: SparkSession, source: str) -> DataFrame:
 def toxic_corpus_split(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Merge the corpora, shuffle them, and split each class 90/5/5 into train, validation and test."""
     sums = {"shuffle_no": F.lit(1), "toxic_no": F.col("toxic")}
-    shuffled = with_running_sums(labelled_texts(spark, data_dir), [], random_order(["text_id"], seed, "shuffle"), sums)
+    shuffled = with_shuffled_sums(labelled_texts(spark, data_dir), ["text_id"], seed, "shuffle", sums)
     place_in_class = F.when(F.col("toxic") == 1, F.col("toxic_no")).otherwise(F.col("shuffle_no") - F.col("toxic_no"))
     turn = place_in_class % HELD_OUT_ONE_IN
     split = F.when(turn == 0, "validation").when(turn == HELD_OUT_ONE_IN // 2, "test").otherwise("train")

@@ -30,7 +30,7 @@ def _apply_results(batch: DataFrame, store: Commits, pending: Output) -> Facts:
     rated, form, records = concurrently(
         pending.spark,
         [
-            lambda: ratings.match_ratings(matches, known),
+            lambda: materialize(ratings.match_ratings(matches, known)),
             lambda: materialize(history.form_and_streak(matches, known)),
             lambda: materialize(history.final_records(matches, known)),
         ],

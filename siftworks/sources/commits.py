@@ -33,6 +33,7 @@ class Commits:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self._next: int | None = None
 
     def numbers(self) -> list[int]:
         """The numbers of the finished commits, rising."""
@@ -41,11 +42,19 @@ class Commits:
 
     def latest(self) -> int | None:
         """The number of the newest commit, if there is one."""
-        return max(self.numbers(), default=None)
+        number = self.next_number()
+        return number - 1 if number else None
 
     def next_number(self) -> int:
-        """The number that the next commit gets."""
-        return max(self.numbers(), default=-1) + 1
+        """The number that the next commit gets.
+
+        The folder is listed once and then probed, so a stream's batches do not slow down as they add up.
+        """
+        number = max(self.numbers(), default=-1) + 1 if self._next is None else self._next
+        while self.has(number):
+            number += 1
+        self._next = number
+        return number
 
     def has(self, number: int) -> bool:
         """Whether this commit was finished."""

@@ -33,10 +33,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def file_count(spark: SparkSession, path: str) -> int:
-    """The number of files at or below the path."""
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below the path, and of their bytes."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -11,6 +11,9 @@ from siftworks.operators.frames import require_columns
 from siftworks.session import parallelism
 from siftworks.sources import storage
 
+# The usual size of the pieces in which a Parquet file can be read.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 BOXES = "array<struct<label: string, confidence: double, coordinates: array<double>>>"
 
 SCHEMAS = {
@@ -68,7 +71,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     """Read a table in its declared schema, stopping if the table or a column is missing.
 
     Column names may be padded with white space. ``spread`` is for work that is heavy per row:
-    a table that comes in fewer files than there are cores is dealt out by its first column.
+    a table that is too small for its scan to keep all cores busy is dealt out by its first column.
     Larger tables are never shuffled for this.
     """
     path = _existing_path(spark, data_dir, name)
@@ -77,7 +80,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     stored = stored.toDF(*[column.strip() for column in stored.columns])
     require_columns(stored, schema.names, name)
     table = stored.to(schema)
-    if spread and storage.file_count(spark, path) < parallelism(spark):
+    if spread and _leaves_cores_idle(spark, path):
         return table.repartition(parallelism(spark), schema.names[0])
     return table
 
@@ -96,6 +99,11 @@ def stream_table(
     return reader.parquet(storage.join(data_dir, f"{{{name}}}.parquet"))
 
 
+def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    n_files, n_bytes = storage.extent(spark, path)
+    return max(n_files, n_bytes // _ROW_GROUP_BYTES) < parallelism(spark)
+
+
 def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
     accept_repeated_keys(spark)
     if not has_table(spark, data_dir, name):

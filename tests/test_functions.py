@@ -60,7 +60,8 @@ def test_only_strict_arrays_give_their_elements(spark, texts):
     found = applied(spark, F.transform(strict_json.parse_array(F.col("text")), lambda item: F.to_json(item)), texts)
     for value, items in zip(texts, found):
         wanted = support.strict_json(value)
-        assert (items and list(map(support.strict_json, items))) == (wanted if isinstance(wanted, list) else None), value
+        parsed = items and list(map(support.strict_json, items))
+        assert parsed == (wanted if isinstance(wanted, list) else None), value
 
 
 @few_batches

@@ -22,9 +22,9 @@ PREVIEW_ROWS = 20
 _PARSERS = {"str": str, "int": int, "float": float}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name, and return the exit status."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None) -> int:
+    """Run the job that the arguments name, among ``jobs`` or the catalog's, and return the exit status."""
+    jobs = jobs or all_jobs()
     options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("siftworks").setLevel(logging.INFO)

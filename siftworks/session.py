@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -10,7 +11,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -63,6 +64,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def share(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast a value of bounded size together with the code of the library's classes in it."""
+    return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(value)))
+
+
+class _WithCode:
+    """Turns into the value that it wraps when it is unpickled."""
+
+    def __init__(self, pickled: bytes):
+        self._pickled = pickled
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -92,16 +92,21 @@ def read_head(spark: SparkSession, path: str, length: int) -> bytes:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    return read_bytes(spark, path).decode("utf-8")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small value as a new JSON file."""
     write_text(spark, path, json.dumps(content, indent=2, ensure_ascii=False, default=str) + "\n")

@@ -67,15 +67,17 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return storage.exists(spark, table_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read a table in its declared schema, stopping if the table or a column is missing.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, schema: str | None = None, spread: bool = False
+) -> DataFrame:
+    """Read a table in the given or its declared schema, stopping if the table or a column is missing.
 
     Column names may be padded with white space. ``spread`` is for work that is heavy per row:
     a table that is too small for its scan to keep all cores busy is dealt out by its first column.
     Larger tables are never shuffled for this.
     """
     path = _existing_path(spark, data_dir, name)
-    schema = StructType.fromDDL(SCHEMAS[name])
+    schema = StructType.fromDDL(schema or SCHEMAS[name])
     stored = spark.read.parquet(path)
     stored = stored.toDF(*[column.strip() for column in stored.columns])
     require_columns(stored, schema.names, name)

@@ -109,7 +109,7 @@ def _ngrams(tokens: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[tupl
     grams = tokens
     yield 1, grams
     for length in range(2, order + 1):
-        grams = chain(_preceding(grams, bounds, _START), tokens)
+        grams = chain(_preceding(grams, bounds, _START + length), tokens)
         yield length, grams
 
 

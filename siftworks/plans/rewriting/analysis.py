@@ -35,7 +35,7 @@ def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("request_id", "body")
         .distinct()
     )
-    parsed = computed_once(requests, value=strict_json.parse_object(text.first_non_empty("body", F.lit("{}"))))
+    parsed = strict_json.with_object(requests, text.first_non_empty("body", F.lit("{}")))
     is_object = F.col("value").isNotNull()
     language = text.first_non_empty(strict_json.string_at("value", "$.language"), F.lit(DEFAULT_LANGUAGE))
     fields = computed_once(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from siftworks.catalog import job
 from siftworks.functions import strict_json, text
 from siftworks.operators.frames import computed_once
+from siftworks.session import materialize
 from siftworks.sources.files import read_delivered
 from siftworks.sources.output import Output
 
@@ -42,17 +43,21 @@ def feedback_log_recovery(spark: SparkSession, source: str, output_dir: str | No
     has that table's layout, so it keeps the files byte for byte and can be read again once mended.
     """
     logs = read_delivered(spark, source, "feedback", include_empty=True)
-    decoded = computed_once(logs, content=F.try_validate_utf8(F.col("file_bytes").cast("string")))
-    content = F.col("content")
-    listed = computed_once(decoded, entries=strict_json.parse_array(content))
-    is_json = F.col("entries").isNotNull() | strict_json.parse(content).isNotNull()
-    is_corrupt = content.isNull() | (~is_json & text.has_content(content))
+    decoded = logs.withColumn("content", F.try_validate_utf8(F.col("file_bytes").cast("string")))
+    content, is_array = F.col("content"), F.col("entries").isNotNull()
+    listed = decoded.withColumn("entries", strict_json.element_texts(content))
+    is_corrupt = content.isNull() | (~is_array & F.col("value").isNull() & text.has_content(content))
     status = F.when(is_corrupt, "corrupt").when(F.size("entries") > 0, "ok").otherwise("empty")
-
-    corrupt = listed.where(is_corrupt).select("file_id", F.lit("feedback").alias("dataset"), "file_name", "file_bytes")
+    judged = materialize(
+        strict_json.with_value(listed, F.when(~is_array, content))
+        .withColumns({"status": status, "file_bytes": F.when(is_corrupt, F.col("file_bytes"))})
+        .select("file_id", F.lit("feedback").alias("dataset"), "file_name", "file_bytes", "status", "entries")
+    )
+    corrupt = judged.where(F.col("status") == "corrupt").drop("status", "entries")
     Output(spark, output_dir, "feedback-logs").parquet(corrupt, "quarantine/source_files.parquet")
 
-    entries = listed.select("file_id", status.alias("status"), F.posexplode_outer("entries").alias("place", "entry"))
+    texts = judged.select("file_id", "status", F.posexplode_outer("entries").alias("place", "text"))
+    entries = strict_json.with_value(texts, F.col("text"), "entry")
     fields = computed_once(entries, **{name: read("entry", path) for name, (path, read) in ENTRY_FIELDS.items()})
     return fields.withColumn("ts", utc_time(F.col("ts"))).select(
         "file_id", F.coalesce(F.col("place") + 1, F.lit(0)).alias("entry_no"), "status", *ENTRY_FIELDS

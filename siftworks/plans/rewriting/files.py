@@ -17,6 +17,7 @@ from siftworks.operators.frames import computed_once, materialize_counted
 from siftworks.plans.rewriting.pairs import present
 from siftworks.session import concurrently, materialize
 from siftworks.sources import files
+from siftworks.sources.csv_files import EXPORTED, read_csv_texts
 from siftworks.sources.large_files import LargeFiles
 from siftworks.sources.output import Output
 
@@ -52,8 +53,8 @@ _INNER_QUOTE = (
 )
 
 
-def _json_pairs(texts: DataFrame) -> DataFrame:
-    trimmed = texts.withColumn("text", text.trim("text"))
+def _json_pairs(delivered: DataFrame) -> DataFrame:
+    trimmed = delivered.select("file_id", text.trim(files.decoded("file_bytes", EXPORTED).text).alias("text"))
     lines = files.json_lines(trimmed, F.col("text").startswith("["))
     objects = computed_once(files.json_values(lines), members=strict_json.members(F.col("value")))
     named = computed_once(objects, names=F.transform(F.map_keys("members"), lambda name: F.lower(text.trim(name))))
@@ -70,8 +71,8 @@ def _json_pairs(texts: DataFrame) -> DataFrame:
 @job
 def pair_files_load(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Load the distinct pairs of each CSV and JSON file; files without the two columns are reported."""
-    records = files.csv_records(files.read_csv_texts(spark, source, _DATASET), COLUMN_NAMES).drop("record_no")
-    records = records.unionByName(_json_pairs(files.read_exported_texts(spark, source, _DATASET, ".json")))
+    records = files.csv_records(read_csv_texts(spark, source, _DATASET), COLUMN_NAMES).drop("record_no")
+    records = records.unionByName(_json_pairs(files.read_delivered(spark, source, _DATASET, ".json")))
     counted = materialize(
         records.groupBy("file_id", "has_columns", *[present(side).alias(side) for side in COLUMN_NAMES]).agg(
             F.count("*").alias("n_copies")
@@ -100,12 +101,12 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     """Add the ``status`` of each ``line``, and its ``record`` and ``value`` unless it is 'bad'."""
     normal = F.col("normal")
     filled = computed_once(lines, normal=normalize_line(F.col("line"))).where(~normal.isin("", "[", "]"))
-    tried = computed_once(filled, as_given=strict_json.parse(normal))
+    tried = strict_json.with_value(filled, normal, "as_given")
     is_valid = F.col("as_given").isNotNull()
     mended = computed_once(tried, record=F.when(is_valid, normal).otherwise(escape_inner_quotes(normal)))
-    parsed = computed_once(mended, value=F.coalesce("as_given", strict_json.parse(F.col("record"))))
+    parsed = strict_json.with_value(mended, F.when(~is_valid, F.col("record")))
     status = F.when(is_valid, "valid").when(F.col("value").isNotNull(), "repaired").otherwise("bad")
-    return parsed.withColumn("status", status).drop("normal", "as_given")
+    return parsed.withColumns({"status": status, "value": F.coalesce("as_given", "value")}).drop("normal", "as_given")
 
 
 def _parse_error(record: Column) -> Column:

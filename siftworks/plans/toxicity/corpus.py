@@ -11,6 +11,7 @@ from siftworks.functions.hashing import DEFAULT_SEED
 from siftworks.operators.frames import computed_once
 from siftworks.operators.sampling import with_shuffled_sums
 from siftworks.sources import files
+from siftworks.sources.csv_files import read_csv_texts
 from siftworks.sources.tables import read_table
 
 # One row in this many of each class goes to validation, and another to test.
@@ -64,18 +65,14 @@ def toxic_files_harmonize(spark: SparkSession, source: str) -> DataFrame:
     ``source`` is a folder of such files, or one that holds the table ``source_files``.
     """
 
-    def records(suffix: str, content: Column, separator: str, columns: tuple[str, ...]) -> DataFrame:
-        texts = files.read_delivered(spark, source, "toxicity", suffix).select(
-            "file_id", content.alias("text"), F.lit(separator).alias("separator")
-        )
+    def records(suffix: str, encodings: list[str], separator: str, columns: tuple[str, ...]) -> DataFrame:
+        texts = read_csv_texts(spark, source, "toxicity", suffix, encodings, separator)
         return files.csv_records(texts, {name: [name] for name in columns})
 
-    latin_1 = F.decode("file_bytes", "ISO-8859-1")
-    conversations = records(".csv", latin_1, ";", ("conversation", "toxic")).select(
+    conversations = records(".csv", ["latin-1"], ";", ("conversation", "toxic")).select(
         "file_id", "record_no", conversation_text("conversation").alias("text"), flag_label("toxic").alias("toxic")
     )
-    utf_8 = F.ltrim(files.utf8_text(F.col("file_bytes")), F.lit(text.BYTE_ORDER_MARK))
-    comments = records(".tsv", utf_8, "\t", ("text", *_AGGRESSION_LABELS)).select(
+    comments = records(".tsv", [files.LENIENT_UTF8], "\t", ("text", *_AGGRESSION_LABELS)).select(
         "file_id", "record_no", "text", strongest_label(*map(F.col, _AGGRESSION_LABELS)).alias("toxic")
     )
     return _usable(conversations.unionByName(comments))

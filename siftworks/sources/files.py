@@ -2,7 +2,7 @@
 
 Encoding, header and validity are properties of a whole file, so each file is read as one row, of
 at most 2 GiB. Its lines are then dealt out in blocks, so a large file is parsed by many tasks.
-:mod:`siftworks.sources.large_files` reads files of lines without that limit.
+:mod:`siftworks.sources.large_files` and :mod:`siftworks.sources.csv_files` read large files in pieces instead.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from siftworks.errors import InputError
 from siftworks.functions import strict_json
-from siftworks.functions.text import LINE_END, WHITE_SPACE, has_content
-from siftworks.operators.frames import computed_once, small_frame
+from siftworks.functions.text import BYTE_ORDER_MARK, LINE_END, WHITE_SPACE, has_content
+from siftworks.operators.frames import small_frame
 from siftworks.session import evenly
 from siftworks.sources import storage
 from siftworks.sources.tables import has_table, read_table, table_path
@@ -30,6 +30,8 @@ from siftworks.sources.workbooks import first_sheet_rows
 LINES_PER_BLOCK = 5000
 # The separators that a header may use, in the order that breaks ties.
 SEPARATORS = (";", ",", "\t")
+# An encoding that fits any bytes: UTF-8 with U+FFFD for what is not, and without byte-order mark.
+LENIENT_UTF8 = "utf-8-lenient"
 _MARKS = {codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16", codecs.BOM_UTF8: "utf-8-sig"}
 _RECORDS_PER_BATCH = 10_000
 
@@ -53,7 +55,6 @@ def read_delivered(
     def is_wanted(name: str) -> Column:
         return F.regexp_extract(name, r"\.[^.]*\z", 0).isin(*suffixes) if suffixes else F.lit(True)
 
-    strict_json.accept_repeated_keys(spark)
     if is_packed(spark, source):
         files = read_table(spark, source, "source_files", spread=True).where(F.col("dataset") == dataset)
     else:
@@ -62,17 +63,6 @@ def read_delivered(
     return files.where(is_wanted("file_name")).select("file_id", "file_name", "file_bytes")
 
 
-def read_exported_texts(spark: SparkSession, source: str, dataset: str, suffix: str) -> DataFrame:
-    """``file_id`` and ``text`` of files as desktop programs write them: in UTF-8 or Windows-1252."""
-    content = decoded("file_bytes", ["utf-8-sig", "cp1252"])
-    return read_delivered(spark, source, dataset, suffix).select("file_id", content.text.alias("text"))
-
-
-def read_csv_texts(spark: SparkSession, source: str, dataset: str) -> DataFrame:
-    """The exported .csv files, each with the ``separator`` that its header uses."""
-    return read_exported_texts(spark, source, dataset, ".csv").withColumn("separator", header_separator(F.col("text")))
-
-
 def delivery_fingerprint(spark: SparkSession, source: str, dataset: str) -> str:
     """Changes whenever a file is added, removed or rewritten. Reads no file content."""
     marks = F.xxhash64("path", "length", "modificationTime")
@@ -97,9 +87,14 @@ def listing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
-def name_in_address(address: Column) -> Column:
-    """The file name at the end of a percent-encoded address."""
-    return F.url_decode(F.replace(F.substring_index(address, "/", -1), F.lit("+"), F.lit("%2B")))
+def plain_path(address: Column) -> Column:
+    """A percent-encoded address as Spark's listing spells it."""
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
+def path_identity(path: Column | str) -> list[Column]:
+    """The ``file_id`` and ``file_name`` of a loose file."""
+    return [F.xxhash64(path).alias("file_id"), F.substring_index(path, "/", -1).alias("file_name")]
 
 
 def _loose_files(spark: SparkSession, folder: str, is_opened: Column, include_empty: bool) -> DataFrame:
@@ -107,34 +102,56 @@ def _loose_files(spark: SparkSession, folder: str, is_opened: Column, include_em
     if include_empty:
         blank = [(path, b"") for path in storage.empty_files(spark, folder)]
         files = files.unionByName(small_frame(spark, blank, "path string, file_bytes binary"))
-    name = F.substring_index("path", "/", -1)
-    return files.select(F.xxhash64("path").alias("file_id"), name.alias("file_name"), "file_bytes")
+    return files.select(*path_identity("path"), "file_bytes")
 
 
-def decoded(content: Column | str, encodings: Sequence[str], *, trust_marks: bool = False) -> Column:
+def decoded(content: str, encodings: Sequence[str], *, trust_marks: bool = False) -> Column:
     """A struct of the first ``encoding`` that fits all of the bytes, and the ``text``.
 
     Latin-1, which fits anything, comes last. With ``trust_marks`` a byte-order mark settles the
-    encoding, and the bytes that do not fit it are dropped.
+    encoding, and the bytes that do not fit it are dropped; only such files are decoded in Python.
     """
 
-    def decode(data: bytes) -> dict[str, str]:
-        for mark, encoding in _MARKS.items() if trust_marks else ():
-            if data.startswith(mark):
-                return {"encoding": encoding, "text": data.decode(encoding, "ignore")}
-        for encoding in encodings:
-            try:
-                return {"encoding": encoding, "text": data.decode(encoding)}
-            except UnicodeDecodeError:
-                continue
-        return {"encoding": "latin-1", "text": data.decode("latin-1")}
+    def by_mark(data: bytes) -> dict[str, str]:
+        encoding = next(encoding for mark, encoding in _MARKS.items() if data.startswith(mark))
+        return {"encoding": encoding, "text": data.decode(encoding, "ignore")}
 
     @F.arrow_udf("encoding string, text string")
-    def decode_all(files: pa.Array) -> pa.Array:
+    def decode_marked(files: pa.Array) -> pa.Array:
         result = pa.struct({"encoding": pa.string(), "text": pa.string()})
-        return pa.array([decode(data) for data in files.to_pylist()], result)
+        return pa.array([data and by_mark(data) for data in files.to_pylist()], result)
+
+    readings = [
+        F.when(fits(content, name), F.struct(F.lit(name).alias("encoding"), text_in(content, name).alias("text")))
+        for name in [*encodings, "latin-1"]
+    ]
+    marked = F.coalesce(*[F.when(F.startswith(content, F.lit(mark)), F.col(content)) for mark in _MARKS])
+    return F.coalesce(decode_marked(marked), *readings) if trust_marks else F.coalesce(*readings)
 
-    return decode_all(content)
+
+def fits(content: str, encoding: str) -> Column:
+    """Whether all bytes are text in one of the encodings of :func:`text_in`."""
+    if encoding == "cp1252":
+        unassigned = "".join(chr(byte) for byte in range(0x80, 0xA0) if chr(byte) not in _windows_characters())
+        return ~text_in(content, "latin-1").rlike(f"[{unassigned}]")
+    return F.lit(True) if encoding in ("latin-1", LENIENT_UTF8) else F.is_valid_utf8(F.col(content).cast("string"))
+
+
+def text_in(content: str, encoding: str) -> Column:
+    """The bytes read as 'utf-8', 'utf-8-sig', ``LENIENT_UTF8``, 'cp1252' or 'latin-1'."""
+    latin_1, utf_8, windows = F.decode(content, "ISO-8859-1"), F.col(content).cast("string"), _windows_characters()
+    return {
+        "utf-8": utf_8,
+        "utf-8-sig": F.when(utf_8.startswith(BYTE_ORDER_MARK), F.substr(utf_8, F.lit(2))).otherwise(utf_8),
+        LENIENT_UTF8: F.ltrim(F.make_valid_utf8(utf_8), F.lit(BYTE_ORDER_MARK)),
+        "cp1252": F.translate(latin_1, "".join(windows), "".join(windows.values())),
+        "latin-1": latin_1,
+    }[encoding]
+
+
+def _windows_characters() -> dict[str, str]:
+    """What Windows-1252 has where Latin-1 has control characters."""
+    return {chr(byte): own for byte in range(0x80, 0xA0) if (own := bytes([byte]).decode("cp1252", "ignore"))}
 
 
 def utf8_text(content: Column) -> Column:
@@ -142,38 +159,28 @@ def utf8_text(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
-def split_lines(files: DataFrame, keep_whole: Column | None = None) -> DataFrame:
+def split_lines(files: DataFrame, lines: Column | None = None) -> DataFrame:
     """Replace ``text`` by one row per ``line``, with ``line_no`` from 1.
 
-    Consecutive lines form a ``block``, which lies in one partition. Where ``keep_whole`` holds,
-    the entire text counts as line 1.
+    Consecutive lines form a ``block``, which lies in one partition. Where the array ``lines`` is
+    not null, it stands in for the lines of the text.
     """
-    lines = F.split("text", LINE_END)
-    if keep_whole is not None:
-        lines = F.when(keep_whole, F.array("text")).otherwise(lines)
-    rows = files.select("*", F.posexplode(lines).alias("line_no", "line")).drop("text")
+    lines = F.coalesce(F.lit(lines), F.split("text", LINE_END))
+    rows = files.select(*files.drop("text").columns, F.posexplode(lines).alias("line_no", "line"))
     numbers = {"line_no": F.col("line_no") + 1, "block": F.floor(F.col("line_no") / LINES_PER_BLOCK)}
     return evenly(rows.withColumns(numbers), "file_id", "block")
 
 
 def json_lines(files: DataFrame, is_document: Column) -> DataFrame:
-    """:func:`split_lines` for JSON files, of which those marked ``is_document`` stay whole."""
-    return split_lines(files.withColumn("is_document", is_document), F.col("is_document"))
+    """:func:`split_lines` for JSON files. A document's lines are the elements of its array, or else all of it."""
+    document = F.when(F.col("is_document"), F.col("text"))
+    values = F.coalesce(strict_json.element_texts(document), F.when(F.col("is_document"), F.array("text")))
+    return split_lines(files.withColumn("is_document", is_document), values)
 
 
 def json_values(lines: DataFrame) -> DataFrame:
-    """The values in the rows of :func:`json_lines`: one per line, or one per element of a document.
-
-    A document that is not an array is a single value. ``value`` is null for a line or document
-    that is not strict JSON; blank lines are left out. ``line_no`` and ``element_no`` give the order.
-    """
-    line, is_document = F.col("line"), F.col("is_document")
-    values = F.coalesce(F.when(is_document, strict_json.parse_array(line)), F.array(strict_json.parse(line)))
-    return (
-        computed_once(lines.where(is_document | has_content(line)), values=values, line=F.when(~is_document, line))
-        .select("*", F.posexplode("values").alias("element_no", "value"))
-        .drop("values")
-    )
+    """Add the ``value`` of each row of :func:`json_lines`, null if it is not strict JSON; drop blank lines."""
+    return strict_json.with_value(lines.where(F.col("is_document") | has_content("line")), F.col("line"))
 
 
 def header_separator(text: Column) -> Column:
@@ -190,7 +197,7 @@ def csv_records(files: DataFrame, columns: Mapping[str, Sequence[str]], optional
     """The chosen columns of each CSV record in ``text``, whose ``separator`` may differ by file.
 
     Each output column comes from the first of its names that the header has, trimmed and in any
-    case. ``record_no`` counts the data records from 1, and those with surplus fields are skipped.
+    case. ``record_no`` counts the data records on from ``records_before``; those with surplus fields are skipped.
     The header is record 0, without values; ``has_columns`` tells whether it named all columns
     that are not ``optional``.
     """
@@ -199,12 +206,12 @@ def csv_records(files: DataFrame, columns: Mapping[str, Sequence[str]], optional
         csv.field_size_limit(sys.maxsize)
         return csv.reader(io.StringIO(text, newline=""), delimiter=separator)
 
-    return _records(files.select("file_id", "text", "separator"), rows, columns, optional)
+    return _records(files.select("file_id", "records_before", "text", "separator"), rows, columns, optional)
 
 
 def workbook_records(files: DataFrame, columns: Mapping[str, Sequence[str]], optional: Sequence[str] = ()) -> DataFrame:
     """Like :func:`csv_records`, for the first sheet of each .xlsx workbook in ``file_bytes``."""
-    return _records(files.select("file_id", "file_bytes"), first_sheet_rows, columns, optional)
+    return _records(files.select("file_id", F.lit(0), "file_bytes"), first_sheet_rows, columns, optional)
 
 
 def _records(
@@ -213,18 +220,18 @@ def _records(
     columns: Mapping[str, Sequence[str]],
     optional: Sequence[str],
 ) -> DataFrame:
-    """``files`` has ``file_id`` and then the arguments of ``read_rows``."""
+    """``files`` has ``file_id``, the number of records before, and then the arguments of ``read_rows``."""
     fields = [("file_id", pa.int64()), ("record_no", pa.int32()), ("has_columns", pa.bool_())]
     schema = pa.schema(fields + [(name, pa.string()) for name in columns])
     absent = sys.maxsize
 
-    def records(file_id: int, *content: str | bytes) -> Iterator[tuple]:
+    def records(file_id: int, records_before: int, *content: str | bytes) -> Iterator[tuple]:
         rows = filter(None, read_rows(*content))
         header = [name.strip(WHITE_SPACE).lower() for name in next(rows, [])]
         places = [next((header.index(name) for name in names if name in header), absent) for names in columns.values()]
         has_columns = all(place != absent or name in optional for name, place in zip(columns, places))
         yield file_id, 0, has_columns, *[None for _ in places]
-        for record_no, row in enumerate(rows, start=1):
+        for record_no, row in enumerate(rows, start=records_before + 1):
             if len(row) <= len(header):
                 yield file_id, record_no, has_columns, *[row[i] if i < len(row) else None for i in places]
 

@@ -11,6 +11,7 @@ from siftworks.functions.text import null_if_empty
 from siftworks.operators.ordered import with_row_numbers
 from siftworks.session import materialize
 from siftworks.sources import files, storage
+from siftworks.sources.csv_files import read_csv_texts
 from siftworks.sources.tables import SCHEMAS, has_table, read_table
 
 DEFAULT_SHEET_LANGUAGE = "it"
@@ -36,7 +37,7 @@ def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     if names.isEmpty():
         raise InputError(f"{folder} holds neither the table {_TABLE} nor .xlsx or .csv files.")
     columns = {name: [name] for name in REQUIRED_COLUMNS + OPTIONAL_COLUMNS}
-    tables = files.csv_records(files.read_csv_texts(spark, folder, _DATASET), columns, OPTIONAL_COLUMNS)
+    tables = files.csv_records(read_csv_texts(spark, folder, _DATASET), columns, OPTIONAL_COLUMNS)
     books = files.workbook_records(files.read_delivered(spark, folder, _DATASET, ".xlsx"), columns, OPTIONAL_COLUMNS)
     records = materialize(tables.unionByName(books).join(names, "file_id"))
     if unusable := records.where(~F.col("has_columns")).select("file_name").first():

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from siftworks.errors import InputError
-from siftworks.functions.strict_json import accept_repeated_keys
 from siftworks.operators.frames import require_columns
 from siftworks.session import parallelism
 from siftworks.sources import storage
@@ -25,6 +26,7 @@ SCHEMAS = {
         line_id bigint, bug_id bigint, product string, component string, summary string,
         description string, text string, short_desc string,
         comments array<struct<author: string, text: string>>""",
+    "detector_classes": "detector string, class_names array<string>",
     "embeddings": "vec_id bigint, embedding array<float>",
     "image_files": f"""
         image_id bigint, file_name string, width int, height int, weapon_boxes {BOXES},
@@ -54,6 +56,9 @@ SCHEMAS = {
     "toxic_texts": """
         text_id bigint, origin string, text string, toxic_flag string, misogynous int,
         aggressiveness int""",
+    "validation_images": f"""
+        image_id bigint, detector string, split string, file_name string, width int, height int,
+        annotation string, boxes {BOXES}""",
 }
 
 
@@ -68,11 +73,17 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, *, schema: str | None = None, spread: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    *,
+    schema: str | None = None,
+    optional: Sequence[str] = (),
+    spread: bool = False,
 ) -> DataFrame:
     """Read a table in the given or its declared schema, stopping if the table or a column is missing.
 
-    Column names may be padded with white space. ``spread`` is for work that is heavy per row:
+    Missing ``optional`` columns are null, and names may be padded. ``spread`` is for work that is heavy per row:
     a table that is too small for its scan to keep all cores busy is dealt out by its first column.
     Larger tables are never shuffled for this.
     """
@@ -80,7 +91,7 @@ def read_table(
     schema = StructType.fromDDL(schema or SCHEMAS[name])
     stored = spark.read.parquet(path)
     stored = stored.toDF(*[column.strip() for column in stored.columns])
-    require_columns(stored, schema.names, name)
+    require_columns(stored, [column for column in schema.names if column not in optional], name)
     table = stored.to(schema)
     if spread and _leaves_cores_idle(spark, path):
         return table.repartition(parallelism(spark), schema.names[0])
@@ -107,7 +118,6 @@ def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:
 
 
 def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    accept_repeated_keys(spark)
     if not has_table(spark, data_dir, name):
         raise InputError(f"The table {name} is missing: nothing at {table_path(data_dir, name)}.")
     return table_path(data_dir, name)

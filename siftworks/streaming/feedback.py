@@ -27,7 +27,7 @@ _REJECTION = "request_id bigint, ts timestamp_ntz, outcome string, body string"
 
 def with_outcome(requests: DataFrame) -> DataFrame:
     """Add the trimmed fields of each body, and its ``outcome``: the first rule it fails, or 'accepted'."""
-    parsed = computed_once(requests, value=strict_json.parse_object(F.col("body")))
+    parsed = strict_json.with_object(requests, F.col("body"))
     fields = {
         name: text.trim(text.or_empty(strict_json.string_at("value", f"$.{name}")))
         for name in _EXACT_FIELDS + _CASELESS_FIELDS

@@ -47,17 +47,16 @@ def test_white_space_words_and_normal_forms(spark, texts):
 @few_batches
 @batches_of(*'{}[],: "\\', '"a"', '{"a":', "1", "0", "-", ".5", "e1", "true", "NaN", "\t", "[]")
 def test_only_strict_json_parses(spark, texts):
-    strict_json.accept_repeated_keys(spark)
-    parsed = applied(spark, strict_json.parse(F.col("text")).isNotNull(), texts)
+    values = strict_json.with_value(small_frame(spark, [(value,) for value in texts], "text string"), F.col("text"))
+    parsed = [row[0] for row in values.select(F.col("value").isNotNull()).collect()]
     assert dict(zip(texts, parsed)) == {value: support.strict_json(value) is not support.NOT_JSON for value in texts}
 
 
 @few_batches
 @batches_of(*"[[]],, '", '"a"', '{"a":1,"a":2}', "1", "01", "NaN", "null", "[]", "/**/", '"\t"')
 def test_only_strict_arrays_give_their_elements(spark, texts):
-    strict_json.accept_repeated_keys(spark)
     texts = texts + [f"[{value}]" for value in texts]
-    found = applied(spark, F.transform(strict_json.parse_array(F.col("text")), lambda item: F.to_json(item)), texts)
+    found = applied(spark, strict_json.element_texts(F.col("text")), texts)
     for value, items in zip(texts, found):
         wanted = support.strict_json(value)
         parsed = items and list(map(support.strict_json, items))

@@ -1,34 +1,36 @@
-"""A saved model is a folder with a ``model.json`` and any tables that the model needs."""
+"""A saved model is a folder with a ``model.json`` and any tables that the model needs.
+
+Saving again in the same place adds a version, and loading takes the newest that is complete.
+"""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from siftworks.errors import InputError
 from siftworks.sources import storage
-from siftworks.sources.output import Output
+from siftworks.sources.commits import Commits
+from siftworks.sources.output import Output, newest_with
 
 _DESCRIPTION = "model.json"
 
 
 def is_saved(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds a completely saved model."""
-    return storage.exists(spark, storage.join(folder, _DESCRIPTION))
+    return newest_with(spark, folder, _DESCRIPTION) is not None
+
+
+def save_version(spark: SparkSession, folder: str, description: dict[str, Any], write: Callable[[Output], Any]) -> None:
+    """Save a model whose tables ``write`` writes. The version appears whole or not at all."""
 
+    def write_all(version: Output) -> None:
+        write(version)
+        write_description(spark, version.folder, description)
 
-@contextmanager
-def saving(spark: SparkSession, folder: str, description: dict[str, Any]) -> Iterator[Output]:
-    """Save a model whose tables the ``with`` block writes. The folder appears whole or not at all."""
-    parent, _, name = str(folder).rstrip("/").rpartition("/")
-    pending = Output(spark, storage.join(parent or ".", f"_{name}-{uuid.uuid4().hex}"))
-    yield pending
-    write_description(spark, pending.folder, description)
-    storage.rename(spark, pending.folder, folder)
+    Commits(spark, folder).commit(write_all)
 
 
 def write_description(spark: SparkSession, folder: str, description: dict[str, Any]) -> None:
@@ -36,8 +38,9 @@ def write_description(spark: SparkSession, folder: str, description: dict[str, A
     storage.write_json(spark, storage.join(folder, _DESCRIPTION), description)
 
 
-def read_description(spark: SparkSession, folder: str) -> dict[str, Any]:
-    """The description of a saved model; stops if there is none."""
-    if not is_saved(spark, folder):
+def open_saved(spark: SparkSession, folder: str) -> tuple[str, dict[str, Any]]:
+    """The folder and the description of the newest version of a model; stops if there is none."""
+    version = newest_with(spark, folder, _DESCRIPTION)
+    if version is None:
         raise InputError(f"No saved model in {folder}; train it first.")
-    return storage.read_json(spark, storage.join(folder, _DESCRIPTION))
+    return version, storage.read_json(spark, storage.join(version, _DESCRIPTION))

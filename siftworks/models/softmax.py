@@ -1,4 +1,4 @@
-"""Multinomial logistic regression and naive Bayes on sparse rows."""
+"""Logistic regression, multinomial or one class against the rest, and naive Bayes on sparse rows."""
 
 from __future__ import annotations
 
@@ -8,11 +8,29 @@ from typing import NamedTuple
 
 import numpy as np
 
-from siftworks.functions.arrays import softmax
 from siftworks.models.training import Blocks
 
-_HISTORY = 8
-_TOLERANCE = 1e-4
+# A fit has converged when a full step promises less than this share of the objective.
+_TOLERANCE = 1e-8
+# Steps are remembered, and independent classes fitted together, as far as these bytes allow. Both change
+# the number of passes and not the minimum.
+_HISTORY, _SHORTEST_HISTORY, _HISTORY_BYTES = 6, 3, 1 << 30
+_BATCH_BYTES = 64 << 20
+_MAX_REFUSALS = 20
+# The log-loss flattens towards its minimum, so a step expects only this share of the present curvature.
+_FLATTENING = 0.3
+
+# For the points of some problems: their values, their gradients, and a guess at their inverse Hessians' diagonals.
+Objective = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+class Fit(NamedTuple):
+    """Coefficients by class and column, an intercept per class, and how the search for them went."""
+
+    coefficients: np.ndarray
+    intercepts: np.ndarray
+    passes: int
+    converged: bool
 
 
 class SparseRows(NamedTuple):
@@ -51,17 +69,15 @@ class LabelledRows(NamedTuple):
     labels: np.ndarray
 
 
-def fit_naive_bayes(
-    blocks: Blocks, n_columns: int, class_rows: np.ndarray, smoothing: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Coefficients and intercepts of complement naive Bayes (Rennie et al. 2003), from one pass.
+def fit_naive_bayes(blocks: Blocks, n_columns: int, class_rows: np.ndarray, smoothing: float) -> Fit:
+    """Complement naive Bayes (Rennie et al. 2003), from one pass.
 
     A row goes to the class whose complement it resembles least. On rows of unit length the
     textbook form lets the priors outweigh the words, and never predicts a rare class.
     """
-    totals = _class_sums(blocks, n_columns, len(class_rows), power=1).astype(float)
+    totals = _class_sums(blocks, n_columns, np.arange(len(class_rows)), np.ones(len(class_rows)), 1).astype(float)
     others = totals.sum(axis=0) - totals + smoothing
-    return -np.log(others / others.sum(axis=1, keepdims=True)), np.zeros(len(class_rows))
+    return Fit(-np.log(others / others.sum(axis=1, keepdims=True)), np.zeros(len(class_rows)), 1, True)
 
 
 def fit_logistic(
@@ -70,95 +86,123 @@ def fit_logistic(
     class_rows: np.ndarray,
     class_weights: np.ndarray,
     penalty: float,
-    max_passes: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Minimize the weighted mean log-loss plus ``penalty`` times half the squared coefficients."""
-    n_classes = len(class_rows)
-    row_weights = (class_weights / (class_weights @ class_rows)).astype(np.float32)
-    priors = row_weights * class_rows.astype(np.float32)
-
-    # The search runs on centred features and is scaled by a guess at the curvature of each
-    # coefficient; neither moves the minimum, but together they save most of the passes.
-    mean = row_weights @ _class_sums(blocks, n_columns, n_classes, power=1)
-    squares = row_weights[:, None] * _class_sums(blocks, n_columns, n_classes, power=2)
-    curvature = penalty + np.outer(priors, squares.sum(axis=0)) + squares
-    scale = 1 / np.column_stack([curvature, priors]).astype(np.float32)
-
-    def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return point[:, :-1], point[:, -1] - point[:, :-1] @ mean
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        coefficients, intercepts = unpack(point)
-        sums = blocks.total(_add_log_loss, (coefficients, intercepts, row_weights), point.size + 1, np.float32)
-        gradient = sums[1:].reshape(point.shape)
-        gradient[:, :-1] += penalty * coefficients - np.outer(gradient[:, -1], mean)
-        return float(sums[0]) + penalty / 2 * float(np.square(coefficients).sum()), gradient
-
-    start = np.zeros_like(scale)
-    start[:, -1] = np.log(priors)
-    return unpack(_minimize(objective, start, scale, max_passes))
+    max_iterations: int,
+    one_against_rest: bool = False,
+) -> Fit:
+    """Minimize the weighted mean log-loss plus ``penalty`` times half the squared coefficients.
 
-
-def _class_sums(blocks: Blocks, n_columns: int, n_classes: int, power: int) -> np.ndarray:
-    """For each class and column, the sum of the values raised to ``power``."""
+    Against the rest, every class is a problem of its own. Classes are then fitted in batches, so neither a
+    task nor the search holds more than a batch's coefficients, however many classes there are.
+    """
+    n_classes = len(class_rows)
+    if n_classes == 1:
+        return Fit(np.zeros((1, n_columns)), np.zeros(1), 0, True)
+    row_weights = class_weights / (class_weights @ class_rows)
+    priors = row_weights * class_rows
+    mean, squares = (_class_sums(blocks, n_columns, np.zeros(n_classes, int), row_weights, n)[0] for n in (1, 2))
+    batch_size = max(_BATCH_BYTES // (4 * n_columns), 1) if one_against_rest else n_classes
+
+    def fit_batch(classes: np.ndarray) -> Fit:
+        # The search runs on centred features and is scaled by an estimate of the curvature of each
+        # coefficient; neither moves the minimum, but together they save most of the passes.
+        n_problems = len(classes) if one_against_rest else 1
+
+        def unpack(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            by_class = points.reshape(len(classes), -1)
+            return by_class[:, :-1], by_class[:, -1] - np.einsum("ct,t->c", by_class[:, :-1], mean, dtype=float)
+
+        def objective(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            coefficients, intercepts = unpack(points)
+            parameters = (coefficients, intercepts, row_weights, classes, one_against_rest)
+            sums, losses = blocks.total(_add_log_loss, parameters, points.size + len(classes), np.float32)
+            gradient = sums[: points.size].reshape(len(classes), -1)
+            gradient[:, :-1] += penalty * coefficients - np.outer(gradient[:, -1], mean)
+            bends = _FLATTENING * np.maximum(sums[points.size :], penalty)
+            scale = 1 / np.column_stack([penalty + np.outer(bends, squares), bends])
+            values = (losses + penalty / 2 * np.square(coefficients).sum(axis=1, dtype=float)).reshape(n_problems, -1)
+            return values.sum(axis=1, keepdims=True), gradient.reshape(points.shape), scale.reshape(points.shape)
+
+        start = np.zeros((len(classes), n_columns + 1), np.float32)
+        start[:, -1] = np.log(priors / (1 - priors) if one_against_rest else priors)[classes]
+        points, passes, converged = _minimize(objective, start.reshape(n_problems, -1), max_iterations)
+        return Fit(*unpack(points), passes, converged)
+
+    batches = np.array_split(np.arange(n_classes), -(-n_classes // batch_size))
+    coefficients, intercepts, passes, converged = zip(*map(fit_batch, batches))
+    return Fit(np.concatenate(coefficients), np.concatenate(intercepts), sum(passes), all(converged))
+
+
+def _class_sums(blocks: Blocks, n_columns: int, places: np.ndarray, weights: np.ndarray, power: int) -> np.ndarray:
+    """By column, the weighted sums of the values raised to ``power``; class ``c`` adds to row ``places[c]``."""
 
     def add(block: LabelledRows, _: None, sums: np.ndarray) -> None:
         lengths, column, value = block.rows
-        sums += np.bincount(np.repeat(block.labels, lengths) * n_columns + column, value**power, len(sums))
-
-    return blocks.total(add, None, n_classes * n_columns, np.float32).reshape(n_classes, n_columns)
-
-
-def _add_log_loss(block: LabelledRows, parameters: tuple, sums: np.ndarray) -> None:
-    """Add the loss and then, for each class, its gradient by coefficient and by intercept."""
-    coefficients, intercepts, row_weights = parameters
-    weights, truth = row_weights[block.labels], (np.arange(len(block.labels)), block.labels)
-    errors = softmax(block.rows.scores(coefficients) + intercepts)
-    sums[0] -= weights @ np.log(np.maximum(errors[truth], 1e-30))
-    errors[truth] -= 1
-    errors *= weights[:, None]
-    gradient = sums[1:].reshape(len(intercepts), -1)
-    block.rows.add_to(gradient[:, :-1], errors)
+        labels = np.repeat(block.labels, lengths)
+        sums += np.bincount(places[labels] * n_columns + column, weights[labels] * value**power, len(sums))
+
+    return blocks.total(add, None, (int(places.max()) + 1) * n_columns, np.float32)[0].reshape(-1, n_columns)
+
+
+def _add_log_loss(block: LabelledRows, parameters: tuple, sums: np.ndarray) -> np.ndarray:
+    """Return each class's loss, and add its gradient by coefficient and by intercept, and then its curvature."""
+    coefficients, intercepts, row_weights, classes, one_against_rest = parameters
+    weights, is_true = row_weights[block.labels, None], block.labels[:, None] == classes
+    scores = block.rows.scores(coefficients) + intercepts
+    normalizers = np.logaddexp(0, scores) if one_against_rest else np.logaddexp.reduce(scores, axis=1, keepdims=True)
+    probabilities = np.exp(scores - normalizers)
+    errors = weights * (probabilities - is_true)
+    sums[-len(classes) :] += (weights * probabilities * (1 - probabilities)).sum(axis=0)
+    gradient = sums[: -len(classes)].reshape(len(classes), -1)
+    block.rows.add_to(gradient[:, :-1], errors.astype(np.float32))
     gradient[:, -1] += errors.sum(axis=0)
+    return (weights * (normalizers * (one_against_rest | is_true) - scores * is_true)).sum(axis=0)
 
 
-def _minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    point: np.ndarray,
-    scale: np.ndarray,
-    max_passes: int,
-) -> np.ndarray:
-    """L-BFGS (Nocedal 1980) with ``scale`` as the first guess at the inverse Hessian's diagonal."""
-    value, gradient = objective(point)
-    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_HISTORY)
-    step = -scale * gradient
-    for _ in range(max_passes):
-        expected_drop = -float(np.vdot(gradient, step))
-        if expected_drop <= _TOLERANCE * value:
-            break
-        new_value, new_gradient = objective(point + step)
-        if new_value > value - 1e-4 * expected_drop:
-            # Shrink to the minimum of the parabola through what is now known along the step.
-            step *= max(expected_drop / (2 * (new_value - value + expected_drop)), 0.1)
-            continue
-        change = new_gradient - gradient
-        bend = float(np.vdot(step, change))
-        if bend > 0:
-            history.append((step, change, bend))
-        point, value, gradient = point + step, new_value, new_gradient
-        step = -_inverse_hessian_times(gradient, history, scale)
-    return point
-
-
-def _inverse_hessian_times(gradient: np.ndarray, history: deque, scale: np.ndarray) -> np.ndarray:
-    result, shares = gradient.copy(), []
-    for step, change, bend in reversed(history):
-        shares.append(float(np.vdot(step, result)) / bend)
-        result -= shares[-1] * change
+def _minimize(objective: Objective, points: np.ndarray, max_iterations: int) -> tuple[np.ndarray, int, bool]:
+    """L-BFGS (Nocedal 1980) on independent problems, one in each row, that share their passes over the data.
+
+    Returns the last points, the passes taken, and whether all converged. Only accepted steps count as iterations.
+    """
+    (values, gradients, scale), passes = objective(points), 1
+    remembered = min(max(_HISTORY_BYTES // (2 * points.nbytes), _SHORTEST_HISTORY), _HISTORY)
+    history: deque[tuple[np.ndarray, np.ndarray, np.ndarray]] = deque(maxlen=remembered)
+    steps, stretch = -scale * gradients, np.ones((len(points), 1), np.float32)
+    iterations, refusals = np.zeros((2, len(points), 1), int)
+    converged = np.zeros((len(points), 1), bool)
+    while True:
+        expected_drop = -_dots(gradients, steps)
+        converged |= (refusals == 0) & (expected_drop <= _TOLERANCE * values)
+        active = ~converged & (iterations < max_iterations) & (refusals < _MAX_REFUSALS)
+        if not active.any():
+            return points, passes, bool(converged.all())
+        (new_values, new_gradients, new_scale), passes = objective(points + active * steps), passes + 1
+        # An objective is convex, so it has also fallen if it still slopes down, whatever rounding says.
+        accepted = active & ((new_values <= values - 1e-4 * expected_drop) | (_dots(new_gradients, steps) <= 0))
+        # A refused step shrinks to the minimum of the parabola through what is now known along it.
+        shrink = np.clip(expected_drop / np.maximum(2 * (new_values - values + expected_drop), 1e-300), 0.1, 0.5)
+
+        moves, changes = accepted * steps, accepted * (new_gradients - gradients)
+        bends = _dots(moves, changes)
+        if accepted.any():
+            history.append((moves, changes, np.divide(1, bends, out=np.zeros_like(bends), where=bends > 0)))
+        for known, new in ((values, new_values), (gradients, new_gradients), (scale, new_scale)):
+            np.copyto(known, new, where=accepted)
+        np.divide(bends, _dots(changes, scale * changes), out=stretch, where=bends > 0)
+        points, iterations, refusals = points + moves, iterations + accepted, (refusals + 1) * ~accepted
+        onward = -_inverse_hessian_times(gradients, history, stretch * scale)
+        steps = np.where(accepted, onward, shrink.astype(np.float32) * steps)
+
+
+def _dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.vecdot(a, b)[:, None]
+
+
+def _inverse_hessian_times(gradients: np.ndarray, history: deque, scale: np.ndarray) -> np.ndarray:
+    result, shares = gradients.copy(), []
+    for moves, changes, inverse_bends in reversed(history):
+        shares.append(_dots(moves, result) * inverse_bends)
+        result -= shares[-1] * changes
     result *= scale
-    if history:
-        _, change, bend = history[-1]
-        result *= bend / float(np.vdot(change, scale * change))
-    for (step, change, bend), share in zip(history, reversed(shares)):
-        result += (share - float(np.vdot(change, result)) / bend) * step
+    for (moves, changes, inverse_bends), share in zip(history, reversed(shares)):
+        result += (share - _dots(changes, result) * inverse_bends) * moves
     return result

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -17,21 +17,24 @@ from pyspark.sql import functions as F
 from siftworks.errors import InputError
 from siftworks.functions import text
 from siftworks.functions.arrays import as_matrix, rows_as_lists, softmax
-from siftworks.models.saving import read_description, saving
-from siftworks.models.softmax import LabelledRows, SparseRows, fit_logistic, fit_naive_bayes
+from siftworks.models.saving import open_saved, save_version
+from siftworks.models.softmax import Fit, LabelledRows, SparseRows, fit_logistic, fit_naive_bayes
 from siftworks.models.training import Blocks, in_fixed_order, task_count
 from siftworks.operators.frames import fetch
 from siftworks.operators.vocabulary import tfidf_vocabulary
 from siftworks.session import materialize
 from siftworks.sources import storage
+from siftworks.sources.output import Output
 
 log = logging.getLogger("siftworks")
 
-# What one model may send to the executors: 256 MiB. If terms times classes exceed it, terms
-# share columns of coefficients, as in the hashing trick.
-MAX_COEFFICIENTS = 2**26
+# A model is broadcast, so a larger one stops the job. No term is ever merged or left out to make it fit.
+MAX_MODEL_BYTES = 2 << 30
 MAX_CLASSES = 100_000
+_TERM_BYTES = 48
 _DOCUMENTS_PER_TASK = 2000
+_PREDICTION = pa.struct({"label": pa.string(), "probability": pa.float64()})
+_PLAIN_FIELDS = ("labels", "class_rows", "one_against_rest", "passes", "converged")
 
 
 @dataclass(frozen=True)
@@ -39,10 +42,11 @@ class Features:
     """How texts become terms, and which terms are kept.
 
     Terms are lower-case words and runs of up to ``longest_run`` of them or, with
-    ``character_run``, all runs of that many characters.
+    ``character_run``, all runs of that many characters. All that ``min_df`` documents have are
+    kept, unless ``max_terms`` asks for only the most frequent.
     """
 
-    max_terms: int
+    max_terms: int | None = None
     min_df: int = 1
     longest_run: int = 2
     shortest_word: int = 2
@@ -62,7 +66,7 @@ class Features:
 
 @dataclass(frozen=True)
 class Logistic:
-    """Multinomial logistic regression with an L2 penalty.
+    """Logistic regression with an L2 penalty: multinomial, or ``one_against_rest``.
 
     Give the strength either as ``penalty`` on the mean loss or as ``c``, the weight of the summed
     loss. ``balanced`` weights rows so that every class counts the same.
@@ -72,12 +76,13 @@ class Logistic:
     penalty: float | None = None
     balanced: bool = False
     max_iterations: int = 300
+    one_against_rest: bool = False
 
-    def fit(self, blocks: Blocks, n_columns: int, class_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def fit(self, blocks: Blocks, n_columns: int, class_rows: np.ndarray) -> Fit:
         """Coefficients by class and column, and an intercept per class."""
         weights = 1 / class_rows if self.balanced else np.ones(len(class_rows))
         penalty = self.penalty or 1 / (self.c * int(class_rows.sum()))
-        return fit_logistic(blocks, n_columns, class_rows, weights, penalty, self.max_iterations)
+        return fit_logistic(blocks, n_columns, class_rows, weights, penalty, self.max_iterations, self.one_against_rest)
 
 
 @dataclass(frozen=True)
@@ -86,7 +91,7 @@ class NaiveBayes:
 
     smoothing: float = 1.0
 
-    def fit(self, blocks: Blocks, n_columns: int, class_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def fit(self, blocks: Blocks, n_columns: int, class_rows: np.ndarray) -> Fit:
         """Coefficients by class and column, and an intercept per class."""
         return fit_naive_bayes(blocks, n_columns, class_rows, self.smoothing)
 
@@ -102,16 +107,12 @@ class TextClassifier:
     vocabulary: pa.Table
     coefficients: np.ndarray
     intercepts: np.ndarray
+    one_against_rest: bool
+    passes: int
+    converged: bool
 
     @classmethod
-    def fit(
-        cls,
-        examples: DataFrame,
-        features: Features,
-        learner: Logistic | NaiveBayes,
-        *,
-        max_coefficients: int = MAX_COEFFICIENTS,
-    ) -> TextClassifier:
+    def fit(cls, examples: DataFrame, features: Features, learner: Logistic | NaiveBayes) -> TextClassifier:
         """Learn from the columns ``id``, ``text`` and ``label``. The examples are read twice."""
         spark = examples.sparkSession
         counts = fetch(examples.groupBy("label").count(), "classes", MAX_CLASSES)
@@ -123,64 +124,68 @@ class TextClassifier:
         spread = in_fixed_order(examples, task_count(spark, n_rows, _DOCUMENTS_PER_TASK, tasks_per_core=1))
         documents = materialize(features.with_terms(spread, F.col("text")).select("label", "terms"))
         kept = tfidf_vocabulary(documents, n_rows, max_terms=features.max_terms, min_df=features.min_df)
-        vocabulary = kept.select("place", "term", "df", "idf").toArrow().sort_by("place").combine_chunks()
-        n_columns = max(min(len(vocabulary), max_coefficients // len(labels)), 1)
-        if n_columns < len(vocabulary):
-            log.warning("%d terms share %d coefficients per class.", len(vocabulary), n_columns)
-
+        most_terms = MAX_MODEL_BYTES // (4 * len(labels) + _TERM_BYTES)
+        vocabulary = kept.select("term", "df", "idf").limit(most_terms + 1).toArrow().sort_by("term").combine_chunks()
+        if len(vocabulary) > most_terms:
+            raise InputError(f"{len(labels)} classes leave room for {most_terms} terms; raise min_df or set max_terms.")
         shared = spark.sparkContext.broadcast((vocabulary, pa.array(labels)))
 
         def pack(batch: pa.RecordBatch) -> LabelledRows:
             known_terms, known_labels = shared.value
-            rows = _tfidf_rows(batch["terms"], known_terms, n_columns, np.float32)
+            rows = _tfidf_rows(batch["terms"], known_terms, np.float32)
             return LabelledRows(rows, pc.index_in(batch["label"], known_labels).to_numpy())
 
         with Blocks(documents, pack) as blocks:
-            coefficients, intercepts = learner.fit(blocks, n_columns, np.array(class_rows))
-        coefficients = np.ascontiguousarray(coefficients, np.float32)
-        return cls(spark, features, labels, class_rows, vocabulary, coefficients, intercepts.astype(float))
+            fit = learner.fit(blocks, max(len(vocabulary), 1), np.array(class_rows))
+        if not fit.converged:
+            log.warning("The fit stopped after %d passes without converging.", fit.passes)
+        weights = np.ascontiguousarray(fit.coefficients, np.float32), fit.intercepts.astype(float)
+        is_separate = isinstance(learner, Logistic) and learner.one_against_rest
+        return cls(spark, features, labels, class_rows, vocabulary, *weights, is_separate, fit.passes, fit.converged)
 
     def save(self, folder: str) -> None:
-        """Write the label list, the vocabulary and the coefficients to a new folder."""
+        """Save the label list, the vocabulary and the coefficients as the newest version in ``folder``."""
         rows = pa.table({"label_id": np.arange(len(self.labels)), "weights": rows_as_lists(self.coefficients)})
         description = {
             "features": asdict(self.features),
-            "labels": self.labels,
-            "class_rows": self.class_rows,
             "intercepts": self.intercepts.tolist(),
+            **{name: getattr(self, name) for name in _PLAIN_FIELDS},
         }
-        with saving(self.spark, folder, description) as output:
+
+        def write(output: Output) -> None:
             output.parquet(self.spark.createDataFrame(self.vocabulary).coalesce(1), "vocabulary")
             output.parquet(self.spark.createDataFrame(rows), "coefficients")
 
+        save_version(self.spark, folder, description, write)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextClassifier:
         """Read a saved classifier; stops if there is none."""
-        description = read_description(spark, folder)
+        folder, description = open_saved(spark, folder)
 
         def table(name: str, schema: str, order: str) -> pa.Table:
             stored = spark.read.schema(schema).parquet(storage.join(folder, name))
             return stored.toArrow().sort_by(order).combine_chunks()
 
+        weights = table("coefficients", "label_id bigint, weights array<float>", "label_id")["weights"]
         return cls(
             spark,
             Features(**description["features"]),
-            description["labels"],
-            description["class_rows"],
-            table("vocabulary", "place int, term string, df bigint, idf double", "place"),
-            as_matrix(table("coefficients", "label_id bigint, weights array<float>", "label_id")["weights"]),
-            np.array(description["intercepts"]),
+            vocabulary=table("vocabulary", "term string, df bigint, idf double", "term"),
+            coefficients=as_matrix(weights),
+            intercepts=np.array(description["intercepts"]),
+            **{name: description[name] for name in _PLAIN_FIELDS},
         )
 
     def with_prediction(self, frame: DataFrame, source: Column, name: str) -> DataFrame:
         """Add the struct ``name``: the most probable ``label`` for a text, and its ``probability``."""
-        return self._scored(frame, source, name, None)
+        return with_routed_prediction({"": self}, frame, F.lit(""), source, name)
 
     def with_probability(self, frame: DataFrame, source: Column, label: str, name: str) -> DataFrame:
         """Add the probability of one label; 0 if training never saw it."""
         if label not in self.labels:
             return frame.withColumn(name, F.lit(0.0))
-        scored = self._scored(frame, source, name, self.labels.index(label))
+        scored = with_routed_prediction({"": self}, frame, F.lit(""), source, name, label)
         return scored.withColumn(name, F.col(name).probability)
 
     def term_pulls(self, label: str) -> DataFrame:
@@ -188,25 +193,48 @@ class TextClassifier:
         lead = np.zeros(self.coefficients.shape[1])
         if label in self.labels:
             lead = self.coefficients[self.labels.index(label)] - self.coefficients.mean(axis=0)
-        pulls = self.vocabulary["idf"].to_numpy() * lead[np.arange(len(self.vocabulary)) % len(lead)]
+        pulls = self.vocabulary["idf"].to_numpy() * lead[: len(self.vocabulary)]
         return self.spark.createDataFrame(pa.table({"term": self.vocabulary["term"], "pull": pulls}))
 
     @cached_property
     def _shared(self) -> Broadcast:
         parts = (self.vocabulary.select(["term", "idf"]), self.coefficients, self.intercepts, pa.array(self.labels))
-        return self.spark.sparkContext.broadcast(parts)
+        return self.spark.sparkContext.broadcast((*parts, self.one_against_rest))
+
+
+def with_routed_prediction(
+    models: Mapping[str, TextClassifier],
+    frame: DataFrame,
+    route: Column,
+    source: Column,
+    name: str,
+    label: str | None = None,
+) -> DataFrame:
+    """Add the struct ``name`` from the model that each row's ``route`` names, in one pass for all models.
+
+    It holds the most probable ``label``, or the given one, and its ``probability``; both are null for a
+    route without a model. The models must have the same features.
+    """
+    shared = {key: model._shared for key, model in models.items()}
 
-    def _scored(self, frame: DataFrame, source: Column, name: str, label_id: int | None) -> DataFrame:
-        shared = self._shared
+    def score_with(parts: tuple, terms: pa.Array) -> pa.StructArray:
+        vocabulary, coefficients, intercepts, labels, one_against_rest = parts
+        scores = _tfidf_rows(terms, vocabulary, np.float64).scores(coefficients) + intercepts
+        label_id = None if label is None else labels.index(label).as_py()
+        # Separate sigmoids are scaled to add up to 1, which is the softmax of their logarithms.
+        return chosen_class(-np.logaddexp(0, -scores) if one_against_rest else scores, labels, label_id)
 
-        @F.arrow_udf("label string, probability double")
-        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary, coefficients, intercepts, labels = shared.value
-            for terms in batches:
-                rows = _tfidf_rows(terms, vocabulary, coefficients.shape[1], np.float64)
-                yield chosen_class(rows.scores(coefficients) + intercepts, labels, label_id)
+    @F.arrow_udf("label string, probability double")
+    def score(routes: pa.Array, terms: pa.Array) -> pa.Array:
+        chunks, places = [pa.nulls(1, _PREDICTION)], np.zeros(len(terms), np.int64)
+        for key in shared.keys() & routes.unique().to_pylist():
+            rows = pc.indices_nonzero(pc.equal(routes, key)).to_numpy()
+            places[rows] = sum(map(len, chunks)) + np.arange(len(rows))
+            chunks.append(score_with(shared[key].value, terms.take(rows)))
+        return pa.concat_arrays(chunks).take(places)
 
-        return self.features.with_terms(frame, source, name).withColumn(name, score(name))
+    [features] = {model.features for model in models.values()} or [Features()]
+    return features.with_terms(frame, source, name).withColumn(name, score(route, name))
 
 
 def chosen_class(scores: np.ndarray, labels: pa.Array, label_id: int | None = None) -> pa.StructArray:
@@ -216,7 +244,7 @@ def chosen_class(scores: np.ndarray, labels: pa.Array, label_id: int | None = No
     return pa.StructArray.from_arrays([labels.take(chosen), pa.array(probability)], ["label", "probability"])
 
 
-def _tfidf_rows(terms: pa.ListArray, vocabulary: pa.Table, n_columns: int, precision: type) -> SparseRows:
+def _tfidf_rows(terms: pa.ListArray, vocabulary: pa.Table, precision: type) -> SparseRows:
     """The weights of :func:`siftworks.operators.vocabulary.tfidf_weights` for a batch of documents."""
     places = pc.index_in(terms.flatten(), vocabulary["term"]).fill_null(-1).to_numpy()
     owners = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
@@ -225,5 +253,4 @@ def _tfidf_rows(terms: pa.ListArray, vocabulary: pa.Table, n_columns: int, preci
     row, place = np.divmod(cells, max(len(vocabulary), 1))
     weight = (1 + np.log(tf)) * vocabulary["idf"].to_numpy()[place]
     weight /= np.sqrt(np.bincount(row, weight**2))[row]
-    column = (place % n_columns).astype(np.int32)
-    return SparseRows(np.bincount(row, minlength=len(terms)), column, weight.astype(precision))
+    return SparseRows(np.bincount(row, minlength=len(terms)), place.astype(np.int32), weight.astype(precision))

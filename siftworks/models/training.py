@@ -60,20 +60,25 @@ class Blocks:
         self._blocks.unpersist()
 
     def total(
-        self, add: Callable[[Any, Any, np.ndarray], None], parameters: Any, size: int, dtype: type = np.float64
-    ) -> np.ndarray:
-        """One pass: ``add(block, parameters, sums)`` adds each block's share to ``size`` sums."""
+        self, add: Callable[[Any, Any, np.ndarray], Any], parameters: Any, size: int, dtype: type = np.float64
+    ) -> tuple[np.ndarray, Any]:
+        """One pass: ``add(block, parameters, sums)`` adds each block's share to ``size`` sums.
+
+        What it returns, such as a loss, is added up as well, in double precision whatever the ``dtype``.
+        """
         shared = self._blocks.context.broadcast(parameters)
 
-        def partition_sums(rows: Iterator[Row]) -> list[np.ndarray]:
+        def partition_sums(rows: Iterator[Row]) -> list[tuple[np.ndarray, Any]]:
             sums = np.zeros(size, dtype)
-            for row in rows:
-                add(cloudpickle.loads(row.block), shared.value, sums)
-            return [sums]
+            returned = (add(cloudpickle.loads(row.block), shared.value, sums) for row in rows)
+            return [(sums, sum(value for value in returned if value is not None))]
+
+        def combined(a: tuple[np.ndarray, Any], b: tuple[np.ndarray, Any]) -> tuple[np.ndarray, Any]:
+            return a[0] + b[0], a[1] + b[1]
 
         fan_in = min(max(_FETCH_BYTES // (size * np.dtype(dtype).itemsize), 2), _FETCH_PARTS)
         depth = max(math.ceil(math.log(self._blocks.getNumPartitions(), fan_in)), 1)
         try:
-            return self._blocks.mapPartitions(partition_sums).treeReduce(np.add, depth)
+            return self._blocks.mapPartitions(partition_sums).treeReduce(combined, depth)
         finally:
             shared.destroy()

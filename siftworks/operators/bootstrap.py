@@ -21,7 +21,8 @@ from siftworks.functions.hashing import DEFAULT_SEED
 from siftworks.functions.stats import clip_probability
 from siftworks.operators.probability import level_concordance, level_losses, score_levels
 
-_CELLS_PER_LOG_ODDS = 16
+RESOLUTION = 16
+
 _RESULT = "metric string, n bigint, estimate double, boot_mean double, ci_low double, ci_high double"
 
 
@@ -31,17 +32,19 @@ def bootstrap_intervals(
     *,
     resamples: int = 2000,
     confidence: float = 0.95,
+    resolution: int = RESOLUTION,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Exact log-loss, AUC, accuracy and Brier score with percentile intervals, four rows a group.
 
-    Resamples that lack a class are skipped; the intervals are null if none remain.
+    Resamples that lack a class are skipped; the intervals are null if none remain. ``resolution`` is
+    the number of cells per unit of log-odds; a high one gives every distinct score its own.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     losses = level_losses()
     cells = (
         score_levels(scored, keys)
-        .groupBy(*keys, _cell().alias("cell"))
+        .groupBy(*keys, _cell(resolution).alias("cell"))
         .agg(
             F.sum(positives).alias("positives"),
             F.sum(negatives).alias("negatives"),
@@ -60,11 +63,11 @@ def bootstrap_intervals(
     return cells.groupBy(*keys).applyInPandas(intervals, schema)
 
 
-def _cell() -> Column:
+def _cell(resolution: int) -> Column:
     """A cell number that never falls as the score falls, and changes at the decision threshold."""
 
     def step(part: Column, rest: Column) -> Column:
-        return F.floor(_CELLS_PER_LOG_ODDS * F.log(part / rest))
+        return F.floor(resolution * F.log(part / rest))
 
     prob = clip_probability(F.col("prob"))
     cell = -step(prob, 1 - prob)

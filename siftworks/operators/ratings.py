@@ -98,6 +98,18 @@ def monthly_ratings(matches: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     )
 
 
+def with_monthly_ratings(matches: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add ``elo_1`` and ``elo_2``: both players' ratings as the month of each match began."""
+    # An undecided match stakes nothing, but its players still need a rating for that month.
+    staked = matches.withColumns({"k_factor": F.col("k_factor") * F.col("decided").cast("int"), "decided": F.lit(True)})
+    months = broadcast_if_small(monthly_ratings(staked, block_size).select(*PLAYER, "month_start", "rating_before"))
+    matches = matches.withColumn("month_start", F.trunc("match_date", "month"))
+    for side in (1, 2):
+        keys = ["circuit", f"player_{side}", "month_start"]
+        matches = matches.join(months.toDF(*keys, f"elo_{side}"), keys)
+    return matches.drop("month_start")
+
+
 def _month_waves(meetings: DataFrame, block_size: int) -> DataFrame:
     """Pack a circuit's small months into shared waves; a large month has its own, in pieces."""
     calendar = Window.partitionBy("circuit").orderBy("month_start")

@@ -33,8 +33,8 @@ def top_terms(counts: DataFrame, limit: int) -> DataFrame:
     return top.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def tfidf_vocabulary(documents: DataFrame, n_documents: int, *, max_terms: int, min_df: int) -> DataFrame:
-    """The most frequent terms found in at least ``min_df`` documents, with ``df`` and ``idf``."""
+def tfidf_vocabulary(documents: DataFrame, n_documents: int, *, max_terms: int | None, min_df: int) -> DataFrame:
+    """The terms found in at least ``min_df`` documents, or the most frequent of them, with ``df`` and ``idf``."""
     # Listing a document's distinct terms before all of them yields both counts from one explosion.
     listed = computed_once(documents.select("terms"), distinct=F.array_distinct("terms")).select(
         F.size("distinct").alias("n_distinct"), F.posexplode(F.concat("distinct", "terms"))
@@ -44,7 +44,8 @@ def tfidf_vocabulary(documents: DataFrame, n_documents: int, *, max_terms: int,
         F.count_if(is_first).alias("df"), F.count_if(~is_first).alias("n_occurrences")
     )
     idf = 1 + F.log((1 + n_documents) / (1 + F.col("df")))
-    return top_terms(counts.where(F.col("df") >= min_df), max_terms).withColumn("idf", idf)
+    kept = counts.where(F.col("df") >= min_df)
+    return (kept if max_terms is None else top_terms(kept, max_terms)).withColumn("idf", idf)
 
 
 def tfidf_weights(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:

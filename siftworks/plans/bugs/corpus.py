@@ -5,6 +5,8 @@ The jobs that work on the split read it from ``corpus_dir``; without one they ma
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from siftworks.operators.frames import Tally, broadcast_if_small, computed_once
 from siftworks.operators.ordered import with_row_numbers
 from siftworks.sources import storage
 from siftworks.sources.commits import Commits
-from siftworks.sources.output import Output, read_json_lines
+from siftworks.sources.output import Output, newest_with, read_json_lines
 from siftworks.sources.tables import read_table
 
 # The products whose reports are labelled, and the catch-all components that say nothing.
@@ -49,9 +51,9 @@ CORPUS_COLUMNS = ("bug_id", "product", "summary", "text", "component", "macro_co
 CORPUS_SCHEMA = "bug_id bigint, product string, summary string, text string, component string, macro_component string"
 
 
-def read_reports(spark: SparkSession, data_dir: str, *, spread: bool = True) -> DataFrame:
+def read_reports(spark: SparkSession, data_dir: str, *, spread: bool = True, optional: Sequence[str] = ()) -> DataFrame:
     """The table ``bug_reports``, with ``comments`` reduced to their texts."""
-    reports = read_table(spark, data_dir, "bug_reports", spread=spread)
+    reports = read_table(spark, data_dir, "bug_reports", optional=optional, spread=spread)
     return reports.withColumn("comments", F.col("comments.text"))
 
 
@@ -62,6 +64,11 @@ def _label() -> Column:
     return F.when(is_labelled, text.lookup(full_label, SHORT_LABELS, full_label))
 
 
+def macro_of(label: Column) -> Column:
+    """The product that a component's label belongs to."""
+    return F.substring_index(label, "::", 1)
+
+
 def _body() -> Column:
     return text.first_non_empty("description", "text", "short_desc")
 
@@ -131,8 +138,8 @@ def stored_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
     Reports that came from dump files get their place among all records as ``line_id``.
     """
-    if storage.exists(spark, storage.join(folder, "counts.json")):
-        return read_json_lines(spark, storage.join(folder, "reports"), f"line_id bigint, {CORPUS_SCHEMA}, split string")
+    if run := newest_with(spark, folder, "counts.json"):
+        return read_json_lines(spark, storage.join(run, "reports"), f"line_id bigint, {CORPUS_SCHEMA}, split string")
     refreshed = Commits(spark, storage.join(folder, "split"))
     refreshed.require_facts("split bug corpus")
     schema = f"file_id bigint, record_no int, {CORPUS_SCHEMA}, split string"
@@ -162,7 +169,7 @@ def model_text() -> Column:
 def bug_convert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert raw bug reports into one text with a two-level label, written as JSON lines."""
     converted = kept(assess(read_reports(spark, data_dir)))
-    return Output(spark, output_dir, "bug-convert").json_lines(converted, "converted")
+    return Output.new_run(spark, output_dir, "bug-convert").json_lines(converted, "converted")
 
 
 @job
@@ -175,7 +182,7 @@ def bug_convert_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def bug_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the converted reports by a stable hash into the folders ``split=train`` and ``split=test``."""
-    output = Output(spark, output_dir, "bug-split")
+    output = Output.new_run(spark, output_dir, "bug-split")
     tally = Tally(split_corpus(spark, data_dir), **split_counts())
     stored = output.json_lines(tally.frame, "reports", partition_by=["split"])
     require_classes(tally.result()["rows"])

@@ -90,7 +90,7 @@ def bug_tfidf_weights(
         max_terms=TFIDF_FEATURES.max_terms,
         min_df=TFIDF_FEATURES.min_df,
     )
-    saved = Output(spark, output_dir, "bug-tfidf").parquet(kept, "vocabulary")
+    saved = Output.new_run(spark, output_dir, "bug-tfidf").parquet(kept, "vocabulary")
     weights = vocabulary.tfidf_weights(terms_of(evenly(corpus, "line_id")), "line_id", saved)
     return weights.select("line_id", "term", "split", "tf", "df", "weight")
 
@@ -101,7 +101,8 @@ def bug_word_vocabulary(
 ) -> DataFrame:
     """Build and save the frequency-ranked word index of the training texts."""
     train = with_sequence_words(split_corpus(spark, data_dir, corpus_dir).where(is_train()))
-    return Output(spark, output_dir, "bug-words").parquet(vocabulary.word_index(train, WORD_INDEX_SIZE), "vocabulary")
+    output = Output.new_run(spark, output_dir, "bug-words")
+    return output.parquet(vocabulary.word_index(train, WORD_INDEX_SIZE), "vocabulary")
 
 
 def sequence_dataset(corpus: DataFrame, output: Output) -> DataFrame:
@@ -125,7 +126,8 @@ def bug_sequence_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, corpus_dir: str | None = None
 ) -> DataFrame:
     """Encode reports as fixed-length word id sequences with label ids, for training and for serving."""
-    return sequence_dataset(split_corpus(spark, data_dir, corpus_dir), Output(spark, output_dir, "bug-sequences"))
+    output = Output.new_run(spark, output_dir, "bug-sequences")
+    return sequence_dataset(split_corpus(spark, data_dir, corpus_dir), output)
 
 
 @job

@@ -57,7 +57,7 @@ def bug_split_profile(
     first_rows = top_per_group(previews, ["split"], ["line_id"], PREVIEW_ROWS, "row_no").orderBy("split", "row_no")
     splits, shown = concurrently(spark, [lambda: fetch(profile, "splits"), lambda: fetch(first_rows, "previews")])
     missing = sorted(set(SPLITS) - {row["split"] for row in splits})
-    Output(spark, output_dir, "bug-profile").report(
+    Output.new_run(spark, output_dir, "bug-profile").report(
         "profile", {"splits": splits, "empty_splits": missing, "first_rows": shown}
     )
     return small_frame(spark, splits, profile.schema)
@@ -95,7 +95,7 @@ def bug_expectation_suite(
     results = expectations.validate(train, TRAINING_RULES, "the bug training set")
     n_passed = sum(result.success for result in results)
     suite = {"n_passed": n_passed, "suite_success": n_passed == len(results)}
-    output = Output(spark, output_dir, "bug-expectations")
+    output = Output.new_run(spark, output_dir, "bug-expectations")
     output.report("results", {**suite, "rules": [result._asdict() for result in results]})
     output.text("summary.md", expectations.markdown_summary(results, "Bug training set"))
     return small_frame(
@@ -157,7 +157,7 @@ def bug_integrity_checks(
 ) -> DataFrame:
     """Check the training set for rows that would mislead a model, and write the report."""
     findings = integrity_findings(split_corpus(spark, data_dir, corpus_dir).where(is_train()))
-    return Output(spark, output_dir, "bug-integrity").json_lines(findings, "reports/integrity")
+    return Output.new_run(spark, output_dir, "bug-integrity").json_lines(findings, "reports/integrity")
 
 
 def split_comparison(corpus: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ def bug_train_test_checks(
 ) -> DataFrame:
     """Compare the train and test sets, and write the report."""
     comparison = split_comparison(split_corpus(spark, data_dir, corpus_dir))
-    return Output(spark, output_dir, "bug-train-test").json_lines(comparison, "reports/train_test")
+    return Output.new_run(spark, output_dir, "bug-train-test").json_lines(comparison, "reports/train_test")
 
 
 @job
@@ -227,7 +227,7 @@ def bug_text_drift(
     documents = corpus.unionByName(shifted).withColumn("terms", text.words(F.lower("text")))
     vectors = materialize(mean_embeddings(documents, ["line_id", "split"], lexicon, vector_size(lexicon)))
     batch = {name: vectors.where(F.col("split") == name) for name in (*SPLITS, "shifted")}
-    output = Output(spark, output_dir, "bug-drift")
+    output = Output.new_run(spark, output_dir, "bug-drift")
     drift = output.parquet(vector_drift(batch["train"], {"plain": batch["test"], "shifted": batch["shifted"]}), "drift")
     output.report("decisions", drift_decisions(drift))
     return drift

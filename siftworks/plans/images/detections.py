@@ -114,7 +114,7 @@ def with_context(images: DataFrame) -> DataFrame:
 def image_context(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify the context of every image from its detections, and write the verdicts as CSV."""
     judged = with_context(pictures(spark, data_dir))
-    output = Output(spark, output_dir, "image-context")
+    output = Output.new_run(spark, output_dir, "image-context")
     stored = output.parquet(judged.select("image_id", "file_name", "heavy_score", "light_score", "context"), "scores")
     output.csv(stored.select("file_name", "context"), "contexts")
     return stored

@@ -20,19 +20,6 @@ from siftworks.sources.output import Output
 from siftworks.sources.tables import BOXES, SCHEMAS
 
 PICTURES_PER_BATCH = 16
-# The colour in which each label's boxes are drawn.
-BOX_COLOURS = {
-    "Gun": "lime",
-    "Grenade": "blue",
-    "Bazooka": "red",
-    "Knife": "cyan",
-    "Pistol": "yellow",
-    "Terrorist_symbol": "purple",
-    "NoTerrorist_symbol": "olive",
-    "Terrorist": "teal",
-    "NoTerrorist": "gray",
-}
-DEFAULT_COLOUR = "white"
 
 # Called on an executor, it loads the detectors and returns a function from the bytes of some
 # pictures to one result each: a dict with the fields of ``_FINDINGS``, or None if it is unreadable.
@@ -72,11 +59,11 @@ def detect(spark: SparkSession, folder: str, load: LoadDetectors, batch_size: in
 
 
 def annotated_picture() -> Column:
-    """An SVG document that draws all of an image's boxes over its file; null if its size is unknown."""
+    """An SVG document that draws an image's boxes over its file, in one hue per label; null if its size is unknown."""
 
     def frame(box: Column) -> Column:
         x1, y1, x2, y2 = (box.coordinates[place].try_cast("long") for place in range(4))
-        colour = text.lookup(box.label, BOX_COLOURS, DEFAULT_COLOUR)
+        colour = F.format_string("hsl(%d, 90%%, 50%%)", F.crc32(text.or_empty(box.label)) % 360)
         caption = (markup.escape(text.or_empty(box.label)), box.confidence.try_cast("decimal(3, 2)").cast("string"))
         corner, size = (F.least(x1, x2), F.least(y1, y2)), (F.abs(x2 - x1), F.abs(y2 - y1))
         return F.format_string(_FRAME, *corner, colour, *size, *caption)
@@ -94,10 +81,10 @@ def image_object_detection(
     """Find weapons, symbols and people in pictures, and save the boxes and the annotated pictures.
 
     With ``detectors``, ``source`` is a folder of pictures; their boxes are stored as the table
-    ``image_files`` in ``output_dir``, from where the other image jobs can go on. Without them,
+    ``image_files`` in the run's folder, from where the other image jobs can go on. Without them,
     ``source`` holds that table already, because the detectors ran elsewhere.
     """
-    output = Output(spark, output_dir, "object-detection")
+    output = Output.new_run(spark, output_dir, "object-detection")
     if detectors is not None:
         output.parquet(detect(spark, source, detectors), "image_files.parquet")
         source = output.folder

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,13 +10,15 @@ from siftworks.functions.stats import is_finite, ratio
 from siftworks.operators.frames import broadcast_if_small
 from siftworks.operators.probability import score_levels
 from siftworks.plans.images.annotations import annotated_images, polygons
-from siftworks.plans.images.detections import boxes_by_detector, has_corners, pictures
+from siftworks.plans.images.detections import has_corners
 from siftworks.session import materialize
 from siftworks.sources.output import Output
+from siftworks.sources.tables import read_table
 
 # The overlaps, as intersection over union, at which a box counts as having found an object.
 IOU_THRESHOLDS = tuple(percent / 100 for percent in range(50, 100, 5))
-ANY_LABEL = "any"
+
+_SET = ("detector", "split")
 
 
 def overlap(a: Column, b: Column) -> Column:
@@ -34,30 +34,30 @@ def overlap(a: Column, b: Column) -> Column:
     return F.nanvl(ratio(intersection, area(a) + area(b) - intersection), F.lit(0.0))
 
 
-def marked_objects(images: DataFrame, class_names: Sequence[str]) -> DataFrame:
-    """Each hand-made polygon as its ``label`` and the ``extent`` of the rectangle around it."""
-    label = F.get(F.lit(list(class_names)), F.col("class_id")) if class_names else F.lit(ANY_LABEL)
-    extent = _extent(F.col("xs"), F.col("ys")).alias("extent")
-    return polygons(images).select("image_id", "line_no", label.alias("label"), extent).dropna(subset="label")
+def marked_objects(images: DataFrame) -> DataFrame:
+    """Each hand-made polygon of a named class, as its ``label`` and the ``extent`` of the rectangle around it."""
+    label, extent = F.get("class_names", F.col("class_id")), _extent(F.col("xs"), F.col("ys"))
+    named = polygons(images).join(images.select("image_id", *_SET, "class_names"), "image_id")
+    objects = named.select("image_id", *_SET, "line_no", label.alias("label"), extent.alias("extent"))
+    return objects.dropna(subset="label")
 
 
-def judged_boxes(images: DataFrame, objects: DataFrame, *, by_label: bool) -> DataFrame:
+def judged_boxes(images: DataFrame, objects: DataFrame) -> DataFrame:
     """One row per box and ``iou_threshold``, with its confidence as ``prob`` and ``truth`` 1 for a hit.
 
     A box claims the object of its label that it overlaps most. It is a hit if that overlap reaches
-    the threshold and no more confident box of the same detector has hit the object already.
+    the threshold and no more confident box has hit the object already.
     """
     # An image's objects come from its one annotation, so the list is no larger than that text.
     listed = objects.groupBy("image_id").agg(F.collect_list(F.struct("line_no", "label", "extent")).alias("objects"))
     box, corners = F.col("box"), F.col("box.coordinates")
     boxes = (
         images.join(listed, "image_id", "left")
-        .select("image_id", "objects", boxes_by_detector())
-        .select("image_id", "objects", "detector", F.posexplode("boxes").alias("box_idx", "box"))
+        .select("image_id", *_SET, "objects", F.posexplode("boxes").alias("box_idx", "box"))
         .where(has_corners(box) & is_finite(box.confidence))
         .withColumns(
             {
-                "label": box.label if by_label else F.lit(ANY_LABEL),
+                "label": box.label,
                 "prob": box.confidence,
                 "extent": _extent(F.array(corners[0], corners[2]), F.array(corners[1], corners[3])),
             }
@@ -69,7 +69,7 @@ def judged_boxes(images: DataFrame, objects: DataFrame, *, by_label: bool) -> Da
         iou = F.when(marked.label == F.col("label"), overlap(marked.extent, F.col("extent"))).otherwise(0.0)
         return F.struct(iou.alias("iou"), marked.line_no.alias("line_no"))
 
-    rivals = Window.partitionBy("image_id", "detector", "claim.line_no")
+    rivals = Window.partitionBy("image_id", "claim.line_no")
     more_confident = rivals.orderBy(F.desc("prob"), "box_idx").rowsBetween(Window.unboundedPreceding, -1)
     threshold = F.col("iou_threshold")
     is_hit = (F.col("claim.iou") >= threshold) & (F.coalesce("taken_at", F.lit(0.0)) < threshold)
@@ -77,27 +77,33 @@ def judged_boxes(images: DataFrame, objects: DataFrame, *, by_label: bool) -> Da
         boxes.withColumn("claim", F.array_max(F.transform("objects", claim)))
         .withColumn("taken_at", F.max("claim.iou").over(more_confident))
         .withColumn("iou_threshold", F.explode(F.lit(list(IOU_THRESHOLDS))))
-        .select("detector", "label", threshold, "prob", is_hit.eqNullSafe(True).cast("int").alias("truth"))
+        .select(*_SET, "label", threshold, "prob", is_hit.eqNullSafe(True).cast("int").alias("truth"))
     )
 
 
-def detection_metrics(judged: DataFrame, objects: DataFrame) -> DataFrame:
-    """Precision, recall and uninterpolated average precision of the rows of :func:`judged_boxes`."""
-    keys, hits, tp = ["detector", "label", "iou_threshold"], F.col("positives"), F.col("tp")
+def detection_metrics(judged: DataFrame, objects: DataFrame, classes: DataFrame) -> DataFrame:
+    """Precision, recall and uninterpolated average precision of all ``classes``, and of any other label of a box."""
+    keys, hits, tp = [*_SET, "label", "iou_threshold"], F.col("positives"), F.col("tp")
     totals = score_levels(judged, keys).groupBy(*keys).agg(
         F.sum(hits + F.col("negatives")).alias("n_boxes"),
         F.sum(hits).alias("n_hits"),
         F.sum(hits * tp / (tp + F.col("fp"))).alias("summed_precision"),
     )
-    to_find = objects.groupBy("label").agg(F.count("*").alias("n_objects"))
-    return totals.join(broadcast_if_small(to_find), "label", "left").select(
+    to_find = (
+        classes.unionByName(objects.select(*classes.columns, "line_no"), allowMissingColumns=True)
+        .groupBy(*classes.columns)
+        .agg(F.count("line_no").alias("n_objects"))
+        .withColumn("iou_threshold", F.explode(F.lit(list(IOU_THRESHOLDS))))
+    )
+    counted = to_find.join(totals, keys, "full").fillna(0)
+    return counted.select(
         *keys,
-        F.coalesce("n_objects", F.lit(0)).alias("n_objects"),
+        "n_objects",
         "n_boxes",
         "n_hits",
-        (F.col("n_hits") / F.col("n_boxes")).alias("precision"),
-        (F.col("n_hits") / F.col("n_objects")).alias("recall"),
-        (F.col("summed_precision") / F.col("n_objects")).alias("average_precision"),
+        F.try_divide("n_hits", "n_boxes").alias("precision"),
+        F.try_divide("n_hits", "n_objects").alias("recall"),
+        F.try_divide("summed_precision", "n_objects").alias("average_precision"),
     )
 
 
@@ -108,27 +114,23 @@ def _extent(xs: Column, ys: Column) -> Column:
 
 @job
 def detector_validation(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    labels_dir: str | None = None,
-    class_names: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, labels_dir: str | None = None
 ) -> DataFrame:
-    """Score each detector against the annotated pictures, at overlaps from 50% to 95%.
+    """Score each detector on its held-out pictures, by split and class, at overlaps from 50% to 95%.
 
-    ``class_names`` gives the label of annotation class 0, 1 and so on, separated by commas; a box
-    can then only find an object of its own label. Without it only the position counts. Recall and
-    average precision are null for a label that nobody marked. Mean average precision is written too.
+    Pictures that nobody labelled are left out. A class that is marked but never detected scores 0. Recall
+    and average precision are null for a label that nobody marked, and precision for one without boxes. The mean
+    average precision over the marked classes is written too.
     """
-    names = class_names.split(",") if class_names else []
-    annotated = annotated_images(pictures(spark, data_dir), labels_dir).dropna(subset=["width", "height"])
-    objects = materialize(marked_objects(annotated, names))
-    judged = judged_boxes(annotated, objects, by_label=bool(names))
-    output = Output(spark, output_dir, "detector-validation")
-    metrics = output.parquet(detection_metrics(judged, objects), "metrics")
+    names = broadcast_if_small(read_table(spark, data_dir, "detector_classes"))
+    labelled = annotated_images(read_table(spark, data_dir, "validation_images", spread=True), labels_dir)
+    images = labelled.dropna(subset=["width", "height"]).join(names, "detector", "left")
+    classes = images.select(*_SET, "class_names").distinct().select(*_SET, F.explode("class_names").alias("label"))
+    objects = materialize(marked_objects(images))
+    output = Output.new_run(spark, output_dir, "detector-validation")
+    metrics = output.parquet(detection_metrics(judged_boxes(images, objects), objects, classes.dropna()), "metrics")
     precision = F.col("average_precision")
-    means = metrics.groupBy("detector").agg(
+    means = metrics.groupBy(*_SET).agg(
         F.avg(F.when(F.col("iou_threshold") == IOU_THRESHOLDS[0], precision)).alias("map_50"),
         F.avg(precision).alias("map_50_95"),
     )

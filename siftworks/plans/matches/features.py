@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftworks.catalog import job
+from siftworks.errors import InputError
 from siftworks.functions import text
 from siftworks.operators import history, ratings
 from siftworks.operators.frames import Tally, computed_once, fetch
@@ -109,20 +110,25 @@ def split_of_year(year: Column) -> Column:
     return F.coalesce(*[F.when(year.between(*years), name) for name, years in SPLIT_YEARS.items()])
 
 
-def pre_match_features(matches: DataFrame) -> DataFrame:
+def pre_match_features(matches: DataFrame, rating_period: str = "match") -> DataFrame:
     """The feature rows of ordered matches. Early years count in every history, but get no row."""
+    if rating_period not in ("match", "month"):
+        raise InputError("The rating period must be 'match' or 'month'.")
+    rated = ratings.match_ratings(matches) if rating_period == "match" else ratings.with_monthly_ratings(matches)
+    year, indicators = F.year("match_date").alias("match_year"), indicator_names().alias("indicators")
     return (
-        matches.withColumn("match_year", F.year("match_date"))
+        matches.select("match_id", year, "target", *STATIC_FEATURES, indicators)
         .where(F.col("match_year") >= FIRST_YEAR)
         .join(history.form_and_streak(matches), "match_id")
         .join(history.head_to_head(matches), "match_id")
-        .join(ratings.match_ratings(matches).select("match_id", "elo_1", "elo_2"), "match_id")
+        .join(rated.select("match_id", "elo_1", "elo_2"), "match_id")
         .withColumn("elo_diff", F.col("elo_1") - F.col("elo_2"))
-        .select("match_id", "match_year", "target", *NUMERIC_FEATURES, _indicators().alias("indicators"))
+        .select("match_id", "match_year", "target", *NUMERIC_FEATURES, "indicators")
     )
 
 
-def _indicators() -> Column:
+def indicator_names() -> Column:
+    """The names of the indicators that are set for a match."""
     names = [F.concat(F.lit(prefix), column) for column, prefix in INDICATOR_PREFIXES.items()]
     return F.array_compact(F.array(*names))
 
@@ -142,16 +148,21 @@ class FeatureTable:
         return cls(store.current("features", schema), store.facts()["indicators"])
 
     @classmethod
-    def build(cls, spark: SparkSession, source: str, folder: str) -> FeatureTable:
-        """Compute the table from raw matches and store it, in place of any earlier version.
+    def build(cls, spark: SparkSession, source: str, folder: str, rating_period: str = "match") -> FeatureTable:
+        """Compute the table from raw matches and store it, in place of any earlier version."""
+        return cls.of(in_playing_order(parse_matches(read_matches(spark, source))), folder, rating_period)
+
+    @classmethod
+    def of(cls, matches: DataFrame, folder: str, rating_period: str = "match") -> FeatureTable:
+        """The same for matches that are already in playing order.
 
         The Parquet files have a 0/1 column per indicator besides the list ``indicators``. If two
         indicators differ only in case, reading those columns needs ``spark.sql.caseSensitive``.
         """
-        matches = in_playing_order(parse_matches(read_matches(spark, source)))
-        seen = matches.select(F.explode(_indicators()).alias("name")).distinct()
+        spark = matches.sparkSession
+        seen = matches.select(F.explode(indicator_names()).alias("name")).distinct()
         indicators = sorted(row["name"] for row in fetch(seen, "courts, surfaces and series", MAX_INDICATORS))
-        rows = pre_match_features(matches).withColumn("split", split_of_year(F.col("match_year")))
+        rows = pre_match_features(matches, rating_period).withColumn("split", split_of_year(F.col("match_year")))
 
         def write(output: Output) -> dict:
             tally = Tally(rows, **{name: F.count_if(F.col("split") == name) for name in SPLIT_YEARS})
@@ -222,10 +233,14 @@ def match_elo_monthly(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def match_feature_table(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def match_feature_table(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, rating_period: str = "match"
+) -> DataFrame:
     """Build and store the pre-match feature table; neither odds nor a match's own result enter it.
 
-    A rerun with the same ``output_dir`` replaces the table.
+    A rerun with the same ``output_dir`` replaces the table. With the ``rating_period`` 'month', ratings change
+    only between months, so that even one huge circuit is rated by many tasks at once. The model jobs take
+    either table as ``features_dir``.
     """
     folder = Output(spark, output_dir, "match-features").folder
-    return FeatureTable.build(spark, source, folder).rows.drop("split")
+    return FeatureTable.build(spark, source, folder, rating_period).rows.drop("split")

@@ -25,4 +25,4 @@ def embedding_batch_drift(
 ) -> DataFrame:
     """Test each dimension of the table ``embeddings`` for drift from the one in ``reference_dir``."""
     reference, current = (read_table(spark, folder, "embeddings") for folder in (reference_dir, data_dir))
-    return report_drift(reference, {"current": current}, Output(spark, output_dir, "embedding-drift"))
+    return report_drift(reference, {"current": current}, Output.new_run(spark, output_dir, "embedding-drift"))

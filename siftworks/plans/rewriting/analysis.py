@@ -69,7 +69,7 @@ def word_rewriter(replacements: DataFrame) -> Rewriter:
             evenly(sentences, "sentence_id")
             .select("sentence_id", "lang", pieces)
             .withColumn("term", F.when(F.col("piece").rlike(word), F.lower("piece")))
-            .join(replacements.select(*keys, "replacement"), keys, "left")
+            .join(broadcast_if_small(replacements.select(*keys, "replacement")), keys, "left")
             .groupBy("sentence_id")
             .agg(F.array_join(F.sort_array(F.collect_list(swapped)).piece, "").alias("draft"))
         )
@@ -110,7 +110,8 @@ def analysis_request_validation(spark: SparkSession, data_dir: str, output_dir:
     """Accept or reject analysis requests by the first rule they fail; the two kinds are stored apart."""
     verdict = F.when(F.col("error_code") == ACCEPTED, "accepted").otherwise("rejected")
     checked = checked_requests(spark, data_dir).withColumn("verdict", verdict)
-    stored = Output(spark, output_dir, "analysis-requests").parquet(checked, "requests", partition_by=["verdict"])
+    output = Output.new_run(spark, output_dir, "analysis-requests")
+    stored = output.parquet(checked, "requests", partition_by=["verdict"])
     return stored.drop("text", "verdict")
 
 
@@ -129,7 +130,7 @@ def inclusive_analysis(
     default ``rewriter`` replaces the lexicon's biased words by their neutral ones.
     """
     if not models_dir:
-        models_dir = Output(spark, output_dir, "inclusive-analysis").path("models")
+        models_dir = Output.new_run(spark, output_dir, "inclusive-analysis").path("models")
         sentences = split_sentences(split_pairs(spark, data_dir))
         SentenceClassifiers.fit(sentences, multilingual=False).save(spark, models_dir)
     if rewriter is None:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftworks.catalog import job
-from siftworks.models.saving import read_description, saving
-from siftworks.models.text import Features, Logistic, TextClassifier
+from siftworks.models.saving import open_saved, save_version
+from siftworks.models.text import Features, Logistic, TextClassifier, with_routed_prediction
 from siftworks.operators.classification import class_report, confusion_matrix
 from siftworks.operators.frames import fetch, rows_of
 from siftworks.operators.probability import probability_metrics
@@ -19,7 +19,7 @@ from siftworks.sources import storage
 from siftworks.sources.output import Output
 
 # The two sentences of a pair differ in a few words, so single words carry the signal.
-FEATURES = Features(max_terms=100_000, min_df=2, longest_run=1, shortest_word=1)
+FEATURES = Features(min_df=2, longest_run=1, shortest_word=1)
 LEARNER = Logistic(c=3.0)
 MAX_LANGUAGES = 200
 
@@ -47,30 +47,29 @@ class SentenceClassifiers:
         return cls(dict(zip(languages, models)), models[-1] if len(models) > len(languages) else None)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write every model with its label list to a new folder."""
+        """Save every model with its label list, as one version."""
         names = {lang: f"language_{number}" for number, lang in enumerate(self.by_language)}
         models = {names[lang]: model for lang, model in self.by_language.items()}
         if self.multilingual:
             models[_MULTILINGUAL] = self.multilingual
-        with saving(spark, folder, {"languages": names, "models": list(models)}) as output:
+
+        def write(output: Output) -> None:
             for_each(spark, lambda name: models[name].save(output.path(name)), models)
 
+        save_version(spark, folder, {"languages": names, "models": list(models)}, write)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SentenceClassifiers:
         """Read saved models; stops if there are none."""
-        saved = read_description(spark, folder)
+        folder, saved = open_saved(spark, folder)
         loaded = for_each(spark, lambda name: TextClassifier.load(spark, storage.join(folder, name)), saved["models"])
         models = dict(zip(saved["models"], loaded))
         return cls({lang: models[name] for lang, name in saved["languages"].items()}, models.get(_MULTILINGUAL))
 
     def with_risk(self, frame: DataFrame, source: Column, name: str) -> DataFrame:
         """Add the probability that a text is not inclusive, by the model of its ``lang``; else 0.5."""
-        frame = frame.withColumn(name, F.lit(0.5))
-        for lang, model in self.by_language.items():
-            is_own = F.col("lang") == lang
-            frame = model.with_probability(frame, F.when(is_own, source), NOT_INCLUSIVE, "_risk")
-            frame = frame.withColumn(name, F.when(is_own, F.col("_risk")).otherwise(F.col(name))).drop("_risk")
-        return frame
+        scored = with_routed_prediction(self.by_language, frame, F.col("lang"), source, name, NOT_INCLUSIVE)
+        return scored.withColumn(name, F.coalesce(F.col(name).probability, F.lit(0.5)))
 
     def with_multilingual_risk(self, frame: DataFrame, source: Column, name: str) -> DataFrame:
         """The same from the multilingual model."""
@@ -92,7 +91,7 @@ def confidence(risk: Column) -> Column:
 @job
 def inclusive_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the sentence classifiers, save them as ``models``, and report how they do on the test set."""
-    output = Output(spark, output_dir, "inclusive-classifier")
+    output = Output.new_run(spark, output_dir, "inclusive-classifier")
     sentences = split_sentences(split_pairs(spark, data_dir))
     models = SentenceClassifiers.fit(sentences)
     own = models.with_risk(evenly(sentences, "pair_id"), F.col("text"), "risk")
@@ -110,7 +109,7 @@ def inclusive_classifier(spark: SparkSession, data_dir: str, output_dir: str | N
     concurrently(
         spark,
         [
-            lambda: models.save(spark, output.path("models")),
+            lambda: models.save(spark, output.kept("models")),
             lambda: output.json_lines(class_report(predictions, keys), "class_report"),
             lambda: output.json_lines(confusion_matrix(predictions, keys), "confusion_matrix"),
             lambda: output.json_lines(probability_metrics(ranking, keys), "metrics"),

@@ -172,7 +172,7 @@ def sentence_label_gate(spark: SparkSession, data_dir: str, output_dir: str | No
         )
     )
     unfamiliar = judged.where(~F.col("recognized")).groupBy(canonical).count()
-    Output(spark, output_dir, "label-gate").json_lines(unfamiliar, "unrecognized_labels")
+    Output.new_run(spark, output_dir, "label-gate").json_lines(unfamiliar, "unrecognized_labels")
     return judged
 
 
@@ -206,9 +206,8 @@ def generated_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return drafts.select("output_id", (F.col("pos") + 1).alias("pass_no"), cleaned.alias("cleaned"))
 
 
-@job
-def rewrite_multi_pass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each final rewrite: the first pass without a defect, or else the last pass regardless.
+def with_final_rewrite(outputs: DataFrame) -> DataFrame:
+    """Add the ``pass_no``, ``rewrite`` and ``defect`` of the draft that is chosen for each ``sentence``.
 
     A later draft is cleaned only if the earlier ones are unusable.
     """
@@ -225,5 +224,11 @@ def rewrite_multi_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 
     nothing_yet = F.lit(None).cast("struct<pass_no: int, rewrite: string, defect: string>")
     chosen = F.aggregate(F.sequence(F.lit(1), F.lit(len(PASS_PROMPTS))), nothing_yet, attempt)
-    stemmed = computed_once(_outputs(spark, data_dir), stem=stem(F.col("sentence")))
-    return stemmed.select("output_id", F.inline(F.array(chosen)))
+    stemmed = computed_once(outputs, stem=stem(F.col("sentence")))
+    return stemmed.select(*outputs.columns, F.inline(F.array(chosen)))
+
+
+@job
+def rewrite_multi_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose each final rewrite: the first pass without a defect, or else the last pass regardless."""
+    return with_final_rewrite(_outputs(spark, data_dir)).select("output_id", "pass_no", "rewrite", "defect")

@@ -54,7 +54,7 @@ def feedback_log_recovery(spark: SparkSession, source: str, output_dir: str | No
         .select("file_id", F.lit("feedback").alias("dataset"), "file_name", "file_bytes", "status", "entries")
     )
     corrupt = judged.where(F.col("status") == "corrupt").drop("status", "entries")
-    Output(spark, output_dir, "feedback-logs").parquet(corrupt, "quarantine/source_files.parquet")
+    Output.new_run(spark, output_dir, "feedback-logs").parquet(corrupt, "quarantine/source_files.parquet")
 
     texts = judged.select("file_id", "status", F.posexplode_outer("entries").alias("place", "text"))
     entries = strict_json.with_value(texts, F.col("text"), "entry")

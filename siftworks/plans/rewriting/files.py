@@ -80,7 +80,7 @@ def pair_files_load(spark: SparkSession, source: str, output_dir: str | None = N
     )
     delivered = files.read_delivered(spark, source, _DATASET, ".csv", ".json").select("file_id", "file_name")
     unusable = delivered.join(counted.where("has_columns").select("file_id").distinct(), "file_id", "left_anti")
-    Output(spark, output_dir, "pair-files").json_lines(unusable, "files_without_columns")
+    Output.new_run(spark, output_dir, "pair-files").json_lines(unusable, "files_without_columns")
     return counted.dropna(subset=list(COLUMN_NAMES)).drop("has_columns")
 
 
@@ -147,7 +147,7 @@ def pair_jsonl_repair(spark: SparkSession, source: str, output_dir: str | None =
     checked = repaired.withColumns({**sides, "line": F.when(is_bad, F.col("line"))})
     lines, counts = materialize_counted(checked.drop("value"), kept=F.count_if(~is_bad), bad=F.count_if(is_bad))
 
-    output = Output(spark, output_dir, "pair-repair")
+    output = Output.new_run(spark, output_dir, "pair-repair")
     quarantined = lines.where(is_bad).select(
         "file_id", "file_name", "line_no", _parse_error(F.col("record")).alias("error"), F.col("line").alias("text")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftworks.catalog import job
@@ -99,7 +99,8 @@ def rewrite_generation(
     learnt from the training pairs and saved. Either way the validation pairs give a BLEU score,
     written beside that of leaving the sentences as they are.
     """
-    output, examples = Output(spark, output_dir, "rewrite-generation"), rewrite_examples(spark, data_dir)
+    output = Output.new_run(spark, output_dir, "rewrite-generation")
+    examples = rewrite_examples(spark, data_dir)
     if generator is None:
         learnt = learn_replacements(evenly(examples.where(F.col("split") == "train"), "pair_id"))
         rewriter = word_rewriter(output.parquet(learnt, "replacements"))

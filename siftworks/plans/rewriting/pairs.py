@@ -114,7 +114,8 @@ def pair_review_clean(spark: SparkSession, data_dir: str, output_dir: str | None
         .groupBy(*columns)
         .agg(F.min("pair_id").alias("pair_id"), (F.count("*") - 1).alias("n_removed"))
     )
-    return _export(approved.select("pair_id", *columns, "n_removed"), Output(spark, output_dir, "pair-review"))
+    output = Output.new_run(spark, output_dir, "pair-review")
+    return _export(approved.select("pair_id", *columns, "n_removed"), output)
 
 
 @job
@@ -131,7 +132,7 @@ def pair_dedup_export(spark: SparkSession, data_dir: str, output_dir: str | None
         )
         .select("pair_id", "lang", *_SIDES, "n_removed")
     )
-    return _export(firsts, Output(spark, output_dir, "pair-export"), separator=";", marked=True)
+    return _export(firsts, Output.new_run(spark, output_dir, "pair-export"), separator=";", marked=True)
 
 
 @job
@@ -142,7 +143,8 @@ def pair_classification_dataset(
 
     Test is drawn by pair, so that a model is never tested on the twin of a sentence it has seen.
     """
-    output, pairs = Output(spark, output_dir, "pair-dataset"), split_pairs(spark, data_dir, seed)
+    output = Output.new_run(spark, output_dir, "pair-dataset")
+    pairs = split_pairs(spark, data_dir, seed)
     sentences = split_sentences(pairs, seed)
     order = shuffle_key(seed, "export", "pair_id", "label_id")
     shuffled = sentences.repartition(order).sortWithinPartitions("split", order)
@@ -188,7 +190,7 @@ def pair_rewrite_prompts(
     prompts = rewrite_examples(spark, data_dir, seed).select(
         "pair_id", "lang", prompt(F.col("lang"), F.col("sentence")).alias("prompt"), "target_text", "split"
     )
-    output = Output(spark, output_dir, "pair-prompts")
+    output = Output.new_run(spark, output_dir, "pair-prompts")
     tally = Tally(prompts, **{name: F.count_if(F.col("split") == name) for name in ("train", "validation")})
     stored = output.json_lines(tally.frame, "prompts", ["split"])
     if not tally.result()["train"]:

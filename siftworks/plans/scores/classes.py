@@ -55,7 +55,7 @@ def score_class_report(spark: SparkSession, data_dir: str, output_dir: str | Non
         total=F.sum("n"),
         used=F.sum(F.when(is_known, F.col("n"))),
     )
-    output = Output(spark, output_dir, "class-report")
+    output = Output.new_run(spark, output_dir, "class-report")
     output.report("rows", {"total": seen["total"], "used": seen["used"], "skipped": seen["total"] - seen["used"]})
     return output.json_lines(classification.report_of_counts(counts.where(is_known), RUN), "class_report")
 

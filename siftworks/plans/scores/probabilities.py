@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from siftworks.catalog import job
 from siftworks.functions.hashing import DEFAULT_SEED
 from siftworks.operators import probability
-from siftworks.operators.bootstrap import bootstrap_intervals
+from siftworks.operators.bootstrap import RESOLUTION, bootstrap_intervals
 from siftworks.operators.classification import binary_summary, class_report
-from siftworks.operators.frames import fetch
-from siftworks.session import materialize
 from siftworks.sources.commits import Commits
 from siftworks.sources.output import Output
 from siftworks.sources.tables import read_table
@@ -44,7 +42,7 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 def score_probability_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rate every run by accuracy, log-loss, Brier score, ROC AUC and average precision."""
     metrics = probability.probability_metrics(two_class_scores(spark, data_dir), RUN)
-    return Output(spark, output_dir, "score-metrics").json_lines(metrics, "metrics")
+    return Output.new_run(spark, output_dir, "score-metrics").json_lines(metrics, "metrics")
 
 
 @job
@@ -61,10 +59,14 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def score_bootstrap_intervals(
-    spark: SparkSession, data_dir: str, *, resamples: int = 2000, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, *, resamples: int = 2000, resolution: int = RESOLUTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """95% bootstrap confidence intervals for the metrics of every run."""
-    return bootstrap_intervals(two_class_scores(spark, data_dir), RUN, resamples=resamples, seed=seed)
+    """95% bootstrap confidence intervals for the metrics of every run.
+
+    Nearly equal scores are resampled together, in ``resolution`` cells per unit of log-odds.
+    """
+    scores = two_class_scores(spark, data_dir)
+    return bootstrap_intervals(scores, RUN, resamples=resamples, resolution=resolution, seed=seed)
 
 
 @job
@@ -106,7 +108,7 @@ def score_soft_vote(spark: SparkSession, data_dir: str, output_dir: str | None =
             F.max_by("truth", "score_id").alias("truth"),
         )
     )
-    output = Output(spark, output_dir, "soft-vote")
+    output = Output.new_run(spark, output_dir, "soft-vote")
     votes = output.parquet(votes, "votes")
     output.json_lines(class_report(votes.where(F.col("truth").isin(0, 1)), ["task", "run_no"]), "class_report")
     return votes
@@ -114,13 +116,12 @@ def score_soft_vote(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def metric_registry_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a stored table of each model's latest test metrics, applying the runs in order.
+    """Keep a stored table of each model's test metrics from its latest run.
 
-    The registry in ``output_dir`` is created if need be, and keeps the models that a run lacks.
+    The registry in ``output_dir`` is created if need be, and keeps the models that a run lacks. A run
+    that is delivered after a later one changes nothing.
     """
     called = (F.col("prob") > probability.DECISION_THRESHOLD).cast("int")
-    runs = materialize(binary_summary(two_class_scores(spark, data_dir).withColumn("predicted", called), RUN))
+    runs = binary_summary(two_class_scores(spark, data_dir).withColumn("predicted", called), RUN)
     registry = Commits(spark, Output(spark, output_dir, "metric-registry").folder)
-    for row in fetch(runs.select("run_no").distinct().orderBy("run_no"), "run numbers"):
-        registry.upsert("registry", runs.where(F.col("run_no") == row["run_no"]), ["task", "model_name"])
-    return registry.current("registry", runs.schema)
+    return registry.upsert("registry", runs, ["task", "model_name"], newest_by=["run_no"])

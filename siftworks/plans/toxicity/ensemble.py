@@ -24,9 +24,9 @@ from siftworks.sources.output import Output
 
 # The members see a text in different ways, so that their errors differ too.
 MEMBERS = {
-    "word_logistic": (Features(max_terms=100_000, min_df=2, shortest_word=1), Logistic(c=3.0)),
-    "word_bayes": (Features(max_terms=100_000, min_df=2, longest_run=1, shortest_word=1), NaiveBayes(0.3)),
-    "character_logistic": (Features(max_terms=100_000, min_df=2, character_run=5), Logistic(c=3.0)),
+    "word_logistic": (Features(min_df=2, shortest_word=1), Logistic(c=3.0)),
+    "word_bayes": (Features(min_df=2, longest_run=1, shortest_word=1), NaiveBayes(0.3)),
+    "character_logistic": (Features(min_df=2, character_run=5), Logistic(c=3.0)),
 }
 PROBABILITIES = tuple(f"prob_{number}" for number in range(1, len(MEMBERS) + 1))
 TOXIC_LABEL = "1"
@@ -41,20 +41,26 @@ class Ensemble:
     @classmethod
     def obtain(cls, output: Output, data_dir: str, models_dir: str | None, corpus: DataFrame | None = None) -> Ensemble:
         """Load the members, failing if one is missing; without ``models_dir``, train them first."""
-        spark = output.spark
-        paths = {name: storage.join(models_dir or output.path("models"), name) for name in MEMBERS}
-        untrained = [] if models_dir else [name for name in MEMBERS if not is_saved(spark, paths[name])]
-        if untrained:
-            corpus = toxic_corpus_split(spark, data_dir) if corpus is None else corpus
-            examples = corpus.withColumns({"id": F.col("text_id"), "label": F.col("toxic").cast("string")})
-            train = materialize(examples.where(F.col("split") == "train").select("id", "text", "label"))
+        spark, folder = output.spark, models_dir or output.path("models")
+        if not models_dir and not all(is_saved(spark, storage.join(folder, name)) for name in MEMBERS):
+            cls.train(toxic_corpus_split(spark, data_dir) if corpus is None else corpus, folder)
+        return cls.load(spark, folder)
 
-        def member(name: str) -> TextClassifier:
-            if name in untrained:
-                TextClassifier.fit(train, *MEMBERS[name]).save(paths[name])
-            return TextClassifier.load(spark, paths[name])
+    @staticmethod
+    def train(corpus: DataFrame, folder: str) -> None:
+        """Fit the members on the train rows and save them in ``folder``."""
+        examples = corpus.withColumns({"id": F.col("text_id"), "label": F.col("toxic").cast("string")})
+        train = materialize(examples.where(F.col("split") == "train").select("id", "text", "label"))
 
-        return cls(for_each(spark, member, MEMBERS))
+        def fit(name: str) -> None:
+            TextClassifier.fit(train, *MEMBERS[name]).save(storage.join(folder, name))
+
+        for_each(corpus.sparkSession, fit, MEMBERS)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Ensemble:
+        """Read the members saved in ``folder``; stops if one is missing."""
+        return cls(for_each(spark, lambda name: TextClassifier.load(spark, storage.join(folder, name)), MEMBERS))
 
     def with_votes(self, frame: DataFrame, source: Column) -> DataFrame:
         """Add each member's probability that a text is toxic, and their ``mean_prob``."""
@@ -81,8 +87,10 @@ def toxic_ensemble(
     Each member's test metrics replace its row in the stored summary, which ``summary_dir`` lets
     several runs share.
     """
-    output, corpus = Output(spark, output_dir, "toxic-ensemble"), materialize(toxic_corpus_split(spark, data_dir))
-    voted = Ensemble.obtain(output, data_dir, None, corpus).with_votes(evenly(corpus, "text_id"), F.col("text"))
+    output = Output.new_run(spark, output_dir, "toxic-ensemble")
+    corpus = materialize(toxic_corpus_split(spark, data_dir))
+    Ensemble.train(corpus, output.kept("models"))
+    voted = Ensemble.load(spark, output.kept("models")).with_votes(evenly(corpus, "text_id"), F.col("text"))
     predicted = is_toxic("mean_prob").cast("int").alias("predicted")
     scores = output.parquet(voted.select("text_id", "toxic", "split", *PROBABILITIES, "mean_prob", predicted), "scores")
 
@@ -95,7 +103,7 @@ def toxic_ensemble(
     concurrently(
         spark,
         [
-            lambda: Commits(spark, summary_dir or output.path("summary")).upsert("summary", summary, ["model_name"]),
+            lambda: Commits(spark, summary_dir or output.kept("summary")).upsert("summary", summary, ["model_name"]),
             lambda: output.json_lines(class_report(of_split("validation")), "validation_report"),
         ],
     )
@@ -116,7 +124,7 @@ def toxic_conversation_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, models_dir: str | None = None
 ) -> DataFrame:
     """Score conversations for toxicity and, in the toxic ones, point to the utterances responsible."""
-    ensemble = Ensemble.obtain(Output(spark, output_dir, "toxic-conversations"), data_dir, models_dir)
+    ensemble = Ensemble.obtain(Output.new_run(spark, output_dir, "toxic-conversations"), data_dir, models_dir)
     whole, turns = scored_conversations(spark, data_dir, ensemble)
     worst = F.max_by(F.struct("utt_idx", "utterance", "score"), F.struct("score", -F.col("utt_idx")))
     blamed = turns.groupBy("text_id").agg(

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from siftworks.catalog import job
 from siftworks.models.external import LoadGenerator, with_generated_text
 from siftworks.models.text import TextClassifier
+from siftworks.operators.frames import broadcast_if_small
 from siftworks.plans.toxicity.ensemble import TOXIC_LABEL, Ensemble, is_toxic, scored_conversations
 from siftworks.session import materialize
 from siftworks.sources.output import Output
 
 EVIDENCE_TERMS = 3
 # The question that the language model is asked, and the answer that is given without one.
-QUESTION = '[INST] Spiega in italiano perché la seguente frase può essere considerata tossica: "%s" [/INST]'
+QUESTION = "Un filtro ha segnalato questo messaggio: «%s». Indica in due frasi che cosa può ferire chi lo legge."
 EVIDENCE_ANSWER = "Le espressioni che pesano di più verso la tossicità sono: %s."
 NO_EVIDENCE_ANSWER = "Nessuna singola espressione spiega il punteggio."
 
@@ -24,8 +25,7 @@ _KEY = ("text_id", "utt_idx")
 def with_evidence(utterances: DataFrame, model: TextClassifier) -> DataFrame:
     """Add ``evidence``: the terms of each utterance that push the model most towards toxic."""
     terms = model.features.with_terms(utterances, F.col("utterance"))
-    # The pulls are one row per term of the model's vocabulary, which ``max_terms`` bounds.
-    pulls = F.broadcast(model.term_pulls(TOXIC_LABEL).where(F.col("pull") > 0))
+    pulls = broadcast_if_small(model.term_pulls(TOXIC_LABEL).where(F.col("pull") > 0))
     strongest = F.slice(F.sort_array(F.collect_list(F.struct("pull", "term")), asc=False), 1, EVIDENCE_TERMS)
     evidence = (
         terms.select(*_KEY, F.explode(F.array_distinct("terms")).alias("term"))
@@ -46,13 +46,14 @@ def toxic_explanations(
     *,
     models_dir: str | None = None,
     generator: LoadGenerator | None = None,
+    question: str = QUESTION,
 ) -> DataFrame:
     """Explain every toxic utterance of the toxic conversations, and store the explanations.
 
-    ``generator`` loads the language model that is asked, in batches and once per distinct
-    utterance. Without one, the explanation names the expressions that drove the word classifier.
+    ``generator`` loads the language model that is asked ``question``, in batches and once per distinct utterance,
+    which stands in for ``%s``. Without one, the explanation names the expressions that drove the word classifier.
     """
-    output = Output(spark, output_dir, "toxic-explanations")
+    output = Output.new_run(spark, output_dir, "toxic-explanations")
     ensemble = Ensemble.obtain(output, data_dir, models_dir)
     _, turns = scored_conversations(spark, data_dir, ensemble)
     flagged = with_evidence(materialize(turns.where(is_toxic("score"))), ensemble.members[0])
@@ -61,5 +62,5 @@ def toxic_explanations(
         answer = F.when(F.size("evidence") > 0, listed).otherwise(NO_EVIDENCE_ANSWER)
         explained = flagged.withColumn("explanation", answer)
     else:
-        explained = with_generated_text(flagged, F.format_string(QUESTION, "utterance"), generator, "explanation")
+        explained = with_generated_text(flagged, F.format_string(question, "utterance"), generator, "explanation")
     return output.json_lines(explained, "explanations")

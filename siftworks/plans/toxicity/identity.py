@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siftworks.catalog import job
 from siftworks.functions import text
 from siftworks.operators.classification import binary_summary
-from siftworks.operators.frames import computed_once
+from siftworks.operators.frames import broadcast_if_small, computed_once
 from siftworks.operators.probability import probability_metrics
 from siftworks.plans.toxicity.corpus import labelled_texts, toxic_corpus_split
 from siftworks.plans.toxicity.ensemble import Ensemble, is_toxic
@@ -30,7 +30,7 @@ def mentions(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return (
         computed_once(texts, words=text.lower_words("text"))
         .select(*texts.drop("text").columns, F.explode(phrases).alias("phrase"))
-        .join(spelled.select("term", F.array_join("words", " ").alias("phrase")), "phrase")
+        .join(broadcast_if_small(spelled.select("term", F.array_join("words", " ").alias("phrase"))), "phrase")
         .drop("phrase")
     )
 
@@ -72,7 +72,8 @@ def identity_term_bias(
     ``false_positive_gap`` is how much more often a harmless text is flagged when it has the term
     than in general; well above 0, the models punish people for naming that group.
     """
-    output, corpus = Output(spark, output_dir, "identity-bias"), materialize(toxic_corpus_split(spark, data_dir))
+    output = Output.new_run(spark, output_dir, "identity-bias")
+    corpus = materialize(toxic_corpus_split(spark, data_dir))
     held_out = evenly(corpus.where(F.col("split") != "train"), "text_id")
     voted = Ensemble.obtain(output, data_dir, models_dir, corpus).with_score(held_out, F.col("text"))
     scored = materialize(voted.select("text", F.col("toxic").alias("truth"), F.col("score").alias("prob")))

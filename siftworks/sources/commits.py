@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siftworks.errors import InputError
 from siftworks.operators.frames import empty
-from siftworks.session import materialize
 from siftworks.sources import storage
 from siftworks.sources.output import Output
 
@@ -96,16 +96,50 @@ class Commits:
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty(self.spark, schema)
 
     def paths(self, name: str, since: int = 0) -> list[str]:
-        """Where the commits from ``since`` on keep a table."""
-        return [self.path(number, name) for number in self.numbers() if number >= since]
+        """Where the commits from ``since`` on keep a table; a compacted stretch of them is one path."""
+        segments, numbers, paths = self._segments(name), set(self.numbers()), []
+        for segment in segments.numbers():
+            span = segments.facts(segment)
+            if span["first"] >= since:
+                paths.append(segments.path(segment, name))
+                numbers -= set(range(span["first"], span["last"] + 1))
+        return paths + [self.path(number, name) for number in sorted(numbers) if number >= since]
+
+    def compact(self, name: str, since: int = 0) -> int:
+        """Copy what the commits not yet compacted have appended to a table into few files; return their number.
+
+        Readers then take the copy. It may run beside the writer, whose commits it leaves as they are.
+        """
+        segments = self._segments(name)
+        first = max(since, segments.facts().get("last", -1) + 1)
+        numbers = [number for number in self.numbers() if number >= first]
+        paths = [self.path(number, name) for number in numbers]
+
+        def write(output: Output) -> Facts:
+            is_parquet = any(file.endswith(".parquet") for file in storage.list_names(self.spark, paths[0]))
+            form = "parquet" if is_parquet else "text"
+            self.spark.read.format(form).load(paths).hint("rebalance").write.format(form).save(output.path(name))
+            return {"first": first, "last": numbers[-1]}
+
+        if numbers:
+            segments.commit(write)
+        return len(numbers)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Let ``rows`` replace the stored rows with their keys, or be added; return the new table."""
-        rows = materialize(rows)
-        others = self.current(name, rows.schema).join(rows.select(*keys), list(keys), "left_anti")
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
+        """Let ``rows`` replace the stored rows with their keys, or be added; return the new table.
+
+        With ``newest_by``, the row that is highest in those columns stays, and a new one on a tie.
+        """
+        stored = self.current(name, rows.schema).withColumn("_is_new", F.lit(False))
+        candidates = rows.withColumn("_is_new", F.lit(True)).unionByName(stored)
+        newest = F.max_by(F.struct(*rows.columns), F.struct(*newest_by, "_is_new"))
+        merged = candidates.groupBy(*keys).agg(newest.alias("row")).select("row.*")
 
         def write(output: Output) -> None:
-            output.parquet(rows.unionByName(others), name)
+            output.parquet(merged, name)
 
         self.commit(write)
         return self.current(name, rows.schema)
+
+    def _segments(self, name: str) -> Commits:
+        return Commits(self.spark, storage.join(self.folder, "compacted", name))

@@ -91,7 +91,7 @@ def _in_pieces(large: LargeFiles, encodings: Sequence[str], separator: str | Non
         "file_id",
         F.concat_ws("\n", F.when(F.col("earlier") > 0, F.col("header")), "text").alias("text"),
         "separator",
-        F.greatest(F.col("earlier") - 1, F.lit(0)).alias("records_before"),
+        F.col("earlier").alias("records_before"),
     )
 
 

@@ -197,9 +197,9 @@ def csv_records(files: DataFrame, columns: Mapping[str, Sequence[str]], optional
     """The chosen columns of each CSV record in ``text``, whose ``separator`` may differ by file.
 
     Each output column comes from the first of its names that the header has, trimmed and in any
-    case. ``record_no`` counts the data records on from ``records_before``; those with surplus fields are skipped.
+    case. ``record_no`` counts the data records from 1, and those with surplus fields are skipped.
     The header is record 0, without values; ``has_columns`` tells whether it named all columns
-    that are not ``optional``.
+    that are not ``optional``. A later piece of a file repeats the header and has ``records_before``.
     """
 
     def rows(text: str, separator: str) -> Iterator[list[str]]:
@@ -230,8 +230,9 @@ def _records(
         header = [name.strip(WHITE_SPACE).lower() for name in next(rows, [])]
         places = [next((header.index(name) for name in names if name in header), absent) for names in columns.values()]
         has_columns = all(place != absent or name in optional for name, place in zip(columns, places))
-        yield file_id, 0, has_columns, *[None for _ in places]
-        for record_no, row in enumerate(rows, start=records_before + 1):
+        if not records_before:
+            yield file_id, 0, has_columns, *[None for _ in places]
+        for record_no, row in enumerate(rows, start=records_before or 1):
             if len(row) <= len(header):
                 yield file_id, record_no, has_columns, *[row[i] if i < len(row) else None for i in places]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +31,20 @@ REQUIRED_COLUMNS = (
     "pts_1",
     "pts_2",
 )
+# What only a match that was played can have.
+RESULT_COLUMNS = ("winner", "score", "odd_1", "odd_2")
 # Headers of the widespread public match files that differ from the table's column names.
 _HEADER_ALIASES = {"date": "match_date", "round": "round_name"}
 
 
-def read_matches(spark: SparkSession, source: str) -> DataFrame:
+def read_matches(spark: SparkSession, source: str, optional: Sequence[str] = ()) -> DataFrame:
     """The table ``match_results`` if ``source`` holds it, else the CSV file or files there."""
     if has_table(spark, source, "match_results"):
-        return read_table(spark, source, "match_results", spread=True)
-    return read_match_csv(spark, source)
+        return read_table(spark, source, "match_results", optional=optional, spread=True)
+    return read_match_csv(spark, source, optional)
 
 
-def read_match_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_match_csv(spark: SparkSession, path: str, optional: Sequence[str] = ()) -> DataFrame:
     """Read CSV files that share one header, every field declared as text.
 
     Headers match in any case and order. Without ``circuit`` all rows form one circuit, without
@@ -57,7 +60,7 @@ def read_match_csv(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.options(**options, enforceSchema="false").schema(declared).csv(path)
     position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     rows = rows.select("*", position.alias("position")).toDF(*map(_column_name, header), "position")
-    require_columns(rows, REQUIRED_COLUMNS, path)
+    require_columns(rows, [name for name in REQUIRED_COLUMNS if name not in optional], path)
 
     if "match_id" not in rows.columns:
         rows = with_row_numbers(rows, [], ["position"], "match_id")

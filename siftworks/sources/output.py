@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from typing import Any
 
@@ -23,6 +24,13 @@ def read_json_lines(spark: SparkSession, paths: str | list[str], schema: StructT
     return spark.read.schema(schema).options(mode="FAILFAST", **_JSON_OPTIONS).json(paths)
 
 
+def newest_with(spark: SparkSession, folder: str, last_file: str) -> str | None:
+    """The newest run or commit in ``folder``, or else the folder itself, that got as far as writing ``last_file``."""
+    names = [name for name in storage.list_names(spark, folder) if re.fullmatch(r"(run|commit)-\d+", name)]
+    versions = [storage.join(folder, name) for name in sorted(names, key=lambda name: -int(name.split("-")[1]))]
+    return next((path for path in [*versions, folder] if storage.exists(spark, storage.join(path, last_file))), None)
+
+
 class Output:
     """Writes named results under one folder. Existing results are never replaced.
 
@@ -31,7 +39,22 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None, label: str = "run"):
         self.spark = spark
-        self.folder = str(folder) if folder else fresh_folder(spark, label)
+        self.home = self.folder = str(folder) if folder else fresh_folder(spark, label)
+
+    @classmethod
+    def new_run(cls, spark: SparkSession, folder: str | None, label: str) -> Output:
+        """The next of the folders ``run-0000``, ``run-0001`` and so on in a job's folder.
+
+        A job can so be retried or repeated in one place without touching what earlier runs wrote.
+        """
+        run = cls(spark, folder, label)
+        numbers = [int(name[4:]) for name in storage.list_names(spark, run.home) if re.fullmatch(r"run-\d+", name)]
+        run.folder = run.path(f"run-{max(numbers, default=-1) + 1:04d}")
+        return run
+
+    def kept(self, *names: str) -> str:
+        """The path of a store, such as that of the models, which all runs in the job's folder share."""
+        return storage.join(self.home, *names)
 
     def path(self, *names: str) -> str:
         """The path of a result in this folder."""

@@ -83,6 +83,11 @@ def by_key(rows: DataFrame | Rows, *key: str) -> dict[Any, dict]:
     return found
 
 
+def last_run(folder: Path | str) -> Path:
+    """The folder of a job's latest run."""
+    return max(Path(folder).glob("run-*"))
+
+
 def read_json(path: Path | str) -> Any:
     """The content of a JSON report."""
     return json.loads(Path(path).read_text("utf-8"))

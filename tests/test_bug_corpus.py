@@ -14,6 +14,7 @@ from tests.support import (
     by_key,
     deliver,
     job_name,
+    last_run,
     numbered,
     read_json,
     read_json_lines,
@@ -81,8 +82,8 @@ def test_job_agrees_with_sql(spark, data_dir, job, sql):
 def test_split_is_written_as_two_folders_with_their_counts(spark, data_dir, reports, tmp_path):
     assert_matches_sql(corpus.bug_split(spark, data_dir, str(tmp_path)), duckdb_sql.SPLIT_REPORTS, data_dir)
     for split, count in Counter(row["split"] for row in reports).items():
-        assert len(read_json_lines(tmp_path / "reports" / f"split={split}")) == count
-        assert read_json(tmp_path / "counts.json")[split] == count
+        assert len(read_json_lines(last_run(tmp_path) / "reports" / f"split={split}")) == count
+        assert read_json(last_run(tmp_path) / "counts.json")[split] == count
     assert_same_rows(corpus.stored_corpus(spark, str(tmp_path)), reports)
     from_store = quality.bug_label_distribution(spark, "", corpus_dir=str(tmp_path))
     assert_matches_sql(from_store, duckdb_sql.LABEL_DISTRIBUTION, data_dir)
@@ -91,8 +92,8 @@ def test_split_is_written_as_two_folders_with_their_counts(spark, data_dir, repo
 def test_expectation_suite_writes_one_summary_line_per_rule(spark, data_dir, tmp_path):
     results = quality.bug_expectation_suite(spark, data_dir, str(tmp_path))
     assert_matches_sql(results, duckdb_sql.EXPECTATION_RESULTS, data_dir)
-    summary = (tmp_path / "summary.md").read_text()
-    assert summary.count("\n- ") == len(read_json(tmp_path / "results.json")["rules"]) == 12
+    summary = (last_run(tmp_path) / "summary.md").read_text()
+    assert summary.count("\n- ") == len(read_json(last_run(tmp_path) / "results.json")["rules"]) == 12
     assert "FAIL: `not_null` on `bug_id`" in summary
 
 
@@ -133,7 +134,7 @@ def test_checks_cope_with_an_empty_test_split(spark, tmp_path):
     data_dir = deliver(tmp_path, bug_reports=twins)
     assert_matches_sql(quality.bug_train_test_checks(spark, data_dir), duckdb_sql.SPLIT_COMPARISON, data_dir)
     quality.bug_split_profile(spark, data_dir, str(tmp_path / "out"))
-    assert read_json(tmp_path / "out" / "profile.json")["empty_splits"] == ["test"]
+    assert read_json(last_run(tmp_path / "out") / "profile.json")["empty_splits"] == ["test"]
 
 
 def test_an_empty_table_is_counted_but_cannot_be_split(spark, tmp_path):

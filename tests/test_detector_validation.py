@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from siftworks.plans.images.validation import IOU_THRESHOLDS, detector_validation
-from tests.support import NAN, assert_same_rows, deliver, numbered, read_json_lines
+from tests.support import NAN, assert_same_rows, by_key, deliver, last_run, numbered, read_json_lines
 
-CLASSES = ("Gun", "Knife")
+CLASSES = {"weapon": ["Gun", "Knife"], "person": ["Knife", "Never found", "Gun", "Never marked", None]}
 SIZE = 64
 UNUSABLE_BOXES = [
     None,
@@ -25,7 +25,8 @@ def scenes():
 
     def near(corners):
         moved = [float(value + draw.randint(-3, 3)) for value in corners]
-        return {"label": draw.choice([*CLASSES, "Other"]), "confidence": draw.randint(1, 9) / 10, "coordinates": moved}
+        label = draw.choice(["Gun", "Knife", "Other"])
+        return {"label": label, "confidence": draw.randint(1, 9) / 10, "coordinates": moved}
 
     for _ in range(60):
         origins = [(draw.randrange(40), draw.randrange(40)) for _ in range(draw.randrange(4))]
@@ -43,12 +44,14 @@ def data_dir(spark, scenes, tmp_path_factory):
         return "\n".join([*lines, "0 broken"])
 
     images = [
-        {"annotation": annotation(objects), **{f"{name}_boxes": own + UNUSABLE_BOXES for name, own in boxes.items()}}
+        {"detector": name, "annotation": annotation(objects), "boxes": own + UNUSABLE_BOXES}
         for objects, boxes in scenes
+        for name, own in boxes.items()
     ]
-    left_out = [{**images[0], **change} for change in ({"annotation": None}, {"width": None}, {"file_name": "a.gif"})]
-    rows = numbered("image_id", images + left_out, file_name="a.png", width=SIZE, height=SIZE)
-    return deliver(tmp_path_factory.mktemp("scenes"), image_files=rows)
+    left_out = [{**images[0], **change} for change in ({"annotation": None}, {"width": None})]
+    rows = numbered("image_id", images + left_out, split="val", file_name="a.png", width=SIZE, height=SIZE)
+    classes = [{"detector": name, "class_names": names} for name, names in CLASSES.items()]
+    return deliver(tmp_path_factory.mktemp("scenes"), validation_images=rows, detector_classes=classes)
 
 
 def pixels(corners):
@@ -56,8 +59,12 @@ def pixels(corners):
     return {(x, y) for x in range(min(x1, x2), max(x1, x2)) for y in range(min(y1, y2), max(y1, y2))}
 
 
-def matched_one_by_one(scenes, threshold, object_label, box_label):
-    outcomes = defaultdict(list)
+def label_of(detector, number):
+    return dict(enumerate(CLASSES[detector])).get(number)
+
+
+def matched_one_by_one(scenes, threshold):
+    outcomes = defaultdict(list, {(name, label): [] for name in CLASSES for label in CLASSES[name] if label})
     for objects, boxes in scenes:
         for detector, own in boxes.items():
             found = set()
@@ -66,40 +73,38 @@ def matched_one_by_one(scenes, threshold, object_label, box_label):
                 overlaps = [
                     (len(covered & pixels(corners)) / len(covered | pixels(corners)), place)
                     for place, (number, corners) in enumerate(objects)
-                    if object_label(number) == box_label(box)
+                    if label_of(detector, number) == box["label"]
                 ]
                 iou, place = max(overlaps, default=(0, None))
-                outcomes[detector, box_label(box)].append((box["confidence"], iou >= threshold and place not in found))
+                outcomes[detector, box["label"]].append((box["confidence"], iou >= threshold and place not in found))
                 found.update([place] if iou >= threshold else [])
     return outcomes
 
 
-@pytest.mark.parametrize("class_names", [None, ",".join(CLASSES)])
-def test_metrics_equal_those_of_matching_one_by_one(spark, scenes, data_dir, tmp_path, class_names):
-    def object_label(number):
-        return dict(enumerate(CLASSES)).get(number) if class_names else "any"
-
-    def box_label(box):
-        return box["label"] if class_names else "any"
-
-    marked, expected = Counter(object_label(number) for objects, _ in scenes for number, _ in objects), []
+def test_metrics_equal_those_of_matching_one_by_one(spark, scenes, data_dir, tmp_path):
+    numbers, expected = [number for objects, _ in scenes for number, _ in objects], []
+    marked = Counter((name, label_of(name, number)) for name in CLASSES for number in numbers)
     for threshold in IOU_THRESHOLDS:
-        for (detector, label), own in matched_one_by_one(scenes, threshold, object_label, box_label).items():
+        for (detector, label), own in matched_one_by_one(scenes, threshold).items():
             above = [[hit for other, hit in own if other >= confidence] for confidence, is_hit in own if is_hit]
-            n_objects, precisions = marked[label], [sum(hits) / len(hits) for hits in above]
+            n_objects, precisions = marked[detector, label], [sum(hits) / len(hits) for hits in above]
             expected.append(
                 {
                     "detector": detector,
+                    "split": "val",
                     "label": label,
                     "iou_threshold": threshold,
                     "n_objects": n_objects,
                     "n_boxes": len(own),
                     "n_hits": len(above),
-                    "precision": len(above) / len(own),
+                    "precision": len(above) / len(own) if own else None,
                     "recall": len(above) / n_objects if n_objects else None,
                     "average_precision": sum(precisions) / n_objects if n_objects else None,
                 }
             )
-    assert_same_rows(detector_validation(spark, data_dir, str(tmp_path), class_names=class_names), expected)
-    means = read_json_lines(tmp_path / "mean_average_precision")
-    assert len(means) == 2 and all(0 < row["map_50_95"] < row["map_50"] for row in means)
+    assert_same_rows(detector_validation(spark, data_dir, str(tmp_path)), expected)
+
+    means = by_key(read_json_lines(last_run(tmp_path) / "mean_average_precision"), "detector")
+    own = [row["average_precision"] for row in expected if row["detector"] == "person" and row["n_objects"]]
+    assert own[1] == 0 and means["person"]["map_50"] == pytest.approx(sum(own[:3]) / 3)
+    assert means["person"]["map_50_95"] == pytest.approx(sum(own) / 30)

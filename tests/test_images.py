@@ -15,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     by_key,
     deliver,
+    last_run,
     numbered,
     records,
     sample_rows,
@@ -58,7 +59,7 @@ def test_detection_filter_agrees_with_sql(spark, data_dir):
 def test_contexts_agree_with_sql_and_are_written_as_csv(spark, data_dir, tmp_path):
     contexts = detections.image_context(spark, data_dir, str(tmp_path / "new"))
     assert_matches_sql(contexts, duckdb_sql.IMAGE_CONTEXTS, data_dir)
-    parts = (tmp_path / "new" / "contexts").glob("*.csv")
+    parts = (last_run(tmp_path / "new") / "contexts").glob("*.csv")
     written = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert_same_rows(contexts.select("file_name", "context"), written)
 
@@ -118,4 +119,5 @@ def test_detectors_run_over_a_folder_and_feed_the_other_jobs(spark, tmp_path):
     assert {name: row["n_boxes"] for name, row in found.items()} == {"a b.JPG": 1, "unreadable.png": 0}
     picture, (frame, caption) = ElementTree.fromstring(found["a b.JPG"]["svg"])
     assert (picture.get("href"), frame.get("width"), caption.text) == ("a%20b.JPG", "29", "Gun (0.90)")
-    assert by_key(detections.image_context(spark, output_dir), "file_name")["a b.JPG"]["context"] == "Terroristico"
+    contexts = detections.image_context(spark, str(last_run(output_dir)))
+    assert by_key(contexts, "file_name")["a b.JPG"]["context"] == "Terroristico"

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from siftworks.catalog import all_jobs
+from siftworks.session import overridden
 from tests.support import sample_dir
 
 
@@ -30,6 +31,14 @@ def test_row_by_row_jobs_do_not_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
+@pytest.mark.parametrize("name", ["identity_term_counts", "rewrite_embedding_match"])
+def test_words_are_not_shuffled_to_meet_the_lexicon(spark, plan_of, name):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(name)
+    key = "phrase" if name == "identity_term_counts" else "term"
+    assert "BroadcastHashJoin" in plan and f"hashpartitioning({key}" not in plan
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     plan = plan_of("score_calibration")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(prob,0.0\).*In\(truth", plan)

@@ -13,6 +13,7 @@ from tests.support import (
     assert_same_rows,
     by_key,
     deliver,
+    last_run,
     numbered,
     read_json_lines,
     records,
@@ -76,13 +77,13 @@ def test_requests_get_the_code_of_the_first_failed_rule(spark, data_dir, request
     found = analysis.analysis_request_validation(spark, data_dir, str(tmp_path))
     expected = [{"request_id": key, **{name: row[name] for name in found.columns[1:]}} for key, row in requests.items()]
     assert_same_rows(found, expected)
-    rejected = spark.read.parquet(str(tmp_path / "requests" / "verdict=rejected"))
+    rejected = spark.read.parquet(str(last_run(tmp_path) / "requests" / "verdict=rejected"))
     assert rejected.count() == sum(row["error_code"] != 0 for row in expected)
 
 
 def test_classifiers_are_accurate_on_held_out_pairs(training):
     folder, rows = training
-    reported = by_key(read_json_lines(folder / "class_report"), "lang", "model", "label")
+    reported = by_key(read_json_lines(last_run(folder) / "class_report"), "lang", "model", "label")
     assert all(0.5 <= row["score"] <= 1 and 0.5 <= row["score_multi"] <= 1 for row in rows)
     for lang in ("en", "it"):
         test = [row for row in rows if (row["lang"], row["split"]) == (lang, "test")]

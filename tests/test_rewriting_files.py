@@ -16,6 +16,7 @@ from tests.support import (
     assert_same_rows,
     deliver,
     file_rows,
+    last_run,
     lines_of,
     read_json,
     read_json_lines,
@@ -144,7 +145,7 @@ def test_pairs_are_loaded_from_any_encoding_and_shape(spark, data_dir, tmp_path)
                 copies[file["file_id"], *pair] += 1
     found = files.pair_files_load(spark, data_dir, str(tmp_path))
     assert_same_rows(found, [dict(zip(found.columns, (*key, count))) for key, count in copies.items()])
-    reported = {row["file_name"] for row in read_json_lines(tmp_path / "files_without_columns")}
+    reported = {row["file_name"] for row in read_json_lines(last_run(tmp_path) / "files_without_columns")}
     assert reported & ODD_PAIR_FILES.keys() == {"empty.csv", "unnamed.csv"}
 
 
@@ -152,10 +153,10 @@ def test_lines_are_repaired_or_quarantined(spark, data_dir, tmp_path):
     expected = [row for file in delivered(data_dir, "pairs", ".jsonl") for row in repaired_lines(file)]
     assert_same_rows(files.pair_jsonl_repair(spark, data_dir, str(tmp_path)), expected)
     bad = {(row["file_id"], row["line_no"]) for row in expected if row["status"] == "bad"}
-    quarantined = read_json_lines(tmp_path / "quarantine")
+    quarantined = read_json_lines(last_run(tmp_path) / "quarantine")
     assert {(row["file_id"], row["line_no"]) for row in quarantined if row["error"] and row["text"]} == bad
-    assert len(read_json_lines(tmp_path / "records")) == read_json(tmp_path / "counts.json")["kept"]
-    assert read_json(tmp_path / "counts.json")["kept"] == len(expected) - len(bad)
+    assert len(read_json_lines(last_run(tmp_path) / "records")) == read_json(last_run(tmp_path) / "counts.json")["kept"]
+    assert read_json(last_run(tmp_path) / "counts.json")["kept"] == len(expected) - len(bad)
 
 
 def test_corrupt_logs_are_set_aside_byte_for_byte(spark, data_dir, tmp_path):
@@ -163,7 +164,7 @@ def test_corrupt_logs_are_set_aside_byte_for_byte(spark, data_dir, tmp_path):
     expected = [row for file in logs for row in log_entries(file)]
     assert_same_rows(feedback.feedback_log_recovery(spark, data_dir, str(tmp_path)), expected)
     corrupt = [file for file in logs if next(log_entries(file))["status"] == "corrupt"]
-    assert_same_rows(table_rows(tmp_path / "quarantine", "source_files"), corrupt)
+    assert_same_rows(table_rows(last_run(tmp_path) / "quarantine", "source_files"), corrupt)
 
 
 def test_logs_are_read_from_a_folder_even_if_they_are_empty(spark, tmp_path):

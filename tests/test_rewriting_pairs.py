@@ -15,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     by_key,
     deliver,
+    last_run,
     numbered,
     read_json,
     read_json_lines,
@@ -63,8 +64,8 @@ def test_exports_read_back_unchanged_even_from_padded_headers(spark, data_dir, t
     table.toDF(*[f" {name} " for name in table.columns]).write.parquet(str(tmp_path / "rewrite_pairs.parquet"))
     exported = pairs.pair_dedup_export(spark, str(tmp_path), str(tmp_path))
     assert_matches_sql(exported, duckdb_sql.FIRST_REWRITES, data_dir)
-    assert_same_rows(exported, read_json_lines(tmp_path / "pairs_json"))
-    texts = [part.read_bytes().decode() for part in (tmp_path / "pairs_csv").glob("*.csv")]
+    assert_same_rows(exported, read_json_lines(last_run(tmp_path) / "pairs_json"))
+    texts = [part.read_bytes().decode() for part in (last_run(tmp_path) / "pairs_csv").glob("*.csv")]
     assert all(text.startswith("﻿pair_id;") for text in texts)
     written = [row for text in texts for row in csv.DictReader(io.StringIO(text[1:], newline=""), delimiter=";")]
     assert_same_rows(written, [{k: "" if v is None else str(v) for k, v in row.items()} for row in records(exported)])
@@ -90,7 +91,7 @@ def test_dataset_has_exact_shares_and_keeps_test_pairs_whole(spark, data_dir, sh
     for lang, n_pairs in Counter(key[0] for key in distinct).items():
         assert sizes[lang, "test"] == 2 * math.ceil(n_pairs / 5)
         assert sizes[lang, "validation"] == math.ceil((2 * n_pairs - sizes[lang, "test"]) / 10)
-    assert sum(read_json(tmp_path / "out" / "label_counts.json").values()) == len(rows)
+    assert sum(read_json(last_run(tmp_path / "out") / "label_counts.json").values()) == len(rows)
     assert_same_rows(pairs.pair_classification_dataset(spark, deliver(tmp_path, rewrite_pairs=sheet[::-1])), rows)
 
 
@@ -114,7 +115,7 @@ def test_a_single_pair_leaves_nothing_to_train_on(spark, tmp_path):
 
 def test_learnt_replacements_beat_leaving_held_out_sentences_alone(spark, data_dir, tmp_path):
     generation.rewrite_generation(spark, data_dir, str(tmp_path))
-    scores = by_key(read_json_lines(tmp_path / "validation_bleu"), "lang", "system")
+    scores = by_key(read_json_lines(last_run(tmp_path) / "validation_bleu"), "lang", "system")
     for lang in ("en", "it"):
         assert scores[lang, "rewriter"]["bleu"] > scores[lang, "unchanged"]["bleu"]
 

@@ -128,6 +128,9 @@ def test_registry_keeps_the_models_that_a_later_run_lacks(spark, tmp_path):
         registry = probabilities.metric_registry_upsert(spark, data_dir, str(tmp_path / "registry"))
         return {row.model_name: (row.run_no, row.tp) for row in registry.collect()}
 
-    apply("first", [{"model_name": name, "run_no": 1, "prob": 0.9} for name in "ab"])
+    first = [{"model_name": name, "run_no": 1, "prob": 0.9} for name in "ab"]
+    apply("first", first)
     later = [{"model_name": "a", "run_no": 2, "prob": 0.5}]
     assert apply("second", later) == apply("second again", later) == {"a": (2, 0), "b": (1, 1)}
+    assert apply("first again", first) == {"a": (2, 0), "b": (1, 1)}
+    assert apply("second rescored", [{**later[0], "prob": 0.9}]) == {"a": (2, 1), "b": (1, 1)}

@@ -3,11 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from siftworks.errors import InputError
+from siftworks.models import softmax, text
 from siftworks.models.text import Features, Logistic, NaiveBayes, TextClassifier
 from tests.support import records
 
@@ -26,28 +29,56 @@ def predicted(model, examples):
     return records(model.with_prediction(examples, F.col("text"), "found").sort("id"))
 
 
-def test_logistic_fit_agrees_with_mllib_on_the_same_features(spark, examples):
-    rows = predicted(TextClassifier.fit(examples, Features(100, longest_run=1), Logistic(c=3.0)), examples)
+@pytest.mark.parametrize(
+    "learner",
+    [Logistic(c=3.0), Logistic(penalty=1e-5, balanced=True), Logistic(1, 1e-5, balanced=True, one_against_rest=True)],
+    ids=["plain", "balanced", "against the rest"],
+)
+def test_logistic_fit_agrees_with_mllib_on_the_same_features(spark, examples, learner, monkeypatch):
+    monkeypatch.setattr(softmax, "_BATCH_BYTES", 2 * 4 * len(WORDS))
+    model = TextClassifier.fit(examples, Features(longest_run=1), learner)
+    rows = predicted(model, examples)
     tf = np.array([[row["text"].split().count(word) for word in WORDS] for row in rows])
-    weights = (tf > 0) * (1 + np.log(np.maximum(tf, 1))) * (1 + np.log(301 / (1 + (tf > 0).sum(axis=0))))
-    vectors = [Vectors.dense(vector / np.linalg.norm(vector)) for vector in weights]
-    table = spark.createDataFrame([(int(row["label"]), v) for row, v in zip(rows, vectors)], ["label", "features"])
-    fitted = LogisticRegression(regParam=1 / (3 * 300), standardization=False).fit(table.coalesce(1))
-    expected = [max(fitted.predictProbability(vector)) for vector in vectors]
-    assert [row["found"]["probability"] for row in rows] == pytest.approx(expected, abs=0.02)
+    tfidf = (tf > 0) * (1 + np.log(np.maximum(tf, 1))) * (1 + np.log(301 / (1 + (tf > 0).sum(axis=0))))
+    vectors = tfidf / np.linalg.norm(tfidf, axis=1, keepdims=True)
+    labels = np.array([int(row["label"]) for row in rows])
+    weights = 1 / np.bincount(labels)[labels] if learner.balanced else np.ones(300)
+
+    def probabilities(targets):
+        table = pa.table({"label": targets, "weight": weights, "features": list(vectors)})
+        table = spark.createDataFrame(table).coalesce(1).withColumn("features", array_to_vector("features"))
+        penalty = learner.penalty or 1 / (3 * 300)
+        fitted = LogisticRegression(regParam=penalty, standardization=False, weightCol="weight", tol=1e-12).fit(table)
+        odds = np.exp(vectors @ fitted.coefficientMatrix.toArray().T + fitted.interceptVector.toArray())
+        return odds / (odds.sum(axis=1, keepdims=True) + (fitted.numClasses == 2))
+
+    if learner.one_against_rest:
+        expected = np.column_stack([probabilities((labels == label).astype(int)) for label in range(3)])
+    else:
+        expected = probabilities(labels)
+    assert model.converged
+    assert [row["found"]["probability"] for row in rows] == pytest.approx(expected.max(1) / expected.sum(1), abs=1e-3)
+
+
+def test_a_fit_that_is_cut_short_says_so_and_a_model_too_large_stops(examples, monkeypatch):
+    assert not TextClassifier.fit(examples, Features(), Logistic(max_iterations=2)).converged
+    assert text.MAX_MODEL_BYTES > 400 * 200_000 * 5
+    monkeypatch.setattr(text, "MAX_MODEL_BYTES", 600)
+    with pytest.raises(InputError, match="room for 10 terms"):
+        TextClassifier.fit(examples, Features(), NaiveBayes())
 
 
 @pytest.mark.parametrize(
-    ("features", "learner", "max_coefficients"),
+    ("features", "learner"),
     [
-        (Features(100, longest_run=1), NaiveBayes(), 10**6),
-        (Features(100, character_run=3), Logistic(balanced=True), 10**6),
-        (Features(1000), Logistic(c=3.0), 150),
+        (Features(100, longest_run=1), NaiveBayes()),
+        (Features(100, character_run=3), Logistic(balanced=True)),
+        (Features(), Logistic(c=3.0, one_against_rest=True)),
     ],
 )
-def test_every_form_learns_and_survives_saving(spark, examples, tmp_path, features, learner, max_coefficients):
-    model = TextClassifier.fit(examples.where("id >= 100"), features, learner, max_coefficients=max_coefficients)
-    assert model.coefficients.size <= max_coefficients
+def test_every_form_learns_and_survives_saving(spark, examples, tmp_path, features, learner):
+    model = TextClassifier.fit(examples.where("id >= 100"), features, learner)
+    assert model.coefficients.shape == (3, len(model.vocabulary))
     held_out = predicted(model, examples.where("id < 100"))
     assert sum(row["found"]["label"] == row["label"] for row in held_out) >= 75
     model.save(str(tmp_path / "model"))

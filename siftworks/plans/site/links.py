@@ -56,7 +56,7 @@ def allowlist_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Maintain the stored list of trusted domains; additions of listed domains are reported as refused."""
-    actions = read_actions(spark, data_dir, ["add_domain", "remove_domain"]).dropna(subset="url")
+    actions = read_actions(spark, data_dir, ["add_domain", "remove_domain"], "url").dropna(subset="url")
     folder = Output(spark, output_dir, "allowlist").folder
     return replay(actions, folder, _merge_allowlist, batches).table("allowlist", _ALLOWLIST)
 
@@ -66,7 +66,7 @@ def with_trust(links: DataFrame, allowlist: DataFrame) -> DataFrame:
 
     The allowlist has no url twice; it may come from any source, such as a database table.
     """
-    listed = allowlist.select(F.col("url").alias("domain"), F.lit(True).alias("trusted"))
+    listed = broadcast_if_small(allowlist.select(F.col("url").alias("domain"), F.lit(True).alias("trusted")))
     return links.withColumn("domain", site_root(F.col("url"))).join(listed, "domain", "left").fillna({"trusted": False})
 
 
@@ -89,11 +89,11 @@ def link_verification(
         tables.store.require_facts("list of trusted domains")
         allowlist = tables.table("allowlist", _ALLOWLIST)
     elif database_url:
-        listed = read_database_table(spark, database_url, database_table)
-        allowlist = broadcast_if_small(listed.select("url").distinct())
+        allowlist = read_database_table(spark, database_url, database_table).select("url").distinct()
     else:
         allowlist = allowlist_merge(spark, data_dir, batches=1)
-    return with_trust(read_actions(spark, data_dir, ["check_link"]), allowlist).select("action_id", "domain", "trusted")
+    links = read_actions(spark, data_dir, ["check_link"], "url")
+    return with_trust(links, allowlist).select("action_id", "domain", "trusted")
 
 
 def _merge_moderation(tables: StoredTables, batch: DataFrame, output: Output) -> Facts:
@@ -122,7 +122,7 @@ def moderation_lists(
     The three tables change in one commit, so a link moves to the blacklist wholly or not at all.
     """
     types = ["report_url", "dismiss_url", *_APPENDING_ACTIONS.values()]
-    actions = read_actions(spark, data_dir, types).dropna(subset="url")
+    actions = read_actions(spark, data_dir, types, "url").dropna(subset="url")
     tables = replay(actions, Output(spark, output_dir, "moderation").folder, _merge_moderation, batches)
     lists = {name: tables.log(name, _ENTRIES) for name in _APPENDING_ACTIONS}
     lists["queue"] = tables.table("queue", _ENTRIES)

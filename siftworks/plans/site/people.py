@@ -17,6 +17,7 @@ from siftworks.session import concurrently, materialize
 from siftworks.sources.commits import Facts
 from siftworks.sources.output import Output
 
+_FIELDS = ("person_name", "email", "subject", "message")
 _POSITION = "struct<ts: timestamp_ntz, action_id: bigint>"
 _FORMS = f"""
     form_id bigint,
@@ -33,7 +34,7 @@ def _merge_forms(tables: StoredTables, batch: DataFrame, output: Output) -> Fact
     when = position().alias("position")
     changes = batch.select(
         "form_id",
-        F.when(_is("submit_form"), F.struct(when, "person_name", "email", "subject", "message")).alias("submission"),
+        F.when(_is("submit_form"), F.struct(when, *_FIELDS)).alias("submission"),
         F.when(_is("answer_form") & F.col("message").isNotNull(), F.struct(when, "message")).alias("answer"),
     )
     # The first submission stands, and so does the last answer unless it came before the form.
@@ -55,11 +56,12 @@ def contact_form_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Maintain the table of contact forms with their answers, and report how many are pending."""
-    actions = read_actions(spark, data_dir, ["submit_form", "answer_form"]).dropna(subset="form_id")
+    types = ["submit_form", "answer_form"]
+    actions = read_actions(spark, data_dir, types, "form_id", *_FIELDS).dropna(subset="form_id")
     tables = replay(actions, Output(spark, output_dir, "contact-forms").folder, _merge_forms, batches)
     return tables.table("forms", _FORMS).select(
         "form_id",
-        *[f"submission.{name}" for name in ("person_name", "email", "subject", "message")],
+        *[f"submission.{name}" for name in _FIELDS],
         F.col("answer.message").alias("answer"),
         F.col("answer.position.ts").alias("answered_at"),
         F.col("answer").isNull().alias("pending"),
@@ -81,7 +83,7 @@ def _with_deletion_time(registrations: DataFrame, deletions: DataFrame) -> DataF
 
 
 def _merge_accounts(tables: StoredTables, batch: DataFrame, output: Output) -> Facts:
-    batch = batch.withColumns({"email_hash": email_hash(F.col("email")), "registered_at": F.col("ts")})
+    batch = batch.withColumn("registered_at", F.col("ts"))
     stored = tables.table("accounts", _ACCOUNTS)
     # Stored accounts take part as the earliest registrations of their phones.
     candidates = stored.unionByName(batch.where(_is("register")).select(stored.columns))
@@ -112,10 +114,11 @@ def account_merge(
 
     Registrations of a phone that is taken are reported as refused.
     """
-    actions = read_actions(spark, data_dir, ["register", "delete_profile"]).where(
+    actions = read_actions(spark, data_dir, ["register", "delete_profile"], "person_name", "email", "phone").where(
         F.col("email").isNotNull() & (_is("delete_profile") | F.col("phone").isNotNull())
     )
-    tables = replay(actions, Output(spark, output_dir, "accounts").folder, _merge_accounts, batches)
+    hashed = actions.withColumn("email_hash", email_hash(F.col("email"))).drop("email")
+    tables = replay(hashed, Output(spark, output_dir, "accounts").folder, _merge_accounts, batches)
     return tables.table("accounts", _ACCOUNTS)
 
 

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftworks.operators.frames import empty, fetch
+from siftworks.operators.frames import empty, fetch, materialize_counted
+from siftworks.session import concurrently
 from siftworks.sources.commits import Commits, Facts
 from siftworks.sources.output import Output
 from siftworks.sources.tables import read_table
@@ -18,6 +19,8 @@ log = logging.getLogger("siftworks")
 
 DEFAULT_BATCHES = 3
 
+_ACTIONS = "actions"
+
 
 @dataclass(frozen=True)
 class StoredTables:
@@ -51,36 +54,46 @@ def position(ts: Column | str = "ts", action_id: Column | str = "action_id") ->
     return F.named_struct(F.lit("ts"), ts, F.lit("action_id"), action_id)
 
 
-def read_actions(spark: SparkSession, data_dir: str, action_types: Sequence[str]) -> DataFrame:
-    """The logged actions of some types."""
-    return read_table(spark, data_dir, "site_actions").where(F.col("action_type").isin(*action_types))
+def read_actions(spark: SparkSession, data_dir: str, action_types: Sequence[str], *columns: str) -> DataFrame:
+    """The logged actions of some types, with their id, time, type and the given columns."""
+    actions = read_table(spark, data_dir, "site_actions").where(F.col("action_type").isin(*action_types))
+    return actions.select("action_id", "ts", "action_type", *columns)
 
 
 def replay(actions: DataFrame, folder: str, merge: Merge, batches: int = DEFAULT_BATCHES) -> StoredTables:
     """Bring the tables in ``folder`` up to date, cutting the new actions into ``batches`` spans of time.
 
-    ``merge`` writes what a batch makes of the tables. Its files and the position reached are one
-    commit, so a stopped run resumes behind the last finished batch. If an action has meanwhile
-    arrived that belongs before that position, the tables are rebuilt from the start of the log.
+    ``merge`` writes what a batch makes of the tables. Its files, its actions and the position reached are
+    one commit, so a stopped run resumes behind the last finished batch. ``actions`` may be the whole log, a
+    pruned one or only new entries: those already applied are known by their id. Only if a new one belongs
+    before the position reached are the tables rebuilt, from the stored actions and the new, in one commit.
     """
     tables = StoredTables.read(actions.sparkSession, folder)
-    if tables.facts and actions.where(~_after(tables.facts["reached"])).count() != tables.facts["applied"]:
-        log.warning("Late actions precede those already applied in %s; replaying the whole log.", folder)
-        tables = StoredTables(tables.store, {})
-
-    for span in _spans(actions.where(_after(tables.facts.get("reached"))), batches):
-        batch = actions.where(_after(tables.facts.get("reached")) & ~_after(span["reached"]))
+    applied = tables.log(_ACTIONS, actions.schema.toDDL())
+    unseen = actions.dropDuplicates(["action_id"]).join(applied.select("action_id"), "action_id", "left_anti")
+    pending, seen = materialize_counted(unseen, late=F.count_if(~_after(tables.facts.get("reached"))))
+    if seen["late"]:
+        log.warning("%d late actions precede those already applied in %s; rebuilding.", seen["late"], folder)
+        tables, pending, batches = StoredTables(tables.store, {}), pending.unionByName(applied), 1
+
+    for span in _spans(pending, batches):
+        batch = pending.where(_after(tables.facts.get("reached")) & ~_after(span["reached"]))
         progress = {
             "reached": span["reached"],
             "applied": tables.facts.get("applied", 0) + span["count"],
             "first_commit": tables.facts.get("first_commit", tables.store.next_number()),
         }
-        tables.store.commit(lambda output: {**merge(tables, batch, output), **progress})
+        tables.store.commit(lambda output: {**_apply(merge, tables, batch, output), **progress})
         tables = StoredTables.read(actions.sparkSession, folder)
         log.info("%s: %s", folder, tables.facts)
     return tables
 
 
+def _apply(merge: Merge, tables: StoredTables, batch: DataFrame, output: Output) -> Facts:
+    steps = [lambda: merge(tables, batch, output), lambda: output.parquet(batch, _ACTIONS)]
+    return concurrently(output.spark, steps)[0]
+
+
 def _after(reached: dict | None) -> Column:
     if reached is None:
         return F.lit(True)

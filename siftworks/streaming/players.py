@@ -6,14 +6,15 @@ the batch jobs. A stateful operator would instead have to hold a whole circuit u
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftworks.catalog import job
 from siftworks.operators import history, ratings
+from siftworks.operators.frames import broadcast_if_small, materialize_counted
 from siftworks.operators.history import PLAYER, RECORD
 from siftworks.plans.matches.features import in_playing_order, parse_matches
-from siftworks.session import concurrently, materialize
+from siftworks.session import concurrently, for_each, materialize
 from siftworks.sources.commits import Commits, Facts
 from siftworks.sources.output import Output
 from siftworks.sources.tables import stream_table
@@ -22,10 +23,33 @@ from siftworks.streaming.runner import Pace, run
 _PLAYERS = """
     circuit string, player string, n_decided bigint, recent string, streak bigint, elo double,
     last_date date"""
+_PLACES = "circuit string, reached struct<match_date: date, is_unnamed: boolean, tournament: string, match_id: bigint>"
+
+
+def _place() -> Column:
+    """Where a match stands in the playing order of its circuit."""
+    return F.struct("match_date", F.col("tournament").isNull().alias("is_unnamed"), "tournament", "match_id")
+
+
+def _admit(batch: DataFrame, store: Commits, pending: Output) -> tuple[DataFrame, int]:
+    """The matches that come after all that their circuit has played, and the number of the others."""
+    places = store.current("circuits", _PLACES)
+    placed = batch.dropDuplicates(["match_id"]).join(broadcast_if_small(places), "circuit", "left")
+    checked, seen = materialize_counted(
+        placed.withColumn("is_stale", (_place() <= F.col("reached")).eqNullSafe(True)), stale=F.count_if("is_stale")
+    )
+    reached = checked.select("circuit", _place().alias("reached")).unionByName(places)
+    tables = {
+        "circuits": reached.groupBy("circuit").agg(F.max("reached").alias("reached")),
+        "quarantine": checked.where("is_stale").select(batch.columns),
+    }
+    for_each(pending.spark, lambda name: pending.parquet(tables[name], name), tables)
+    return checked.where(~F.col("is_stale")), seen["stale"]
 
 
 def _apply_results(batch: DataFrame, store: Commits, pending: Output) -> Facts:
-    matches = in_playing_order(batch, ("player_1", "player_2", "target", "decided", "k_factor"))
+    admitted, n_stale = _admit(batch, store, pending)
+    matches = in_playing_order(admitted, ("player_1", "player_2", "target", "decided", "k_factor"))
     known = store.current("players", _PLAYERS)
     rated, form, records = concurrently(
         pending.spark,
@@ -51,7 +75,7 @@ def _apply_results(batch: DataFrame, store: Commits, pending: Output) -> Facts:
             lambda: pending.parquet(players.select(*PLAYER, *RECORD, "elo", "last_date"), "players"),
         ],
     )
-    return {}
+    return {"quarantined": n_stale}
 
 
 @job
@@ -61,7 +85,8 @@ def player_state_stream(
     """Keep every player's rating, form and streak up to date as files are added to ``match_results``.
 
     A circuit's matches must arrive in playing order from one micro-batch to the next; within one
-    their order is free. Each commit also appends what both players had before each of its matches.
+    their order is free. A match that comes again or too late changes nothing, and is kept in its commit's
+    ``quarantine``. Each commit also appends what both players had before each of its matches.
     """
     feed = stream_table(spark, data_dir, "match_results", files_per_batch=pace.files_per_batch)
     store = run(parse_matches(feed), Output(spark, output_dir, "player-state"), _apply_results, pace)

@@ -37,7 +37,8 @@ class Pace:
 
     ``files_per_batch`` bounds a micro-batch, and ``every`` (such as '10 seconds') keeps the stream
     running. Request ids are remembered for good, so that a repeat is dropped however late it
-    comes; ``forget_after`` (such as '3 days') bounds that state, and drops rows later than that.
+    comes. ``forget_after`` (such as '3 days') bounds that state: an id is forgotten that long after it
+    arrived, and a repeat that comes later still counts again. No request is ever dropped for being late.
     """
 
     files_per_batch: int | None = 1000
@@ -51,10 +52,10 @@ def request_stream(spark: SparkSession, data_dir: str, wanted: Column, pace: Pac
     if pace.forget_after is None:
         return requests.dropDuplicates(["request_id"])
     return (
-        requests.withColumn("event_time", F.col("ts").cast("timestamp"))
-        .withWatermark("event_time", pace.forget_after)
+        requests.withColumn("arrival", F.current_timestamp())
+        .withWatermark("arrival", pace.forget_after)
         .dropDuplicatesWithinWatermark(["request_id"])
-        .drop("event_time")
+        .drop("arrival")
     )
 
 

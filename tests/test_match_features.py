@@ -175,6 +175,21 @@ def test_matrix_is_imputed_and_scaled_by_the_training_years(spark, data_dir, mat
     assert_same_rows(matrix.match_model_matrix(spark, data_dir, features_dir=folder), expected)
 
 
+def test_the_table_can_use_monthly_ratings(spark, data_dir, matches, stored_table):
+    months = defaultdict(list)
+    for row in replayed_months(matches):
+        months[row["circuit"], row["player"]].append(row)
+
+    def rating(player, day):
+        earlier = [row["rating_after"] for row in months[player] if row["month_start"] < day.replace(day=1)]
+        return earlier[-1] if earlier else 1500.0
+
+    rated = {match["match_id"]: [rating(side, match["match_date"]) for side in sides(match)] for match in matches}
+    changes = {key: {"elo_1": a, "elo_2": b, "elo_diff": a - b} for key, (a, b) in rated.items()}
+    expected = [row | changes[row["match_id"]] for row in stored_table[1]]
+    assert_same_rows(features.match_feature_table(spark, data_dir, rating_period="month"), expected)
+
+
 def test_csv_files_give_a_table_that_a_rerun_replaces(spark, tmp_path):
     header = "Date,Tournament,Series,Court,Surface,Round,Player_1,Player_2,Winner,Rank_1,Rank_2,Pts_1,Pts_2".split(",")
 
@@ -196,7 +211,7 @@ def test_player_stream_carries_its_state_across_restarts(spark, data_dir, matche
     feed_dir, output_dir = tmp_path / "feed", tmp_path / "state"
     for is_early in (True, False):
         rows = [row for row in table_rows(data_dir, "match_results") if (row["match_id"] in early) == is_early]
-        player_state_stream(spark, deliver(feed_dir, match_results=rows[::-1]), str(output_dir))
+        player_state_stream(spark, deliver(feed_dir, match_results=rows[::-1] + rows[:9]), str(output_dir))
 
     (before, elo), results, last_date = replayed_ratings(matches), defaultdict(str), {}
     for match in matches:
@@ -208,7 +223,9 @@ def test_player_stream_carries_its_state_across_restarts(spark, data_dir, matche
         | {"last5": own[-5:].count("W") / len(own[-5:]) if own else 0.5, "streak": len(own.split("L")[-1])}
         for key, own in results.items()
     ]
+    deliver(feed_dir, match_results=[ODD_MATCHES[0], ODD_MATCHES[17], {**ODD_MATCHES[0], "match_id": -1}])
     assert_same_rows(player_state_stream(spark, str(feed_dir), str(output_dir)), expected)
+    assert spark.read.parquet(f"{output_dir}/store/commit-*/quarantine").count() == 3
     appended = spark.read.parquet(f"{output_dir}/store/commit-*/before_matches")
     assert_same_rows(appended.select(*before[0]), before)
     form = sql_result(duckdb_sql.FORM_AND_STREAK, data_dir)

@@ -16,10 +16,11 @@ from siftworks.plans.bugs import classifiers
 from siftworks.plans.monitoring import dashboards
 from siftworks.plans.monitoring.latency import request_latency_percentiles
 from siftworks.plans.toxicity.ensemble import Ensemble
+from siftworks.session import overridden
 from siftworks.sources.commits import Commits
 from siftworks.sources.output import Output
 from siftworks.streaming import duckdb_sql, feedback, metrics, scoring
-from siftworks.streaming.runner import Pace, request_stream
+from siftworks.streaming.runner import Pace, read_log, request_stream
 from tests.support import (
     INFINITY,
     NAN,
@@ -148,6 +149,29 @@ def test_totals_survive_snapshots_and_a_bounded_memory_of_ids(spark, tmp_path):
     assert records(totals) == [{"http_method": "POST", "n": 5}]
 
 
+def test_a_snapshot_rewrites_only_the_days_it_touched_and_no_late_request_is_lost(spark, tmp_path):
+    days, output = [1, 20, 20, 20, 1, 25], Output(spark, str(tmp_path / "out"))
+    pace, totals = Pace(forget_after="1 day"), metrics.Totals("window_start timestamp_ntz", "n bigint")
+    for number, day in enumerate(days):
+        request = {**ODD_REQUESTS[4], "request_id": number, "ts": datetime(2025, 3, day)}
+        requests = request_stream(spark, deliver(tmp_path, api_requests=[request]), F.lit(True), pace)
+        ones = requests.select(F.col("ts").alias("window_start"), F.lit(1).cast("long").alias("n"))
+        with overridden(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            found = totals.keep(ones, output, pace, snapshot_every=2)
+        assert {row["window_start"].day: row["n"] for row in records(found)} == Counter(days[: number + 1])
+    assert [path.name for path in (tmp_path / "out").glob("store/commit-*3/days/day=*")] == ["day=2025-03-20"]
+
+
+def test_a_compacted_log_has_the_same_lines_in_fewer_places(spark, tmp_path):
+    store = Commits(spark, str(tmp_path))
+    for number in range(5):
+        store.commit(lambda output: output.text("log/part-0.json", f'{{"n": {number}}}\n'))
+        if number in (1, 3):
+            assert store.compact("log") == 2 and store.compact("log") == 0
+    assert len(store.paths("log")) == 3
+    assert sorted(row.n for row in read_log(store, "log", "n int").collect()) == list(range(5))
+
+
 def test_latency_estimates_stay_within_their_error(spark, data_dir, requests):
     routes = defaultdict(list)
     for request in requests:

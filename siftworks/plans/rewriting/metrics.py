@@ -1,4 +1,4 @@
-"""Scoring the rewriter's first drafts against the rewrites that people wrote, per language."""
+"""Scoring the rewriter's drafts and final rewrites against those that people wrote, per language."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from siftworks.catalog import job
 from siftworks.functions import text
 from siftworks.operators import overlap
+from siftworks.plans.rewriting.drafts import with_final_rewrite
+from siftworks.session import evenly, materialize
 from siftworks.sources.tables import read_table
 
 WORD_VECTOR_SIZE = 16
@@ -20,8 +22,12 @@ def scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("lang", "pair_id", text.or_empty(F.get("drafts", 0)).alias("candidate"))
         .agg(F.count("*").alias("copies"))
     )
+    return drafts.join(_references(spark, data_dir), "pair_id")
+
+
+def _references(spark: SparkSession, data_dir: str) -> DataFrame:
     rewrites = read_table(spark, data_dir, "rewrite_pairs").where(text.has_content("inclusiva"))
-    return drafts.join(rewrites.select("pair_id", F.col("inclusiva").alias("reference")), "pair_id")
+    return rewrites.select("pair_id", F.col("inclusiva").alias("reference"))
 
 
 @job
@@ -41,3 +47,26 @@ def rewrite_embedding_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the drafts by meaning, matching each word to its closest counterpart in the human rewrite."""
     lexicon = read_table(spark, data_dir, "lexicon")
     return overlap.embedding_match(scored_pairs(spark, data_dir), ["lang"], lexicon, WORD_VECTOR_SIZE)
+
+
+@job
+def rewrite_final_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the rewrites that users get, after all passes, by words and by meaning.
+
+    It also counts how often a second or third pass was needed, and how often even that had a defect.
+    """
+    paired = read_table(spark, data_dir, "sentence_outputs").join(_references(spark, data_dir), "pair_id")
+    final = with_final_rewrite(evenly(paired, "output_id")).withColumnRenamed("rewrite", "candidate")
+    pairs = materialize(final.select("lang", "pass_no", "defect", "candidate", "reference", F.lit(1).alias("copies")))
+    counts = pairs.groupBy("lang").agg(
+        F.count("*").alias("n_pairs"),
+        *[F.count_if(F.col("pass_no") == number).alias(f"n_pass_{number}") for number in (2, 3)],
+        F.count("defect").alias("n_defective"),
+    )
+    by_meaning = overlap.embedding_match(pairs, ["lang"], read_table(spark, data_dir, "lexicon"), WORD_VECTOR_SIZE)
+    matches = [F.col(name).alias(f"match_{name}") for name in ("precision", "recall", "f1")]
+    return (
+        counts.join(overlap.rouge(pairs, ["lang"]).drop("n_pairs"), "lang")
+        .join(overlap.bleu(pairs, ["lang"]).select("lang", "bleu"), "lang")
+        .join(by_meaning.select("lang", *matches), "lang")
+    )

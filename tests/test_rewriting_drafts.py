@@ -11,6 +11,7 @@ from tests.support import (
     NAN,
     assert_matches_sql,
     assert_same_rows,
+    by_key,
     deliver,
     job_name,
     numbered,
@@ -136,14 +137,15 @@ def test_every_draft_is_reduced_to_one_sentence(spark, data_dir, outputs):
     assert_same_rows(drafts.generated_text_clean(spark, data_dir), expected)
 
 
-def test_the_first_pass_without_a_defect_is_chosen(spark, data_dir, outputs):
-    def chosen(row):
-        for number in range(3):
-            rewrite = one_sentence(draft(row, number), row["sentence"])
-            if not (found := defect(rewrite, row["sentence"])):
-                break
-        return {"output_id": row["output_id"], "pass_no": number + 1, "rewrite": rewrite, "defect": found}
+def chosen(row):
+    for number in range(3):
+        rewrite = one_sentence(draft(row, number), row["sentence"])
+        if not (found := defect(rewrite, row["sentence"])):
+            break
+    return {"output_id": row["output_id"], "pass_no": number + 1, "rewrite": rewrite, "defect": found}
+
 
+def test_the_first_pass_without_a_defect_is_chosen(spark, data_dir, outputs):
     assert_same_rows(drafts.rewrite_multi_pass(spark, data_dir), list(map(chosen, outputs)))
 
 
@@ -180,3 +182,25 @@ def test_rouge_equals_a_direct_computation(spark, data_dir, outputs):
         for lang, own in scores.items()
     ]
     assert_same_rows(metrics.rewrite_rouge(spark, data_dir), expected)
+
+
+def test_final_rewrites_are_scored_like_first_drafts(spark, data_dir, outputs, tmp_path):
+    tables = {name: table_rows(data_dir, name) for name in ("rewrite_pairs", "lexicon")}
+    finals = [{**row, **chosen(row), "drafts": [chosen(row)["rewrite"]]} for row in outputs]
+    as_drafts = deliver(tmp_path, sentence_outputs=finals, **tables)
+    rouge = by_key(metrics.rewrite_rouge(spark, as_drafts), "lang")
+    bleu = by_key(sql_result(duckdb_sql.CORPUS_BLEU, as_drafts).to_pylist(), "lang")
+    meaning = by_key(sql_result(duckdb_sql.EMBEDDING_MATCH, as_drafts).to_pylist(), "lang")
+    paired = {row["pair_id"] for row in tables["rewrite_pairs"] if squeeze(row["inclusiva"])}
+
+    def expected(lang):
+        own = [row for row in finals if row["lang"] == lang and row["pair_id"] in paired]
+        return {
+            **rouge[lang],
+            **{f"n_pass_{number}": sum(row["pass_no"] == number for row in own) for number in (2, 3)},
+            "n_defective": sum(row["defect"] is not None for row in own),
+            "bleu": bleu[lang]["bleu"],
+            **{f"match_{name}": meaning[lang][name] for name in ("precision", "recall", "f1")},
+        }
+
+    assert_same_rows(metrics.rewrite_final_evaluation(spark, data_dir), list(map(expected, rouge)))

@@ -27,7 +27,7 @@ from siftworks.llm.buffers import (
     utf8,
     values_of,
 )
-from siftworks.session import materialize
+from siftworks.operators.frames import broadcast_if_small
 
 N_BUCKETS = 10_000
 THRESHOLD = -0.25
@@ -37,7 +37,6 @@ WINDOW_WORDS = 5
 
 _SYMBOLS = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _CHARACTER_STARTS = bytes(NON_SPACE[byte] and byte >> 6 != 0b10 for byte in range(256))
-_FLOOD_SHARE = 1e-4
 _MEASURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_repeat_words bigint, score double"
 
 
@@ -54,10 +53,9 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, n_buckets: int = N_BUCKETS
 
 
 def bucket_counts(docs: DataFrame, n_buckets: int = N_BUCKETS) -> np.ndarray:
-    """How often the n-grams of ``docs`` (doc_id, text) fall into each bucket. Every text is counted.
+    """How often the n-grams of all distinct texts of ``docs`` (doc_id, text) fall into each bucket.
 
-    A text that floods the table, with more than one row in ten thousand, counts only under its smallest
-    doc_id. Its copies would otherwise make its own words look like junk.
+    A text counts under its smallest doc_id. Many copies of it would otherwise make its words look like junk.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +64,7 @@ def bucket_counts(docs: DataFrame, n_buckets: int = N_BUCKETS) -> np.ndarray:
             counts += np.bincount(ngram_buckets(texts, n_buckets)[0], minlength=n_buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial = _without_floods(docs).select(utf8("text").alias("text")).mapInArrow(count, "bucket bigint, count bigint")
+    partial = _distinct_texts(docs).select(utf8("text").alias("text")).mapInArrow(count, "bucket bigint, count bigint")
     totals = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(n_buckets, np.int64)
     counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy()
@@ -118,12 +116,11 @@ def ngram_buckets(texts: Texts, n_buckets: int) -> tuple[np.ndarray, np.ndarray]
     return buckets, np.concatenate([words.owners, words.owners[1:][is_pair]])
 
 
-def _without_floods(docs: DataFrame) -> DataFrame:
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Only digests are grouped, and texts stay where they are as long as the list of repeated ones is small."""
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     copies = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    # At most 1 / _FLOOD_SHARE texts can have that share of the rows, so they can be broadcast.
-    floods = materialize(copies.where(F.col("copies") > max(1.0, _FLOOD_SHARE * docs.count())))
-    joined = rows.join(F.broadcast(floods), "digest", "left")
+    joined = rows.join(broadcast_if_small(copies.where(F.col("copies") > 1).drop("copies")), "digest", "left")
     return joined.where(F.col("first_id").isNull() | (F.col("doc_id") == F.col("first_id")))
 
 

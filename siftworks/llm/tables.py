@@ -27,8 +27,9 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus."""
-    return read_table(spark, data_dir, "documents", schema=DOCUMENTS, spread=True)
+    """The corpus. It needs doc_id and text; other columns that it lacks are null."""
+    optional = ("lang", "source", "n_chars")
+    return read_table(spark, data_dir, "documents", schema=DOCUMENTS, optional=optional, spread=True)
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

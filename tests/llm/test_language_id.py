@@ -47,7 +47,8 @@ class PlainModel:
 
 def labelled(spark, training):
     rows = [(number, text, lang) for lang, texts in training.items() for number, text in enumerate(texts)]
-    return spark.createDataFrame([*rows, (7, None, "xx"), (8, "no label", None)], "doc_id long, text string, lang string")
+    rows += [(7, None, "xx"), (8, "no label", None)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string")
 
 
 def test_the_plain_model_is_a_distribution():

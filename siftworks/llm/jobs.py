@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,6 @@ from siftworks.llm import licenses, quality, sharding, simhash, tables
 from siftworks.llm.cross_entropy import cross_entropy_difference
 from siftworks.llm.decontamination import Search, find_benchmark_items, flag_contaminated
 from siftworks.llm.language_id import count_contexts, identify_languages
-from siftworks.llm.rans import ids_checksum
 from siftworks.llm.surrogates import replace_entities
 from siftworks.llm.tables import read_documents
 from siftworks.llm.token_files import read_token_files, write_token_files
@@ -93,12 +91,8 @@ def token_file_index(
     encoder = tables.load_encoder(spark, tokenizer, tables.WORD_TOKENIZER)
     folder = Output(spark, output_dir, "token-files").folder
     write_token_files(tokenize(read_documents(spark, data_dir), encoder), folder, encoder.vocabulary_size, end_id)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_checksums, "bigint")("ids").alias("ids_crc32"),
-    )
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
@@ -156,10 +150,6 @@ def round_trip_digests() -> list[Column]:
     ]
 
 
-def _checksums(lists: pa.Array) -> pa.Array:
-    return pa.array([ids_checksum(ids.values.to_numpy()) for ids in lists], pa.int64())
-
-
 JOBS = (
     document_entropy_scores,
     document_languages,

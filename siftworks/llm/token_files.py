@@ -73,7 +73,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return each document's doc_id, start (the ids before it) and ids, the end id included.
+    """Return each document's doc_id, start (the ids before it), ids with the end id, and their ids_crc32.
 
     It reads the newest version in ``folder``. A block that fails one of its checksums stops the job.
     """
@@ -86,13 +86,20 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for start, doc_ids, lengths, content in zip(*batch.columns):
                 bounds = bounds_of(lengths.values.to_numpy())
-                ids = pa.ListArray.from_arrays(bounds, rans.decode(content.as_py(), table))
-                yield pa.record_batch({"doc_id": doc_ids.values, "start": start.as_py() + bounds[:-1], "ids": ids})
+                ids = rans.decode(content.as_py(), table)
+                yield pa.record_batch(
+                    {
+                        "doc_id": doc_ids.values,
+                        "start": start.as_py() + bounds[:-1],
+                        "ids": pa.ListArray.from_arrays(bounds, ids),
+                        "ids_crc32": list(map(rans.ids_checksum, np.split(ids, bounds[1:-1]))),
+                    }
+                )
 
     parts = broadcast_if_small(spark.read.schema(_PARTS).parquet(storage.join(folder, "parts")))
     blocks = _read_blocks(spark, folder).join(parts, "part")
     placed = blocks.select((F.col("start") + F.col("offset")).alias("start"), "doc_ids", "lengths", "content")
-    return placed.mapInArrow(decode, "doc_id bigint, start bigint, ids array<int>")
+    return placed.mapInArrow(decode, "doc_id bigint, start bigint, ids array<int>, ids_crc32 bigint")
 
 
 def _write(documents: DataFrame, table: rans.FrequencyTable, id_type: np.dtype, block_ids: int, output: Output) -> None:

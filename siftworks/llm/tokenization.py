@@ -2,7 +2,7 @@
 
 Texts are cut only where the tokenizer cuts them whatever else they hold: before a space or line feed that a
 visible character follows, after such a line feed, and between a letter and a punctuation mark. Each piece,
-a word for short, goes through the whole tokenizer, so the ids are exactly those of the whole text.
+a word for short, is encoded by the tokenizer itself, so the ids are exactly those of the whole text.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ _GAP, _LINE_FEED, _VISIBLE, _LETTER, _PUNCTUATION = 1, 2, 4, 8, 16
 # The first bytes of the white space characters beyond ASCII.
 _MAYBE_SPACE = b"\xc2\xe1\xe2\xe3"
 _PROBE = "It's 12,345.6 o'clock:  Zoë  said\n\n\"hi!\" \t– ok?\r\nYes; «да» 你好.\n "
-_WORDS_AT_ONCE = 2048
+_PLAIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_WORDS_AT_ONCE = 256
 _BYTES_AT_ONCE = 8 << 20
 
 
@@ -71,6 +72,8 @@ class WordEncoder:
         self.id_type = np.dtype(np.uint16 if self.vocabulary_size <= 1 << 16 else np.int32)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.cuts = _cut_table({token.encode()[0] for token in added})
+        self._merger = Tokenizer(tokenizer.model)
+        self._spellings = {} if any(set(token) <= {" ", *_PLAIN_LETTERS} for token in added) else _spellings(tokenizer)
         self._memo = (pa.array([], pa.binary()), self.encode_words(pa.array([], pa.binary())))
         probe = _PROBE + "".join(f"a{token}b \n\n{token} c" for token in added)
         if self.encode_texts([probe.encode()])[0].as_py() != tokenizer.encode(probe, add_special_tokens=False).ids:
@@ -83,15 +86,17 @@ class WordEncoder:
         return cls(Tokenizer.from_str(definition))
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word."""
-        # Spark already runs one task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        list_type, chunks = pa.list_(pa.from_numpy_dtype(self.id_type)), []
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words.slice(start, _WORDS_AT_ONCE).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            chunks.append(pa.array([encoding.ids for encoding in encodings], list_type))
-        return pa.chunked_array(chunks, list_type).combine_chunks()
+        """The ids of each word.
+
+        Over half of the tokenizer's time goes into normalising and splitting. A word of plain letters needs
+        no more of that than a change of spelling, and goes straight to the merges.
+        """
+        words = words.cast(pa.string())
+        is_plain = pc.match_substring_regex(words, f"^ ?[{_PLAIN_LETTERS}]+$").to_numpy(False) & bool(self._spellings)
+        plain = self._encode(self._merger, words.filter(is_plain), self._spellings)
+        others = self._encode(self.tokenizer, words.filter(~is_plain), None)
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
 
     def encode_texts(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each text. Words are remembered from call to call, until they fill ``MEMO_BYTES``."""
@@ -106,6 +111,17 @@ class WordEncoder:
             self._memo = (pa.concat_arrays([words, new]), ids)
         return cut.join(ids, rows)
 
+    def _encode(self, tokenizer: Tokenizer, words: pa.Array, spellings: dict[int, str] | None) -> pa.ListArray:
+        # Spark already runs one task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        list_type, chunks = pa.list_(pa.from_numpy_dtype(self.id_type)), []
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words.slice(start, _WORDS_AT_ONCE).to_numpy(False).tolist()
+            some = [word.translate(spellings) for word in some] if spellings else some
+            encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            chunks.append(pa.array([encoding.ids for encoding in encodings], list_type))
+        return pa.chunked_array(chunks, list_type).combine_chunks()
+
 
 def tokenize(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
     """Return doc_id and ids for every row of ``docs`` (doc_id, text), without a shuffle.
@@ -122,6 +138,20 @@ def tokenize(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
     return docs.select("doc_id", F.arrow_udf(encode, "array<int>")(utf8("text")).alias("ids"))
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How a leading space and each plain letter reach the merges; empty unless that goes letter by letter."""
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        splitter = tokenizer.pre_tokenizer
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    spellings = {ord(letter): "".join(prepared(letter)) for letter in _PLAIN_LETTERS}
+    spellings[ord(" ")] = "".join(prepared(" a")).removesuffix(spellings[ord("a")])
+    trials = (" " + _PLAIN_LETTERS, _PLAIN_LETTERS[::-1])
+    return spellings if all(prepared(word) == [word.translate(spellings)] for word in trials) else {}
+
+
 def _cut_table(added_starts: set[int]) -> bytes:
     """The roles of each byte. An added token ends the text before it, so its start does not count as visible."""
     return bytes(

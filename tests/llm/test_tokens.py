@@ -110,7 +110,7 @@ def test_files_of_many_blocks_and_parts_read_back_and_can_be_rewritten(spark, tm
     lists = [(7 * n % 500, [draw.randrange(70_000) for _ in range(n % 90)]) for n in range(500)] + [(None, None)]
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(small_frame(spark, lists, schema), folder, 70_000, 0, block_ids=300)
-    assert bag(read_token_files(spark, folder)) == bag(list(placed(lists, 0)))
+    assert bag(read_token_files(spark, folder).drop("ids_crc32")) == bag(list(placed(lists, 0)))
     write_token_files(small_frame(spark, [], schema), folder, 10, 0)
     assert records(read_token_files(spark, folder)) == []
     with pytest.raises(Exception, match="between 0 and 9"):

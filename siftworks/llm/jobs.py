@@ -13,7 +13,7 @@ from siftworks.llm.surrogates import replace_entities
 from siftworks.llm.tables import read_documents
 from siftworks.llm.token_files import read_token_files, write_token_files
 from siftworks.llm.tokenization import tokenize
-from siftworks.llm.word_table import decode_documents, encode_documents
+from siftworks.llm.word_table import encode_documents
 from siftworks.sources.output import Output
 
 
@@ -136,9 +136,8 @@ def document_licenses(spark: SparkSession, data_dir: str, threshold: float = lic
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode each document with a byte-pair tokenizer, decode it again, and give the digests of both."""
     encoder = tables.load_encoder(spark, tokenizer, tables.BYTE_TOKENIZER)
-    return decode_documents(encode_documents(read_documents(spark, data_dir), encoder), encoder).select(
-        "doc_id", *round_trip_digests()
-    )
+    encoded = encode_documents(read_documents(spark, data_dir), encoder, round_trip=True)
+    return encoded.select("doc_id", *round_trip_digests())
 
 
 def round_trip_digests() -> list[Column]:

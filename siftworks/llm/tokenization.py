@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +34,7 @@ _MAYBE_SPACE = b"\xc2\xe1\xe2\xe3"
 _PROBE = "It's 12,345.6 o'clock:  Zoë  said\n\n\"hi!\" \t– ok?\r\nYes; «да» 你好.\n "
 _PLAIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
 _WORDS_AT_ONCE = 256
+_POSITIONS_AT_ONCE = 1 << 17
 _BYTES_AT_ONCE = 8 << 20
 
 
@@ -55,10 +57,16 @@ class CutTexts:
         encoded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds_of(np.concatenate(sizes)))
 
-    def join(self, ids: pa.ListArray, rows: np.ndarray) -> pa.ListArray:
-        """The ids of each text, given that those of word ``i`` are ``ids[rows[i]]``."""
-        placed = ids.take(rows.astype(np.int32)[self.positions])
-        return pa.ListArray.from_arrays(placed.offsets.to_numpy()[self.bounds], placed.values.cast(pa.int32()))
+    def join(self, ids: pa.ListArray, rows: np.ndarray) -> pa.ChunkedArray:
+        """The ids of each text, in small chunks, given that those of word ``i`` are ``ids[rows[i]]``."""
+        firsts = np.unique(self.bounds[:-1] // _POSITIONS_AT_ONCE, return_index=True)[1]
+        chunks = []
+        for first, last in pairwise([*firsts, len(self.bounds) - 1]):
+            bounds = self.bounds[first : last + 1]
+            placed = ids.take(rows[self.positions[bounds[0] : bounds[-1]]])
+            offsets = placed.offsets.to_numpy()[bounds - bounds[0]]
+            chunks.append(pa.ListArray.from_arrays(offsets, placed.values.cast(pa.int32())))
+        return pa.chunked_array(chunks)
 
 
 class WordEncoder:
@@ -98,7 +106,7 @@ class WordEncoder:
         places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
         return pa.concat_arrays([plain, others]).take(places)
 
-    def encode_texts(self, texts: list[bytes]) -> pa.ListArray:
+    def encode_texts(self, texts: list[bytes]) -> pa.ChunkedArray:
         """The ids of each text. Words are remembered from call to call, until they fill ``MEMO_BYTES``."""
         cut, (words, ids) = CutTexts.of(texts, self.cuts), self._memo
         places = pc.index_in(words, cut.words).fill_null(-1).to_numpy()
@@ -132,8 +140,8 @@ def tokenize(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
     shared = share(docs.sparkSession, encoder)
 
     def encode(texts: pa.Array) -> pa.Array:
-        chunks = map(shared.value.encode_texts, in_runs(values_of(texts), _BYTES_AT_ONCE))
-        return pa.chunked_array(chunks, pa.list_(pa.int32())).combine_chunks()
+        runs = map(shared.value.encode_texts, in_runs(values_of(texts), _BYTES_AT_ONCE))
+        return pa.chunked_array([chunk for run in runs for chunk in run.chunks], pa.list_(pa.int32())).combine_chunks()
 
     return docs.select("doc_id", F.arrow_udf(encode, "array<int>")(utf8("text")).alias("ids"))
 

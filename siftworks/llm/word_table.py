@@ -19,20 +19,26 @@ from siftworks.llm.blocks import BLOCK_BYTES, Blocks, decompress, pack, shard_ru
 from siftworks.llm.buffers import bounds_of, span_hashes
 from siftworks.llm.tokenization import CutTexts, WordEncoder
 from siftworks.session import share
+from siftworks.sources.files import utf8_text
 
 # A request holds words as bytes and a reply their ids; sizes says how many of them belong to each word.
 _MESSAGES = "block int, shard int, content binary, sizes binary"
 _ROWS_AT_ONCE = 256
 
 
-def encode_documents(docs: DataFrame, encoder: WordEncoder, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, encoder: WordEncoder, *, round_trip: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Return doc_id and ids for every row of ``docs`` (doc_id, text), as the tokenizer gives them.
 
+    ``round_trip`` adds the text that :func:`decode_documents` makes of the ids, without a second Python worker.
+
     A null or empty text has no ids. Repeated rows and null ids are returned as they come, other columns are
     ignored, and an empty table gives no rows.
     """
     blocks = Blocks.of(docs.select(F.col("doc_id").cast("long"), "text"), block_bytes)
     shared = share(docs.sparkSession, encoder)
+    pieces = share(docs.sparkSession, piece_table(encoder)) if round_trip else None
     cuts, id_type, n_shards = encoder.cuts, encoder.id_type, blocks.count
 
     def ask(block: pa.Table) -> pa.Table:
@@ -51,12 +57,15 @@ def encode_documents(docs: DataFrame, encoder: WordEncoder, block_bytes: int = B
         doc_ids, cut, _, sent = _split_block(block, cuts, n_shards)
         replies = replies.sort_by("shard")
         offsets = bounds_of(unpack(replies["sizes"], np.int32)[0])
-        ids = pa.ListArray.from_arrays(offsets, unpack(replies["content"], id_type)[0])
-        return pa.table({"doc_id": doc_ids, "ids": cut.join(ids, np.argsort(sent))})
+        ids = cut.join(pa.ListArray.from_arrays(offsets, unpack(replies["content"], id_type)[0]), np.argsort(sent))
+        text = {"text": pa.chunked_array(_join_pieces(chunk, pieces.value) for chunk in ids.chunks)} if pieces else {}
+        return pa.table({"doc_id": doc_ids, "ids": ids, **text})
 
     requests = blocks.documents().applyInArrow(ask, _MESSAGES)
     replies = blocks.deal(requests, "shard").applyInArrow(answer, _MESSAGES)
-    return blocks.documents().cogroup(blocks.deal(replies, "block")).applyInArrow(join, "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>" + (", text binary" if round_trip else "")
+    encoded = blocks.documents().cogroup(blocks.deal(replies, "block")).applyInArrow(join, schema)
+    return encoded.withColumn("text", utf8_text(F.col("text"))) if round_trip else encoded
 
 
 def decode_documents(tokens: DataFrame, encoder: WordEncoder) -> DataFrame:
@@ -73,7 +82,7 @@ def decode_documents(tokens: DataFrame, encoder: WordEncoder) -> DataFrame:
         chunks = (_join_pieces(lists.slice(start, _ROWS_AT_ONCE), shared.value) for start in starts)
         return pa.chunked_array(chunks, pa.binary()).combine_chunks()
 
-    return tokens.withColumn("text", F.make_valid_utf8(F.arrow_udf(spell, "binary")("ids").cast("string")))
+    return tokens.withColumn("text", utf8_text(F.arrow_udf(spell, "binary")("ids")))
 
 
 def piece_table(encoder: WordEncoder) -> pa.Array:

@@ -8,6 +8,9 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +40,8 @@ _SURNAME = rf"(?:O'|Mc|Mac)?{_NAME}(?:-{_NAME})?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _START, _END = "(?<![A-Za-z0-9])", "(?![A-Za-z0-9])"
 _NAME_START, _NAME_END = r"(?<!\p{L})", r"(?![\p{L}\p{N}])"
+# What may start a name or a title. Ruling out the commonest characters is quicker than asking Unicode.
+_CAPITAL = "(?=[^a-z ])"
 
 
 @dataclass(frozen=True)
@@ -45,7 +50,8 @@ class Kind:
 
     A mention is a ``cue``, which stays, and a ``value``, which is replaced. Two values are the same entity
     if their ``significant`` characters are equal, in any case unless ``is_cased``. ``kept_end`` is the end of
-    those characters that a surrogate shares with the original.
+    those characters that a surrogate shares with the original. ``sign`` is part of every mention, and
+    quick to search for.
     """
 
     name: str
@@ -54,6 +60,7 @@ class Kind:
     significant: str = "(?s)."
     is_cased: bool = False
     kept_end: str = ""
+    sign: str = "[0-9]"
 
 
 # In the order in which they are tried.
@@ -63,12 +70,15 @@ PATTERN_KINDS = (
         r"""[^\s"']{5,1023}[\p{L}\p{N}]""",
         cue=r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:=|:(?= ?\S{0,64}\d)) ?["']?""",
         is_cased=True,
+        sign="[=:]",
     ),
-    Kind("access_key", "[A-Za-z0-9]{16,255}", cue="AKIA|ASIA|gh[pousr]_|sk-", is_cased=True),
+    Kind("access_key", "[A-Za-z0-9]{16,255}", cue="AKIA|ASIA", is_cased=True, sign="A[KS]IA"),
+    Kind("access_key", "[A-Za-z0-9]{16,255}", cue="gh[pousr]_|sk-", is_cased=True, sign="[_-][A-Za-z0-9]{16}"),
     Kind(
         "email",
         rf"[{_LETTERS}\d][{_LETTERS}\d._%+-]{{0,127}}+@(?:[{_LETTERS}\d-]{{1,63}}\.){{1,8}}[{_LETTERS}]{{2,24}}",
         kept_end=r"\.[^.]+",
+        sign="@",
     ),
     Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),
     Kind(
@@ -97,9 +107,12 @@ SURNAME = Kind("surname", "", kept_end="(?<=..)(?:ова|ева|ина|ая|ов
 
 
 def has_entities(text: Column, names: Names) -> Column:
-    """Whether a text mentions any entity; null has none."""
-    named = rf"(?=[\p{{Lu}}г]){_NAME_START}(?:(?:{_any_name(names)}){_NAME_END}|(?:{_TITLE}) {_SURNAME})"
-    return F.coalesce(text.rlike(f"{_START}(?:{_any_pattern()}|{named})"), F.lit(False))
+    """Whether a text mentions any entity; null has none. A kind is only looked for where its sign is."""
+    named = rf"{_CAPITAL}{_START}{_NAME_START}(?:(?:{_any_name(names)}){_NAME_END}|(?:{_TITLE}) {_SURNAME})"
+    signs = dict.fromkeys(kind.sign for kind in PATTERN_KINDS)
+    patterns = {sign: _any_pattern([kind for kind in PATTERN_KINDS if kind.sign == sign]) for sign in signs}
+    found = [text.rlike(sign) & text.rlike(f"{_START}(?:{pattern})") for sign, pattern in patterns.items()]
+    return F.coalesce(reduce(or_, found) | text.rlike(named), F.lit(False))
 
 
 def mention_pattern(text: Column, names: Names) -> Column:
@@ -108,11 +121,12 @@ def mention_pattern(text: Column, names: Names) -> Column:
     A surname is recognised after a given name or a title, and from then on anywhere in that text.
     """
     given = _any_name(names)
-    introduced = rf"(?=[\p{{Lu}}г]){_NAME_START}(?:(?:{given}|{_TITLE}) ){{1,4}}({_SURNAME}){_NAME_END}"
+    introduced = rf"{_CAPITAL}{_NAME_START}(?:(?:{given}|{_TITLE}) ){{1,4}}({_SURNAME}){_NAME_END}"
     surnames = F.array_distinct(F.regexp_extract_all(text, F.lit(introduced), 1))
     # In falling order a double name comes before its first half.
     words = F.concat_ws("|", F.sort_array(surnames, asc=False), F.lit(given))
-    return F.concat(F.lit(rf"{_START}(?:{_any_pattern()}|(?=\p{{Lu}}){_NAME_START}(?:"), words, F.lit(f"){_NAME_END})"))
+    opening = f"{_START}(?:{_any_pattern(PATTERN_KINDS)}|{_CAPITAL}{_NAME_START}(?:"
+    return F.concat(F.lit(opening), words, F.lit(f"){_NAME_END})"))
 
 
 def describe(mention: Column, names: Names) -> Column:
@@ -130,9 +144,12 @@ def describe(mention: Column, names: Names) -> Column:
     return described.when(mention.isNotNull(), facts(SURNAME, F.lit("")))
 
 
-def _any_pattern() -> str:
-    return "|".join(f"(?:{kind.cue}){kind.value}" if kind.cue else kind.value for kind in PATTERN_KINDS)
+def _any_pattern(kinds: Sequence[Kind]) -> str:
+    return "|".join(f"(?:{kind.cue}){kind.value}" if kind.cue else kind.value for kind in kinds)
 
 
 def _any_name(names: Names) -> str:
-    return "|".join(re.escape(name) for group in names.values() for name in group) or "(?!)"
+    """The names as alternatives, grouped by their first letter so that few of them are ever tried."""
+    ordered = sorted({name for group in names.values() for name in group})
+    rests = {first: [re.escape(name[1:]) for name in own] for first, own in groupby(ordered, lambda name: name[0])}
+    return "|".join(f"{re.escape(first)}(?:{'|'.join(own)})" for first, own in rests.items()) or "(?!)"

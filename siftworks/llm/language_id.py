@@ -17,13 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftworks.errors import InputError
 from siftworks.llm.buffers import Texts, find, per_text, pieces, utf8, values_of
 from siftworks.operators.frames import broadcast_if_small
-from siftworks.session import evenly, share
+from siftworks.operators.ordered import with_running_sums
+from siftworks.session import evenly, materialize, share
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -175,12 +176,12 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
     rows = labelled.select("lang", "text", F.octet_length("text").alias("size"), draw.alias("draw"))
     rows = rows.where(F.col("lang").isNotNull() & (F.col("size") > 0))
-    # Only about twice the sample, and a few texts at least, is brought together to be put in order.
+    # Only about twice the sample, and a few texts at least, is put in order.
     share = F.greatest(2 * sample_bytes / F.sum("size"), 32 / F.count("*"))
     shares = broadcast_if_small(rows.groupBy("lang").agg(share.alias("share")))
-    earlier = Window.partitionBy("lang").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     drawn = rows.join(shares, "lang").where(F.col("draw") < F.col("share"))
-    return drawn.withColumn("start", F.zeroifnull(F.sum("size").over(earlier))).where(F.col("start") < sample_bytes)
+    ordered = with_running_sums(materialize(drawn), ["lang"], ["draw"], {"end": F.col("size")})
+    return ordered.where(F.col("end") - F.col("size") < sample_bytes)
 
 
 def _load_trees(model: DataFrame, max_rows: int) -> dict[str, ContextTree]:

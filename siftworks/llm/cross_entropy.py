@@ -54,7 +54,8 @@ def cross_entropy_difference(
     The target model learns from the rows where ``in_target`` is true, the background model from all rows.
     Returns doc_id, n_tokens, target_entropy and background_entropy in bits per token, and their difference
     as score: the lower, the more like the target. Each token is scored with its own occurrence taken out
-    of the counts, so that no model is rewarded for having seen it.
+    of the counts, so that no model is rewarded for having seen it. Its copies still count, so a text that
+    is repeated outside the target scores badly.
 
     Tokens are runs of letters and digits, runs of other visible characters, and an end mark. A null or
     empty text is the end mark alone. A null ``in_target`` is false, and without target rows all scores are

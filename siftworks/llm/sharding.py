@@ -66,7 +66,7 @@ def plan_shards(
     sizes = docs.select("doc_id", F.xxhash64("text").alias("digest"), record_size().alias("size"))
     sizes, total = materialize_counted(sizes, size=F.sum("size"))
 
-    # Fewer than two texts per shard can be this large, and there is one row per slot: both fit the driver.
+    # Fewer than two texts per shard can be this large, and there is one row per slot: both can be fetched.
     texts = sizes.groupBy("digest").agg(F.sum("size").alias("size"))
     spread = sorted(row.digest for row in texts.where(F.col("size") > total["size"] / (2 * n_shards)).collect())
     measured = dict(sizes.groupBy(_slot(F.col("digest"), spread, n_slots)).agg(F.sum("size")).collect())

@@ -6,6 +6,8 @@ follows the longest text and not the size of a partition.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -153,7 +155,16 @@ def in_runs(items: Iterable[T], limit: int, size: Callable[[T], int] = len) -> I
 
 def pieces(texts: Iterable[bytes], limit: int = PIECE_BYTES) -> Iterator[Texts]:
     """Texts in pieces of a size that is quick to work on."""
-    return map(Texts.of, in_runs(texts, limit))
+    release_memory()
+    yield from map(Texts.of, in_runs(texts, limit))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses a worker, which would keep the peak of every earlier job."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def values_of(column: pa.Array | pa.ChunkedArray) -> Iterator[Any]:

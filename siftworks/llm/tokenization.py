@@ -80,7 +80,6 @@ class WordEncoder:
         self.id_type = np.dtype(np.uint16 if self.vocabulary_size <= 1 << 16 else np.int32)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.cuts = _cut_table({token.encode()[0] for token in added})
-        self._merger = Tokenizer(tokenizer.model)
         self._spellings = {} if any(set(token) <= {" ", *_PLAIN_LETTERS} for token in added) else _spellings(tokenizer)
         self._memo = (pa.array([], pa.binary()), self.encode_words(pa.array([], pa.binary())))
         probe = _PROBE + "".join(f"a{token}b \n\n{token} c" for token in added)
@@ -89,7 +88,7 @@ class WordEncoder:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordEncoder:
-        """Read a tokenizer's JSON file from the driver's disk or, given a URI, from a file system of Spark's."""
+        """Read a tokenizer's JSON file from the local disk or, given a URI, from a file system of Spark's."""
         definition = storage.read_text(spark, path) if ":/" in path else Path(path).read_text("utf-8")
         return cls(Tokenizer.from_str(definition))
 
@@ -101,7 +100,7 @@ class WordEncoder:
         """
         words = words.cast(pa.string())
         is_plain = pc.match_substring_regex(words, f"^ ?[{_PLAIN_LETTERS}]+$").to_numpy(False) & bool(self._spellings)
-        plain = self._encode(self._merger, words.filter(is_plain), self._spellings)
+        plain = self._encode(Tokenizer(self.tokenizer.model), words.filter(is_plain), self._spellings)
         others = self._encode(self.tokenizer, words.filter(~is_plain), None)
         places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
         return pa.concat_arrays([plain, others]).take(places)

@@ -16,6 +16,7 @@ from siftworks.errors import InputError
 from siftworks.session import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_SETTING = "spark.siftworks.broadcast.maxBytes"
 REPORT_ROWS = 100_000
 
 
@@ -40,7 +41,16 @@ def materialize_counted(frame: DataFrame, **figures: Column) -> tuple[DataFrame,
     return materialize(tally.frame), tally.result()
 
 
-def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def measure(frame: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
+    """Checkpoint a frame, and say whether it has at most ``max_bytes``, by default the session's broadcast limit."""
+    if max_bytes is None:
+        max_bytes = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    size = F.sum(F.octet_length(F.struct(*frame.columns).cast("string")) + 8 * len(frame.columns))
+    stored, seen = materialize_counted(frame, size=size)
+    return stored, seen["size"] <= max_bytes
+
+
+def broadcast_if_small(frame: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Compute one side of a join, measure it, and mark it for broadcast only if it is small.
 
     Spark learns the size of an aggregate only after it has shuffled both sides of the join.
@@ -48,9 +58,8 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     shuffled anew, so that Spark can split the partitions of hot keys, which it cannot do in a
     join that reads straight from an aggregate.
     """
-    size = F.sum(F.octet_length(F.struct(*frame.columns).cast("string")) + 8 * len(frame.columns))
-    stored, seen = materialize_counted(frame, size=size)
-    return F.broadcast(stored) if seen["size"] <= max_bytes else stored.hint("merge")
+    stored, is_small = measure(frame, max_bytes)
+    return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None:

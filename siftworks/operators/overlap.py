@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from siftworks.functions import text
 from siftworks.functions.arrays import as_matrix
 from siftworks.functions.stats import is_finite, ratio
-from siftworks.operators.frames import broadcast_if_small, computed_once
+from siftworks.operators.frames import computed_once
+from siftworks.operators.lookups import join_lookup
 from siftworks.session import evenly
 
 BLEU_ORDER = 4
@@ -75,7 +76,7 @@ def embedding_match(pairs: DataFrame, keys: Sequence[str], word_vectors: DataFra
     counts = _term_counts(tokens, F.col("candidate"), F.col("reference"))
     word = F.when(vector.isNotNull(), F.struct("in_candidate", "in_reference", vector))
     matched = (
-        counts.join(broadcast_if_small(usable.select("term", "embedding")), "term", "left")
+        join_lookup(counts, usable.select("term", "embedding"), "term", "left")
         .groupBy("pair", "copies", *keys)
         .agg(F.collect_list(word).alias("words"))
         .withColumn("match", _greedy_match("words"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from siftworks.catalog import job
 from siftworks.functions import strict_json, text
-from siftworks.operators.frames import broadcast_if_small, computed_once
+from siftworks.operators.frames import computed_once
+from siftworks.operators.lookups import join_lookup
 from siftworks.plans.rewriting.classifier import SentenceClassifiers, confidence, likelier_label
 from siftworks.plans.rewriting.drafts import clean_for_display, gated
 from siftworks.plans.rewriting.pairs import NOT_INCLUSIVE, split_pairs, split_sentences
@@ -65,11 +66,13 @@ def word_rewriter(replacements: DataFrame) -> Rewriter:
         word = text.WORD_CHARACTER
         pieces = F.posexplode(F.regexp_extract_all("sentence", F.lit(f"{word}+|[^{word}]+"), 0)).alias("place", "piece")
         swapped = F.struct("place", F.coalesce("replacement", "piece").alias("piece"))
-        return (
+        terms = (
             evenly(sentences, "sentence_id")
             .select("sentence_id", "lang", pieces)
             .withColumn("term", F.when(F.col("piece").rlike(word), F.lower("piece")))
-            .join(broadcast_if_small(replacements.select(*keys, "replacement")), keys, "left")
+        )
+        return (
+            join_lookup(terms, replacements.select(*keys, "replacement"), keys, "left")
             .groupBy("sentence_id")
             .agg(F.array_join(F.sort_array(F.collect_list(swapped)).piece, "").alias("draft"))
         )
@@ -81,7 +84,7 @@ def with_drafts(rows: DataFrame, rewriter: Rewriter) -> DataFrame:
     """Add the rewriter's ``draft`` of each ``sentence``, asking it only once for equal sentences."""
     identified = rows.withColumn("sentence_id", text.digest(F.to_json(F.array("lang", "sentence"))))
     drafts = rewriter(identified.select("sentence_id", "lang", "sentence").distinct()).select("sentence_id", "draft")
-    return identified.join(broadcast_if_small(drafts), "sentence_id", "left").drop("sentence_id")
+    return join_lookup(identified, drafts, "sentence_id", "left").drop("sentence_id")
 
 
 def analyse(requests: DataFrame, models: SentenceClassifiers, rewriter: Rewriter) -> DataFrame:

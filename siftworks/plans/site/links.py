@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from siftworks.catalog import job
 from siftworks.functions.urls import site_root
-from siftworks.operators.frames import Tally, broadcast_if_small, union_all
+from siftworks.operators.frames import Tally, union_all
+from siftworks.operators.lookups import join_lookup
 from siftworks.operators.ordered import with_running_sums
 from siftworks.plans.site.replay import DEFAULT_BATCHES, StoredTables, position, read_actions, replay
 from siftworks.session import concurrently, for_each, materialize
@@ -66,8 +67,9 @@ def with_trust(links: DataFrame, allowlist: DataFrame) -> DataFrame:
 
     The allowlist has no url twice; it may come from any source, such as a database table.
     """
-    listed = broadcast_if_small(allowlist.select(F.col("url").alias("domain"), F.lit(True).alias("trusted")))
-    return links.withColumn("domain", site_root(F.col("url"))).join(listed, "domain", "left").fillna({"trusted": False})
+    listed = allowlist.select(F.col("url").alias("domain"), F.lit(True).alias("trusted"))
+    located = links.withColumn("domain", site_root(F.col("url")))
+    return join_lookup(located, listed, "domain", "left").fillna({"trusted": False})
 
 
 @job
@@ -102,9 +104,7 @@ def _merge_moderation(tables: StoredTables, batch: DataFrame, output: Output) ->
 
     cleared = entries("dismiss_url", "blacklist_url").groupBy("url").agg(F.max(position()).alias("cleared_at"))
     queue = (
-        tables.table("queue", _ENTRIES)
-        .unionByName(entries("report_url"))
-        .join(broadcast_if_small(cleared), "url", "left")
+        join_lookup(tables.table("queue", _ENTRIES).unionByName(entries("report_url")), cleared, "url", "left")
         .where(F.col("cleared_at").isNull() | (position() > F.col("cleared_at")))
         .select("action_id", "url", "ts")
     )

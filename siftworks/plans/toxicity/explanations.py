@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siftworks.catalog import job
 from siftworks.models.external import LoadGenerator, with_generated_text
 from siftworks.models.text import TextClassifier
-from siftworks.operators.frames import broadcast_if_small
+from siftworks.operators.lookups import join_lookup
 from siftworks.plans.toxicity.ensemble import TOXIC_LABEL, Ensemble, is_toxic, scored_conversations
 from siftworks.session import materialize
 from siftworks.sources.output import Output
@@ -25,11 +25,10 @@ _KEY = ("text_id", "utt_idx")
 def with_evidence(utterances: DataFrame, model: TextClassifier) -> DataFrame:
     """Add ``evidence``: the terms of each utterance that push the model most towards toxic."""
     terms = model.features.with_terms(utterances, F.col("utterance"))
-    pulls = broadcast_if_small(model.term_pulls(TOXIC_LABEL).where(F.col("pull") > 0))
+    pulls = model.term_pulls(TOXIC_LABEL).where(F.col("pull") > 0)
     strongest = F.slice(F.sort_array(F.collect_list(F.struct("pull", "term")), asc=False), 1, EVIDENCE_TERMS)
     evidence = (
-        terms.select(*_KEY, F.explode(F.array_distinct("terms")).alias("term"))
-        .join(pulls, "term")
+        join_lookup(terms.select(*_KEY, F.explode(F.array_distinct("terms")).alias("term")), pulls, "term")
         .groupBy(*_KEY)
         .agg(strongest.term.alias("evidence"))
     )

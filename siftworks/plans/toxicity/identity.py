@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from siftworks.catalog import job
 from siftworks.functions import text
 from siftworks.operators.classification import binary_summary
-from siftworks.operators.frames import broadcast_if_small, computed_once
+from siftworks.operators.frames import computed_once
+from siftworks.operators.lookups import join_lookup
 from siftworks.operators.probability import probability_metrics
 from siftworks.plans.toxicity.corpus import labelled_texts, toxic_corpus_split
 from siftworks.plans.toxicity.ensemble import Ensemble, is_toxic
@@ -27,12 +28,10 @@ def mentions(texts: DataFrame, terms: DataFrame) -> DataFrame:
     spelled = terms.select("term", text.lower_words("term").alias("words"))
     longest = spelled.agg(F.max(F.size("words"))).first()[0] or 1
     phrases = F.array_distinct(F.concat(*[text.ngrams(F.col("words"), n) for n in range(1, longest + 1)]))
-    return (
-        computed_once(texts, words=text.lower_words("text"))
-        .select(*texts.drop("text").columns, F.explode(phrases).alias("phrase"))
-        .join(broadcast_if_small(spelled.select("term", F.array_join("words", " ").alias("phrase"))), "phrase")
-        .drop("phrase")
-    )
+    split = computed_once(texts, words=text.lower_words("text"))
+    found = split.select(*texts.drop("text").columns, F.explode(phrases).alias("phrase"))
+    wanted = spelled.select("term", F.array_join("words", " ").alias("phrase"))
+    return join_lookup(found, wanted, "phrase").drop("phrase")
 
 
 def error_rates(scored: DataFrame, keys: list[str]) -> DataFrame:

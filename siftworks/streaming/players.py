@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from siftworks.catalog import job
 from siftworks.operators import history, ratings
-from siftworks.operators.frames import broadcast_if_small, materialize_counted
+from siftworks.operators.frames import materialize_counted
 from siftworks.operators.history import PLAYER, RECORD
+from siftworks.operators.lookups import join_lookup
 from siftworks.plans.matches.features import in_playing_order, parse_matches
 from siftworks.session import concurrently, for_each, materialize
 from siftworks.sources.commits import Commits, Facts
@@ -34,7 +35,7 @@ def _place() -> Column:
 def _admit(batch: DataFrame, store: Commits, pending: Output) -> tuple[DataFrame, int]:
     """The matches that come after all that their circuit has played, and the number of the others."""
     places = store.current("circuits", _PLACES)
-    placed = batch.dropDuplicates(["match_id"]).join(broadcast_if_small(places), "circuit", "left")
+    placed = join_lookup(batch.dropDuplicates(["match_id"]), places, "circuit", "left")
     checked, seen = materialize_counted(
         placed.withColumn("is_stale", (_place() <= F.col("reached")).eqNullSafe(True)), stale=F.count_if("is_stale")
     )

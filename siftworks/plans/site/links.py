@@ -17,6 +17,7 @@ from siftworks.plans.site.replay import DEFAULT_BATCHES, StoredTables, position,
 from siftworks.session import concurrently, for_each, materialize
 from siftworks.sources.commits import Facts
 from siftworks.sources.database import read_database_table
+from siftworks.sources.keyed_tables import KeyedTable
 from siftworks.sources.output import Output
 
 _ALLOWLIST = "url string, added_by bigint, added_at timestamp_ntz"
@@ -24,8 +25,18 @@ _ENTRIES = "action_id bigint, url string, ts timestamp_ntz"
 _APPENDING_ACTIONS = {"blacklist": "blacklist_url", "verified": "add_news"}
 
 
+def _allowlist(tables: StoredTables) -> KeyedTable:
+    return tables.table("allowlist", _ALLOWLIST, "url")
+
+
+def _queue(tables: StoredTables) -> KeyedTable:
+    return tables.table("queue", _ENTRIES, "action_id")
+
+
 def _merge_allowlist(tables: StoredTables, batch: DataFrame, output: Output) -> Facts:
-    listed = tables.table("allowlist", _ALLOWLIST).select(
+    allowlist = _allowlist(tables)
+    touched = allowlist.matching(batch.select("url"))
+    listed = touched.select(
         "url", position("added_at", "added_by").alias("position"), F.lit(False).alias("is_removal")
     )
     is_removal = F.col("action_type") == "remove_domain"
@@ -47,7 +58,11 @@ def _merge_allowlist(tables: StoredTables, batch: DataFrame, output: Output) ->
         refused=F.sum("n_refused"),
     )
     concurrently(
-        output.spark, [lambda: output.parquet(standing, "allowlist"), lambda: output.parquet(refused.frame, "refused")]
+        output.spark,
+        [
+            lambda: allowlist.write(output, standing, instead_of=touched.select("url")),
+            lambda: output.parquet(refused.frame, "refused"),
+        ],
     )
     return {"refused_additions": tables.facts.get("refused_additions", 0) + refused.result()["refused"]}
 
@@ -59,7 +74,7 @@ def allowlist_merge(
     """Maintain the stored list of trusted domains; additions of listed domains are reported as refused."""
     actions = read_actions(spark, data_dir, ["add_domain", "remove_domain"], "url").dropna(subset="url")
     folder = Output(spark, output_dir, "allowlist").folder
-    return replay(actions, folder, _merge_allowlist, batches).table("allowlist", _ALLOWLIST)
+    return _allowlist(replay(actions, folder, _merge_allowlist, batches)).read()
 
 
 def with_trust(links: DataFrame, allowlist: DataFrame) -> DataFrame:
@@ -89,7 +104,7 @@ def link_verification(
     if allowlist_dir:
         tables = StoredTables.read(spark, allowlist_dir)
         tables.store.require_facts("list of trusted domains")
-        allowlist = tables.table("allowlist", _ALLOWLIST)
+        allowlist = _allowlist(tables).read()
     elif database_url:
         allowlist = read_database_table(spark, database_url, database_table).select("url").distinct()
     else:
@@ -103,13 +118,15 @@ def _merge_moderation(tables: StoredTables, batch: DataFrame, output: Output) ->
         return batch.where(F.col("action_type").isin(*action_types)).select("action_id", "url", "ts")
 
     cleared = entries("dismiss_url", "blacklist_url").groupBy("url").agg(F.max(position()).alias("cleared_at"))
-    queue = (
-        join_lookup(tables.table("queue", _ENTRIES).unionByName(entries("report_url")), cleared, "url", "left")
+    queue = _queue(tables)
+    touched = queue.matching(cleared.select("url"))
+    waiting = (
+        join_lookup(touched.unionByName(entries("report_url")), cleared, "url", "left")
         .where(F.col("cleared_at").isNull() | (position() > F.col("cleared_at")))
         .select("action_id", "url", "ts")
     )
-    written = {"queue": queue, **{name: entries(action) for name, action in _APPENDING_ACTIONS.items()}}
-    for_each(output.spark, lambda name: output.parquet(written[name], name), written)
+    queue.write(output, waiting, instead_of=touched)
+    for_each(output.spark, lambda name: output.parquet(entries(_APPENDING_ACTIONS[name]), name), _APPENDING_ACTIONS)
     return {}
 
 
@@ -125,6 +142,6 @@ def moderation_lists(
     actions = read_actions(spark, data_dir, types, "url").dropna(subset="url")
     tables = replay(actions, Output(spark, output_dir, "moderation").folder, _merge_moderation, batches)
     lists = {name: tables.log(name, _ENTRIES) for name in _APPENDING_ACTIONS}
-    lists["queue"] = tables.table("queue", _ENTRIES)
+    lists["queue"] = _queue(tables).read()
     entries = union_all(rows.withColumn("list_name", F.lit(name)) for name, rows in lists.items())
     return entries.select("action_id", "list_name", "url", "ts")

@@ -15,6 +15,7 @@ from siftworks.operators.ordered import with_running_minima
 from siftworks.plans.site.replay import DEFAULT_BATCHES, StoredTables, position, read_actions, replay
 from siftworks.session import concurrently, materialize
 from siftworks.sources.commits import Facts
+from siftworks.sources.keyed_tables import KeyedTable
 from siftworks.sources.output import Output
 
 _FIELDS = ("person_name", "email", "subject", "message")
@@ -30,6 +31,14 @@ def _is(action_type: str) -> Column:
     return F.col("action_type") == action_type
 
 
+def _forms(tables: StoredTables) -> KeyedTable:
+    return tables.table("forms", _FORMS, "form_id")
+
+
+def _accounts(tables: StoredTables) -> KeyedTable:
+    return tables.table("accounts", _ACCOUNTS, "action_id")
+
+
 def _merge_forms(tables: StoredTables, batch: DataFrame, output: Output) -> Facts:
     when = position().alias("position")
     changes = batch.select(
@@ -37,18 +46,21 @@ def _merge_forms(tables: StoredTables, batch: DataFrame, output: Output) -> Fact
         F.when(_is("submit_form"), F.struct(when, *_FIELDS)).alias("submission"),
         F.when(_is("answer_form") & F.col("message").isNotNull(), F.struct(when, "message")).alias("answer"),
     )
+    table = _forms(tables)
+    touched = table.matching(batch.select("form_id"))
     # The first submission stands, and so does the last answer unless it came before the form.
     first, last = F.min("submission"), F.max("answer")
     forms = (
-        tables.table("forms", _FORMS)
-        .unionByName(changes)
+        touched.unionByName(changes)
         .groupBy("form_id")
         .agg(first.alias("submission"), F.when(last.position > first.position, last).alias("answer"))
         .where(F.col("submission").isNotNull())
     )
-    tally = Tally(forms, pending=F.count_if(F.col("answer").isNull()))
-    output.parquet(tally.frame, "forms")
-    return {"forms": tally.result()["rows"], "pending_forms": tally.result()["pending"]}
+    figures = {"forms": F.count("form_id"), "pending_forms": F.count_if(F.col("answer").isNull())}
+    before = touched.agg(*[value.alias(name) for name, value in figures.items()]).first()
+    after = Tally(forms, **figures)
+    table.write(output, after.frame)
+    return {name: tables.facts.get(name, 0) - before[name] + after.result()[name] for name in figures}
 
 
 @job
@@ -59,7 +71,7 @@ def contact_form_merge(
     types = ["submit_form", "answer_form"]
     actions = read_actions(spark, data_dir, types, "form_id", *_FIELDS).dropna(subset="form_id")
     tables = replay(actions, Output(spark, output_dir, "contact-forms").folder, _merge_forms, batches)
-    return tables.table("forms", _FORMS).select(
+    return _forms(tables).read().select(
         "form_id",
         *[f"submission.{name}" for name in _FIELDS],
         F.col("answer.message").alias("answer"),
@@ -84,13 +96,14 @@ def _with_deletion_time(registrations: DataFrame, deletions: DataFrame) -> DataF
 
 def _merge_accounts(tables: StoredTables, batch: DataFrame, output: Output) -> Facts:
     batch = batch.withColumn("registered_at", F.col("ts"))
-    stored = tables.table("accounts", _ACCOUNTS)
+    table, deletions = _accounts(tables), batch.where(_is("delete_profile"))
+    stored = table.matching(batch.where(_is("register")).select("phone"), deletions.select("email_hash"))
     # Stored accounts take part as the earliest registrations of their phones.
     candidates = stored.unionByName(batch.where(_is("register")).select(stored.columns))
     registrations = materialize(
         _with_deletion_time(
             candidates.withColumn("position", position("registered_at")),
-            batch.where(_is("delete_profile")).select("email_hash", position().alias("position")),
+            deletions.select("email_hash", position().alias("position")),
         )
     )
     decided = materialize(with_grants(registrations, "phone", "action_id"))
@@ -99,7 +112,7 @@ def _merge_accounts(tables: StoredTables, batch: DataFrame, output: Output) -> F
     concurrently(
         output.spark,
         [
-            lambda: output.parquet(standing.select(stored.columns), "accounts"),
+            lambda: table.write(output, standing, instead_of=stored.select("action_id", "phone", "email_hash")),
             lambda: output.parquet(refused.frame, "refused"),
         ],
     )
@@ -119,7 +132,7 @@ def account_merge(
     )
     hashed = actions.withColumn("email_hash", email_hash(F.col("email"))).drop("email")
     tables = replay(hashed, Output(spark, output_dir, "accounts").folder, _merge_accounts, batches)
-    return tables.table("accounts", _ACCOUNTS)
+    return _accounts(tables).read()
 
 
 @job
@@ -127,5 +140,5 @@ def account_lookup(spark: SparkSession, accounts_dir: str, *, email: str) -> Dat
     """Name and phone of the accounts with an e-mail, from the table that :func:`account_merge` keeps."""
     tables = StoredTables.read(spark, accounts_dir)
     tables.store.require_facts("account table")
-    accounts = tables.table("accounts", _ACCOUNTS)
+    accounts = _accounts(tables).read()
     return accounts.where(F.col("email_hash") == email_hash(F.lit(email))).select("person_name", "phone")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from siftworks.operators.frames import empty, fetch, materialize_counted
 from siftworks.session import concurrently
 from siftworks.sources.commits import Commits, Facts
+from siftworks.sources.keyed_tables import KeyedTable
 from siftworks.sources.output import Output
 from siftworks.sources.tables import read_table
 
@@ -35,9 +36,9 @@ class StoredTables:
         store = Commits(spark, folder)
         return cls(store, store.facts())
 
-    def table(self, name: str, schema: str) -> DataFrame:
-        """A table that every batch writes anew."""
-        return self.store.current(name, schema) if self.facts else empty(self.store.spark, schema)
+    def table(self, name: str, schema: str, key: str) -> KeyedTable:
+        """A table of which every batch writes the rows that it touches."""
+        return KeyedTable(self.store, self.store.latest() if self.facts else None, name, schema, [key])
 
     def log(self, name: str, schema: str) -> DataFrame:
         """A table to which every batch adds rows."""

@@ -1,7 +1,7 @@
 """Live player ratings, form and streaks from a feed of match results.
 
-The players' state is a stored table, and each micro-batch continues from it with the operators of
-the batch jobs. A stateful operator would instead have to hold a whole circuit under one key.
+The players' state is a stored table, and each micro-batch continues the rows of its own players with the
+operators of the batch jobs. A stateful operator would instead have to hold a whole circuit under one key.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from siftworks.catalog import job
 from siftworks.operators import history, ratings
 from siftworks.operators.frames import materialize_counted
-from siftworks.operators.history import PLAYER, RECORD
+from siftworks.operators.history import PLAYER
 from siftworks.operators.lookups import join_lookup
 from siftworks.plans.matches.features import in_playing_order, parse_matches
 from siftworks.session import concurrently, for_each, materialize
 from siftworks.sources.commits import Commits, Facts
+from siftworks.sources.keyed_tables import KeyedTable
 from siftworks.sources.output import Output
 from siftworks.sources.tables import stream_table
 from siftworks.streaming.runner import Pace, run
@@ -27,6 +28,10 @@ _PLAYERS = """
 _PLACES = "circuit string, reached struct<match_date: date, is_unnamed: boolean, tournament: string, match_id: bigint>"
 
 
+def _players(store: Commits) -> KeyedTable:
+    return KeyedTable(store, store.latest(), "players", _PLAYERS, PLAYER)
+
+
 def _place() -> Column:
     """Where a match stands in the playing order of its circuit."""
     return F.struct("match_date", F.col("tournament").isNull().alias("is_unnamed"), "tournament", "match_id")
@@ -51,7 +56,8 @@ def _admit(batch: DataFrame, store: Commits, pending: Output) -> tuple[DataFrame
 def _apply_results(batch: DataFrame, store: Commits, pending: Output) -> Facts:
     admitted, n_stale = _admit(batch, store, pending)
     matches = in_playing_order(admitted, ("player_1", "player_2", "target", "decided", "k_factor"))
-    known = store.current("players", _PLAYERS)
+    table, player = _players(store), F.explode(F.array("player_1", "player_2")).alias("player")
+    known = table.matching(admitted.select("circuit", player))
     rated, form, records = concurrently(
         pending.spark,
         [
@@ -60,7 +66,6 @@ def _apply_results(batch: DataFrame, store: Commits, pending: Output) -> Facts:
             lambda: materialize(history.final_records(matches, known)),
         ],
     )
-    player = F.explode(F.array("player_1", "player_2")).alias("player")
     dates = (
         matches.select("circuit", player, F.col("match_date").alias("last_date"))
         .unionByName(known.select(*PLAYER, "last_date"))
@@ -73,7 +78,7 @@ def _apply_results(batch: DataFrame, store: Commits, pending: Output) -> Facts:
         pending.spark,
         [
             lambda: pending.parquet(rated.drop("gain").join(form, "match_id"), "before_matches"),
-            lambda: pending.parquet(players.select(*PLAYER, *RECORD, "elo", "last_date"), "players"),
+            lambda: table.write(pending, players),
         ],
     )
     return {"quarantined": n_stale}
@@ -91,5 +96,5 @@ def player_state_stream(
     """
     feed = stream_table(spark, data_dir, "match_results", files_per_batch=pace.files_per_batch)
     store = run(parse_matches(feed), Output(spark, output_dir, "player-state"), _apply_results, pace)
-    players = store.current("players", _PLAYERS).withColumn("last5", history.form(F.col("recent")))
+    players = _players(store).read().withColumn("last5", history.form(F.col("recent")))
     return players.select(*PLAYER, "n_decided", "elo", "last5", F.col("streak").cast("int"), "last_date")

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftworks.operators.frames import Tally, broadcast_if_small
+from siftworks.operators.frames import Tally
+from siftworks.operators.lookups import Lookup
 from siftworks.sources.output import Output
 
 
@@ -27,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = passes.parquet(tally.frame.drop("moved"), f"pass-{number}")
         if not tally.result()["moved"]:
             return links.withColumnRenamed("other", "root")
-        parents = broadcast_if_small(links.groupBy("node").agg(F.min("other").alias("parent")))
-        ends = links.join(parents, "node").join(parents.toDF("other", "others_parent"), "other", "left")
+        parents = Lookup.of(links.groupBy("node").agg(F.min("other").alias("parent")))
+        ends = parents.renamed("other", "others_parent").join(parents.join(links, "node"), "other", "left")
         to_parent = F.col("other") == F.col("parent")
         links = _distinct(
             ends,

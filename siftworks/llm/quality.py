@@ -27,7 +27,7 @@ from siftworks.llm.buffers import (
     utf8,
     values_of,
 )
-from siftworks.operators.frames import broadcast_if_small
+from siftworks.operators.lookups import join_lookup
 
 N_BUCKETS = 10_000
 THRESHOLD = -0.25
@@ -120,7 +120,7 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     """Only digests are grouped, and texts stay where they are as long as the list of repeated ones is small."""
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     copies = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    joined = rows.join(broadcast_if_small(copies.where(F.col("copies") > 1).drop("copies")), "digest", "left")
+    joined = join_lookup(rows, copies.where(F.col("copies") > 1).drop("copies"), "digest", "left")
     return joined.where(F.col("first_id").isNull() | (F.col("doc_id") == F.col("first_id")))
 
 

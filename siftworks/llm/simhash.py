@@ -27,7 +27,7 @@ from siftworks.errors import InputError
 from siftworks.llm.buffers import Texts, per_text
 from siftworks.llm.columns import literal, unused_name
 from siftworks.llm.components import connected_components, spanning_stars
-from siftworks.operators.frames import broadcast_if_small
+from siftworks.operators.lookups import join_lookup
 from siftworks.session import evenly, materialize
 
 SHINGLE_WORDS = 3
@@ -97,7 +97,7 @@ def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
         .where((F.col("residents") > 0) & (F.col("visitors") > 1))
         .select("anchor", *[F.ceil(F.col(name) / tile_size).alias(name) for name in ("residents", "visitors")])
     )
-    visits = visits.join(broadcast_if_small(anchors), "anchor").select("anchor", "fingerprint", F.inline(_tiles()))
+    visits = join_lookup(visits, anchors, "anchor").select("anchor", "fingerprint", F.inline(_tiles()))
     tiles = evenly(visits, "anchor", "row", "column").groupBy("anchor", "row", "column").agg(
         F.collect_list(F.when(F.col("resides"), F.col("fingerprint"))).alias("residents"),
         F.collect_list(F.when(~F.col("resides"), F.col("fingerprint"))).alias("visitors"),
@@ -129,8 +129,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
     groups = members.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("n").alias("rows"))
     groups = groups.where(F.col("rows") > 1).select("root", "keeper")
-    keepers = members.join(broadcast_if_small(groups), "root").select("fingerprint", "keeper")
-    joined = rows.join(broadcast_if_small(keepers), "fingerprint", "left")
+    keepers = join_lookup(members, groups, "root").select("fingerprint", "keeper")
+    joined = join_lookup(rows, keepers, "fingerprint", "left")
     return joined.withColumn("keeper", F.coalesce("keeper", "identity"))
 
 

@@ -24,7 +24,8 @@ from siftworks.errors import InputError
 from siftworks.llm import entities
 from siftworks.llm.columns import literal
 from siftworks.llm.entities import GIVEN_NAME, GIVEN_NAMES, Names
-from siftworks.operators.frames import broadcast_if_small, materialize_counted, union_all
+from siftworks.operators.frames import materialize_counted, union_all
+from siftworks.operators.lookups import join_lookup
 from siftworks.session import materialize
 
 SPANS = "array<struct<kind: string, start: bigint, length: int>>"
@@ -63,7 +64,7 @@ def replace_entities(
     is_affected = entities.has_entities(F.col("text"), names)
     mentions = materialize(_mentions(docs.where(is_affected), names))
     surrogates = assign_surrogates(mentions.where(F.col("kind") != GIVEN_NAME.name), key)
-    joined = mentions.join(broadcast_if_small(surrogates), _ENTITY, "left")
+    joined = join_lookup(mentions, surrogates, _ENTITY, "left")
     permuted = F.try_element_at(literal(_permutation(names, key), "map<string, string>"), F.col("entity"))
     changed = _reassemble(joined.withColumn("replacement", _spelled_like(F.coalesce("surrogate", permuted))))
     if not spans_column:

@@ -77,10 +77,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     It reads the newest version in ``folder``. A block that fails one of its checksums stops the job.
     """
-    versions = Commits(spark, folder)
-    versions.require_facts("set of token files")
-    folder = versions.path(versions.latest())
-    table = rans.FrequencyTable(np.frombuffer(storage.read_bytes(spark, storage.join(folder, _FREQUENCIES)), "<u4"))
+    table, parts, blocks = _open(spark, folder)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,12 +93,46 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     }
                 )
 
-    parts = broadcast_if_small(spark.read.schema(_PARTS).parquet(storage.join(folder, "parts")))
-    blocks = _read_blocks(spark, folder).join(parts, "part")
-    placed = blocks.select((F.col("start") + F.col("offset")).alias("start"), "doc_ids", "lengths", "content")
+    placed = _placed(blocks, parts).select("start", "doc_ids", "lengths", "content")
     return placed.mapInArrow(decode, "doc_id bigint, start bigint, ids array<int>, ids_crc32 bigint")
 
 
+def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
+    """The ids at the positions from ``start`` up to ``stop``, as one row (start, ids) for each block that has some.
+
+    Only the files of those blocks are read, and a block is decoded from its last checkpoint before the range.
+    Positions outside the sequence give nothing.
+    """
+    table, parts, blocks = _open(spark, folder)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for origin, n_ids, content in zip(*map(values_of, batch.columns)):
+                first = max(start - origin, 0)
+                ids = rans.decode(content, table, first, min(stop - origin, n_ids))
+                yield pa.record_batch({"start": [origin + first], "ids": pa.ListArray.from_arrays([0, len(ids)], ids)})
+
+    holders = [F.zeroifnull(F.max(F.when(F.col("start") <= place, F.col("part")))) for place in (start, stop - 1)]
+    placed = _placed(blocks.where(F.col("part").between(*parts.agg(*holders).first())), parts)
+    overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_ids"), F.lit(stop))
+    wanted = placed.where(overlaps).select("start", "n_ids", "content")
+    return wanted.mapInArrow(decode, "start bigint, ids array<int>")
+
+
+def _open(spark: SparkSession, folder: str) -> tuple[rans.FrequencyTable, DataFrame, DataFrame]:
+    """The frequency table, the parts and the blocks of the newest version."""
+    versions = Commits(spark, folder)
+    versions.require_facts("set of token files")
+    folder = versions.path(versions.latest())
+    table = rans.FrequencyTable(np.frombuffer(storage.read_bytes(spark, storage.join(folder, _FREQUENCIES)), "<u4"))
+    return table, spark.read.schema(_PARTS).parquet(storage.join(folder, "parts")), _read_blocks(spark, folder)
+
+
+def _placed(blocks: DataFrame, parts: DataFrame) -> DataFrame:
+    """The blocks with their ``start`` in the whole sequence."""
+    return blocks.join(broadcast_if_small(parts), "part").withColumn("start", F.col("start") + F.col("offset"))
+
+
 def _write(documents: DataFrame, table: rans.FrequencyTable, id_type: np.dtype, block_ids: int, output: Output) -> None:
     spark, block_schema = output.spark, to_arrow_schema(StructType.fromDDL(_BLOCKS))
     storage.write_bytes(spark, output.path(_FREQUENCIES), table.frequencies.astype("<u4").tobytes())

@@ -14,7 +14,7 @@ from siftworks.errors import InputError
 from siftworks.llm import rans, tokenization
 from siftworks.llm.jobs import bpe_round_trip, token_file_index
 from siftworks.llm.tables import BYTE_TOKENIZER, WORD_TOKENIZER
-from siftworks.llm.token_files import read_token_files, write_token_files
+from siftworks.llm.token_files import read_token_files, read_token_range, write_token_files
 from siftworks.llm.tokenization import WordEncoder, tokenize
 from siftworks.llm.word_table import decode_documents, encode_documents
 from siftworks.operators.frames import small_frame
@@ -111,8 +111,13 @@ def test_files_of_many_blocks_and_parts_read_back_and_can_be_rewritten(spark, tm
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(small_frame(spark, lists, schema), folder, 70_000, 0, block_ids=300)
     assert bag(read_token_files(spark, folder).drop("ids_crc32")) == bag(list(placed(lists, 0)))
+    sequence = [token for _, _, ids in placed(lists, 0) for token in ids]
+    for start, stop in [(0, 1), (7001, 15_002), (len(sequence) - 5, len(sequence) + 5), (450, 450)]:
+        runs = sorted(read_token_range(spark, folder, start, stop).collect())
+        found = [pair for run in runs for pair in enumerate(run.ids, run.start)]
+        assert found == list(enumerate(sequence))[start:stop]
     write_token_files(small_frame(spark, [], schema), folder, 10, 0)
-    assert records(read_token_files(spark, folder)) == []
+    assert records(read_token_files(spark, folder)) == records(read_token_range(spark, folder, 0, 10)) == []
     with pytest.raises(Exception, match="between 0 and 9"):
         write_token_files(small_frame(spark, [(1, [10])], schema), folder, 10, 0)
 

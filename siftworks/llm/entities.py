@@ -38,6 +38,7 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΆΈ-ώЀ-ӿ"
 _NAME = rf"[{_LETTERS}&&\p{{Lu}}][{_LETTERS}&&\p{{Ll}}]{{1,40}}"
 _SURNAME = rf"(?:O'|Mc|Mac)?{_NAME}(?:-{_NAME})?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"\p{XDigit}{1,4}"
 _START, _END = "(?<![A-Za-z0-9])", "(?![A-Za-z0-9])"
 _NAME_START, _NAME_END = r"(?<!\p{L})", r"(?![\p{L}\p{N}])"
 # What may start a name or a title. Ruling out the commonest characters is quicker than asking Unicode.
@@ -73,13 +74,35 @@ PATTERN_KINDS = (
         sign="[=:]",
     ),
     Kind("access_key", "[A-Za-z0-9]{16,255}", cue="AKIA|ASIA", is_cased=True, sign="A[KS]IA"),
-    Kind("access_key", "[A-Za-z0-9]{16,255}", cue="gh[pousr]_|sk-", is_cased=True, sign="[_-][A-Za-z0-9]{16}"),
+    Kind(
+        "access_key",
+        "[A-Za-z0-9]{16,255}",
+        cue="gh[pousr]_|sk-|[rs]k_(?:live|test)_",
+        is_cased=True,
+        sign="[_-][A-Za-z0-9]{16}",
+    ),
+    Kind("access_key", r"[\w.~+/-]{23,4095}[A-Za-z0-9]", cue="Bearer ", is_cased=True, sign="Bearer "),
     Kind(
         "email",
         rf"[{_LETTERS}\d][{_LETTERS}\d._%+-]{{0,127}}+@(?:[{_LETTERS}\d-]{{1,63}}\.){{1,8}}[{_LETTERS}]{{2,24}}",
         kept_end=r"\.[^.]+",
         sign="@",
     ),
+    Kind(
+        "ipv6",
+        rf"(?:{_HEX_GROUP}(?::{_HEX_GROUP}){{6}}|(?:{_HEX_GROUP}:){{0,5}}(?::{_HEX_GROUP}){{1,6}})"
+        r"(?!:{0,2}\p{Alnum}|\.\d)",
+        # A letter or a fourth colon tells an address from a slice such as 2000::2.
+        cue=r"(?=[\d:]{0,38}[A-Fa-f]|(?:\d{0,4}:){4}\d)[23Ff]\p{XDigit}{3}:",
+        significant=r"\p{XDigit}",
+        sign="[=:]",
+    ),
+    Kind(
+        "mac_address",
+        rf"(?<!\b{_HEX_PAIR}[:-]){_HEX_PAIR}(?:(?::{_HEX_PAIR}){{5}}|(?:-{_HEX_PAIR}){{5}})(?![:-]?\p{{Alnum}})",
+        significant=r"\p{XDigit}",
+        sign=f"[:-]{_HEX_PAIR}[:-]",
+    ),
     Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),
     Kind(
         "card",
@@ -96,8 +119,7 @@ PATTERN_KINDS = (
     Kind("phone", r"(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,12}(?!\d)", cue=r"\+\d{1,3}[ .-]|\+\d", significant=r"\d"),
     Kind(
         "iban",
-        rf"\d\d ?[A-Z\d]{{4}}(?: ?\d{{4}}){{2,6}}(?: ?\d{{1,3}})?{_END}",
-        cue="[A-Z]{2}",
+        rf"[A-Z]{{2}}\d\d ?[A-Z\d]{{4}}(?: ?\d{{4}}){{2,6}}(?: ?\d{{1,3}})?{_END}",
         significant=r"\S",
     ),
 )

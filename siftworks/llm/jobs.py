@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from siftworks.llm import licenses, quality, sharding, simhash, tables
 from siftworks.llm.cross_entropy import cross_entropy_difference
 from siftworks.llm.decontamination import Search, find_benchmark_items, flag_contaminated
+from siftworks.llm.entities import GIVEN_NAMES
 from siftworks.llm.language_id import count_contexts, identify_languages
 from siftworks.llm.surrogates import replace_entities
 from siftworks.llm.tables import read_documents
 from siftworks.llm.token_files import read_token_files, write_token_files
 from siftworks.llm.tokenization import tokenize
 from siftworks.llm.word_table import encode_documents
+from siftworks.sources import storage
 from siftworks.sources.output import Output
 
 
@@ -96,32 +98,42 @@ def token_file_index(
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
-    """Say for each document whether it holds an item of the table ``benchmark``, word for word or reworded."""
-    docs = read_documents(spark, data_dir)
-    return flag_contaminated(docs, find_benchmark_items(docs, tables.read_benchmark(spark, data_dir), search))
+    """Say for each document whether it holds an item of the table ``benchmark``, word for word or reworded.
+
+    A loose rewording counts only with the item's ``answer``, or its last five words if it has none.
+    """
+    docs, benchmark = read_documents(spark, data_dir), tables.read_benchmark(spark, data_dir)
+    return flag_contaminated(docs, find_benchmark_items(docs, benchmark, search, "answer"))
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def pseudonymized_documents(spark: SparkSession, data_dir: str, names_file: str | None = None) -> DataFrame:
     """Give each document's text with surrogates for its personal data and secrets, and where they stand.
 
-    Set ``spark.siftworks.surrogates.secret`` to a key of your own.
+    Set ``spark.siftworks.surrogates.secret`` to a key of your own. ``names_file`` replaces the built-in given
+    names: a JSON object with one list for each script and gender.
     """
-    replaced = replace_entities(read_documents(spark, data_dir).select("doc_id", "text"), tables.surrogate_key(spark))
+    names = storage.read_json(spark, names_file) if names_file else GIVEN_NAMES
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    replaced = replace_entities(docs, tables.surrogate_key(spark), names=names)
     return replaced.select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
 
 
-def document_licenses(spark: SparkSession, data_dir: str, threshold: float = licenses.THRESHOLD) -> DataFrame:
+def document_licenses(
+    spark: SparkSession, data_dir: str, threshold: float = licenses.THRESHOLD, templates_file: str | None = None
+) -> DataFrame:
     """List the licences that each document names.
 
     The base columns count the fixed phrases, and labels adds those of the matching templates. The score is
-    the best containment: 1 for a phrase, and 0 if nothing was found.
+    the best containment: 1 for a phrase, and 0 if nothing was found. ``templates_file`` replaces the built-in
+    templates: a JSON list of pairs of a label and a wording.
     """
+    templates = storage.read_json(spark, templates_file) if templates_file else licenses.TEMPLATES
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
     has_phrase = (F.size("places") > 0).cast("double")
-    return licenses.scan_licenses(read_documents(spark, data_dir), threshold=threshold).select(
+    return licenses.scan_licenses(read_documents(spark, data_dir), templates, threshold).select(
         "doc_id",
         "n_words",
         F.size("places").cast("long").alias("n_base"),

@@ -2,9 +2,9 @@
 
 A surrogate is drawn from a keyed hash of the entity, so all mentions of an entity get the same one, in every
 document and however they are spelled, and nobody without the key can work it out. It keeps the format: digits
-stay digits, letters keep their script and case, separators stay, card numbers pass the Luhn check and
-addresses are valid. A given name becomes another of the same gender and script, and a surname keeps an ending
-that shows gender.
+stay digits, letters keep their script and case, separators stay, card and account numbers have right check
+digits and addresses are valid. A given name becomes another of the same gender and script, and a surname keeps
+an ending that shows gender.
 
 Different entities never share a surrogate. Given names are permuted. For the other kinds a proposal is turned
 down if another entity holds it, or if it is a real value anywhere in the corpus, and the entity draws again.
@@ -50,8 +50,8 @@ def replace_entities(
 ) -> DataFrame:
     """Return all rows and columns of ``docs`` with surrogates in the column ``text``.
 
-    It finds e-mail addresses, telephone, card, bank account and identity numbers, IPv4 addresses, passwords and
-    keys, the given names in ``names`` and surnames. ``spans_column`` lists the kind, start (from 0) and length
+    It finds e-mail addresses, telephone, card, bank account and identity numbers, IP and MAC addresses, passwords
+    and keys, the given names in ``names`` and surnames. ``spans_column`` lists the kind, start (from 0) and length
     of each surrogate in the new text, in place of any column with that name; the originals are not returned.
 
     A text without entities, null and empty ones included, is unchanged, has no spans and is not shuffled.
@@ -174,6 +174,7 @@ def _propose(waiting: DataFrame, key: str, attempt: int) -> DataFrame:
     surrogate = (
         F.when(kind == "ipv4", _address(keep_lengths=not widening))
         .when(kind == "card", _card_number())
+        .when(kind == "iban", _account_number())
         .otherwise(F.col("scrambled"))
     )
     return scrambled.select(*waiting.columns, surrogate.alias("surrogate"))
@@ -181,7 +182,7 @@ def _propose(waiting: DataFrame, key: str, attempt: int) -> DataFrame:
 
 def _scrambled(text: Column) -> Column:
     """Every letter and digit replaced with one of its alphabet; hexadecimal values stay hexadecimal."""
-    is_hexadecimal = F.col("entity").rlike(r"^(?=.*\d)\p{XDigit}+$")
+    is_hexadecimal = F.col("kind").isin("ipv6", "mac_address") | F.col("entity").rlike(r"^(?=.*\d)\p{XDigit}+$")
 
     def replace(character: Column, place: Column) -> Column:
         small = F.lower(character)
@@ -214,6 +215,17 @@ def _card_number() -> Column:
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _account_number() -> Column:
+    """The original's country, the two check digits of ISO 13616, and a drawn bank and account."""
+    country, account = F.left("entity", F.lit(2)), F.substr("scrambled", F.lit(5))
+
+    def with_next(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), with_next)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+
+
 def _spelled_like(surrogate: Column) -> Column:
     """The surrogate with the separators and the case of the mention's value."""
     originals = F.regexp_extract_all("value", F.col("significant"), 0)

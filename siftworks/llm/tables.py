@@ -18,7 +18,7 @@ log = logging.getLogger("siftworks")
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
-BENCHMARK = "item_id bigint, text string"
+BENCHMARK = "item_id bigint, text string, answer string"
 
 # Spark hides the values of settings with "secret" in their names from its logs.
 SURROGATE_KEY_SETTING = "spark.siftworks.surrogates.secret"
@@ -33,8 +33,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evaluation items that must not be trained on."""
-    return read_table(spark, data_dir, "benchmark", schema=BENCHMARK)
+    """The evaluation items that must not be trained on; their answers are null if the table has none."""
+    return read_table(spark, data_dir, "benchmark", schema=BENCHMARK, optional=["answer"])
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:

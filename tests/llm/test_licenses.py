@@ -1,5 +1,6 @@
 """Licence scans against SQL and a comparison of every block with every template."""
 
+import json
 import random
 import re
 
@@ -52,5 +53,13 @@ def test_the_filters_lose_no_match(spark, threshold):
     assert bag(found) == bag([(doc_id, list(matches(text))) for doc_id, text in rows])
 
 
+def test_templates_may_come_from_a_file(spark, tmp_path):
+    (tmp_path / "templates.json").write_text(json.dumps([["house", "For use inside the house only"]]))
+    rows = [(1, "ONLY for use inside the house."), (2, "Released under the MIT License")]
+    data_dir = write_tables(tmp_path, documents=documents(rows))
+    found = document_licenses(spark, data_dir, templates_file=str(tmp_path / "templates.json"))
+    assert bag(found.select("doc_id", "labels")) == [(1, "house"), (2, "")]
+
+
 def test_an_empty_table_has_no_licences(spark, tmp_path):
     assert records(document_licenses(spark, write_tables(tmp_path))) == []

@@ -6,8 +6,6 @@ follows the longest text and not the size of a partition.
 
 from __future__ import annotations
 
-import ctypes
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+
+from siftworks.functions.memory import release_memory
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
@@ -160,13 +160,6 @@ def pieces(texts: Iterable[bytes], limit: int = PIECE_BYTES) -> Iterator[Texts]:
     release_memory()
 
 
-def release_memory() -> None:
-    """Hand freed memory back to the system. Spark reuses a worker, which would keep the peak of every earlier job."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
-
-
 def values_of(column: pa.Array | pa.ChunkedArray) -> Iterator[Any]:
     """The values of an Arrow column, copied one at a time."""
     return (value.as_py() for value in column)

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
+from siftworks.models.stripes import Held, Stripes, Sums
 from siftworks.models.training import Blocks
 
 # A fit has converged when a full step promises less than this share of the objective.
 _TOLERANCE = 1e-8
-# Steps are remembered, and independent classes fitted together, as far as these bytes allow. Both change
-# the number of passes and not the minimum.
-_HISTORY, _SHORTEST_HISTORY, _HISTORY_BYTES = 6, 3, 1 << 30
+# So many steps are remembered, and independent classes are fitted together as far as these bytes allow. Both
+# change the number of passes and not the minimum.
+_HISTORY = 6
 _BATCH_BYTES = 64 << 20
 _MAX_REFUSALS = 20
 # The log-loss flattens towards its minimum, so a step expects only this share of the present curvature.
 _FLATTENING = 0.3
 
-# For the points of some problems: their values, their gradients, and a guess at their inverse Hessians' diagonals.
-Objective = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
-
 
 class Fit(NamedTuple):
     """Coefficients by class and column, an intercept per class, and how the search for them went."""
@@ -75,7 +74,12 @@ def fit_naive_bayes(blocks: Blocks, n_columns: int, class_rows: np.ndarray, smoo
     A row goes to the class whose complement it resembles least. On rows of unit length the
     textbook form lets the priors outweigh the words, and never predicts a rare class.
     """
-    totals = _class_sums(blocks, n_columns, np.arange(len(class_rows)), np.ones(len(class_rows)), 1).astype(float)
+
+    def add(block: LabelledRows, _: None, sums: np.ndarray) -> None:
+        lengths, column, value = block.rows
+        sums += np.bincount(np.repeat(block.labels.astype(np.intp), lengths) * n_columns + column, value, len(sums))
+
+    totals = blocks.total(add, None, len(class_rows) * n_columns, np.float32)[0].reshape(-1, n_columns).astype(float)
     others = totals.sum(axis=0) - totals + smoothing
     return Fit(-np.log(others / others.sum(axis=1, keepdims=True)), np.zeros(len(class_rows)), 1, True)
 
@@ -99,110 +103,193 @@ def fit_logistic(
         return Fit(np.zeros((1, n_columns)), np.zeros(1), 0, True)
     row_weights = class_weights / (class_weights @ class_rows)
     priors = row_weights * class_rows
-    mean, squares = (_class_sums(blocks, n_columns, np.zeros(n_classes, int), row_weights, n)[0] for n in (1, 2))
+    start = np.log(priors / (1 - priors) if one_against_rest else priors).astype(np.float32)
     batch_size = max(_BATCH_BYTES // (4 * n_columns), 1) if one_against_rest else n_classes
+    coefficients, intercepts = np.empty((n_classes, n_columns), np.float32), np.zeros(n_classes)
+    passes, converged = 0, True
+    for classes in np.array_split(np.arange(n_classes), -(-n_classes // batch_size)):
+        loss = _LogLoss(n_columns, classes, start[classes], row_weights, penalty, one_against_rest)
+        with Stripes(blocks, n_columns + 1, 4 * len(classes)) as stripes:
+            last, has_converged = _minimize(loss, stripes, max_iterations)
+            passes, converged, done = passes + stripes.last_pass, converged and has_converged, 0
+            for weights, offsets in stripes.fetch(partial(loss.parameters, last)):
+                coefficients[classes, done : done + weights.shape[1]] = weights
+                intercepts[classes] += offsets
+                done += weights.shape[1]
+    return Fit(coefficients, intercepts, passes, converged)
+
+
+class _Step(NamedTuple):
+    """Where each class goes next, in terms of what the stripes have kept.
+
+    ``trails`` are the passes whose points a class took last. From the newest it goes along the moves between
+    them, along their scaled slopes, and a share of the way to the point of ``last_pass``. Only the ``active``
+    classes are evaluated there.
+    """
 
-    def fit_batch(classes: np.ndarray) -> Fit:
-        # The search runs on centred features and is scaled by an estimate of the curvature of each
-        # coefficient; neither moves the minimum, but together they save most of the passes.
-        n_problems = len(classes) if one_against_rest else 1
-
-        def unpack(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            by_class = points.reshape(len(classes), -1)
-            return by_class[:, :-1], by_class[:, -1] - np.einsum("ct,t->c", by_class[:, :-1], mean, dtype=float)
-
-        def objective(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            coefficients, intercepts = unpack(points)
-            parameters = (coefficients, intercepts, row_weights, classes, one_against_rest)
-            sums, losses = blocks.total(_add_log_loss, parameters, points.size + len(classes), np.float32)
-            gradient = sums[: points.size].reshape(len(classes), -1)
-            gradient[:, :-1] += penalty * coefficients - np.outer(gradient[:, -1], mean)
-            bends = _FLATTENING * np.maximum(sums[points.size :], penalty)
-            scale = 1 / np.column_stack([penalty + np.outer(bends, squares), bends])
-            values = (losses + penalty / 2 * np.square(coefficients).sum(axis=1, dtype=float)).reshape(n_problems, -1)
-            return values.sum(axis=1, keepdims=True), gradient.reshape(points.shape), scale.reshape(points.shape)
-
-        start = np.zeros((len(classes), n_columns + 1), np.float32)
-        start[:, -1] = np.log(priors / (1 - priors) if one_against_rest else priors)[classes]
-        points, passes, converged = _minimize(objective, start.reshape(n_problems, -1), max_iterations)
-        return Fit(*unpack(points), passes, converged)
-
-    batches = np.array_split(np.arange(n_classes), -(-n_classes // batch_size))
-    coefficients, intercepts, passes, converged = zip(*map(fit_batch, batches))
-    return Fit(np.concatenate(coefficients), np.concatenate(intercepts), sum(passes), all(converged))
-
-
-def _class_sums(blocks: Blocks, n_columns: int, places: np.ndarray, weights: np.ndarray, power: int) -> np.ndarray:
-    """By column, the weighted sums of the values raised to ``power``; class ``c`` adds to row ``places[c]``."""
-
-    def add(block: LabelledRows, _: None, sums: np.ndarray) -> None:
-        lengths, column, value = block.rows
-        labels = np.repeat(block.labels, lengths)
-        sums += np.bincount(places[labels] * n_columns + column, weights[labels] * value**power, len(sums))
-
-    return blocks.total(add, None, (int(places.max()) + 1) * n_columns, np.float32)[0].reshape(-1, n_columns)
-
+    active: np.ndarray
+    trails: np.ndarray
+    along_moves: np.ndarray
+    along_slopes: np.ndarray
+    towards_last: np.ndarray
+    last_pass: int
 
-def _add_log_loss(block: LabelledRows, parameters: tuple, sums: np.ndarray) -> np.ndarray:
-    """Return each class's loss, and add its gradient by coefficient and by intercept, and then its curvature."""
-    coefficients, intercepts, row_weights, classes, one_against_rest = parameters
-    weights, is_true = row_weights[block.labels, None], block.labels[:, None] == classes
-    scores = block.rows.scores(coefficients) + intercepts
-    normalizers = np.logaddexp(0, scores) if one_against_rest else np.logaddexp.reduce(scores, axis=1, keepdims=True)
-    probabilities = np.exp(scores - normalizers)
-    errors = weights * (probabilities - is_true)
-    sums[-len(classes) :] += (weights * probabilities * (1 - probabilities)).sum(axis=0)
-    gradient = sums[: -len(classes)].reshape(len(classes), -1)
-    block.rows.add_to(gradient[:, :-1], errors.astype(np.float32))
-    gradient[:, -1] += errors.sum(axis=0)
-    return (weights * (normalizers * (one_against_rest | is_true) - scores * is_true)).sum(axis=0)
 
+@dataclass(frozen=True, eq=False)
+class _LogLoss:
+    """The objective of some classes, as the tasks compute it. The intercept is a last column, without penalty.
 
-def _minimize(objective: Objective, points: np.ndarray, max_iterations: int) -> tuple[np.ndarray, int, bool]:
-    """L-BFGS (Nocedal 1980) on independent problems, one in each row, that share their passes over the data.
+    From pass 0 a stripe keeps the moments of its columns, and from each later one the point, the gradient and the
+    curvature of every class. The search runs on centred features and is scaled by an estimate of the curvature of
+    each coefficient; neither moves the minimum, but together they save most of the passes.
+    """
 
-    Returns the last points, the passes taken, and whether all converged. Only accepted steps count as iterations.
+    n_columns: int
+    classes: np.ndarray
+    start: np.ndarray
+    row_weights: np.ndarray
+    penalty: float
+    one_against_rest: bool
+
+    def add_moments(self, _: list, blocks: Iterator[LabelledRows]) -> Sums:
+        """By column, the weighted values, the weighted squares, and a number that is 0 but for the intercept."""
+        sums = np.zeros((3, self.n_columns + 1), np.float32)
+        for (lengths, column, value), labels in blocks:
+            weights = np.repeat(self.row_weights[labels], lengths)
+            sums[:2, :-1] += [np.bincount(column, weights * value**power, self.n_columns) for power in (1, 2)]
+            sums[1:, -1] += self.row_weights[labels].sum()
+        return sums, np.zeros(0)
+
+    def parameters(self, step: _Step, held: Held) -> tuple[np.ndarray, np.ndarray]:
+        """For the active classes, a stripe's coefficients after ``step`` and its share of their intercepts."""
+        (mean, _, intercept), points = held[0], self._points(step, held)[step.active]
+        return points[:, : (intercept == 0).sum()], np.einsum("ct,t->c", points, (intercept > 0) - mean, dtype=float)
+
+    def add_losses(self, step: _Step, parameters: list, blocks: Iterator[LabelledRows]) -> Sums:
+        """For the active classes, the gradient by column, and the loss, the intercept's slope and the curvature."""
+        coefficients, intercepts = zip(*parameters)
+        coefficients, intercepts, classes = np.hstack(coefficients), sum(intercepts), self.classes[step.active]
+        gradient, totals = np.zeros((len(classes), self.n_columns + 1), np.float32), np.zeros((3, len(classes)))
+        for rows, labels in blocks:
+            weights, is_true = self.row_weights[labels, None], labels[:, None] == classes
+            scores = rows.scores(coefficients) + intercepts
+            if self.one_against_rest:
+                normalizers = np.logaddexp(0, scores)
+            else:
+                normalizers = np.logaddexp.reduce(scores, axis=1, keepdims=True)
+            probabilities = np.exp(scores - normalizers)
+            errors = weights * (probabilities - is_true)
+            rows.add_to(gradient[:, :-1], errors.astype(np.float32))
+            losses = weights * (normalizers * (self.one_against_rest | is_true) - scores * is_true)
+            totals += [part.sum(axis=0) for part in (losses, errors, weights * probabilities * (1 - probabilities))]
+        gradient[:, -1] = totals[1]
+        return gradient, totals
+
+    def visit(self, step: _Step, held: Held, sums: Sums) -> tuple[tuple, tuple]:
+        """What a stripe keeps of a pass, and by class its share of the objective and of the inner products.
+
+        The products are those of moves with slopes and of slopes with scaled slopes, were the step accepted.
+        """
+        (mean, _, intercept), (found, (losses, errors, curvatures)) = held[0], sums
+        points, number = self._points(step, held), step.last_pass + 1
+        gradients, bends = {}, {}
+        held = {**held, number: (points, gradients, bends)}
+        trails = _extended(step.trails, number)
+        n, length = trails.shape
+        values, crossed, scaled = np.zeros(n), np.zeros((n, length - 1, length)), np.zeros((n, length, length))
+        for place, row in enumerate(np.flatnonzero(step.active)):
+            coefficients = points[row] * (intercept == 0)
+            gradients[row] = found[place] + self.penalty * coefficients - float(errors[place]) * mean
+            bends[row] = _FLATTENING * max(float(curvatures[place]), self.penalty)
+            values[row] = losses[place] * intercept.any() + self.penalty / 2 * np.square(coefficients).sum(dtype=float)
+            moves, slopes, scale = self._history(held, row, trails[row])
+            crossed[row], scaled[row] = np.vecdot(moves[:, None], slopes), np.vecdot(slopes[:, None], scale * slopes)
+        return held[number], (values, crossed, scaled)
+
+    def _history(self, held: Held, row: int, trail: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A class's moves, its slopes (the changes of the gradient, then the gradient) and the scale of its steps."""
+        _, squares, intercept = held[0]
+        points, slopes, bends = (np.array([held[number][part][row] for number in trail]) for part in range(3))
+        slopes[:-1] = np.diff(slopes, axis=0)
+        penalties = np.float32(self.penalty) * (intercept == 0)
+        return np.diff(points, axis=0), slopes, 1 / (penalties + float(bends[-1]) * squares)
+
+    def _points(self, step: _Step, held: Held) -> np.ndarray:
+        if not step.last_pass:
+            return np.outer(self.start, held[0][2] > 0)
+        points = np.array([held[trail[-1]][0][row] for row, trail in enumerate(step.trails)])
+        for row in np.flatnonzero(step.towards_last):
+            points[row] += step.towards_last[row] * (held[step.last_pass][0][row] - points[row])
+        for row in np.flatnonzero(step.along_slopes.any(axis=1)):
+            moves, slopes, scale = self._history(held, row, step.trails[row])
+            points[row] += step.along_moves[row] @ moves + scale * (step.along_slopes[row] @ slopes)
+        return points
+
+
+def _minimize(loss: _LogLoss, stripes: Stripes, max_iterations: int) -> tuple[_Step, bool]:
+    """L-BFGS (Nocedal 1980), steered by inner products alone (Chen, Wang and Zhou 2014).
+
+    Points and gradients never leave the stripes. Returns a step that stays at the last points, and whether all
+    classes converged. Only accepted steps count as iterations.
     """
-    (values, gradients, scale), passes = objective(points), 1
-    remembered = min(max(_HISTORY_BYTES // (2 * points.nbytes), _SHORTEST_HISTORY), _HISTORY)
-    history: deque[tuple[np.ndarray, np.ndarray, np.ndarray]] = deque(maxlen=remembered)
-    steps, stretch = -scale * gradients, np.ones((len(points), 1), np.float32)
-    iterations, refusals = np.zeros((2, len(points), 1), int)
-    converged = np.zeros((len(points), 1), bool)
+
+    def take(step: _Step) -> list[np.ndarray]:
+        reports = stripes.run(*[partial(task, step) for task in (loss.parameters, loss.add_losses, loss.visit)])
+        totals = [sum(shares) for shares in zip(*reports)]
+        # The classes of a multinomial model are one problem: they get the same figures, and so decide alike.
+        return totals if loss.one_against_rest else [np.repeat([total.sum(axis=0)], n, axis=0) for total in totals]
+
+    def stay_at(trails: np.ndarray) -> _Step:
+        return _Step(np.ones(n, bool), trails, *np.zeros((2, n, 0)), np.zeros(n), stripes.last_pass)
+
+    n = len(loss.classes)
+    stripes.run(lambda _: None, loss.add_moments, lambda _, sums: (sums[0], None))
+    values, crossed, scaled = take(stay_at(np.zeros((n, 0), int)))
+    trails, stretch = np.full((n, 1), stripes.last_pass), np.ones(n)
+    (iterations, refusals), (expected_drop, shrink) = np.zeros((2, n), int), np.zeros((2, n))
+    accepted, converged = np.ones(n, bool), np.zeros(n, bool)
     while True:
-        expected_drop = -_dots(gradients, steps)
-        converged |= (refusals == 0) & (expected_drop <= _TOLERANCE * values)
+        along_moves, along_slopes, onward_drop = _direction(crossed, scaled, stretch)
+        expected_drop = np.where(accepted, onward_drop, shrink * expected_drop)
+        converged |= accepted & (expected_drop <= _TOLERANCE * values)
         active = ~converged & (iterations < max_iterations) & (refusals < _MAX_REFUSALS)
         if not active.any():
-            return points, passes, bool(converged.all())
-        (new_values, new_gradients, new_scale), passes = objective(points + active * steps), passes + 1
+            return stay_at(trails), bool(converged.all())
+        onward = (active & accepted)[:, None]
+        shares = (onward * along_moves, onward * along_slopes, (active & ~accepted) * shrink)
+        stripes.keep_only([0, stripes.last_pass, *trails.flat])
+        new_values, crossed, scaled = take(_Step(active, trails, *map(np.float32, shares), stripes.last_pass))
+        bends, new_slopes = crossed[:, -1, -2], crossed[:, -1, -1]
         # An objective is convex, so it has also fallen if it still slopes down, whatever rounding says.
-        accepted = active & ((new_values <= values - 1e-4 * expected_drop) | (_dots(new_gradients, steps) <= 0))
+        accepted = active & ((new_values <= values - 1e-4 * expected_drop) | (new_slopes <= 0))
         # A refused step shrinks to the minimum of the parabola through what is now known along it.
         shrink = np.clip(expected_drop / np.maximum(2 * (new_values - values + expected_drop), 1e-300), 0.1, 0.5)
 
-        moves, changes = accepted * steps, accepted * (new_gradients - gradients)
-        bends = _dots(moves, changes)
         if accepted.any():
-            history.append((moves, changes, np.divide(1, bends, out=np.zeros_like(bends), where=bends > 0)))
-        for known, new in ((values, new_values), (gradients, new_gradients), (scale, new_scale)):
-            np.copyto(known, new, where=accepted)
-        np.divide(bends, _dots(changes, scale * changes), out=stretch, where=bends > 0)
-        points, iterations, refusals = points + moves, iterations + accepted, (refusals + 1) * ~accepted
-        onward = -_inverse_hessian_times(gradients, history, stretch * scale)
-        steps = np.where(accepted, onward, shrink.astype(np.float32) * steps)
-
-
-def _dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.vecdot(a, b)[:, None]
-
-
-def _inverse_hessian_times(gradients: np.ndarray, history: deque, scale: np.ndarray) -> np.ndarray:
-    result, shares = gradients.copy(), []
-    for moves, changes, inverse_bends in reversed(history):
-        shares.append(_dots(moves, result) * inverse_bends)
-        result -= shares[-1] * changes
-    result *= scale
-    for (moves, changes, inverse_bends), share in zip(history, reversed(shares)):
-        result += (share - _dots(changes, result) * inverse_bends) * moves
-    return result
+            trails = _extended(trails, np.where(accepted, stripes.last_pass, trails[:, -1]))
+        # The point of a finished class is carried from pass to pass, so that earlier passes can be forgotten.
+        trails[~active] = stripes.last_pass
+        np.copyto(values, new_values, where=accepted)
+        np.divide(bends, scaled[:, -2, -2], out=stretch, where=accepted & (bends > 0))
+        iterations, refusals = iterations + accepted, (refusals + 1) * ~accepted
+
+
+def _extended(trails: np.ndarray, passes: np.ndarray | int) -> np.ndarray:
+    return np.column_stack([trails[:, -_HISTORY:], np.broadcast_to(passes, len(trails))])
+
+
+def _direction(crossed: np.ndarray, scaled: np.ndarray, stretch: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The two-loop recursion: the next step in moves and in scaled slopes, and the drop that it promises."""
+    bends = np.diagonal(crossed, axis1=1, axis2=2)
+    inverse_bends = np.divide(1, bends, out=np.zeros(bends.shape), where=bends > 0)
+    moves, slopes = np.zeros(bends.shape), np.zeros(scaled.shape[:2])
+    slopes[:, -1] = -1
+
+    def product_with_slope(place: int) -> np.ndarray:
+        return stretch * np.vecdot(scaled[:, place], slopes) + np.vecdot(crossed[:, :, place], moves)
+
+    for place in reversed(range(bends.shape[1])):
+        slopes[:, place] = -np.vecdot(crossed[:, place], slopes) * inverse_bends[:, place]
+    for place in range(bends.shape[1]):
+        moves[:, place] = -slopes[:, place] - product_with_slope(place) * inverse_bends[:, place]
+    return moves, stretch[:, None] * slopes, -product_with_slope(-1)

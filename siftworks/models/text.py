@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from siftworks.errors import InputError
 from siftworks.functions import text
 from siftworks.functions.arrays import as_matrix, rows_as_lists, softmax
+from siftworks.functions.memory import release_memory
 from siftworks.models.saving import open_saved, save_version
 from siftworks.models.softmax import Fit, LabelledRows, SparseRows, fit_logistic, fit_naive_bayes
 from siftworks.models.training import Blocks, in_fixed_order, task_count
-from siftworks.operators.frames import fetch
+from siftworks.operators.frames import fetch, fetch_compressed, materialize_counted
 from siftworks.operators.vocabulary import tfidf_vocabulary
 from siftworks.session import materialize
 from siftworks.sources import storage
@@ -125,10 +126,11 @@ class TextClassifier:
         documents = materialize(features.with_terms(spread, F.col("text")).select("label", "terms"))
         kept = tfidf_vocabulary(documents, n_rows, max_terms=features.max_terms, min_df=features.min_df)
         most_terms = MAX_MODEL_BYTES // (4 * len(labels) + _TERM_BYTES)
-        vocabulary = kept.select("term", "df", "idf").limit(most_terms + 1).toArrow().sort_by("term").combine_chunks()
-        if len(vocabulary) > most_terms:
+        kept, seen = materialize_counted(kept.select("term", "df", "idf"))
+        if seen["rows"] > most_terms:
             raise InputError(f"{len(labels)} classes leave room for {most_terms} terms; raise min_df or set max_terms.")
-        shared = spark.sparkContext.broadcast((vocabulary, pa.array(labels)))
+        vocabulary = _sorted_table(kept.sortWithinPartitions("df", "term"), "term")
+        shared = spark.sparkContext.broadcast((vocabulary.select(["term", "idf"]), pa.array(labels)))
 
         def pack(batch: pa.RecordBatch) -> LabelledRows:
             known_terms, known_labels = shared.value
@@ -137,6 +139,7 @@ class TextClassifier:
 
         with Blocks(documents, pack) as blocks:
             fit = learner.fit(blocks, max(len(vocabulary), 1), np.array(class_rows))
+        shared.unpersist()
         if not fit.converged:
             log.warning("The fit stopped after %d passes without converging.", fit.passes)
         weights = np.ascontiguousarray(fit.coefficients, np.float32), fit.intercepts.astype(float)
@@ -164,8 +167,7 @@ class TextClassifier:
         folder, description = open_saved(spark, folder)
 
         def table(name: str, schema: str, order: str) -> pa.Table:
-            stored = spark.read.schema(schema).parquet(storage.join(folder, name))
-            return stored.toArrow().sort_by(order).combine_chunks()
+            return _sorted_table(spark.read.schema(schema).parquet(storage.join(folder, name)), order)
 
         weights = table("coefficients", "label_id bigint, weights array<float>", "label_id")["weights"]
         return cls(
@@ -244,6 +246,12 @@ def chosen_class(scores: np.ndarray, labels: pa.Array, label_id: int | None = No
     return pa.StructArray.from_arrays([labels.take(chosen), pa.array(probability)], ["label", "probability"])
 
 
+def _sorted_table(frame: DataFrame, order: str) -> pa.Table:
+    table = fetch_compressed(frame).sort_by(order).combine_chunks()
+    release_memory()
+    return table
+
+
 def _tfidf_rows(terms: pa.ListArray, vocabulary: pa.Table, precision: type) -> SparseRows:
     """The weights of :func:`siftworks.operators.vocabulary.tfidf_weights` for a batch of documents."""
     places = pc.index_in(terms.flatten(), vocabulary["term"]).fill_null(-1).to_numpy()

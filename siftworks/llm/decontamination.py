@@ -22,21 +22,23 @@ from siftworks.llm import latent
 from siftworks.llm.buffers import Texts, Words, pieces, utf8, values_of
 from siftworks.llm.columns import unused_name
 from siftworks.llm.latent import Passages, folded
-from siftworks.operators.frames import broadcast_if_small, empty, materialize_counted, union_all
+from siftworks.models.training import task_count
+from siftworks.operators.frames import broadcast_if_small, empty, union_all
 from siftworks.session import materialize, share
 
 _MATCHES = "doc_id bigint, item_id bigint, first_word bigint, cosine double, overlap double, answer_found boolean"
 _ANSWER_WORDS = 5
 _COSINES_AT_ONCE = 1 << 19
 _CANDIDATES_AT_ONCE = 4096
+_PASSAGES_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
 class Search:
     """How the benchmark is looked for.
 
-    The SVD is fitted to the benchmark and to at most ``sample_passages`` passages of the corpus, both with the
-    same total weight; term weights and the search cover the whole corpus. ``min_cosine`` holds for a full
+    The SVD is fitted to the benchmark and to every passage of the corpus, both with the same total
+    weight; term weights and the search cover the whole corpus too. ``min_cosine`` holds for a full
     passage and is lowered in proportion for shorter ones. A ``rank`` that is small for the benchmark costs
     more false candidates, not recall. The overlaps are shares of a benchmark passage's words, and a match
     needs ``min_words`` of them, since shorter phrases recur by chance.
@@ -44,7 +46,6 @@ class Search:
 
     n_terms: int = 1 << 15
     rank: int = 64
-    sample_passages: int = 20_000
     min_cosine: float = 0.35
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
@@ -85,10 +86,10 @@ def find_benchmark_items(
     n_blocks = -(-n_bytes // search.block_bytes)
     frequencies = latent.passage_frequencies(docs, search.n_terms)
     idf = latent.inverse_frequencies(frequencies)
-    sample = _sample_rows(docs, int(frequencies[-1]), search)
+    corpus = _corpus_rows(docs, int(frequencies[-1]))
     found = [empty(docs.sparkSession, _MATCHES)]
     for block in range(n_blocks):
-        index = _build_index(items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block), sample, idf, search)
+        index = _build_index(items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block), corpus, idf, search)
         if index:
             found.append(materialize(_search_corpus(docs, index)))
     return union_all(found)
@@ -129,22 +130,22 @@ def common_subsequence_lengths(patterns: np.ndarray, texts: np.ndarray) -> np.nd
     return np.bitwise_count(~unmatched)
 
 
-def _sample_rows(docs: DataFrame, n_passages: int, search: Search) -> DataFrame:
-    """Passages of documents drawn by a hash, as rows of the matrix whose squared lengths add up to 1."""
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
-    drawn = latent.passage_rows(docs.where(draw * n_passages < search.sample_passages), search.n_terms)
-    rows, seen = materialize_counted(drawn.orderBy(F.xxhash64("terms")).limit(search.sample_passages))
-    return rows.withColumn("length", F.lit(max(seen["rows"], 1) ** -0.5))
+def _corpus_rows(docs: DataFrame, n_passages: int) -> DataFrame:
+    """All texts, as rows of the matrix whose squared lengths add up to 1 over their passages."""
+    tasks = task_count(docs.sparkSession, n_passages, _PASSAGES_PER_TASK, tasks_per_core=1)
+    length = F.lit(max(n_passages, 1) ** -0.5)
+    return docs.select(utf8(folded("text")).alias("text"), length.alias("length")).coalesce(tasks)
 
 
-def _build_index(items: DataFrame, sample: DataFrame, idf: np.ndarray, search: Search) -> _Index | None:
+def _build_index(items: DataFrame, corpus: DataFrame, idf: np.ndarray, search: Search) -> _Index | None:
     fetched = items.select("item_id", *[utf8(folded(name)).alias(name) for name in ("text", "answer")]).toArrow()
     fetched = fetched.sort_by([(name, "ascending") for name in fetched.column_names])
     passages = Passages.of(Texts.of(fetched["text"].to_pylist()))
     if not len(passages.owners):
         return None
     own_rows = latent.passage_rows(items, search.n_terms).withColumn("length", F.lit(len(passages.owners) ** -0.5))
-    term_vectors = idf[:, None] * latent.right_singular_vectors(own_rows.unionByName(sample), idf, search.rank)
+    rows = corpus.unionByName(materialize(own_rows), allowMissingColumns=True)
+    term_vectors = idf[:, None] * latent.right_singular_vectors(rows, idf, search.rank)
 
     terms, places = passages.terms(search.n_terms), passages.places()
     vectors = latent.project(terms, term_vectors) / latent.tfidf_norms(terms, idf)[:, None]

@@ -10,20 +10,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftworks.llm.blocks import pack, unpack
 from siftworks.llm.buffers import Texts, Words, bounds_of, owners_of, pieces, utf8, values_of
-from siftworks.session import materialize, share
+from siftworks.session import share
 
 WINDOW, STRIDE = 32, 16
 
 _LETTERS_AND_DIGITS = bytes(byte >= 128 or chr(byte).isalnum() for byte in range(256))
 _OVERSAMPLING = 16
 _SEED = 42
-# The sparse matrix is cut into this many blocks of rows, and a dense product into as many stripes.
-_SLICES = 8
+# The tasks' dense products are added up in this many stripes.
+_STRIPES = 8
+# A term that a piece of text has more often than this is summed on its own.
+_FREQUENT = 48
+_CACHED_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -107,8 +111,10 @@ def tfidf_norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
 def project(terms: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     """The sum of the vectors of each passage's terms."""
     total = np.zeros((len(terms), term_vectors.shape[1]), np.float32)
-    for column in terms.T:
-        total += term_vectors.take(column, axis=0)
+    for start in range(0, len(terms), _CACHED_ROWS):
+        part = total[start : start + _CACHED_ROWS]
+        for column in terms[start : start + _CACHED_ROWS].T:
+            part += term_vectors.take(column, axis=0)
     return total
 
 
@@ -124,49 +130,83 @@ def passage_rows(docs: DataFrame, n_terms: int) -> DataFrame:
 
 
 def right_singular_vectors(rows: DataFrame, idf: np.ndarray, rank: int, power_iterations: int = 1) -> np.ndarray:
-    """The leading directions, terms by ``rank``, of the matrix A of ``rows`` (terms, length).
+    """The leading directions, terms by ``rank``, of the matrix A of the TF-IDF vectors of passages.
 
-    Each row is a passage's TF-IDF vector, scaled to the given length. A random basis is multiplied with
-    A'A by the executors, and orthonormalised, ``power_iterations`` times; one more product gives the small
-    matrix whose eigenvectors turn it into singular vectors. Only matrices of the basis's size are fetched.
+    Each of ``rows`` has the packed ``terms`` of one passage, or a folded UTF-8 ``text`` that stands for all its
+    passages, and the ``length`` to scale them to. The executors multiply a random basis with A'A, in one scan for
+    each of the ``power_iterations``. The last product gives the Nyström approximation of A'A, whose eigenvectors
+    are the directions. Only matrices of the basis's size are fetched.
     """
-    rows = materialize(rows.withColumn("slice", F.pmod(F.xxhash64("terms"), F.lit(_SLICES)).cast("int")))
     basis = np.random.default_rng(_SEED).standard_normal((len(idf), rank + _OVERSAMPLING), np.float32)
-    for _ in range(power_iterations):
+    for _ in range(power_iterations - 1):
         basis = _orthonormal(_gram_product(rows, idf, basis))
-    _, directions = np.linalg.eigh(basis.T @ _gram_product(rows, idf, basis))
-    return basis @ directions[:, ::-1][:, :rank]
+    product = _gram_product(rows, idf, basis).astype(np.float64)
+    energies, directions = np.linalg.eigh(basis.T @ product)
+    is_real = energies > 1e-6 * energies[-1]
+    root = product @ (directions[:, is_real] / np.sqrt(energies[is_real]))
+    return np.ascontiguousarray(_orthonormal(root)[:, ::-1][:, :rank])
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of what the columns span; it is narrower if they depend on each other."""
-    columns = columns.astype(np.float64)
+    """An orthonormal basis of what the columns span, weakest direction first; narrower if they are dependent."""
+    columns = columns.astype(np.float64, copy=False)
     energies, directions = np.linalg.eigh(columns.T @ columns)
     is_real = energies > 1e-10 * energies[-1]
     return (columns @ (directions[:, is_real] / np.sqrt(energies[is_real]))).astype(np.float32)
 
 
+def _add_to_terms(sums: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each passage's vector to the ``sums`` of each of its terms: the transpose of :func:`project`."""
+    passages = np.argsort(terms.ravel().astype(np.min_scalar_type(len(sums))), kind="stable") // WINDOW
+    counts = np.bincount(terms.ravel())
+    bounds = bounds_of(counts)
+    for term in np.flatnonzero(counts > _FREQUENT):
+        sums[term] += np.ones(counts[term], np.float32) @ vectors.take(passages[bounds[term] : bounds[term + 1]], 0)
+    rare = np.flatnonzero((counts > 0) & (counts <= _FREQUENT))
+    rare = rare[np.argsort(-counts[rare].astype(np.int16), kind="stable")]
+    counts, starts, total = counts[rare], bounds[rare], np.zeros((len(rare), vectors.shape[1]), np.float32)
+    for place in range(counts.max(initial=0)):
+        left = np.count_nonzero(counts > place)
+        total[:left] += vectors.take(passages[starts[:left] + place], axis=0)
+    sums[rare] += total
+
+
+def _weighted_terms(batch: pa.RecordBatch, n_terms: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The terms and the lengths of the passages that some rows stand for, a piece at a time."""
+    if "terms" in batch.schema.names and len(packed := batch.select(["terms", "length"]).drop_null()):
+        yield unpack(packed["terms"], (np.int32, WINDOW))[0], packed["length"].to_numpy()
+    if "text" in batch.schema.names:
+        lengths = batch["length"].to_numpy()
+        for texts in pieces(text or b"" for text in values_of(batch["text"])):
+            passages = Passages.of(texts)
+            yield passages.terms(n_terms), lengths[passages.owners]
+            lengths = lengths[len(texts) :]
+
+
 def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'A times ``basis``. Everything is added in a fixed order, so the result is repeatable."""
+    """A'A times ``basis``. The tasks' products are added in a fixed order, so the result is repeatable."""
     shared = share(rows.sparkSession, idf[:, None] * basis)
-    stripes = np.linspace(0, len(idf), _SLICES + 1).astype(np.int64)
-
-    def multiply(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("terms", "ascending"), ("length", "ascending")])
-        terms, _ = unpack(block["terms"], (np.int32, WINDOW))
-        scales = np.square(block["length"].to_numpy() / tfidf_norms(terms, idf))
-        places, product = terms.ravel().astype(np.intp), np.empty_like(shared.value)
-        for number, column in enumerate(project(terms, shared.value).T):
-            product[:, number] = idf * np.bincount(places, np.repeat(scales * column, WINDOW), len(idf))
-        origin, stripe = pa.repeat(block["slice"][0], _SLICES), np.arange(_SLICES, dtype=np.int32)
-        return pa.table({"slice": origin, "stripe": stripe, "values": pack(product, stripes)})
-
-    def add(parts: pa.Table) -> pa.Table:
-        values, _ = unpack(parts.sort_by("slice")["values"], np.float32)
-        return pa.table({"stripe": parts["stripe"][:1], "values": [values.reshape(len(parts), -1).sum(0).tobytes()]})
-
-    blocks = rows.repartitionById(_SLICES, "slice").groupBy("slice")
-    parts = blocks.applyInArrow(multiply, "slice int, stripe int, values binary").repartitionById(_SLICES, "stripe")
-    sums = parts.groupBy("stripe").applyInArrow(add, "stripe int, values binary").toArrow()
+    stripes = np.linspace(0, len(idf), _STRIPES + 1).astype(np.int64)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros_like(shared.value)
+        for batch in batches:
+            for terms, lengths in _weighted_terms(batch, len(idf) - 1):
+                vectors = project(terms, shared.value)
+                vectors *= np.square(lengths / tfidf_norms(terms, idf)).astype(np.float32)[:, None]
+                _add_to_terms(product, terms, vectors)
+        task, stripe = pa.repeat(TaskContext.get().partitionId(), _STRIPES), np.arange(_STRIPES, dtype=np.int32)
+        yield pa.record_batch({"task": task, "stripe": stripe, "values": pack(product, stripes)})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for stripe, values in zip(values_of(batch["stripe"]), values_of(batch["values"])):
+                totals[stripe] = totals.get(stripe, np.float64(0)) + np.frombuffer(values, np.float32)
+        for stripe, total in totals.items():
+            yield pa.record_batch({"stripe": [stripe], "values": [total.astype(np.float32).tobytes()]})
+
+    parts = rows.mapInArrow(multiply, "task bigint, stripe int, values binary").repartitionById(_STRIPES, "stripe")
+    sums = parts.sortWithinPartitions("task").mapInArrow(add, "stripe bigint, values binary").toArrow()
     shared.unpersist()
-    return unpack(sums.sort_by("stripe")["values"], np.float32)[0].reshape(basis.shape)
+    return idf[:, None] * unpack(sums.sort_by("stripe")["values"], np.float32)[0].reshape(basis.shape)

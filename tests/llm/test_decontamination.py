@@ -141,3 +141,16 @@ def test_the_job_takes_answers_from_the_benchmark_table(spark, tmp_path):
     benchmark = [{"item_id": 1, "text": " ".join(question), "answer": "forty two"}]
     flagged = benchmark_contamination(spark, write_tables(tmp_path, documents=documents(rows), benchmark=benchmark))
     assert bag(flagged.where("contaminated").select("doc_id")) == [(2,)]
+
+
+def test_every_passage_of_a_large_corpus_shapes_the_latent_space(spark):
+    texts = [prose(6000, seed) for seed in range(80)] + [reworded(prose(32, 500), 0.1, random.Random(0))]
+    assert len(latent.Passages.of(Texts.of([text.encode() for text in texts])).owners) > 25_000
+    items = small_frame(spark, [(1, prose(32, 500))], BENCHMARK)
+
+    def cosine(first_id):
+        matches = find_benchmark_items(frame(spark, list(enumerate(texts, first_id))), items)
+        return by_key(matches, "doc_id")[first_id + 80]["cosine"]
+
+    first, second = cosine(0), cosine(1000)
+    assert first < 1 and first == pytest.approx(second, abs=1e-5)

@@ -12,8 +12,9 @@ from pyspark import RDD
 
 from siftworks.models import softmax, stripes, text
 from siftworks.models.softmax import LabelledRows, SparseRows
-from siftworks.models.text import Features, Logistic, TextClassifier
+from siftworks.models.text import Features, Logistic, NaiveBayes, TextClassifier
 from siftworks.models.training import Blocks
+from siftworks.sources.output import Output
 
 
 def wide_blocks(spark, n_classes, n_columns):
@@ -71,3 +72,15 @@ def test_stripes_take_the_same_steps_as_a_model_in_one_piece(spark, monkeypatch,
     striped = TextClassifier.fit(examples, Features(longest_run=1), learner)
     np.testing.assert_allclose(striped.coefficients, whole.coefficients, atol=1e-3)
     np.testing.assert_allclose(striped.intercepts, whole.intercepts, atol=1e-3)
+
+
+@pytest.mark.parametrize("min_df", [1, 3], ids=["with terms", "without terms"])
+def test_saving_copies_no_coefficients_into_a_plan(spark, monkeypatch, tmp_path, capsys, min_df):
+    examples = spark.createDataFrame([(1, "aa bb", "x"), (2, "bb cc", "y")], "id bigint, text string, label string")
+    model, write = TextClassifier.fit(examples, Features(min_df=min_df), NaiveBayes()), Output.parquet
+    monkeypatch.setattr(Output, "parquet", lambda output, frame, name: frame.explain() or write(output, frame, name))
+    model.save(str(tmp_path / "model"))
+    assert "LocalTableScan" not in capsys.readouterr().out
+    loaded = TextClassifier.load(spark, str(tmp_path / "model"))
+    assert loaded.vocabulary.to_pylist() == model.vocabulary.to_pylist()
+    np.testing.assert_array_equal(loaded.coefficients, model.coefficients)

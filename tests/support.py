@@ -6,6 +6,7 @@ import json
 import math
 import os
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 from typing import Any
@@ -201,3 +202,13 @@ def _is_close(found: Any, wanted: Any, tolerance: float) -> bool:
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return found == wanted
+
+
+def count_jobs(spark, work):
+    """What ``work`` returns, and how many Spark jobs it ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return work(), len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

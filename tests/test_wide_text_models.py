@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from siftworks.models import softmax, stripes, text
+from siftworks.models import softmax, stripes, text, training
 from siftworks.models.softmax import LabelledRows, SparseRows
 from siftworks.models.text import Features, Logistic, NaiveBayes, TextClassifier
 from siftworks.models.training import Blocks
@@ -46,6 +46,16 @@ def test_a_fit_holds_little_more_than_its_result_and_leaves_no_checkpoints(spark
     assert not any(Path(urlparse(rdd.getCheckpointFile()).path).exists() for rdd in checkpointed)
 
 
+def test_a_model_reaches_a_task_whole_but_not_as_one_element(spark, monkeypatch):
+    context, elements, one_by_one = spark.sparkContext, [], training.one_by_one
+    monkeypatch.setattr(training, "one_by_one", lambda rdd: elements.append(rdd) or one_by_one(rdd))
+    messages = context.parallelize([(task, bytes([n]) * 10_000) for task in range(3) for n in range(5)], 2)
+    with Blocks(spark.range(210_000, numPartitions=3).where("id < 100000"), len) as blocks:
+        found = blocks.deliver(messages, lambda own, sizes: [(sorted(m[0] for m in own), sum(sizes))]).collect()
+    assert found == [([0, 1, 2, 3, 4], 70_000), ([0, 1, 2, 3, 4], 30_000)]
+    assert elements[-1].map(lambda element: len(pickle.dumps(element))).max() < 21_000
+
+
 def test_passes_fetch_no_gradients(spark, monkeypatch):
     fetched, collect = [], RDD.collect
 

@@ -7,6 +7,10 @@ from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
 from siftworks.models.text import Features, NaiveBayes, TextClassifier
+from siftworks.plans.bugs import classifiers
+from siftworks.sources.output import Output
+from tests.support import deliver
+from tests.test_bug_serving import tiny_reports
 
 N_TEXTS, N_WORDS, N_CLASSES = 2000, 100, 20
 LARGEST_PIECE = 5 << 20
@@ -48,3 +52,10 @@ def test_a_large_vocabulary_is_handed_on_in_order_and_in_pieces(examples, wide):
     assert model.vocabulary["term"].to_pylist() == words
     scored = model.with_prediction(examples, F.col("text"), "found")
     assert scored.where("found.label = label").count() == N_TEXTS
+
+
+def test_training_on_demand_keeps_only_the_loaded_model(spark, tmp_path, monkeypatch):
+    data_dir = deliver(tmp_path, bug_reports=tiny_reports("Layout", "Audio"))
+    sizes = watch_broadcasts(monkeypatch)
+    [model] = classifiers.saved_classifiers(Output(spark, str(tmp_path / "out")), data_dir, ["balanced"], None).values()
+    assert set(sizes) == {*model.terms.pieces, *model.weights.pieces}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from siftworks.models.text import Features, NaiveBayes, TextClassifier
 from siftworks.plans.bugs import classifiers
 from siftworks.sources.output import Output
+from siftworks.streaming import scoring
 from tests.support import deliver
 from tests.test_bug_serving import tiny_reports
 
@@ -59,3 +60,10 @@ def test_training_on_demand_keeps_only_the_loaded_model(spark, tmp_path, monkeyp
     sizes = watch_broadcasts(monkeypatch)
     [model] = classifiers.saved_classifiers(Output(spark, str(tmp_path / "out")), data_dir, ["balanced"], None).values()
     assert set(sizes) == {*model.terms.pieces, *model.weights.pieces}
+
+
+def test_batches_of_a_stream_are_scored_without_another_copy_of_the_model(examples, wide, monkeypatch):
+    sizes = watch_broadcasts(monkeypatch)
+    batch = examples.withColumns({"input_text": F.col("text"), "model_name": F.lit("tfidf")})
+    assert scoring.classify(batch, ["id"], {"balanced": wide[0]}).where("predicted_label = label").count() == N_TEXTS
+    assert not sizes

@@ -7,7 +7,7 @@ from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
 from siftworks.models.text import Features, NaiveBayes, TextClassifier
-from siftworks.plans.bugs import classifiers
+from siftworks.plans.bugs import classifiers, serving
 from siftworks.sources.output import Output
 from siftworks.streaming import scoring
 from tests.support import deliver
@@ -67,3 +67,10 @@ def test_batches_of_a_stream_are_scored_without_another_copy_of_the_model(exampl
     batch = examples.withColumns({"input_text": F.col("text"), "model_name": F.lit("tfidf")})
     assert scoring.classify(batch, ["id"], {"balanced": wide[0]}).where("predicted_label = label").count() == N_TEXTS
     assert not sizes
+
+
+def test_a_refresh_leaves_no_model_in_memory(spark, tmp_path, monkeypatch):
+    data_dir = deliver(tmp_path, bug_reports=tiny_reports("Layout", "Audio"))
+    sizes = watch_broadcasts(monkeypatch)
+    assert serving.bug_model_refresh(spark, data_dir, str(tmp_path / "served")).first().accuracy == 1
+    assert not sizes

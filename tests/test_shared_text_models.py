@@ -2,6 +2,8 @@
 
 import pickle
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
@@ -74,3 +76,13 @@ def test_a_refresh_leaves_no_model_in_memory(spark, tmp_path, monkeypatch):
     sizes = watch_broadcasts(monkeypatch)
     assert serving.bug_model_refresh(spark, data_dir, str(tmp_path / "served")).first().accuracy == 1
     assert not sizes
+
+
+def test_loading_keeps_no_copy_in_this_process(spark, wide, tmp_path, monkeypatch):
+    model, _ = wide
+    model.save(str(tmp_path / "model"))
+    sizes, before = watch_broadcasts(monkeypatch), pa.total_allocated_bytes()
+    loaded = TextClassifier.load(spark, str(tmp_path / "model"))
+    assert pa.total_allocated_bytes() - before < 1 << 20 and max(sizes.values()) < LARGEST_PIECE
+    assert loaded.vocabulary.to_pydict() == model.vocabulary.to_pydict()
+    np.testing.assert_array_equal(loaded.coefficients, model.coefficients)

@@ -86,3 +86,11 @@ def test_loading_keeps_no_copy_in_this_process(spark, wide, tmp_path, monkeypatc
     assert pa.total_allocated_bytes() - before < 1 << 20 and max(sizes.values()) < LARGEST_PIECE
     assert loaded.vocabulary.to_pydict() == model.vocabulary.to_pydict()
     np.testing.assert_array_equal(loaded.coefficients, model.coefficients)
+
+
+def test_a_training_job_leaves_no_model_in_memory(spark, tmp_path, monkeypatch):
+    data_dir = deliver(tmp_path, bug_reports=tiny_reports("Layout", "Audio"))
+    sizes = watch_broadcasts(monkeypatch)
+    predictions = classifiers.bug_balanced_classifier(spark, data_dir, str(tmp_path / "out")).collect()
+    assert predictions and all(row.predicted == row.component for row in predictions)
+    assert not sizes

@@ -94,3 +94,12 @@ def test_a_training_job_leaves_no_model_in_memory(spark, tmp_path, monkeypatch):
     predictions = classifiers.bug_balanced_classifier(spark, data_dir, str(tmp_path / "out")).collect()
     assert predictions and all(row.predicted == row.component for row in predictions)
     assert not sizes
+
+
+def test_tasks_work_out_the_pulls_of_terms(wide, monkeypatch):
+    model, sizes = wide[0], watch_broadcasts(monkeypatch)
+    pulls = model.term_pulls("0").toArrow().sort_by("term")
+    assert not sizes
+    lead = model.coefficients[0] - model.coefficients.mean(axis=0)
+    np.testing.assert_array_equal(pulls["pull"], model.vocabulary["idf"].to_numpy() * lead)
+    assert model.term_pulls("unseen").where("pull = 0").count() == N_TEXTS * N_WORDS

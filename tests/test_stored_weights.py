@@ -7,13 +7,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.sql import functions as F
 
 from siftworks.models import softmax, stripes
 from siftworks.models.text import Features, Logistic, TextClassifier
 from siftworks.operators import shared_tables
-from siftworks.plans.bugs import classifiers
+from siftworks.plans.bugs import classifiers, serving
 from siftworks.session import shared_folder
 from siftworks.sources.output import Output
 from siftworks.streaming import scoring
@@ -95,3 +95,24 @@ def test_a_finished_stream_leaves_no_model_behind(spark, models_dir, tmp_path, m
     log = scoring.label_log_stream(spark, deliver(tmp_path, api_requests=requests), models_dir=models_dir)
     assert not sizes and piece_files(spark) == before
     assert [row.predicted_label for row in log.collect()] == ["Core::Audio"] * len(bodies)
+
+
+def test_an_evaluation_leaves_no_model_behind(spark, models_dir, tmp_path, monkeypatch):
+    rows, test_set = [("Audio broke", "Core::Audio"), ("Layout broke", "Core::Layout")], str(tmp_path / "test")
+    spark.createDataFrame(rows, "text string, component string").write.parquet(test_set)
+    monkeypatch.setattr(shared_tables, "piece_count", lambda _: 2)
+    sizes, before = watch_broadcasts(monkeypatch), piece_files(spark)
+    report = serving.bug_saved_model_evaluation(spark, "", models_dir=models_dir, test_set=test_set)
+    assert not sizes and piece_files(spark) == before
+    assert [row.n_correct for row in report.where("label = 'micro'").collect()] == [2, 2, 2]
+
+
+def test_earlier_passes_are_remembered_without_being_cached(spark, monkeypatch):
+    checkpointed, checkpoint = [], RDD.checkpoint
+    monkeypatch.setattr(RDD, "checkpoint", lambda rdd: (checkpointed.append(rdd), checkpoint(rdd)))
+    monkeypatch.setattr(stripes, "_SMALL_BYTES", 0)
+    sums = np.ones((1, 4), np.float32), np.zeros(0)
+    with wide_blocks(spark, 2, 4) as blocks, stripes.Stripes(blocks, 4, 4) as columns:
+        for expected in ({}, {0: 0}, {0: 0, 1: 1}):
+            assert columns.run(len, lambda *_: sums, lambda held, _: (len(held), held)) == [expected]
+            assert checkpointed and not any(rdd.is_cached for rdd in checkpointed)
